@@ -1,0 +1,6 @@
+"""Dates that the ready-made queries use unless given others, fixed so that results repeat."""
+
+from datetime import date
+
+AGE_ON = date(2026, 1, 1)
+CUTOFF = "202509"
