@@ -20,7 +20,7 @@ from wardline.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 ClassWeight = str | Mapping[int, float] | None
 
 # Each Newton pass gathers a slots-by-slots matrix, which stops paying off beyond this width.
-_MAX_NEWTON_SLOTS = 512
+MAX_NEWTON_SLOTS = 512
 _MAX_NEWTON_STEPS = 25
 _MAX_PENALTY_CORRECTIONS = 6
 _PENALTY_TOLERANCE = 0.002
@@ -85,7 +85,7 @@ class TrainingSet:
             "weight", F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
         )
         fitted, steps = None, 0
-        if len(self.encoding.terms) <= _MAX_NEWTON_SLOTS:
+        if len(self.encoding.terms) <= MAX_NEWTON_SLOTS:
             positive_share = weights[1] * self.counts[1] / total_weight
             curvature = total_weight * positive_share * (1 - positive_share)
             fitted, steps = _fit_by_newton(weighted, c, curvature, max_iter // 2)

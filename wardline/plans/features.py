@@ -9,7 +9,7 @@ from wardline.jobs.features import MonthlyFeatures, build_features, masked_featu
 from wardline.operators import features, timelines
 from wardline.operators.dedup import first_records
 from wardline.operators.snapshots import delivered_months, months_up_to
-from wardline.plans.defaults import AGE_ON
+from wardline.plans.common import AGE_ON
 from wardline.runtime import run_folder
 from wardline.schemas import FEATURE_SOURCES
 from wardline.sources.tables import read_table, read_tables

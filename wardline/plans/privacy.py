@@ -14,13 +14,11 @@ from wardline.jobs.refresh import RollingSnapshot
 from wardline.operators import masking, privacy_audits
 from wardline.operators.dedup import first_records
 from wardline.operators.snapshots import delivered_months, stack_tables
-from wardline.plans.defaults import CUTOFF
+from wardline.plans.common import CUTOFF, with_shifted_interval
 from wardline.runtime import map_together, run_folder
 from wardline.schemas import CATEGORICAL_INPUTS, TIME_COLUMNS
 from wardline.sources.tables import read_table, read_tables, write_parquet
 
-_SHIFTED_NAMES = {"start_time": "shifted_start", "stop_time": "shifted_stop"}
-
 
 def token_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient id with its keyed, repeatable pseudonym."""
@@ -121,11 +119,3 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     people = first_records(patients, ["birthdate", *CATEGORICAL_INPUTS])
     birth_year = F.year(utc_date(parse_time("birthdate"))).alias("birth_year")
     return privacy_audits.group_size_profile(people, [*CATEGORICAL_INPUTS, birth_year])
-
-
-def with_shifted_interval(masked: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` of masked encounters, then their shifted times and the days between these."""
-    duration = elapsed_days("shifted_start", "shifted_stop").alias("duration_days")
-    return masked.withColumnsRenamed(_SHIFTED_NAMES).select(
-        *columns, "shifted_start", "shifted_stop", duration
-    )

@@ -10,7 +10,7 @@ from wardline.operators import cohorts, stays
 from wardline.operators.dedup import first_records
 from wardline.operators.snapshots import months_up_to
 from wardline.operators.stays import STAY_KEY, ReadmissionRule
-from wardline.plans.defaults import AGE_ON
+from wardline.plans.common import AGE_ON
 from wardline.schemas import CATEGORICAL_INPUTS, FEATURE_SOURCES
 from wardline.sources.tables import read_table, read_tables
 

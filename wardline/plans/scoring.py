@@ -9,20 +9,14 @@ from wardline.functions.tokens import Pseudonymizer
 from wardline.jobs.scoring import score_requests, score_snapshot, sort_requests
 from wardline.operators import monitoring
 from wardline.operators.dedup import keep_first
-from wardline.operators.model import DEFAULT_THRESHOLD, RiskModel
+from wardline.operators.model import DEFAULT_THRESHOLD
 from wardline.operators.requests import answer, valid_requests
-from wardline.plans.defaults import AGE_ON
+from wardline.plans.common import AGE_ON, served_model
 from wardline.runtime import run_folder
 from wardline.schemas import FEATURE_SOURCES
-from wardline.sources.model_store import model_in_service
 from wardline.sources.tables import read_table, read_tables, read_text_table
 
 
-def served_model(spark: SparkSession, data_dir: str) -> RiskModel:
-    """The model in service: the data folder's registered model with the highest version."""
-    return model_in_service(read_table(spark, data_dir, "registered_models"))
-
-
 def score_cohort(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

@@ -41,9 +41,9 @@ _CHECKED = f"""(
           FROM (SELECT DISTINCT request_id, make_timestamp(epoch_us(received_at)) AS received_at,
                        if(json_valid(body) AND NOT {_LENIENT}, body, NULL) AS object
                 FROM score_requests)))"""
-_VALID = f"(SELECT * FROM {_CHECKED} WHERE len(bad_fields) = 0)"
+VALID_REQUESTS = f"(SELECT * FROM {_CHECKED} WHERE len(bad_fields) = 0)"
 
-ANSWERED = scored(_VALID, "request_id")
+ANSWERED = scored(VALID_REQUESTS, "request_id")
 
 REQUEST_FAULTS = f"SELECT request_id, len(bad_fields) = 0 AS is_valid, bad_fields FROM {_CHECKED}"
 
@@ -80,7 +80,7 @@ WHERE model_version = (SELECT max(model_version) FROM registered_models)
 QUALIFY driver_rank <= 3"""
 
 INPUT_DRIFT = f"""
-WITH requests AS MATERIALIZED (SELECT *, received_at::DATE AS request_date FROM {_VALID}),
+WITH requests AS MATERIALIZED (SELECT *, received_at::DATE AS request_date FROM {VALID_REQUESTS}),
 days AS (SELECT request_date, count(*) AS request_count FROM requests GROUP BY ALL),
 ranges AS (
     SELECT feature, avg(value) AS mean, min(value) AS low, max(value) AS high,

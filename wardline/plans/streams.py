@@ -8,9 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.tokens import Pseudonymizer
-from wardline.plans.defaults import AGE_ON
-from wardline.plans.privacy import with_shifted_interval
-from wardline.plans.scoring import served_model
+from wardline.plans.common import AGE_ON, served_model, with_shifted_interval
 from wardline.runtime import run_folder
 from wardline.schemas import FEATURE_SOURCES
 from wardline.sources.tables import read_table, stream_table

@@ -11,7 +11,7 @@ from wardline.jobs.training import FitSettings, RunTable, train, train_variants
 from wardline.jobs.validation import cross_validate, validate_on_later_patients
 from wardline.operators.fitting import TrainingSet
 from wardline.operators.metrics import CELLS
-from wardline.plans.defaults import AGE_ON, CUTOFF
+from wardline.plans.common import AGE_ON, CUTOFF
 from wardline.runtime import run_folder, small_frame
 from wardline.schemas import FEATURE_SOURCES, LABEL
 from wardline.sources.model_store import load_model

@@ -69,8 +69,22 @@ COLUMN_TYPES = {
     LABEL: "int",
 }
 
-# Streams must be read with a declared schema, and these tables can arrive as streams.
-STREAM_SCHEMAS = {
+# Tables whose columns never vary. The clinical tables and the cohort may have more or fewer.
+FIXED_SCHEMAS = {
+    "drop_files": """
+        file_id bigint, site_id bigint, folder string, file_name string, file_text string""",
+    "score_requests": "request_id bigint, received_at timestamp, body string",
+    "registered_models": """
+        model_version bigint, run_id string, experiment string, target_col string,
+        feature_cols array<string>, intercept double,
+        numeric_terms array<
+            struct<feature string, fill double, center double, spread double, weight double>>,
+        category_fills array<struct<feature string, fill string>>,
+        category_terms array<struct<feature string, category string, weight double>>""",
+}
+
+# A stream has to declare its columns even where the table's may vary.
+STREAM_SCHEMAS = FIXED_SCHEMAS | {
     "patients": """
         row_no bigint, id string, birthdate string, deathdate string, ssn string, drivers string,
         passport string, prefix string, first_name string, middle string, last_name string,
@@ -85,7 +99,4 @@ STREAM_SCHEMAS = {
     "conditions": """
         patient string, encounter string, start_date string, stop_date string, code string,
         description string, drop_month string, batch_no int""",
-    "drop_files": """
-        file_id bigint, site_id bigint, folder string, file_name string, file_text string""",
-    "score_requests": "request_id bigint, received_at timestamp, body string",
 }

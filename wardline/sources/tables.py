@@ -5,16 +5,22 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from wardline.runtime import map_together
-from wardline.schemas import CLINICAL_TABLES, STREAM_SCHEMAS
+from wardline.schemas import CLINICAL_TABLES, FIXED_SCHEMAS, STREAM_SCHEMAS
 from wardline.sources.storage import Storage, escape_glob
 
 # How much input one micro-batch takes for each core, so that a backlog is worked off in steps.
 _TRIGGER_BYTES_PER_CORE = 1 << 30
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A Parquet file or folder, which must exist. Without ``schema``, all its columns are read."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(escape_glob(Storage(spark).require(path, "table")))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table with whatever columns it has."""
-    return spark.read.parquet(escape_glob(_table_path(spark, data_dir, name)))
+    """One table of a data folder."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", FIXED_SCHEMAS.get(name))
 
 
 def read_tables(
@@ -29,8 +35,7 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     If it is stored in fewer files than there are cores, its rows are dealt out to all of them.
     """
-    path = escape_glob(_table_path(spark, data_dir, name))
-    rows = spark.read.schema(STREAM_SCHEMAS[name]).parquet(path)
+    rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
 
@@ -52,13 +57,14 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder as a stream of its files, present and future."""
-    return stream_files(spark, _table_path(spark, data_dir, name), STREAM_SCHEMAS[name])
+    return stream_files(spark, f"{data_dir}/{name}.parquet", STREAM_SCHEMAS[name])
 
 
 def stream_files(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The Parquet files at or below ``path`` as a stream with a declared schema."""
+    Storage(spark).require(path, "table")
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -70,7 +76,3 @@ def stream_files(
     # A file source takes a folder or a pattern. As a pattern, the path may also be a single file.
     folder, _, name = escape_glob(path.rstrip("/")).rpartition("/")
     return reader.parquet(f"{folder or '.'}/{{{name}}}")
-
-
-def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return Storage(spark).require(f"{data_dir}/{name}.parquet", f"table {name}")
