@@ -111,7 +111,7 @@ def test_medians_are_exact(spark, monkeypatch, count, candidates):
         "empty": [None] * count,
     }
     frame = small_frame(spark, zip(*columns.values()), ", ".join(f"{n} double" for n in columns))
-    medians = quantiles.exact_medians(frame, list(columns))
+    profiles = quantiles.profile_columns(frame, list(columns))
     for name, values in columns.items():
         known = [value for value in values if value is not None and not math.isnan(value)]
-        assert medians[name] == (statistics.median(known) if known else None), name
+        assert profiles[name].median == (statistics.median(known) if known else None), name

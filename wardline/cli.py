@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.months import is_month
 from wardline.functions.tokens import DEFAULT_SHIFT_RANGE, Pseudonymizer
@@ -59,12 +60,14 @@ def _mask(spark: SparkSession, options: Namespace) -> None:
     """Mask all landed months up to a cutoff."""
     key = Pseudonymizer(spark, shift_range=options.shift_range)
     if options.plain_folders:
-        files = drop_folders.read_raw_root(spark, options.root)
-        tables = drops.clinical_tables(files.where(is_month("folder")))
+        files = drop_folders.read_raw_root(spark, options.root).where(is_month("folder"))
+        tables = drops.clinical_tables(files)
+        as_of = options.as_of or files.agg(F.max("folder")).first()[0]
     else:
-        tables = LandingZone(spark, options.root).read_all()
-    snapshot = deidentify(tables, options.out, key, options.as_of, options.date_columns)
-    print(f"{options.out}/as_of={snapshot.as_of}")
+        zone = LandingZone(spark, options.root)
+        tables, as_of = zone.read_all(), options.as_of or zone.latest_month()
+    deidentify(tables, options.out, key, as_of, options.date_columns)
+    print(f"{options.out}/as_of={as_of}")
 
 
 def _mask_sites(spark: SparkSession, options: Namespace) -> None:

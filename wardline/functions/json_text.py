@@ -31,12 +31,12 @@ def strict_object(text: Column, fields: str) -> Column:
     return F.get(F.transform(F.array(F.from_json(listed, schema, _STRICT)), only_item), 0)
 
 
-def finite_number(text: Column) -> Column:
-    """The value of text that spells a finite JSON number; otherwise null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < float("inf")), value)
+def number_value(text: Column) -> Column:
+    """The value of text that spells a JSON number, infinite if it is too large; otherwise null."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def string_value(value: Column) -> Column:
     """The text of a variant that is a JSON string; null for any other kind of value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Every kind of value casts to text, but only a string casts to bytes.
+    return value.try_cast("binary").cast("string")

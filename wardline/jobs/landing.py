@@ -40,9 +40,8 @@ class Landing:
         if not self.landed:
             return received.withColumn("rows_stored", F.lit(0).cast("bigint"))
         keys = ["table_name", "drop_month", "batch_no"]
-        stored = map_together(lambda table: self.zone.read(table, self.landed), CLINICAL_TABLES)
-        counts = stack_tables(stored, *keys[1:]).groupBy(*keys).agg(F.count("*").alias("rows_stored"))
-        return received.join(counts, keys, "left").fillna(0, ["rows_stored"])
+        stored = self.zone.row_counts({delivery.month for delivery in self.landed})
+        return received.join(stored, keys, "left").fillna(0, ["rows_stored"])
 
 
 def land_month(

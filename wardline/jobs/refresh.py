@@ -1,120 +1,124 @@
 """Keeping a masked snapshot current month by month, without reading earlier raw months again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import stack
+from wardline.functions.columns import stack, with_computed
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.dedup import first_records
-from wardline.operators.masking import (
-    FEATURE_DATES,
-    DateColumns,
-    apply_offset,
-    mask_patients,
-    shift_dates,
-)
+from wardline.operators.masking import FEATURE_DATES, DateColumns, mask_patients, shift_dates
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables, months_up_to
-from wardline.runtime import cached, map_together, run_together
+from wardline.runtime import map_together
 from wardline.schemas import CHILD_TABLES, CLINICAL_TABLES
 from wardline.sources.storage import Storage, escape_glob
-from wardline.sources.tables import parquet_writer
+from wardline.sources.tables import parquet_writer, read_parquet
+
+_UNLINKED = "unlinked"
 
 
 class RollingSnapshot:
     """Four masked Parquet tables that always equal a fresh masking run at their cutoff.
 
-    A row can arrive months before its patient. Until then it is published without a token, and a
-    copy waits under ``waiting_root`` with the token that it would get and its true dates. That
-    folder holds no raw id, but it reveals date offsets, so guard it like the raw data.
+    They lie in ``<root>/zone=masked/table_name=<table>``, and their column ``linked_in`` is the
+    cutoff at which a row got its token. A refresh adds one folder per table and replaces the small
+    one that holds the unlinked rows.
 
-    Each refresh writes one new folder per table and replaces the small one of unlinked rows.
-    The column ``linked_in`` is the cutoff at which a row got its token.
+    A row can arrive months before its patient. Until then it is published without token and
+    shifted dates, while a copy that has both waits in ``zone=waiting``. So neither zone needs a
+    raw id, a true date or an offset.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        masked_root: str,
-        waiting_root: str,
+        root: str,
         key: Pseudonymizer,
         date_columns: DateColumns = FEATURE_DATES,
     ):
         self._spark = spark
         self._storage = Storage(spark)
-        self._masked_root = masked_root
-        self._waiting_root = waiting_root
+        self._root = root
         self._key = key
         self._date_columns = date_columns
 
     def cutoffs(self) -> list[str]:
         """The cutoffs of the refreshes that have finished, in order."""
-        return [path[-6:] for path in self._storage.find(self._masked_root, "_cutoffs/??????")]
+        return [path[-6:] for path in self._storage.find(self._root, "_finished/??????")]
 
     def read(self) -> dict[str, DataFrame]:
         """The four masked tables."""
-        reader = self._spark.read.option("mergeSchema", True).option("recursiveFileLookup", True)
-        root = escape_glob(self._masked_root)
-        return map_together(lambda table: reader.parquet(f"{root}/{table}"), CLINICAL_TABLES)
+
+        def read_one(table: str) -> DataFrame:
+            folder = escape_glob(self._folder("masked", table))
+            return self._spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True)
+
+        return map_together(read_one, CLINICAL_TABLES)
 
     def advance(self, tables: Tables, as_of: str) -> None:
         """Add the raw rows of the months after the current cutoff, up to ``as_of``.
 
-        A cutoff that was already reached changes nothing, and a refresh that stopped is redone.
+        A cutoff that was already reached changes nothing. A refresh that stopped halfway has to be
+        repeated, with the same cutoff, before the next one.
         """
         new = months_up_to(tables, as_of)
-        self._storage.pin(f"{self._masked_root}/_key.json", self._key.fingerprint, "secret")
+        self._storage.pin(f"{self._root}/_key.json", self._key.fingerprint, "secret")
         done = self.cutoffs()
         if done:
             if as_of <= done[-1]:
                 return
             new = {name: rows.where(F.col("drop_month") > done[-1]) for name, rows in new.items()}
-        step = len(done)
+        self._storage.pin(f"{self._root}/_started/{len(done)}.json", as_of, "cutoff")
 
-        self._add_patients(new["patients"], step, as_of)
-        offsets = self._tokens(step + 1).withColumn("_offset", self._key.offset_days("patient_token"))
-        known = Lookup(offsets, ["patient_token"])
-        map_together(lambda name: self._add_rows(name, new[name], known, step, as_of), CHILD_TABLES)
-        self._storage.make_folder(f"{self._masked_root}/_cutoffs/{as_of}")
+        self._add_patients(new["patients"], done, as_of)
+        tokens = self._tokens([*done, as_of]).withColumn("linked_in", F.lit(as_of))
+        known = Lookup(tokens, ["patient_token"])
+        map_together(lambda name: self._add_rows(name, new[name], known, done, as_of), CHILD_TABLES)
+        self._storage.make_folder(f"{self._root}/_finished/{as_of}")
 
-    def _add_patients(self, records: DataFrame, step: int, as_of: str) -> None:
+    def _add_patients(self, records: DataFrame, done: list[str], as_of: str) -> None:
         masked = mask_patients(first_records(records), self._key)
         masked = shift_dates(masked, self._date_columns.get("patients", ()), self._key)
-        if step:
-            masked = masked.join(self._tokens(step), "patient_token", "left_anti")
-        parquet_writer(masked.withColumn("linked_in", F.lit(as_of))).save(self._part("patients", step))
-
-    def _add_rows(self, table: str, raw: DataFrame, known: Lookup, step: int, as_of: str) -> None:
-        candidates = raw.withColumn("patient_token", self._key.token("patient")).drop("patient")
-        if step:
-            waiting = self._spark.read.parquet(escape_glob(self._waiting(table, step - 1)))
-            candidates = stack([candidates, waiting])
-        offset, token = F.col("_offset"), F.col("patient_token")
-        waits = offset.isNull() & token.isNotNull()
-
-        def publish(rows: DataFrame, part: int | str) -> None:
-            links = {"patient_token": token, "linked_in": F.lit(as_of)}
-            masked = apply_offset(rows, self._date_columns.get(table, ()), offset).withColumns(
-                {name: F.when(offset.isNotNull(), value) for name, value in links.items()}
-            )
-            parquet_writer(masked.drop("_offset")).save(self._part(table, part))
-
-        with cached(known.join(candidates)) as rows:
-            still_waiting = parquet_writer(rows.where(waits).drop("_offset"))
-            run_together(
-                lambda: publish(rows.where(~waits), step),
-                lambda: publish(rows.where(waits), "unlinked"),
-                lambda: still_waiting.save(self._waiting(table, step)),
-            )
-
-    def _tokens(self, steps: int) -> DataFrame:
-        """The tokens of the patients that the first ``steps`` refreshes stored."""
-        parts = [escape_glob(self._part("patients", step)) for step in range(steps)]
+        if done:
+            masked = masked.join(self._tokens(done), "patient_token", "left_anti")
+        writer = parquet_writer(masked.withColumn("linked_in", F.lit(as_of)))
+        writer.save(self._folder("masked", "patients", as_of))
+
+    def _add_rows(
+        self, table: str, raw: DataFrame, known: Lookup, done: list[str], as_of: str
+    ) -> None:
+        dates = self._date_columns.get(table, ())
+        rows = with_computed(raw, patient_token=self._key.token("patient")).drop("patient")
+        rows = shift_dates(rows, dates, self._key)
+        if done and self._storage.exists(waiting := self._folder("waiting", table, done[-1])):
+            rows = stack([rows, read_parquet(self._spark, waiting).drop("linked_in")])
+
+        is_settled = F.col("linked_in").isNotNull() | F.col("patient_token").isNull()
+        places = F.when(is_settled, F.array(_place("masked", table, as_of))).otherwise(
+            F.array(_place("masked", table, _UNLINKED), _place("waiting", table, as_of))
+        )
+        linked_values = [name for name in ("patient_token", *dates) if name in rows.columns]
+        shown = F.col("part") != _UNLINKED
+        placed = (
+            known.join(rows)
+            .select("*", F.inline(places))
+            .withColumns({name: F.when(shown, F.col(name)) for name in linked_values})
+        )
+        writer = parquet_writer(placed).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("zone", "table_name", "part").save(self._root)
+
+        if not self._storage.exists(self._folder("waiting", table, as_of)):
+            no_rows = placed.drop("zone", "table_name", "part").limit(0)
+            parquet_writer(no_rows).save(self._folder("masked", table, _UNLINKED))
+
+    def _tokens(self, cutoffs: list[str]) -> DataFrame:
+        parts = [escape_glob(self._folder("masked", "patients", cutoff)) for cutoff in cutoffs]
         return self._spark.read.schema("patient_token string").parquet(*parts)
 
-    def _part(self, table: str, part: int | str) -> str:
-        return f"{self._masked_root}/{table}/part={part}"
+    def _folder(self, zone: str, table: str, part: str | None = None) -> str:
+        folder = f"{self._root}/zone={zone}/table_name={table}"
+        return f"{folder}/part={part}" if part else folder
+
 
-    def _waiting(self, table: str, step: int) -> str:
-        # Two folders take turns, so a refresh never overwrites what a rerun of it has to read.
-        return f"{self._waiting_root}/{table}/{step % 2}"
+def _place(zone: str, table: str, part: str) -> Column:
+    return F.expr(f"struct('{zone}' AS zone, '{table}' AS table_name, '{part}' AS part)")

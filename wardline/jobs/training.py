@@ -13,7 +13,7 @@ from wardline.operators.fitting import ClassWeight, TrainingSet
 from wardline.operators.metrics import CELLS, classification_metrics
 from wardline.operators.model import ModelMetadata, RiskModel
 from wardline.operators.splitting import with_split
-from wardline.runtime import cached, map_together, small_frame
+from wardline.runtime import cached, map_together, run_together, small_frame
 from wardline.schemas import LABEL, MODEL_INPUTS
 from wardline.sources.model_store import save_model
 from wardline.sources.storage import Storage, escape_glob
@@ -150,8 +150,7 @@ def train_on_split(
 
         save_model(spark, model, model_dir)
         confusion = {cell: metrics[cell] for cell in CELLS}
-        for name, content in (description | {"metrics": metrics, "confusion": confusion}).items():
-            Storage(spark).write_json(f"{model_dir}/{name}.json", content)
+        _write_files(spark, model_dir, {"metrics": metrics, "confusion": confusion})
         sizes = {"train_rows": sum(training.counts.values()), "test_rows": metrics["row_count"]}
         record = _parameters(settings) | {"model_dir": model_dir, "feature_cols": inputs}
         record |= dict(split_parameters or {}) | sizes | metrics
@@ -160,8 +159,17 @@ def train_on_split(
         return TrainingRun(model, metrics, rows)
 
     with cached(train_rows), TrainingSet(train_rows, target) as training:
-        description = _describe_inputs(train_rows.select(*inputs))
-        return map_together(run, variants)
+        runs, description = run_together(
+            lambda: map_together(run, variants), lambda: _describe_inputs(train_rows.drop(target))
+        )
+    for model_dir in runs:
+        _write_files(spark, model_dir, description)
+    return runs
+
+
+def _write_files(spark: SparkSession, folder: str, contents: Mapping) -> None:
+    for name, content in contents.items():
+        Storage(spark).write_json(f"{folder}/{name}.json", content)
 
 
 def _parameters(settings: FitSettings) -> dict:

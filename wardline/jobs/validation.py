@@ -35,8 +35,10 @@ def cross_validate(
 
     def held_out_scores(fold: int) -> DataFrame:
         with TrainingSet(rows.where(F.col("fold") != fold), target) as training:
-            models = map_together(training.fit, map(float, c_values))
-        return score_with_each(rows.where(F.col("fold") == fold), models, "c_value", ["fold", target])
+            # One after another, since each fit leaves a good starting guess for the next.
+            models = {float(c): training.fit(c) for c in sorted(c_values, reverse=True)}
+        held_out = rows.where(F.col("fold") == fold)
+        return score_with_each(held_out, models, "c_value double", ["fold", target])
 
     with cached(dealt.select(*inputs, target, "fold")) as rows:
         scores = stack(map_together(held_out_scores, range(folds)).values())

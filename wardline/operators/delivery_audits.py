@@ -8,6 +8,7 @@ from wardline.functions.times import time_column
 from wardline.operators.dedup import keep_first
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables, stack_tables
+from wardline.runtime import materialize
 from wardline.schemas import ARRIVAL_ORDER, CHILD_TABLES, DELIVERY_COLUMNS, TIME_COLUMNS
 
 # A sketch of 2^14 hashes is exact up to that count, and has a standard error of 0.8% beyond it.
@@ -18,18 +19,16 @@ def discarded_corrections(rows: DataFrame) -> DataFrame:
     """Rows that differ from the first sending of their id, with the ``changed_columns``."""
     identified = rows.where(F.col("id").isNotNull())
     compared = [name for name in rows.columns if name not in ("id", *DELIVERY_COLUMNS)]
-
-    # Few ids come twice. Finding them from the id column alone spares shuffling all wide rows.
-    repeated = identified.groupBy("id").count().where(F.col("count") > 1).select("id")
-    resent = Lookup(repeated, ["id"]).join(identified, "left_semi")
-    firsts = keep_first(resent, ["id"], ARRIVAL_ORDER).select(
-        "id", F.struct("row_no", *map(quoted, compared)).alias("_first")
+    firsts = materialize(
+        keep_first(identified, ["id"], ARRIVAL_ORDER, count_as="_copies")
+        .where(F.col("_copies") > 1)
+        .select("id", F.struct("row_no", *map(quoted, compared)).alias("_first"))
     )
     first = F.col("_first")
     changed = names_where({name: ~column(name).eqNullSafe(first[name]) for name in compared})
     return (
         Lookup(firsts, ["id"])
-        .join(resent, "inner")
+        .join(identified, "inner")
         .select(
             "row_no", "id", first["row_no"].alias("first_row_no"), changed.alias("changed_columns")
         )

@@ -5,6 +5,7 @@ What is learned is a small, plain object that can be stored and applied to other
 sample deviation.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
@@ -13,19 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import column, literal
-from wardline.operators.quantiles import exact_medians, known_value
+from wardline.operators.quantiles import ColumnProfile, known_value, profile_columns
 from wardline.runtime import run_together
 
 # Every category becomes a coefficient, and a model has to fit into each task that applies it.
 MAX_CATEGORIES = 100_000
 
 
-def filled_number(feature: str, fill: float | None) -> Column:
+def filled_number(feature: str, fill: Column | float | None) -> Column:
     """A numeric input as doubles, with ``fill`` for null and NaN."""
     return F.coalesce(known_value(feature), F.lit(fill))
 
 
-def filled_category(feature: str, fill: str | None) -> Column:
+def filled_category(feature: str, fill: Column | str | None) -> Column:
     """A categorical input with ``fill`` for null."""
     return F.coalesce(column(feature).cast("string"), F.lit(fill))
 
@@ -144,18 +145,19 @@ def _category_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _fit_numeric(rows: DataFrame, names: Sequence[str]) -> tuple[NumericInput, ...]:
-    fills = {name: fill for name, fill in exact_medians(rows, names).items() if fill is not None}
-    if not fills:
-        return ()
-    filled = rows.select(*(filled_number(name, fill).alias(name) for name, fill in fills.items()))
-    moments = filled.agg(
-        *(F.array(F.avg(name), F.stddev_pop(name), F.min(name), F.max(name)) for name in fills)
-    ).first()
-    return tuple(
-        # Summing a constant column leaves a rounding error, which scaling would blow up.
-        NumericInput(name, fill, *((mean, deviation) if least < most else (least, 1.0)))
-        for (name, fill), (mean, deviation, least, most) in zip(fills.items(), moments)
-    )
+    profiles = profile_columns(rows, names)
+    return tuple(_numeric_input(name, found) for name, found in profiles.items() if found.known)
+
+
+def _numeric_input(name: str, found: ColumnProfile) -> NumericInput:
+    """The filled column's mean and deviation follow from those of the known values."""
+    if found.least == found.most:
+        return NumericInput(name, found.least, found.least, 1.0)
+    known_share = found.known / (found.known + found.missing)
+    distance = found.median - found.mean
+    mean = found.mean + (1 - known_share) * distance
+    variance = known_share * (found.variance + (1 - known_share) * distance**2)
+    return NumericInput(name, found.median, mean, math.sqrt(variance))
 
 
 def _fit_categorical(rows: DataFrame, names: Sequence[str]) -> tuple[CategoricalInput, ...]:

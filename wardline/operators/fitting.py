@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +22,8 @@ ClassWeight = str | Mapping[int, float] | None
 # Each Newton pass gathers a slots-by-slots matrix, which stops paying off beyond this width.
 MAX_NEWTON_SLOTS = 512
 _MAX_NEWTON_STEPS = 25
-_MAX_PENALTY_CORRECTIONS = 6
-_PENALTY_TOLERANCE = 0.002
+_MAX_NEWTON_FITS = 6
+_OBJECTIVE_TOLERANCE = 1e-6
 
 
 def label_counts(rows: DataFrame, label: str) -> dict[int, int]:
@@ -65,6 +65,7 @@ class TrainingSet:
         if not self.encoding.terms:
             raise ValueError("The training rows hold none of the model's inputs")
         self._matrix = _design_matrix(rows, self.encoding, label)
+        self._mean_curvature = 0.2
 
     def __enter__(self) -> "TrainingSet":
         self._matrix.persist()
@@ -86,14 +87,50 @@ class TrainingSet:
         )
         fitted, steps = None, 0
         if len(self.encoding.terms) <= MAX_NEWTON_SLOTS:
-            positive_share = weights[1] * self.counts[1] / total_weight
-            curvature = total_weight * positive_share * (1 - positive_share)
-            fitted, steps = _fit_by_newton(weighted, c, curvature, max_iter // 2)
+            fitted, steps = self._fit_by_newton(weighted, c, total_weight, max_iter // 2)
         if fitted is None:
             fitted = _fit_by_lbfgs(weighted, c, total_weight, max_iter - steps)
         coefficients = tuple(fitted.coefficients.toArray().tolist())
         return RiskModel(self.encoding, fitted.intercept, coefficients)
 
+    def _fit_by_newton(
+        self, weighted: DataFrame, c: float, total_weight: float, max_steps: int
+    ) -> tuple[GeneralizedLinearRegressionModel | None, int]:
+        """Fit by reweighted least squares: about six passes, where L-BFGS takes about a hundred.
+
+        MLlib scales this solver's penalty by the curvature ``sum(weight * p * (1 - p))`` of the
+        very model it finds. So the curvature is guessed, then measured, and the fit is repeated
+        if the difference could matter. Returns the model, or None if it does not settle, and the
+        number of steps spent.
+        """
+        steps, assumed = 0, self._mean_curvature * total_weight
+        for _ in range(_MAX_NEWTON_FITS):
+            allowed = min(_MAX_NEWTON_STEPS, max_steps - steps)
+            if allowed < 2:
+                break
+            fitted = GeneralizedLinearRegression(
+                family="binomial",
+                weightCol="weight",
+                regParam=1 / (c * assumed),
+                maxIter=allowed,
+                tol=5e-3,
+            ).fit(weighted)
+            steps += (used := fitted.summary.numIterations)
+            if used == allowed:
+                break
+            curvature = F.expr("sum(weight * prediction * (1 - prediction))")
+            (measured,) = fitted.transform(weighted).agg(curvature).first()
+            self._mean_curvature = measured / total_weight
+
+            # A penalty that is off by the share e leaves the objective at most e^2 * penalty above
+            # its minimum. The curvature stands in for the loss, which is larger.
+            penalty = fitted.coefficients.norm(2) ** 2 / 2
+            excess = (measured / assumed - 1) ** 2 * penalty
+            if excess <= _OBJECTIVE_TOLERANCE * (c * measured + penalty):
+                return fitted, steps
+            assumed = measured
+        return None, steps
+
 
 def _design_matrix(rows: DataFrame, encoding: Encoding, label: str) -> DataFrame:
     """The ``label`` and the sparse ``features`` of the rows that ``encoding`` was learned from."""
@@ -119,36 +156,6 @@ def _design_matrix(rows: DataFrame, encoding: Encoding, label: str) -> DataFrame
     return assembler.transform(encoded).select("label", "features")
 
 
-def _fit_by_newton(weighted: DataFrame, c: float, curvature: float, max_steps: int):
-    """Fit by reweighted least squares, which takes a fraction of the passes that L-BFGS needs.
-
-    MLlib scales this solver's penalty by the total ``curvature``, ``sum(weight * p * (1 - p))``,
-    of the very model it finds. So the fit is repeated with the measured value until that stands
-    still. Returns the model, or None if it does not settle, and the number of steps spent.
-    """
-    steps = 0
-    for _ in range(_MAX_PENALTY_CORRECTIONS):
-        allowed = min(_MAX_NEWTON_STEPS, max_steps - steps)
-        if allowed < 2:
-            break
-        fitted = GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="weight",
-            regParam=1 / (c * curvature),
-            maxIter=allowed,
-            tol=1e-3,
-        ).fit(weighted)
-        steps += (used := fitted.summary.numIterations)
-        if used == allowed:
-            break
-        p = F.col("prediction")
-        measured = fitted.transform(weighted).agg(F.sum(F.col("weight") * p * (1 - p))).first()[0]
-        if abs(measured / curvature - 1) <= _PENALTY_TOLERANCE:
-            return fitted, steps
-        curvature = measured
-    return None, steps
-
-
 def _fit_by_lbfgs(weighted: DataFrame, c: float, total_weight: float, max_iter: int):
     return LogisticRegression(
         weightCol="weight",

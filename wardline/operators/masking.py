@@ -6,10 +6,10 @@ pseudonymised, not anonymous.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import quoted, with_computed
+from wardline.functions.columns import quoted
 from wardline.functions.times import add_days, time_column
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.dedup import first_records
@@ -34,19 +34,13 @@ def mask_patients(patients: DataFrame, key: Pseudonymizer) -> DataFrame:
     return patients.withColumn("patient_token", key.token("id")).drop(*IDENTIFIER_COLUMNS)
 
 
-def apply_offset(rows: DataFrame, columns: Sequence[str], days: Column) -> DataFrame:
-    """Move the listed columns that exist forward by ``days``; null days give null dates."""
-    present = [name for name in columns if name in rows.columns]
-    return rows.withColumns({name: add_days(time_column(rows, name), days) for name in present})
-
-
 def shift_dates(rows: DataFrame, columns: Sequence[str], key: Pseudonymizer) -> DataFrame:
     """Move the listed columns that exist forward by the offset of each row's ``patient_token``.
 
     They become timestamps, null where the time is unreadable or there is no token.
     """
-    with_offset = with_computed(rows, _offset=key.offset_days("patient_token"))
-    return apply_offset(with_offset, columns, F.col("_offset")).drop("_offset")
+    with_offset = rows.withColumn("_offset", key.offset_days("patient_token"))
+    return _apply_offset(with_offset, columns)
 
 
 class PatientLinker:
@@ -64,7 +58,7 @@ class PatientLinker:
     def mask(self, rows: DataFrame, date_columns: Sequence[str] = ()) -> DataFrame:
         """Every row stays. One whose patient is unknown gets a null token and null dates."""
         kept = [quoted(name) for name in rows.columns if name != "patient"]
-        linked = apply_offset(self._patients.join(rows), date_columns, F.col("_offset"))
+        linked = _apply_offset(self._patients.join(rows), date_columns)
         return linked.select(*kept, "patient_token")
 
 
@@ -92,3 +86,9 @@ def mask_histories(histories: DataFrame, key: Pseudonymizer) -> DataFrame:
     """
     tokenised = histories.withColumn("patient_token", key.token("patient")).drop("patient")
     return shift_dates(tokenised, ["birthdate", "first_encounter", "last_encounter"], key)
+
+
+def _apply_offset(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    present = [name for name in columns if name in rows.columns]
+    shifted = {name: add_days(time_column(rows, name), F.col("_offset")) for name in present}
+    return rows.withColumns(shifted).drop("_offset")

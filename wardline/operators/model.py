@@ -1,16 +1,19 @@
 """A fitted risk model. Scoring is one column expression, so it needs no shuffle and no Python."""
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.encoding import Encoding
+from wardline.functions.columns import literal, quoted
+from wardline.operators.encoding import Encoding, filled_category, filled_number
 
 DEFAULT_THRESHOLD = 0.5
 
+_NUMERIC_TERM = "struct<fill double, center double, spread double, weight double>"
+_CATEGORY_TERMS = "struct<fill string, weights map<string, double>>"
+
 
 @dataclass(frozen=True)
 class ModelMetadata:
@@ -49,8 +52,7 @@ class RiskModel:
 
     def probability(self) -> Column:
         """A row's probability of label 1."""
-        log_odds = sum(self.contributions().values(), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-log_odds))
+        return _logistic(sum(self.contributions().values(), F.lit(self.intercept)))
 
     def score(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Add ``probability``, ``threshold``, ``prediction`` and ``run_id`` to a table or stream."""
@@ -65,7 +67,7 @@ class RiskModel:
             }
         )
 
-    def top_contributions(self, rows: DataFrame, keys: Iterable[str], count: int) -> DataFrame:
+    def top_contributions(self, rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
         """Per row, the ``count`` features that raise its score most; ties go by feature name."""
         self.require_features(rows.columns)
         ranked = F.sort_array(
@@ -76,7 +78,6 @@ class RiskModel:
                 )
             )
         )
-        keys = list(keys)
         return rows.select(*keys, F.posexplode(F.slice(ranked, 1, count))).select(
             *keys,
             (F.col("pos") + 1).alias("driver_rank"),
@@ -86,11 +87,47 @@ class RiskModel:
 
 
 def score_with_each(
-    rows: DataFrame, models: Mapping[Any, RiskModel], name: str, kept: Iterable[str]
+    rows: DataFrame, models: Mapping[int | float, RiskModel], key: str, kept: Sequence[str]
 ) -> DataFrame:
-    """One scan for all models: per row and model, ``kept``, the model's key and ``probability``."""
-    scores = []
-    for key, model in models.items():
+    """Per row and model: ``kept``, the model's ``key`` (in DDL) and ``probability``, in one scan.
+
+    The models' parameters are data here, so the plan does not grow with their number.
+    """
+    for model in models.values():
         model.require_features(rows.columns)
-        scores.append(F.struct(F.lit(key).alias(name), model.probability().alias("probability")))
-    return rows.select(*kept, F.inline(F.array(*scores)))
+    numeric = sorted({e.feature for m in models.values() for e in m.encoding.numeric})
+    categorical = sorted({e.feature for m in models.values() for e in m.encoding.categorical})
+    key_name = key.split()[0]
+    fields = [key, "intercept double"]
+    fields += [f"{quoted(feature)} {_NUMERIC_TERM}" for feature in numeric]
+    fields += [f"{quoted(feature)} {_CATEGORY_TERMS}" for feature in categorical]
+    table = [{key_name: value} | _parameters(model) for value, model in models.items()]
+    each_model = F.explode(literal(table, f"array<struct<{', '.join(fields)}>>"))
+
+    # A feature that a model does not use has null parameters, and so adds nothing.
+    added = []
+    for feature in numeric:
+        term = F.col(f"_model.{quoted(feature)}")
+        scaled = (filled_number(feature, term["fill"]) - term["center"]) / term["spread"]
+        added.append(scaled * term["weight"])
+    for feature in categorical:
+        term = F.col(f"_model.{quoted(feature)}")
+        added.append(F.try_element_at(term["weights"], filled_category(feature, term["fill"])))
+    log_odds = sum(map(F.zeroifnull, added), F.col("_model.intercept"))
+    return rows.withColumn("_model", each_model).select(
+        *kept, f"_model.{key_name}", _logistic(log_odds).alias("probability")
+    )
+
+
+def _parameters(model: RiskModel) -> dict:
+    parameters = {"intercept": model.intercept}
+    for entry, weight in zip(model.encoding.numeric, model.weights):
+        parameters[entry.feature] = asdict(entry) | {"weight": weight}
+    for entry, slots in model.encoding.category_slots():
+        weights = {value: model.weights[slot] for value, slot in zip(entry.categories, slots)}
+        parameters[entry.feature] = {"fill": entry.fill, "weights": weights}
+    return parameters
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

@@ -17,9 +17,13 @@ CHUNK = "_chunk"
 def range_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add the column ``CHUNK``, which cuts ``rows`` into runs of similar size along ``order``.
 
-    The result is materialised because Spark draws new range bounds for every evaluation.
+    The result is materialised because Spark draws new range bounds for every evaluation. If
+    it finds that one run is enough, the chunk is null: there is nothing to carry over.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id()))
+    chunks = materialize(rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id()))
+    if chunks.rdd.getNumPartitions() > 1:
+        return chunks
+    return chunks.withColumn(CHUNK, F.lit(None).cast("int"))
 
 
 def with_running(

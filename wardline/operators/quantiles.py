@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import column, literal
+from wardline.functions.columns import quoted
 
 # The most distinct values of one column that the final step of a median may have to hold.
 MAX_MEDIAN_CANDIDATES = 250_000
@@ -15,15 +16,28 @@ MAX_MEDIAN_CANDIDATES = 250_000
 _SKETCH_ACCURACY = 10_000
 _GRID_STEPS = 1_000
 _STEPS_PER_BRACKET = 5
+_GRID = f"from_json('{[step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]}', 'array<double>')"
+
+
+class ColumnProfile(NamedTuple):
+    """Exact statistics of a column's known values. Without any, all but the counts are None."""
+
+    known: int
+    missing: int
+    least: float | None
+    most: float | None
+    mean: float | None
+    variance: float | None
+    median: float | None
 
 
 def known_value(name: str) -> Column:
     """A column as doubles, with NaN turned into null."""
-    return F.nanvl(column(name).cast("double"), F.lit(None))
+    return F.expr(f"nanvl(double({quoted(name)}), NULL)")
 
 
-def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
-    """Each column's middle value, or the mean of its middle two; None if it has no value.
+def profile_columns(rows: DataFrame, names: Sequence[str]) -> dict[str, ColumnProfile]:
+    """Each column's profile. The median of an even count is the mean of the middle two values.
 
     Spark's ``median`` holds every distinct value in one task. So sketches first narrow down a
     bracket around the middle, 200-fold per pass. Clamping the column to that bracket leaves the
@@ -31,24 +45,23 @@ def exact_medians(rows: DataFrame, names: Sequence[str]) -> dict[str, float | No
     """
     if not names:
         return {}
+    values = rows.select(*map(known_value, names)).toDF(*names)
     brackets = dict.fromkeys(names, (-math.inf, math.inf))
+    largest = MAX_MEDIAN_CANDIDATES * _GRID_STEPS / _STEPS_PER_BRACKET
     too_wide = list(names)
     while too_wide:
-        sketches = rows.agg(*(_sketch(name, *brackets[name]) for name in too_wide)).first()
-        for name in too_wide:
-            brackets[name] = _narrow(sketches[name], *brackets[name])
-        largest = MAX_MEDIAN_CANDIDATES * _GRID_STEPS / _STEPS_PER_BRACKET
-        too_wide = [name for name in too_wide if sketches[name].inside > largest]
-
-    def clamped(name: str) -> Column:
-        value, (low, high) = known_value(name), brackets[name]
-        return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-    return rows.agg(*(F.median(clamped(name)).alias(name) for name in names)).first().asDict()
-
-
-def estimated_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Per ``feature`` and ``pct``: a value whose rank is off by at most 0.01% of ``value_count``."""
+        sketches = values.agg(*(_sketch(name, *brackets[name]) for name in too_wide)).first()
+        for name, sketch in zip(too_wide, sketches):
+            brackets[name] = _narrow(sketch, *brackets[name])
+        too_wide = [name for name, sketch in zip(too_wide, sketches) if sketch.inside > largest]
+    profiles = values.agg(*(_profile(name, *brackets[name]) for name in names)).first()
+    return {name: ColumnProfile(*profile) for name, profile in zip(names, profiles)}
+
+
+def estimated_quantiles(
+    rows: DataFrame, names: Sequence[str], percents: Sequence[int]
+) -> DataFrame:
+    """Per ``feature`` and ``pct``: a value whose rank is off by at most 0.01% of all values."""
     shares = [percent / 100 for percent in percents]
     sketches = (
         F.struct(
@@ -67,15 +80,23 @@ def estimated_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequenc
 
 
 def _sketch(name: str, low: float, high: float) -> Column:
-    value = known_value(name)
-    inside = F.when((value > low) & (value < high), value)
-    grid = literal([step / _GRID_STEPS for step in range(_GRID_STEPS + 1)], "array<double>")
-    return F.struct(
-        F.count(value).alias("total"),
-        F.count_if(value <= low).alias("below"),
-        F.count(inside).alias("inside"),
-        F.percentile_approx(inside, grid, _SKETCH_ACCURACY).alias("grid"),
-    ).alias(name)
+    value = quoted(name)
+    inside = f"if({value} > {_double(low)} AND {value} < {_double(high)}, {value}, NULL)"
+    return F.expr(
+        f"""struct(count({value}) AS total, count_if({value} <= {_double(low)}) AS below,
+                   count({inside}) AS inside,
+                   percentile_approx({inside}, {_GRID}, {_SKETCH_ACCURACY}) AS grid)"""
+    )
+
+
+def _profile(name: str, low: float, high: float) -> Column:
+    value = quoted(name)
+    clamped = f"""CASE WHEN {value} < {_double(low)} THEN {_double(low)}
+                       WHEN {value} > {_double(high)} THEN {_double(high)} ELSE {value} END"""
+    return F.expr(
+        f"""struct(count({value}), count(*) - count({value}), min({value}), max({value}),
+                   avg({value}), var_pop({value}), median({clamped}))"""
+    )
 
 
 def _narrow(sketch: Row, low: float, high: float) -> tuple[float, float]:
@@ -89,3 +110,7 @@ def _narrow(sketch: Row, low: float, high: float) -> tuple[float, float]:
         sketch.grid[min(first, _GRID_STEPS)] if first >= 0 else low,
         sketch.grid[max(last, 0)] if last <= _GRID_STEPS else high,
     )
+
+
+def _double(value: float) -> str:
+    return f"double('{value!r}')"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import names_where, with_computed
-from wardline.functions.json_text import finite_number, strict_object, string_value
+from wardline.functions.json_text import number_value, strict_object, string_value
 from wardline.operators.model import DEFAULT_THRESHOLD, RiskModel
 
 # The required fields of a body. In lower case, they are the model's inputs.
@@ -77,13 +77,13 @@ def _checked(requests: DataFrame) -> DataFrame:
     body = F.col("_object")
     typed = with_computed(
         parsed,
-        **{name.lower(): finite_number(body[name]) for name in numbers},
+        **{name.lower(): number_value(body[name]) for name in numbers},
         **{name.lower(): string_value(body[name]) for name in texts},
     )
 
-    faults = {name: F.isnull(name.lower()) for name in (*numbers, *TEXT_FIELDS)}
-    for name in WHOLE_NUMBER_FIELDS:
-        faults[name] |= F.rint(name) != F.col(name)
+    faults = {name: F.isnull(name.lower()) for name in TEXT_FIELDS}
+    faults |= {n: F.expr(f"(abs({n.lower()}) < double('inf')) IS NOT TRUE") for n in NUMBER_FIELDS}
+    faults |= {n: F.expr(f"({n.lower()} % 1 = 0) IS NOT TRUE") for n in WHOLE_NUMBER_FIELDS}
     token_given = body[OPTIONAL_FIELD].isNotNull() & ~F.is_variant_null(body[OPTIONAL_FIELD])
     faults[OPTIONAL_FIELD] = token_given & F.isnull(OPTIONAL_FIELD)
     bad_fields = F.when(body.isNull(), F.lit(["body"])).otherwise(names_where(faults))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import stack
 from wardline.functions.months import is_month, require_month
+from wardline.runtime import map_together
 
 Tables = Mapping[str, DataFrame]
 
@@ -36,25 +37,25 @@ def months_up_to(tables: Tables, as_of: str | None = None) -> dict[str, DataFram
     return {name: rows.where(wanted) for name, rows in tables.items()}
 
 
-def delivered_months(tables: Tables) -> dict[str, set[str]]:
-    """The months that hold rows, ascending, each with the names of the tables it holds."""
-    folders = stack_tables(tables, "drop_month").where(is_month("drop_month")).distinct()
-    months: dict[str, set[str]] = {}
-    for table, month in sorted(folders.collect(), key=lambda row: row.drop_month):
-        months.setdefault(month, set()).add(table)
-    return months
+def delivered_months(tables: Tables) -> list[str]:
+    """The months in which any of the tables has rows, ascending."""
+    months = stack(rows.select("drop_month") for rows in months_up_to(tables).values()).distinct()
+    return sorted(row.drop_month for row in months.collect())
 
 
 def take_snapshot(tables: Tables, as_of: str | None = None, complete: bool = False) -> Snapshot:
-    """The tables at a cutoff, by default the latest month.
+    """The tables at a cutoff, by default the latest month, which takes a scan to find.
 
     Fails if no month lies within the cutoff or, with ``complete``, if a table has no row there.
     """
+    if as_of is None:
+        as_of = max(delivered_months(tables), default=None)
+        if as_of is None:
+            raise ValueError("No delivered month was found")
     within = months_up_to(tables, as_of)
-    months = delivered_months(within)
-    cutoff = as_of or "any cutoff"
-    if not months:
-        raise ValueError(f"No delivered month lies within {cutoff}")
-    if complete and (absent := set(tables).difference(*months.values())):
-        raise ValueError(f"No rows of {', '.join(sorted(absent))} lie within {cutoff}")
-    return Snapshot(as_of or max(months), within)
+    is_empty = map_together(lambda name: within[name].isEmpty(), within)
+    if all(is_empty.values()):
+        raise ValueError(f"No delivered month lies within the cutoff {as_of}")
+    if complete and (absent := [name for name in within if is_empty[name]]):
+        raise ValueError(f"No rows of {', '.join(absent)} lie within the cutoff {as_of}")
+    return Snapshot(as_of, within)

@@ -7,16 +7,15 @@ shuffles the table, and the assignment is a plain column expression.
 
 import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import column
-from wardline.runtime import small_frame
 
 # Draws are counted in 2^12 ranges, so a cut is searched among 1/4096 of a label's rows.
 _RANGE_BITS = 12
@@ -51,11 +50,11 @@ def with_folds(rows: DataFrame, label: str, key: str, folds: int = 5, seed: int
     return rows.withColumn("fold", deck.cut(ends))
 
 
-def _shares(total: int, sizes: Mapping[int, int]) -> dict[int, int]:
+def _shares(total: int, sizes: Mapping[Hashable, int]) -> dict[Hashable, int]:
     """Divide ``total`` in proportion to ``sizes``; the largest remainders get what is left."""
     exact = {key: Fraction(total * size, sum(sizes.values())) for key, size in sizes.items()}
     shares = {key: math.floor(share) for key, share in exact.items()}
-    by_remainder = sorted(exact, key=lambda key: (shares[key] - exact[key], key))
+    by_remainder = sorted(exact, key=lambda key: shares[key] - exact[key])
     for key in by_remainder[: total - sum(shares.values())]:
         shares[key] += 1
     return shares
@@ -65,29 +64,37 @@ class _Deck:
     """The rows of a table in shuffled order: one stratum per label if there are two, else one."""
 
     def __init__(self, rows: DataFrame, label: str, key: str, seed: int):
-        labels = [row[0] for row in rows.select(label).distinct().orderBy(label).take(3)]
-        is_second = column(label).eqNullSafe(labels[1]) if len(labels) == 2 else F.lit(False)
         self._rows = rows
         self._key = key
-        self._stratum = is_second.cast("int").alias("stratum")
         self._draw = F.xxhash64(F.lit(seed), column(key)).alias("draw")
         self._range = F.shiftright(self._draw, 64 - _RANGE_BITS).alias("range")
-
-        self._histograms: dict[int, dict[int, int]] = {}
-        counts = rows.groupBy(self._stratum, self._range).count().collect()
-        for stratum, draw_range, count in sorted(counts):
-            self._histograms.setdefault(stratum, {})[draw_range] = count
+        self._stratum = column(label).alias("stratum")
+        self._histograms = self._count_draws()
+        if len(self._histograms) > 2:
+            self._stratum = F.lit(0).alias("stratum")
+            self._histograms = self._count_draws()
         self.sizes = {stratum: sum(h.values()) for stratum, h in self._histograms.items()}
 
-    def cut(self, ends: Mapping[int, Sequence[int]]) -> Column:
+    def cut(self, ends: Mapping[Hashable, Sequence[int]]) -> Column:
         """A row's part, from 0, given the rank at which each part but the last ends."""
-        passed = [self._stratum == stratum for stratum in ends for end in ends[stratum] if end == 0]
+        passed = [self._is_in(stratum) for stratum in ends for end in ends[stratum] if end == 0]
         for stratum, draw, key in self._rows_at(ends):
             later = (self._draw > draw) | ((self._draw == draw) & (column(self._key) > key))
-            passed.append((self._stratum == stratum) & later)
-        return reduce(Column.__add__, (cut.cast("int") for cut in passed), F.lit(0))
+            passed.append(self._is_in(stratum) & later)
+        return sum((cut.cast("int") for cut in passed), F.lit(0))
+
+    def _is_in(self, stratum: Hashable) -> Column:
+        return self._stratum.eqNullSafe(stratum)
 
-    def _rows_at(self, ranks: Mapping[int, Sequence[int]]) -> list[tuple]:
+    def _count_draws(self) -> dict[Hashable, dict[int, int]]:
+        """The rows per range of draws: complete for two strata, cut short once a third shows."""
+        counts = self._rows.select(self._stratum, self._range).groupBy("stratum", "range").count()
+        histograms = defaultdict(dict)
+        for row in counts.orderBy("stratum", "range").take(2 * 2**_RANGE_BITS + 1):
+            histograms[row.stratum][row.range] = row["count"]
+        return histograms
+
+    def _rows_at(self, ranks: Mapping[Hashable, Sequence[int]]) -> list[tuple]:
         """The stratum, draw and key of the row at each positive rank."""
         places = []
         for stratum, histogram in self._histograms.items():
@@ -95,19 +102,16 @@ class _Deck:
             for rank in filter(None, ranks[stratum]):
                 index = bisect_left(ends, rank) - 1
                 places.append((stratum, ranges[index], rank - ends[index]))
-        wanted = small_frame(
-            self._rows.sparkSession, places, "stratum int, range bigint, wanted_rank bigint"
-        )
         in_range = Window.partitionBy("stratum", "range").orderBy("draw", "key")
-        found = (
+        nearby = (
             self._rows.where(self._range.isin([draw_range for _, draw_range, _ in places]))
             .select(self._stratum, self._range, self._draw, column(self._key).alias("key"))
             .withColumn("rank", F.row_number().over(in_range))
             .withColumn("next_key", F.lead("key").over(in_range))
-            .join(F.broadcast(wanted), ["stratum", "range"])
-            .where(F.col("rank") == F.col("wanted_rank"))
-            .collect()
+            .where(F.col("rank").isin([rank for _, _, rank in places]))
         )
+        by_place = {(row.stratum, row.range, row.rank): row for row in nearby.collect()}
+        found = [by_place[place] for place in places]
         if any(row.key is None or row.key == row.next_key for row in found):
             raise ValueError(f"An exact split needs {self._key} to be unique and never null")
         return [(row.stratum, row.draw, row.key) for row in found]

@@ -100,5 +100,4 @@ def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scores_by_version(cohort: DataFrame, models: Iterable[RiskModel]) -> DataFrame:
     by_version = {model.metadata.model_version: model for model in models}
-    scores = score_with_each(cohort, by_version, "model_version", [LABEL])
-    return scores.withColumn("model_version", F.col("model_version").cast("bigint"))
+    return score_with_each(cohort, by_version, "model_version bigint", [LABEL])

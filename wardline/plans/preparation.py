@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators import fitting
 from wardline.operators.encoding import Encoding, filled_category, filled_number, most_frequent
-from wardline.operators.quantiles import estimated_quantiles, exact_medians
+from wardline.operators.quantiles import estimated_quantiles, profile_columns
 from wardline.operators.splitting import with_split
 from wardline.runtime import run_folder, small_frame
 from wardline.schemas import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
@@ -26,7 +26,8 @@ def stratified_split(spark: SparkSession, data_dir: str, seed: int = 42) -> Data
 def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The numeric inputs, with each column's exact median in its gaps."""
     cohort = read_table(spark, data_dir, "training_cohort")
-    medians = exact_medians(cohort, NUMERIC_INPUTS)
+    profiles = profile_columns(cohort, NUMERIC_INPUTS)
+    medians = {name: profile.median for name, profile in profiles.items()}
     _keep(spark, out_dir, "medians", medians)
     return cohort.select("row_no", *(filled_number(n, fill).alias(n) for n, fill in medians.items()))
 

@@ -88,8 +88,7 @@ def masked_snapshot_refresh(
     """Mask up to a cutoff, add each later month in turn, and count added and relinked rows."""
     key = Pseudonymizer(spark)
     tables = read_tables(spark, data_dir)
-    out_root = out_dir or run_folder(spark, "rolling")
-    snapshot = RollingSnapshot(spark, f"{out_root}/masked", f"{out_root}/waiting", key)
+    snapshot = RollingSnapshot(spark, out_dir or run_folder(spark, "rolling"), key)
     for month in [as_of, *(month for month in delivered_months(tables) if month > as_of)]:
         snapshot.advance(tables, month)
 

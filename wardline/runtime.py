@@ -58,6 +58,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out to all cores if they come from too few files to occupy them.
+
+    This is for rows that cost far more to parse than to move, such as CSV files or JSON bodies.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sources = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
+    return rows.repartition(cores) if sources < cores else rows
+
+
 def run_together(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     spark = SparkSession.active()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import csv_text
 from wardline.functions.columns import stack
-from wardline.runtime import small_frame
+from wardline.runtime import materialize, small_frame
 from wardline.sources.storage import Storage, escape_glob
 
 # A file up to this size becomes one row. A larger one is read in parallel and cut into parts.
@@ -38,18 +38,19 @@ def _read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     path, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
 
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    small = contents.where(size <= WHOLE_FILE_BYTES).select(
-        path, F.col("content").cast("string").alias("file_text")
+    files = contents.where(size <= WHOLE_FILE_BYTES).select(
+        path, F.lit(0).cast("bigint").alias("part"), F.col("content").cast("string").alias("file_text")
     )
-    lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-    large = _whole_record_parts(_pieces(lines.where(size > WHOLE_FILE_BYTES)))
+    if not contents.where(size > WHOLE_FILE_BYTES).isEmpty():
+        lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+        files = stack([files, _whole_record_parts(_pieces(lines.where(size > WHOLE_FILE_BYTES)))])
+    files = files.withColumn("path", _plain_path(F.col("path")))
+
     # Scans skip files without content, yet an empty file counts as delivered.
-    listed = small_frame(spark, [(name,) for name in contents.inputFiles()], "path string")
-    empty = listed.select(_plain_path(F.col("path")).alias("path")).subtract(
-        contents.select(_plain_path(path))
-    )
+    listed = small_frame(spark, [(name,) for name in contents.inputFiles()], "uri string")
+    listed = listed.select(_plain_path(F.col("uri")).alias("path"))
+    empty = materialize(listed.subtract(contents.select(_plain_path(path))))
 
-    files = stack([small, large]).withColumn("path", _plain_path(F.col("path")))
     below_root = F.substring_index("path", "/", -pattern.count("/") - 1)
     return (
         stack([files, empty])

@@ -61,6 +61,27 @@ class LandingZone:
         stored = set.intersection(*(set(self.deliveries(table)) for table in CLINICAL_TABLES))
         return {delivery.batch_no for delivery in stored if delivery.month == month}
 
+    def latest_month(self) -> str:
+        """The greatest month that has been landed."""
+        folders = self._storage.find(self._root, "drop_month=" + "[0-9]" * 6)
+        if not folders:
+            raise FileNotFoundError(f"No month has been landed under {self._root}")
+        return folders[-1][-6:]
+
+    def row_counts(self, months: Iterable[str]) -> DataFrame:
+        """The records in the stored files of some months, per table and delivery."""
+        folders = [escape_glob(f"{self._root}/drop_month={month}") for month in months]
+        # Counting needs no column names, so one scan serves all tables. Headers come off below.
+        reader = csv_reader(self._spark, typed_schema(["first_cell", *_PARTITION_COLUMNS]))
+        return (
+            reader.options(basePath=self._root, header=False)
+            .load(folders)
+            .groupBy(*_PARTITION_COLUMNS, "_metadata.file_name")
+            .count()
+            .groupBy(*_PARTITION_COLUMNS)
+            .agg(F.sum(F.col("count") - 1).alias("rows_stored"))
+        )
+
     def read_all(self) -> dict[str, DataFrame]:
         """The four tables over all months."""
         return map_together(self.read, CLINICAL_TABLES)

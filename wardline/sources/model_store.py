@@ -9,8 +9,8 @@ from wardline.operators.encoding import CategoricalInput, Encoding, NumericInput
 from wardline.operators.model import ModelMetadata, RiskModel
 from wardline.sources.storage import Storage
 
-# Comparing models puts each into the query plan, which only takes so many.
-MAX_COMPARED_MODELS = 256
+# Models that are compared travel with every task, so their number is checked.
+MAX_COMPARED_MODELS = 1000
 
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from wardline.runtime import map_together
+from wardline.runtime import map_together, spread
 from wardline.schemas import CLINICAL_TABLES, FIXED_SCHEMAS, STREAM_SCHEMAS
 from wardline.sources.storage import Storage, escape_glob
 
@@ -31,13 +31,8 @@ def read_tables(
 
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of CSV files or JSON bodies, whose rows cost far more to parse than to move.
-
-    If it is stored in fewer files than there are cores, its rows are dealt out to all of them.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """A table of CSV files or JSON bodies, spread over the cores for parsing."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:

@@ -10,7 +10,7 @@ from wardline.operators import drops
 from wardline.operators.dedup import keep_first
 from wardline.operators.masking import FEATURE_DATES, PatientLinker
 from wardline.operators.stays import with_times
-from wardline.runtime import cached, run_together
+from wardline.runtime import cached, run_together, spread
 from wardline.sources.incremental_tables import BatchLog, KeyedTable
 from wardline.sources.storage import Storage
 from wardline.streaming.runner import RunningJob, start
@@ -25,7 +25,7 @@ def parse_encounter_files(files: DataFrame, out_dir: str, every: str | None = No
     headers = drops.standard_headers("encounters", *_TEXT_COLUMNS, "start_time", "stop_time")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(drops.read_records(batch, headers)) as records:
+        with cached(drops.read_records(spread(batch), headers)) as records:
             typed = with_times(drops.usable(records)).select(
                 "file_id", "site_id", "folder", *_TEXT_COLUMNS, "start_ts", "stop_ts"
             )

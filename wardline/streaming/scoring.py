@@ -11,7 +11,7 @@ from wardline.functions.columns import stack
 from wardline.functions.times import utc_date, utc_hour
 from wardline.operators.model import DEFAULT_THRESHOLD, RiskModel
 from wardline.operators.requests import answer
-from wardline.runtime import cached, run_together
+from wardline.runtime import cached, run_together, spread
 from wardline.schemas import MODEL_INPUTS
 from wardline.sources.incremental_tables import DailyTable, KeyedTable
 from wardline.streaming.runner import RunningJob, start
@@ -48,7 +48,7 @@ def answer_requests(
     marks = {"day": utc_date("received_at"), "model_version": version}
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(answer(batch, model, threshold).withColumns(marks)) as answered:
+        with cached(answer(spread(batch), model, threshold).withColumns(marks)) as answered:
             days = [row.day for row in answered.select("day").distinct().collect()]
             run_together(
                 lambda: log.responses.add_new(answered.where("is_valid"), days),
