@@ -27,7 +27,7 @@ from wardline.schemas import (
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64()}
 _FOLDERS = ["000001", "202501", "202506", "202509", "202509", "202510", "202512", "202513"]
 _NO_MONTHS = ["v1", "20251", "202501\n", "２０２５０１", ""]
-_IDS = ["", " p1", "P1", "é", "é", "NA", 'a"b,c', *(f"p{n}" for n in range(45))]
+_IDS = ["", " p1", "P1", "é", "e\u0301", "NA", 'a"b,c', *(f"p{n}" for n in range(45))]
 _UNREADABLE = [None, "", "unknown", "2021-02-30", "2021-03-14 09:30", "2021-03-14\n", "0000-01-01"]
 _CATEGORIES = ["a", "a", "a", "b", "b", "B", "b ", "", "é", "\U0001f600", "～", "it's", None]
 _TEXTS = ["7", "-0.5", "12.25", "12,5", "<0.1", "1e3", "5.", " 7", "", "NA", None]
@@ -43,8 +43,8 @@ def write_awkward_tables(folder, seed=1):
     tables["registered_models"] = [maker.model(7, 8, 5), maker.model(2, 0, 1), maker.model(5, 3, 2)]
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows)
-        fields = [(f.name, _ARROW_TYPES.get(COLUMN_TYPES.get(f.name), f.type)) for f in table.schema]
-        pq.write_table(table.cast(pa.schema(fields)), folder / f"{name}.parquet")
+        types = {f.name: _ARROW_TYPES.get(COLUMN_TYPES.get(f.name), f.type) for f in table.schema}
+        pq.write_table(table.cast(pa.schema(types)), folder / f"{name}.parquet")
 
 
 class _Maker:
@@ -128,7 +128,8 @@ class _Maker:
 
     def observation(self):
         patient, number = self.patient_id(), self.rng.randrange(300)
-        leaks = [f"call phone-{number}, phone-{number}", f"ssn-{number}", "Mx Ñandú", f"id {patient}"]
+        leaks = [f"call phone-{number}, phone-{number}", f"ssn-{number}"]
+        leaks += ["Mx Ñandú", f"id {patient}"]
         return {
             "patient": patient,
             "encounter": self.pick([None, "e1"]),
@@ -149,7 +150,8 @@ class _Maker:
                 files.append((site, folder, "Patients.csv", "Id\nstray\n"))
                 for table, rows in self.clinical_tables(patients=12, others=25).items():
                     if table != never_sent and self.rng.random() < 0.85:
-                        files.append((site, folder, f"{table}.csv", self.csv(table, rows, never_sent)))
+                        text = self.csv(table, rows, never_sent)
+                        files.append((site, folder, f"{table}.csv", text))
         files.append((2, "999999", "readme.txt", 'an open " quote'))
         names = ("file_id", "site_id", "folder", "file_name", "file_text")
         return [dict(zip(names, (number, *file))) for number, file in enumerate(files)]
@@ -163,8 +165,9 @@ class _Maker:
         writer.writerow(standard_headers(table, *names).values())
         for row in self.sometimes(0.1, [[]], rows):
             cells = [row.get(name, "x") for name in names]
-            writer.writerow(self.sometimes(0.15, [cells[:-2], [*cells, ""], [*cells, "y"], []], cells))
-        whole = self.pick(["", "﻿", "\n"]) + text.getvalue()
+            misfits = [cells[:-2], [*cells, ""], [*cells, "y"], []]
+            writer.writerow(self.sometimes(0.15, misfits, cells))
+        whole = self.pick(["", "\ufeff", "\n"]) + text.getvalue()
         return self.sometimes(0.2, ["", whole.rstrip("\r\n"), whole.rstrip("\r\n")], whole)
 
     def cohort(self, count):
@@ -182,7 +185,8 @@ class _Maker:
         ]
 
     def requests(self, count):
-        odd_values = [None, True, "5.0", 5.5, "1e2", " 5", "05", "", "NaN", [1], {"a": 1}, "new", -3]
+        odd_values = [None, True, "5.0", 5.5, "1e2", " 5", "05", "", "NaN"]
+        odd_values += [[1], {"a": 1}, "new", -3]
         rows = []
         for number in range(count):
             body = {name: self.rng.randrange(50) for name in NUMBER_FIELDS + WHOLE_NUMBER_FIELDS}

@@ -45,9 +45,10 @@ def encounters_of(spark, stays_by_patient, kind="inpatient"):
 @pytest.fixture
 def two_patients(spark):
     columns = [f"{n} string" for n in CATEGORICAL_INPUTS] + [f"{n} double" for n in MONEY_INPUTS]
+    schema = ", ".join(["id string, birthdate string", *columns])
     records = [("a", "2000-01-01", *[None] * 8), ("b", None, *[None] * 8)]
     return {
-        "patients": small_frame(spark, records, ", ".join(["id string, birthdate string", *columns])),
+        "patients": small_frame(spark, records, schema),
         "encounters": encounters_of(spark, {"a": [(0, 2), (10, None), (None, 19)]}),
         "conditions": small_frame(spark, [("a",), ("a",), (None,)], "patient string"),
     }

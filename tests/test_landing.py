@@ -64,7 +64,8 @@ def test_append_keeps_old_rows_and_aligns_columns_by_name(spark, root):
     assert len(stored(spark, root, "patients")) == 4
 
     new = [("x", "9", "b"), ("y", "3", "c"), ("z", "4", "c"), ("z", "6", None), ("z", "7", "")]
-    land_month(delivery(spark, new, "extra string, value string, id string"), "202501", root, append=True)
+    reordered = delivery(spark, new, "extra string, value string, id string")
+    land_month(reordered, "202501", root, append=True)
     assert stored(spark, root, "patients", "id", "value", "extra") == [
         (None, "5", None),
         ("", "7", "z"),

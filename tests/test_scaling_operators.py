@@ -39,14 +39,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, names, how):
     with session_settings(spark, SHUFFLE_ONLY):
         joined = skew.Lookup(names, ["key"]).join(skewed, how)
         plain = skewed.join(names, "key", how)
-        assert_same_rows(joined.groupBy(joined.columns).count(), plain.groupBy(plain.columns).count())
+        assert_same_rows(*(rows.groupBy(rows.columns).count() for rows in (joined, plain)))
 
 
 def test_a_salted_lookup_leaves_no_task_with_a_whole_hot_key(spark, skewed, names):
     with session_settings(spark, SHUFFLE_ONLY | {"spark.sql.shuffle.partitions": "64"}):
         assert set(skew.hot_keys(skewed, ["key"])) == {("hot",), (None,)}
-        joined = skew.Lookup(names, ["key"]).join(skewed).select(F.spark_partition_id().alias("task"))
-        assert max(count for _, count in joined.groupBy("task").count().collect()) < 80_000
+        joined = skew.Lookup(names, ["key"]).join(skewed)
+        per_task = joined.groupBy(F.spark_partition_id()).count()
+        assert max(count for _, count in per_task.collect()) < 80_000
 
 
 def test_a_lookup_is_broadcast_only_within_the_session_limit(spark, skewed, names, capsys):
@@ -74,7 +75,8 @@ def test_first_records_without_an_arrival_order_are_repeatable(spark):
 @pytest.fixture
 def series(spark):
     rng = random.Random(2)
-    rows = [(rng.choice(["a", "a", "b", None]), at, rng.choice([None, -4, 1, at])) for at in range(400)]
+    keys = ["a", "a", "b", None]
+    rows = [(rng.choice(keys), at, rng.choice([None, -4, 1, at])) for at in range(400)]
     return small_frame(spark, rows, "key string, at int, value int")
 
 
@@ -92,7 +94,8 @@ def test_running_totals_equal_those_of_a_whole_group_window(spark, series, chunk
 
 
 def test_next_value_equals_lead_over_the_whole_group(series):
-    expected = series.withColumn("next", F.lead("value").over(Window.partitionBy("key").orderBy("at")))
+    whole = Window.partitionBy("key").orderBy("at")
+    expected = series.withColumn("next", F.lead("value").over(whole))
     chunked = series.withColumn(CHUNK, F.expr("at div 5"))
     assert_same_rows(with_next(chunked, ["key"], ["at"], "value", "next"), expected)
 

@@ -1,6 +1,7 @@
 """Stored tables and CSV folders. All records and broken texts are made up for the tests."""
 
 import random
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -8,9 +9,12 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, session_settings
 from wardline.operators import drops
+from wardline.operators.snapshots import months_up_to
+from wardline.plans.streams import stream_land_encounters
 from wardline.runtime import small_frame
 from wardline.sources import drop_folders
 from wardline.sources.csv_tables import read_csv, write_csv
+from wardline.sources.feature_tables import read_feature_table
 from wardline.sources.incremental_tables import BatchLog, DailyTable, KeyedTable
 from wardline.sources.tables import read_table
 
@@ -18,6 +22,7 @@ from wardline.sources.tables import read_table
 def test_written_csv_reads_back_unchanged(spark, tmp_path):
     rng = random.Random(3)
     pieces = ["a", "é", "\U0001f600", " ", "\t", ",", '"', "\n", "\r", "\r\n", "\\", "#", "NA"]
+    pieces += ["\x00", "\x85", "\N{ZERO WIDTH NO-BREAK SPACE}"]
     texts = [None, *("".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(2000))]
     instants = [None, datetime(1500, 1, 1, tzinfo=UTC), datetime(2020, 1, 1, 2, 3, 4, 5, UTC)]
     rows = [(text, rng.choice(instants), rng.random(), rng.choice(texts)) for text in texts]
@@ -35,6 +40,26 @@ def test_missing_input_is_an_error(spark, tmp_path):
         drop_folders.read_raw_root(spark, str(tmp_path / "absent"))
 
 
+def test_a_feature_file_from_another_tool_is_typed_and_numbered(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("patient_token,STATE,INCOME\r\nt,NA,2.5\r\nt,Here,\r\n")
+    table = read_feature_table(spark, f"{tmp_path}/f.csv")
+    assert table.columns == ["patient_token", "state", "income", "row_no"]
+    assert rows_of(table) == [("t", None, 2.5, 0), ("t", "Here", None, 1)]
+
+
+def test_month_partitions_stay_text_and_are_pruned(spark, tiny_dir, tmp_path, capsys):
+    encounters = read_table(spark, tiny_dir, "encounters").where("length(drop_month) = 6")
+    encounters = encounters.replace("202501", "000001", "drop_month")
+    encounters.write.partitionBy("drop_month").parquet(f"{tmp_path}/encounters.parquet")
+    partitioned = read_table(spark, str(tmp_path), "encounters")
+    assert_same_rows(partitioned, encounters)
+    landed = stream_land_encounters(spark, str(tmp_path))
+    assert_same_rows(*(rows.select("drop_month").distinct() for rows in (landed, encounters)))
+
+    months_up_to({"encounters": partitioned}, "202503")["encounters"].explain("formatted")
+    assert re.search(r"PartitionFilters: .*<= 202503", capsys.readouterr().out)
+
+
 def test_files_on_disk_read_like_the_table_of_files(spark, awkward_dir, tmp_path):
     table = read_table(spark, awkward_dir, "drop_files").drop("file_id")
     parent = tmp_path / "sites 100% + [more]"
@@ -56,7 +81,7 @@ def test_a_large_file_is_cut_into_parts_of_whole_records(
     rng = random.Random(4)
     pieces = ["a", "é", ",", ",", '"', ',"', '",', "\n", "\n", "\r\n"]
     for number in range(12):
-        text = "﻿\nA,B,C\r\n" + "".join(rng.choices(pieces, k=1500)) + "\n"
+        text = "\ufeff\nA,B,C\r\n" + "".join(rng.choices(pieces, k=1500)) + "\n"
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
 
     def records():
@@ -68,7 +93,10 @@ def test_a_large_file_is_cut_into_parts_of_whole_records(
     file_count, whole = records()
     monkeypatch.setattr(drop_folders, "WHOLE_FILE_BYTES", 100)
     monkeypatch.setattr(drop_folders, "LINES_PER_PART", lines_per_part)
-    small_splits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "700",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with session_settings(spark, small_splits):
         part_count, in_parts = records()
     assert part_count > 2 * file_count
@@ -100,7 +128,8 @@ def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark,
         expected |= changes
         for _ in range(1 + version % 2):
             table.upsert(small_frame(spark, changes.items(), "key string, value int"), version)
-        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.items(), key=str)
+        stored = table.read().collect()
+        assert (len(stored), dict(stored)) == (len(expected), expected)
     assert len(table.superseded_folders()) == 6
     with pytest.raises(ValueError, match="after 3"):
         table.upsert(table.read(), 3)

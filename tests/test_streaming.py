@@ -19,7 +19,7 @@ from wardline.sources.incremental_tables import BatchLog, DailyTable, KeyedTable
 from wardline.sources.model_store import newest_models
 from wardline.sources.tables import read_table, stream_files, stream_table
 from wardline.streaming.patients import track_labels
-from wardline.streaming.scoring import ResponseLog, answer_requests
+from wardline.streaming.scoring import ResponseLog, answer_requests, track_latest_risk
 
 STREAMS = {
     streams.stream_csv_drops: (["drop_files"], site_drops_sql.ENCOUNTER_RECORDS),
@@ -133,3 +133,8 @@ def test_a_new_model_answers_only_new_requests(spark, awkward_dir, tmp_path):
     assert {version for _, version, _ in answers[1] - answers[0]} == {7}
     valid_ids = f"SELECT request_id FROM ({streams_sql.RESPONSES})"
     assert_matches_sql(responses.select("request_id"), valid_ids, awkward_dir)
+
+
+def test_a_follower_of_an_empty_log_has_an_empty_table(spark, tmp_path):
+    latest = track_latest_risk(ResponseLog(spark, str(tmp_path)), f"{tmp_path}/latest").result()
+    assert "probability" in latest.columns and latest.isEmpty()

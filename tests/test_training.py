@@ -97,8 +97,9 @@ def test_fits_reach_the_optimum(spark, request, folder):
 @pytest.mark.parametrize("count", [4, 300])
 def test_separable_labels_an_outlier_and_a_single_category_are_fitted(spark, count):
     rng = random.Random(count)
-    rows = [(rng.random() + n % 2, 1e9 if n == 0 else rng.random(), "F", n % 2) for n in range(count)]
-    cohort = small_frame(spark, rows, f"age_years double, income double, gender string, {LABEL} int")
+    rows = [(rng.random() + n % 2, rng.random() if n else 1e9, "F", n % 2) for n in range(count)]
+    schema = f"age_years double, income double, gender string, {LABEL} int"
+    cohort = small_frame(spark, rows, schema)
     with TrainingSet(cohort, LABEL) as encoded:
         for c in (1.0, 1000.0):
             assert_optimal(encoded.fit(c), ExactModel(cohort.toPandas(), c))

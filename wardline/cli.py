@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.months import is_month
@@ -18,8 +18,8 @@ from wardline.jobs.end_to_end import deliveries_to_scores
 from wardline.jobs.features import build_features
 from wardline.jobs.landing import land_month
 from wardline.jobs.scoring import score_requests
+from wardline.jobs.site_files import clinical_tables
 from wardline.jobs.training import FitSettings, SplitSettings, train
-from wardline.operators import drops
 from wardline.operators.fitting import ClassWeight
 from wardline.operators.masking import FEATURE_DATES
 from wardline.operators.model import DEFAULT_THRESHOLD
@@ -27,7 +27,7 @@ from wardline.plans.catalog import all_queries
 from wardline.schemas import FEATURE_SOURCES, STREAM_SCHEMAS, TIME_COLUMNS
 from wardline.session import build_session
 from wardline.sources import drop_folders
-from wardline.sources.csv_tables import read_csv
+from wardline.sources.feature_tables import read_feature_table
 from wardline.sources.landing_zone import LandingZone
 from wardline.sources.model_store import load_model
 from wardline.sources.tables import read_parquet, read_tables, stream_files, write_parquet
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Land a folder with the four CSV files of one delivery in its month."""
-    tables = drops.clinical_tables(drop_folders.read_folder(spark, options.delivery))
+    tables = clinical_tables(drop_folders.read_folder(spark, options.delivery), options.quarantine)
     landing = land_month(
         tables, options.month, options.root, overwrite=options.overwrite, append=options.append
     )
@@ -61,7 +61,7 @@ def _mask(spark: SparkSession, options: Namespace) -> None:
     key = Pseudonymizer(spark, shift_range=options.shift_range)
     if options.plain_folders:
         files = drop_folders.read_raw_root(spark, options.root).where(is_month("folder"))
-        tables = drops.clinical_tables(files)
+        tables = clinical_tables(files, options.quarantine)
         as_of = options.as_of or files.agg(F.max("folder")).first()[0]
     else:
         zone = LandingZone(spark, options.root)
@@ -74,7 +74,8 @@ def _mask_sites(spark: SparkSession, options: Namespace) -> None:
     """Mask the files <root>/<site number>/<month>/<table>.csv of many sites."""
     key = Pseudonymizer(spark, shift_range=options.shift_range)
     files = drop_folders.read_site_roots(spark, options.root)
-    deidentify_sites(files, options.out, key, options.date_columns).refused_sites.show(truncate=False)
+    masked = deidentify_sites(files, options.out, key, options.date_columns)
+    print(f"Refused sites: {masked.refused_sites.count()}; see {options.out}/reports")
 
 
 def _features(spark: SparkSession, options: Namespace) -> None:
@@ -88,13 +89,14 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     fit = FitSettings(
         options.class_weight, options.c, options.max_iter, options.run_name, options.experiment
     )
-    train(_feature_table(spark, options.features), options.model, options.runs, split, fit)
+    train(read_feature_table(spark, options.features), options.model, options.runs, split, fit)
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score every row of a feature table."""
     model = load_model(spark, options.model)
-    write_parquet(model.score(_feature_table(spark, options.features), options.threshold), options.out)
+    scores = model.score(read_feature_table(spark, options.features), options.threshold)
+    write_parquet(scores, options.out)
 
 
 def _answer(spark: SparkSession, options: Namespace) -> None:
@@ -125,10 +127,6 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _feature_table(spark: SparkSession, path: str) -> DataFrame:
-    return (read_parquet if path.rstrip("/").endswith(".parquet") else read_csv)(spark, path)
-
-
 def _class_weight(text: str) -> ClassWeight:
     if not text.startswith("{"):
         return text
@@ -157,6 +155,10 @@ def _parser() -> ArgumentParser:
     mask.add_argument(
         "--plain-folders", action="store_true", help="the root holds <month>/<table>.csv"
     )
+    for reading in (land, mask):
+        reading.add_argument(
+            "--quarantine", metavar="PATH", help="set malformed records aside, not fail"
+        )
     for masking in (mask, command("mask-sites", _mask_sites, "root", "out")):
         masking.add_argument("--shift-range", type=int, default=DEFAULT_SHIFT_RANGE, metavar="DAYS")
         masking.add_argument(
@@ -173,7 +175,7 @@ def _parser() -> ArgumentParser:
         command("run-all", _run_all, "data", "out"),
     ):
         today = datetime.now(UTC).date()
-        aging.add_argument("--age-on", type=date.fromisoformat, default=today, help="default: today")
+        aging.add_argument("--age-on", type=date.fromisoformat, default=today, metavar="DATE")
 
     training = command("train", _train, "features", "model", "runs")
     training.add_argument("--target", default=SplitSettings.target)

@@ -25,7 +25,8 @@ def literal(value: list | dict, data_type: str) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The names whose condition holds, as an ascending array."""
-    return F.array_compact(F.array(*(F.when(conditions[name], name) for name in sorted(conditions))))
+    names = [F.when(conditions[name], name) for name in sorted(conditions)]
+    return F.array_compact(F.array(*names))
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -106,7 +106,7 @@ class MonthlyFeatures:
         self._table.upsert(changes.withColumn("changed_in", F.lit(month)), version)
 
     def read(self) -> DataFrame:
-        """The features, and whether the last month 'inserted', 'updated' or left each 'unchanged'."""
+        """The features with the last month's ``change_kind``: inserted, updated or unchanged."""
         stored = self._table.read()
         is_current = F.col("changed_in").cast("int") == self._table.latest_version()
         change_kind = F.when(is_current, F.col("change_kind")).otherwise("unchanged")

@@ -35,7 +35,8 @@ class Landing:
         received = small_frame(
             self.spark,
             [(table, *sent, self.status(sent), n) for (table, sent), n in self.received.items()],
-            "table_name string, drop_month string, batch_no int, status string, rows_received bigint",
+            "table_name string, drop_month string, batch_no int, "
+            "status string, rows_received bigint",
         )
         if not self.landed:
             return received.withColumn("rows_stored", F.lit(0).cast("bigint"))
@@ -114,12 +115,12 @@ def _land(
         incoming = set({delivery.month: delivery for delivery in sorted(incoming)}.values())
     if not append and not overwrite:
         if complete := sorted(month for month, _ in incoming if zone.complete_batches(month)):
-            raise FileExistsError(f"{', '.join(complete)} already landed: choose overwrite or append")
+            raise FileExistsError(f"{', '.join(complete)} is complete: choose overwrite or append")
 
     def land_table(table: str) -> None:
         zone.finish_rewrites(table)
         (_append if append else _overwrite)(zone, table, tables[table], incoming)
-        with_rows = {delivery for delivery in zone.deliveries(table) if (table, delivery) in received}
+        with_rows = {stored for stored in zone.deliveries(table) if (table, stored) in received}
         for delivery in incoming - with_rows:
             zone.write_header(table, delivery, tables[table])
 
@@ -153,7 +154,7 @@ def _append(zone: LandingZone, table: str, rows: DataFrame, incoming: set[Delive
     merged = _first_per_id(rows.where(~as_sent))
     if held:
         known = _with_id(zone.read(table, held)).select("drop_month", "id").distinct()
-        same_id = [merged["drop_month"] == known["drop_month"], merged["id"].eqNullSafe(known["id"])]
+        same_id = [merged[name].eqNullSafe(known[name]) for name in known.columns]
         merged = merged.join(known, same_id, "left_anti")
     zone.write(table, stack([rows.where(as_sent), merged]))
 

@@ -104,7 +104,7 @@ class RollingSnapshot:
             .select("*", F.inline(places))
             .withColumns({name: F.when(shown, F.col(name)) for name in linked_values})
         )
-        writer = parquet_writer(placed).option("partitionOverwriteMode", "dynamic")
+        writer = parquet_writer(placed, dynamic=True)
         writer.partitionBy("zone", "table_name", "part").save(self._root)
 
         if not self._storage.exists(self._folder("waiting", table, as_of)):

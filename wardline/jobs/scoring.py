@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.features import patient_features
 from wardline.operators.model import DEFAULT_THRESHOLD, RiskModel
-from wardline.operators.requests import SCORE_COLUMNS, answer, rejections, validate
+from wardline.operators.requests import SCORE_COLUMNS, accepted, answer, rejections, validate
 from wardline.operators.snapshots import Tables, take_snapshot
 from wardline.runtime import cached, run_together
 from wardline.sources.tables import write_parquet
@@ -17,9 +17,8 @@ from wardline.sources.tables import write_parquet
 def sort_requests(requests: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write valid requests as typed rows and the others with their faults; return both tables."""
     with cached(validate(requests)) as checked:
-        typed = checked.where("is_valid").drop("body", "is_valid", "bad_fields")
         valid, rejected = run_together(
-            lambda: write_parquet(typed, f"{out_dir}/valid"),
+            lambda: write_parquet(accepted(checked), f"{out_dir}/valid"),
             lambda: write_parquet(rejections(checked), f"{out_dir}/rejected"),
         )
     return valid, rejected

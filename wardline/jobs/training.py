@@ -138,7 +138,8 @@ def train_on_split(
     spark = rows.sparkSession
     inputs = [name for name in MODEL_INPUTS if name in rows.columns]
     train_rows, test_rows = (
-        rows.where(F.col("split_name") == name).select(*inputs, target) for name in ("train", "test")
+        rows.where(F.col("split_name") == name).select(*inputs, target)
+        for name in ("train", "test")
     )
 
     def run(model_dir: str) -> TrainingRun:
@@ -155,7 +156,7 @@ def train_on_split(
         record = _parameters(settings) | {"model_dir": model_dir, "feature_cols": inputs}
         record |= dict(split_parameters or {}) | sizes | metrics
         RunTable(spark, runs_dir).add(metadata.run_id, record)
-        log.info("Run %s saved its model in %s with metrics %s", metadata.run_id, model_dir, metrics)
+        log.info("Run %s saved its model in %s: %s", metadata.run_id, model_dir, metrics)
         return TrainingRun(model, metrics, rows)
 
     with cached(train_rows), TrainingSet(train_rows, target) as training:

@@ -16,7 +16,6 @@ from wardline.functions.times import (
     whole_days_until,
 )
 from wardline.operators import stays
-from wardline.operators.dedup import first_records
 from wardline.operators.stays import DEFAULT_RULE, ReadmissionRule
 from wardline.schemas import CATEGORICAL_INPUTS, LABEL
 
@@ -104,7 +103,7 @@ def rates_by_discharge_month(
 def rates_by_rule(
     patients: DataFrame, encounters: DataFrame, rules: Sequence[ReadmissionRule]
 ) -> DataFrame:
-    """The cohort's stays, readmissions and rate under each rule, from one scan of the encounters."""
+    """The cohort's stays, readmissions and rate under each rule, from a single scan."""
     members = cohort_members(patients)
     stay_minimums = sorted({rule.min_stay_days for rule in rules})
     # Periods that suit the rule with the shortest cycle suit all others too.

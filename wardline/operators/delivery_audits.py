@@ -13,6 +13,8 @@ from wardline.schemas import ARRIVAL_ORDER, CHILD_TABLES, DELIVERY_COLUMNS, TIME
 
 # A sketch of 2^14 hashes is exact up to that count, and has a standard error of 0.8% beyond it.
 _SKETCH_BITS = 14
+# A month's sketches are merged in two steps, so that no task gets those of all input partitions.
+_MERGE_LANES = 256
 
 
 def discarded_corrections(rows: DataFrame) -> DataFrame:
@@ -84,6 +86,9 @@ def estimated_coverage(tables: Tables) -> DataFrame:
         hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.theta_sketch_agg(hashed, _SKETCH_BITS).alias(name)
 
+    def united(name: str) -> Column:
+        return F.theta_union_agg(name, _SKETCH_BITS).alias(name)
+
     so_far = Window.partitionBy("table_name").orderBy("drop_month")
 
     def distinct_so_far(name: str) -> Column:
@@ -91,8 +96,11 @@ def estimated_coverage(tables: Tables) -> DataFrame:
 
     return (
         stack_tables(renamed, "drop_month", "patient", "encounter")
-        .groupBy("table_name", "drop_month")
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("table_name", "drop_month", "lane")
         .agg(F.count("*").alias("rows"), sketch("patient"), sketch("encounter"))
+        .groupBy("table_name", "drop_month")
+        .agg(F.sum("rows").alias("rows"), united("patient"), united("encounter"))
         .select(
             "table_name",
             F.col("drop_month").alias("as_of"),

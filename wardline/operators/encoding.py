@@ -119,7 +119,9 @@ class Encoding:
         def entry(slot: Column, term: Column, value: Column) -> Column:
             return F.struct(slot.alias("slot"), term.alias("term"), value.alias("term_value"))
 
-        numbers = [entry(F.lit(at), F.lit(e.feature), e.scaled()) for at, e in enumerate(self.numeric)]
+        numbers = [
+            entry(F.lit(slot), F.lit(e.feature), e.scaled()) for slot, e in enumerate(self.numeric)
+        ]
         indicators = [
             entry(e.look_up(slots, "int"), F.concat(F.lit(f"{e.feature}="), e.filled()), F.lit(1.0))
             for e, slots in self.category_slots()
@@ -130,11 +132,12 @@ class Encoding:
 def most_frequent(rows: DataFrame, names: Sequence[str]) -> dict[str, str | None]:
     """Each column's most frequent value, the smallest in a tie; None if it has no value."""
     best = F.min_by("category", F.struct(-F.col("count"), "category"))
-    modes = _category_counts(rows, names).groupBy("feature").agg(best)
+    modes = category_counts(rows, names).groupBy("feature").agg(best)
     return dict.fromkeys(names) | dict(modes.collect())
 
 
-def _category_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def category_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``count`` of every non-null ``category`` of each ``feature``."""
     return (
         rows.select(*(column(name).cast("string") for name in names))
         .unpivot([], list(names), "feature", "category")
@@ -163,7 +166,7 @@ def _numeric_input(name: str, found: ColumnProfile) -> NumericInput:
 def _fit_categorical(rows: DataFrame, names: Sequence[str]) -> tuple[CategoricalInput, ...]:
     if not names:
         return ()
-    by_frequency = _category_counts(rows, names).orderBy(F.desc("count"), "category")
+    by_frequency = category_counts(rows, names).orderBy(F.desc("count"), "category")
     seen = by_frequency.take(MAX_CATEGORIES + 1)
     if len(seen) > MAX_CATEGORIES:
         raise ValueError(f"{', '.join(names)} hold more than {MAX_CATEGORIES} categories in all")

@@ -74,6 +74,24 @@ def classification_metrics(
     )
 
 
+def subgroup_metrics(
+    scored: DataFrame, label: str, features: Sequence[str], threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The metrics within every ``category`` of each ``feature``; null is a category too."""
+    groups = ["feature", "category"]
+    memberships = scored.unpivot([label, "probability"], list(features), *groups)
+    return classification_metrics(memberships, label, groups, threshold).selectExpr(
+        *groups,
+        "row_count",
+        "tp + fn AS positives",
+        "(tp + fp) / row_count AS flagged_share",
+        "accuracy",
+        "try_divide(tp, tp + fn) AS recall",
+        "f1",
+        "roc_auc",
+    )
+
+
 def confusion_counts(
     scored: DataFrame, label: str, groups: Sequence[str] = (), threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:
@@ -101,9 +119,10 @@ def threshold_curve(scored: DataFrame, label: str) -> DataFrame:
     in_order = Window.orderBy("threshold_pct")
     flagged = in_order.rowsBetween(0, Window.unboundedFollowing)
     unflagged = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sides_and_counts = product((flagged, unflagged), ("positives", "negatives"))
     cells = [
         F.zeroifnull(F.sum(count).over(side)).alias(name)
-        for name, (side, count) in zip(CELLS, product((flagged, unflagged), ("positives", "negatives")))
+        for name, (side, count) in zip(CELLS, sides_and_counts)
     ]
     return (
         steps.select("threshold_pct", *cells)

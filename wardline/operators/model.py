@@ -55,7 +55,7 @@ class RiskModel:
         return _logistic(sum(self.contributions().values(), F.lit(self.intercept)))
 
     def score(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-        """Add ``probability``, ``threshold``, ``prediction`` and ``run_id`` to a table or stream."""
+        """Add ``probability``, ``threshold``, ``prediction`` and ``run_id`` to any rows."""
         self.require_features(rows.columns)
         if not 0 <= threshold <= 1:
             raise ValueError("threshold must lie between 0 and 1")

@@ -1,10 +1,17 @@
-"""Daily checks on the requests that a model in service receives and answers."""
+"""Checks on the requests that a model in service receives and answers.
+
+Every table that is broadcast here has at most one row per model input and calendar day.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.times import utc_date
-from wardline.operators.metrics import CELLS, accuracy, confusion_cells
+from wardline.operators.encoding import category_counts
+from wardline.operators.metrics import accuracy, confusion_cells
+from wardline.operators.model import RiskModel, score_with_each
 from wardline.operators.quantiles import known_value
 from wardline.runtime import materialize
 from wardline.schemas import CATEGORICAL_INPUTS, LABEL, NUMERIC_INPUTS
@@ -16,52 +23,10 @@ def input_drift(requests: DataFrame, baseline: DataFrame) -> DataFrame:
     ``drift`` is the shift of the mean in baseline deviations for a number, and the total variation
     distance for a category. ``unseen_share`` counts values outside all that the baseline holds.
     """
-    ranges = F.broadcast(_numeric_baseline(baseline))
-    value, requested = F.col("value"), F.col("requests")
-    as_rows = [_input(name, F.lit(None), F.col(name)) for name in NUMERIC_INPUTS]
-    as_rows += [_input(name, F.col(name), F.lit(None)) for name in CATEGORICAL_INPUTS]
-    # Both kinds of input are tallied at once, so that the requests are parsed once.
-    tallies = materialize(
-        requests.select(utc_date("received_at").alias("request_date"), F.inline(F.array(*as_rows)))
-        .join(ranges, "feature", "left")
-        .groupBy("request_date", "feature", "category")
-        .agg(
-            F.count("*").alias("requests"),
-            F.avg((value - F.col("mean")) / F.col("spread")).alias("drift"),
-            F.avg((~value.between(F.col("least"), F.col("most"))).cast("int")).alias("unseen_share"),
-        )
-    )
-    numeric = tallies.where(F.col("feature").isin(*NUMERIC_INPUTS)).select(
-        "request_date", "feature", requested.alias("request_count"), "drift", "unseen_share"
-    )
-
-    known = (
-        baseline.unpivot([], list(CATEGORICAL_INPUTS), "feature", "category")
-        .where(F.col("category").isNotNull())
-        .groupBy("feature", "category")
-        .agg(F.count("*").alias("known"))
-    )
-    feature_totals = known.groupBy("feature").agg(F.sum("known").alias("known_total"))
-    day_totals = numeric.where(F.col("feature") == NUMERIC_INPUTS[0]).select(
-        "request_date", F.col("request_count").alias("day_total")
-    )
-    # Both sets of shares add up to 1, so half their total difference equals the total excess of
-    # one over the other. Categories that only the baseline holds need not be visited.
-    excess = requested / F.col("day_total") - F.zeroifnull("known") / F.col("known_total")
-    unseen = F.when(F.col("known_total").isNotNull(), F.isnull("known").cast("int") * requested)
-    categorical = (
-        tallies.where(F.col("feature").isin(*CATEGORICAL_INPUTS))
-        .join(known, ["feature", "category"], "left")
-        .join(F.broadcast(feature_totals), "feature", "left")
-        .join(F.broadcast(day_totals), "request_date")
-        .groupBy("request_date", "feature")
-        .agg(
-            F.sum(requested).alias("request_count"),
-            F.sum((excess + F.abs(excess)) / 2).alias("drift"),
-            (F.sum(unseen) / F.sum(requested)).alias("unseen_share"),
-        )
-    )
-    return numeric.unionByName(categorical)
+    tallies = materialize(_daily_tallies(requests, baseline))
+    numeric = tallies.where(F.col("feature").isin(*NUMERIC_INPUTS)).drop("category")
+    categorical = tallies.where(F.col("feature").isin(*CATEGORICAL_INPUTS))
+    return numeric.unionByName(_category_drift(categorical, baseline))
 
 
 def daily_outcomes(responses: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -72,7 +37,7 @@ def daily_outcomes(responses: DataFrame, labelled: DataFrame) -> DataFrame:
     outcomes = labelled.groupBy("patient_token").agg(F.max(LABEL).alias("outcome"))
     served, outcome = F.col("served"), F.col("outcome")
     return (
-        responses.groupBy(utc_date("received_at").alias("request_date"), "patient_token", "prediction")
+        responses.groupBy(_request_date(), "patient_token", "prediction")
         .agg(F.count("*").alias("served"))
         .join(outcomes, "patient_token", "left")
         .groupBy("request_date")
@@ -81,31 +46,82 @@ def daily_outcomes(responses: DataFrame, labelled: DataFrame) -> DataFrame:
             F.sum(F.when(outcome.isNull(), served).otherwise(0)).alias("unknown_count"),
             *confusion_cells(F.col("prediction") == 1, served * outcome, served * (1 - outcome)),
         )
-        .select("request_date", "scored_count", "unknown_count", *CELLS, accuracy().alias("accuracy"))
+        .withColumn("accuracy", accuracy())
     )
 
 
-def _input(name: str, category: Column, value: Column) -> Column:
-    return F.struct(
-        F.lit(name).alias("feature"),
-        category.cast("string").alias("category"),
-        value.cast("double").alias("value"),
+def decision_changes(scored: DataFrame, models: Mapping[int, RiskModel]) -> DataFrame:
+    """Per ``model_version``: how its answers would differ from those already in ``scored``."""
+    served = scored.withColumnRenamed("probability", "served")
+    both = score_with_each(served, models, "model_version bigint", ["served", "threshold"])
+    flagged, was_flagged = (F.col(name) >= F.col("threshold") for name in ("probability", "served"))
+    return both.groupBy("model_version").agg(
+        F.count("*").alias("request_count"),
+        F.count_if(flagged & ~was_flagged).alias("newly_flagged"),
+        F.count_if(was_flagged & ~flagged).alias("no_longer_flagged"),
+        F.avg(F.abs(F.col("probability") - F.col("served"))).alias("mean_change"),
     )
 
 
-def _numeric_baseline(baseline: DataFrame) -> DataFrame:
-    """One row per numeric input: its ``mean``, ``spread``, ``least`` and ``most``."""
+def _request_date() -> Column:
+    return utc_date("received_at").alias("request_date")
+
+
+def _daily_tallies(requests: DataFrame, baseline: DataFrame) -> DataFrame:
+    """One pass over the requests: the drift of each number, and the count of each category."""
 
+    def cell(name: str, category: str = "NULL", value: str = "NULL") -> Column:
+        fields = f"string({category}) AS category, double({value}) AS value"
+        return F.expr(f"struct('{name}' AS feature, {fields})")
+
+    cells = [cell(name, value=name) for name in NUMERIC_INPUTS]
+    cells += [cell(name, category=name) for name in CATEGORICAL_INPUTS]
+    return (
+        requests.select(_request_date(), F.inline(F.array(*cells)))
+        .join(F.broadcast(_numeric_baseline(baseline)), "feature", "left")
+        .groupBy("request_date", "feature", "category")
+        .agg(
+            F.count("*").alias("request_count"),
+            F.expr("avg((value - mean) / spread) AS drift"),
+            F.expr("avg(int(value NOT BETWEEN lowest AND highest)) AS unseen_share"),
+        )
+    )
+
+
+def _numeric_baseline(baseline: DataFrame) -> DataFrame:
     def summary(name: str) -> Column:
         value = known_value(name)
-        least, most = F.min(value), F.max(value)
+        lowest, highest = F.min(value), F.max(value)
         return F.struct(
             F.lit(name).alias("feature"),
             F.avg(value).alias("mean"),
-            F.when(least < most, F.stddev_pop(value)).otherwise(1).alias("spread"),
-            least.alias("least"),
-            most.alias("most"),
+            F.when(lowest < highest, F.stddev_pop(value)).otherwise(1).alias("spread"),
+            lowest.alias("lowest"),
+            highest.alias("highest"),
         )
 
     summaries = baseline.agg(F.array(*map(summary, NUMERIC_INPUTS)).alias("summaries"))
     return summaries.select(F.inline("summaries"))
+
+
+def _category_drift(tallies: DataFrame, baseline: DataFrame) -> DataFrame:
+    requested = F.col("request_count")
+    day_totals = tallies.groupBy("request_date", "feature").agg(F.sum(requested).alias("day_total"))
+    known = category_counts(baseline, CATEGORICAL_INPUTS).withColumnRenamed("count", "known")
+    known_totals = known.groupBy("feature").agg(F.sum("known").alias("known_total"))
+
+    # Both sets of shares add up to 1, so half their total difference equals the total excess of
+    # one over the other. Categories that only the baseline holds need not be visited.
+    excess = requested / F.col("day_total") - F.zeroifnull("known") / F.col("known_total")
+    unseen = F.when(F.col("known_total").isNotNull(), F.isnull("known").cast("int") * requested)
+    return (
+        tallies.join(known, ["feature", "category"], "left")
+        .join(F.broadcast(known_totals), "feature", "left")
+        .join(F.broadcast(day_totals), ["request_date", "feature"])
+        .groupBy("request_date", "feature")
+        .agg(
+            F.sum(requested).alias("request_count"),
+            F.sum((excess + F.abs(excess)) / 2).alias("drift"),
+            (F.sum(unseen) / F.sum(requested)).alias("unseen_share"),
+        )
+    )

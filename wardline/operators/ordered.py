@@ -64,7 +64,8 @@ def with_running(
     within = rows.withColumns({name: measure.over(so_far) for name, measure in measures.items()})
     totals = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
     totals |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
-    return within.join(carried, "_part", "left").withColumns(totals).drop("_part", "_carried", CHUNK)
+    completed = within.join(carried, "_part", "left").withColumns(totals)
+    return completed.drop("_part", "_carried", CHUNK)
 
 
 def with_next(
@@ -88,3 +89,15 @@ def with_next(
     return chunked.withColumn(name, following.otherwise(F.col(name))).drop(
         "_opening", "_settled_in", CHUNK
     )
+
+
+def top_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank_as: str
+) -> DataFrame:
+    """The first ``count`` rows of each key along ``order``, with their rank from 1.
+
+    This needs no chunks: for a count of up to 1000, Spark trims each task's rows before it
+    shuffles them.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= count)

@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.times import period_number, time_column
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.skew import Lookup
+from wardline.operators.snapshots import Tables, stack_tables
+from wardline.schemas import TIME_COLUMNS
 
 AUDITED_IDENTIFIERS = ("id", "ssn", "phone", "last_name")
 
@@ -66,6 +69,36 @@ def group_size_profile(people: DataFrame, attributes: Sequence[Column | str]) ->
     )
 
 
+def offset_exposure(masked: Tables, key: Pseudonymizer) -> DataFrame:
+    """Per table: the patients whose date offset its dates give away to a reader of masked tables.
+
+    A condition or observation mostly begins on the first day of its encounter. If only encounters
+    are shifted, the most frequent distance between the two days is therefore the offset. The key
+    is used only to tell whether that guess is right.
+    """
+
+    def first_days(table: str, encounter: str, name: str) -> DataFrame:
+        rows = masked[table].withColumnRenamed(encounter, "encounter")
+        day = period_number(F.min(time_column(rows, TIME_COLUMNS[table][0])))
+        return rows.groupBy("patient_token", "encounter").agg(day.alias(name)).dropna()
+
+    clues = {name: first_days(name, "encounter", "day") for name in ("conditions", "observations")}
+    is_right = F.col("guess") == key.offset_days("patient_token")
+    cohort_size = masked["patients"].agg(F.count("*")).scalar()
+    return (
+        stack_tables(clues)
+        .join(first_days("encounters", "id", "shifted_day"), ["patient_token", "encounter"])
+        .groupBy("table_name", "patient_token", F.expr("shifted_day - day AS distance"))
+        .count()
+        .groupBy("table_name", "patient_token")
+        .agg(F.max_by("distance", F.struct("count", "distance")).alias("guess"))
+        .withColumn("is_right", is_right)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("patients_with_clue"), F.count_if("is_right").alias("exposed"))
+        .withColumn("exposed_share", F.col("exposed") / cohort_size)
+    )
+
+
 def _search_each_value(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
     own = identifiers.groupBy("patient").agg(
         F.collect_list(F.struct("identifier_kind", "value")).alias("own")

@@ -12,6 +12,9 @@ from wardline.functions.columns import quoted
 # The most distinct values of one column that the final step of a median may have to hold.
 MAX_MEDIAN_CANDIDATES = 250_000
 
+# One task merges the sketches of all input partitions, so there must not be too many.
+_MAX_SKETCHES = 2048
+
 # The sketch errs by at most a tenth of a grid step.
 _SKETCH_ACCURACY = 10_000
 _GRID_STEPS = 1_000
@@ -45,7 +48,7 @@ def profile_columns(rows: DataFrame, names: Sequence[str]) -> dict[str, ColumnPr
     """
     if not names:
         return {}
-    values = rows.select(*map(known_value, names)).toDF(*names)
+    values = rows.select(*map(known_value, names)).toDF(*names).coalesce(_MAX_SKETCHES)
     brackets = dict.fromkeys(names, (-math.inf, math.inf))
     largest = MAX_MEDIAN_CANDIDATES * _GRID_STEPS / _STEPS_PER_BRACKET
     too_wide = list(names)
@@ -72,7 +75,8 @@ def estimated_quantiles(
         for name in names
     )
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
+        rows.coalesce(_MAX_SKETCHES)
+        .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
         .select("feature", "pct", "value_count", F.get("estimates", "index").alias("estimate"))

@@ -36,12 +36,9 @@ def validate(requests: DataFrame) -> DataFrame:
     return _checked(requests).dropDuplicates(["request_id"])
 
 
-def valid_requests(requests: DataFrame) -> DataFrame:
-    """Each valid request once, with its fields as typed columns."""
-    return validate(requests).where("is_valid").drop("body", "is_valid", "bad_fields")
-
-
-def answer(requests: DataFrame, model: RiskModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def answer(
+    requests: DataFrame, model: RiskModel, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
     """Each request once, with the model's score if it ``is_valid`` and else with ``bad_fields``."""
     is_valid = F.col("is_valid")
     return (
@@ -59,6 +56,11 @@ def answer(requests: DataFrame, model: RiskModel, threshold: float = DEFAULT_THR
     )
 
 
+def accepted(checked: DataFrame) -> DataFrame:
+    """The valid ones of validated or answered requests."""
+    return checked.where("is_valid").drop("is_valid", "body", "bad_fields")
+
+
 def rejections(checked: DataFrame) -> DataFrame:
     """The invalid ones of validated or answered requests, with their body and reasons."""
     return checked.where(~F.col("is_valid")).select(

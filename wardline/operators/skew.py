@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import column, quoted
 from wardline.runtime import small_frame
-from wardline.session import broadcast_limit
+from wardline.session import broadcast_limit, shuffle_partitions
 
 # A key is hot if it has more rows than this. Its rows are then shared out in lanes of this size.
 ROWS_PER_LANE = 20_000
@@ -29,7 +29,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
 
     Sizes are estimates. They only decide which task handles a row, never what the result is.
     """
-    most_lanes = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = 4 * shuffle_partitions(rows.sparkSession)
     lane_size = ROWS_PER_LANE * ESTIMATE_FRACTION
     sizes = rows.select(*keys).sample(ESTIMATE_FRACTION, seed=0).groupBy(*keys).count()
     largest = sizes.where(F.col("count") > lane_size).orderBy(F.desc("count")).take(MAX_HOT_KEYS)

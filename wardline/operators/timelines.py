@@ -99,15 +99,15 @@ def last_vitals(
     hot = _hot_patients(encounters, observations)
     signs_taken = vitals.select("patient", "code").distinct()
     probes = salted_join(distinct_stays(encounters, rule), signs_taken, ["patient"], hot, "inner")
-    timeline = stack([readings, probes.withColumns({"at": F.col("stop_ts"), "turn": F.lit(_AFTER)})])
+    probes = probes.withColumns({"at": F.col("stop_ts"), "turn": F.lit(_AFTER)})
     swept = with_running(
-        timeline.withColumn(CHUNK, _day_if_hot(hot)),
+        stack([readings, probes]).withColumn(CHUNK, _day_if_hot(hot)),
         ["patient", "code"],
         ["at", "turn"],
         maxima={"latest": F.when(F.col("turn") == _EVENT, F.struct("at", "value"))},
     )
-    return swept.where(F.col("latest.at") >= F.col("start_ts")).select(
-        *STAY_KEY, "code", F.col("latest.at").alias("obs_ts"), F.col("latest.value").alias("reading")
+    return swept.where(F.col("latest.at") >= F.col("start_ts")).selectExpr(
+        *STAY_KEY, "code", "latest.at AS obs_ts", "latest.value AS reading"
     )
 
 

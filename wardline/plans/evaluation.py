@@ -1,6 +1,7 @@
 """How well the registered models do on the labelled cohort."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,19 @@ from wardline.sources.model_store import all_models, load_model, model_in_servic
 from wardline.sources.tables import read_tables
 
 _TABLES = ("training_cohort", "registered_models")
+_METADATA_TYPES = {
+    "model_version": "bigint",
+    "run_id": "string",
+    "experiment": "string",
+    "target_col": "string",
+    "feature_cols": "array<string>",
+}
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's accuracy, F1, exact ROC area and average precision."""
-    measured = metrics.classification_metrics(_all_scores(spark, data_dir), LABEL, ["model_version"])
+    scores = _all_scores(spark, data_dir)
+    measured = metrics.classification_metrics(scores, LABEL, ["model_version"])
     return measured.select("model_version", "row_count", "accuracy", "f1", "roc_auc", "pr_auc")
 
 
@@ -44,42 +53,25 @@ def risk_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the model in service works equally well for every demographic group."""
-    groups = ["feature", "category"]
-    scores = _served_scores(spark, data_dir).unpivot(
-        [LABEL, "probability"], list(CATEGORICAL_INPUTS), *groups
-    )
-    return metrics.classification_metrics(scores, LABEL, groups).selectExpr(
-        *groups,
-        "row_count",
-        "tp + fn AS positives",
-        "(tp + fp) / row_count AS flagged_share",
-        "accuracy",
-        "try_divide(tp, tp + fn) AS recall",
-        "f1",
-        "roc_auc",
-    )
+    return metrics.subgroup_metrics(_served_scores(spark, data_dir), LABEL, CATEGORICAL_INPUTS)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each model, load it afresh, and summarise the scores that the loaded copy gives."""
     cohort, registry = read_tables(spark, data_dir, _TABLES).values()
     root = out_dir or run_folder(spark, "models")
-    loaded = []
-    for model in all_models(registry):
-        folder = f"{root}/version-{model.metadata.model_version}"
-        save_model(spark, model, folder)
-        loaded.append(load_model(spark, folder))
+    loaded = {}
+    for version, model in all_models(registry).items():
+        save_model(spark, model, f"{root}/version-{version}")
+        loaded[version] = load_model(spark, f"{root}/version-{version}")
 
     described = small_frame(
         spark,
-        [
-            (about.model_version, about.run_id, about.experiment, about.target_col, about.feature_cols)
-            for about in (model.metadata for model in loaded)
-        ],
-        "model_version bigint, run_id string, experiment string, target_col string, "
-        "feature_cols array<string>",
+        [attrgetter(*_METADATA_TYPES)(model.metadata) for model in loaded.values()],
+        ", ".join(f"{name} {kind}" for name, kind in _METADATA_TYPES.items()),
     )
-    summary = _scores_by_version(cohort, loaded).groupBy("model_version").agg(
+    scores = _scores_by_version(cohort, loaded)
+    summary = scores.groupBy("model_version").agg(
         F.count("*").alias("rows_scored"),
         F.min("probability").alias("min_probability"),
         F.avg("probability").alias("mean_probability"),
@@ -98,6 +90,5 @@ def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores_by_version(cohort, all_models(registry))
 
 
-def _scores_by_version(cohort: DataFrame, models: Iterable[RiskModel]) -> DataFrame:
-    by_version = {model.metadata.model_version: model for model in models}
-    return score_with_each(cohort, by_version, "model_version bigint", [LABEL])
+def _scores_by_version(cohort: DataFrame, models: Mapping[int, RiskModel]) -> DataFrame:
+    return score_with_each(cohort, models, "model_version bigint", [LABEL])

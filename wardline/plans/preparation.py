@@ -29,7 +29,8 @@ def impute_median(spark: SparkSession, data_dir: str, out_dir: str | None = None
     profiles = profile_columns(cohort, NUMERIC_INPUTS)
     medians = {name: profile.median for name, profile in profiles.items()}
     _keep(spark, out_dir, "medians", medians)
-    return cohort.select("row_no", *(filled_number(n, fill).alias(n) for n, fill in medians.items()))
+    filled = [filled_number(name, fill).alias(name) for name, fill in medians.items()]
+    return cohort.select("row_no", *filled)
 
 
 def impute_mode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,7 +38,8 @@ def impute_mode(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     cohort = read_table(spark, data_dir, "training_cohort")
     modes = most_frequent(cohort, CATEGORICAL_INPUTS)
     _keep(spark, out_dir, "modes", modes)
-    return cohort.select("row_no", *(filled_category(n, fill).alias(n) for n, fill in modes.items()))
+    filled = [filled_category(name, fill).alias(name) for name, fill in modes.items()]
+    return cohort.select("row_no", *filled)
 
 
 def standardize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +64,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's input matrix, one row per cell: scaled numerics, then the indicators that are 1."""
+    """The model's input matrix, cell by cell: scaled numerics, then indicators that are 1."""
     cohort = read_table(spark, data_dir, "training_cohort")
     encoding = Encoding.fit(cohort, NUMERIC_INPUTS, CATEGORICAL_INPUTS)
     return cohort.select("row_no", F.inline(encoding.entries()))

@@ -10,7 +10,8 @@ _MODES = f"""(SELECT feature, first(category ORDER BY seen DESC, category) AS mo
     FROM {_KNOWN_CATEGORIES} GROUP BY feature)"""
 _CATEGORY_SLOTS = f"""(
     SELECT feature, category, (row_number() OVER (
-               ORDER BY list_position({list(CATEGORICAL_INPUTS)}, feature), category) - 1)::INT AS slot
+               ORDER BY list_position({list(CATEGORICAL_INPUTS)}, feature), category
+           ) - 1)::INT AS slot
     FROM {_KNOWN_CATEGORIES})"""
 _FILLED_NUMBERS = f"""(
     SELECT row_no, feature, coalesce(value, median(value) OVER (PARTITION BY feature)) AS value
@@ -47,7 +48,8 @@ GROUP BY row_no"""
 DESIGN_MATRIX = f"""
 WITH numbers AS (FROM {_SCALED_NUMBERS} WHERE value IS NOT NULL)
 SELECT row_no,
-       (dense_rank() OVER (ORDER BY list_position({list(NUMERIC_INPUTS)}, feature)) - 1)::INT AS slot,
+       (dense_rank() OVER (ORDER BY list_position({list(NUMERIC_INPUTS)}, feature)) - 1)::INT
+           AS slot,
        feature AS term, value AS term_value
 FROM numbers
 UNION ALL

@@ -118,3 +118,10 @@ def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     people = first_records(patients, ["birthdate", *CATEGORICAL_INPUTS])
     birth_year = F.year(utc_date(parse_time("birthdate"))).alias("birth_year")
     return privacy_audits.group_size_profile(people, [*CATEGORICAL_INPUTS, birth_year])
+
+
+def date_shift_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients' offsets can be read off the dates that standard masking leaves as is."""
+    key = Pseudonymizer(spark)
+    masked = masking.mask_tables(read_tables(spark, data_dir), key)
+    return privacy_audits.offset_exposure(masked, key)

@@ -5,6 +5,7 @@ from wardline.plans.common_sql import (
     IN_MONTH,
     days,
     first_patients,
+    offset,
     shifted,
     time,
     token,
@@ -54,7 +55,8 @@ SELECT *, {_DURATION} FROM (
     FROM {_with_token("observations", _UP_TO_CUTOFF)})"""
 
 _SHIFTED_VALUES = " UNION ALL ".join(
-    f"SELECT patient_token, '{name}' AS column_name, {shifted(name)} AS ts FROM {_with_token(table)}"
+    f"""SELECT patient_token, '{name}' AS column_name, {shifted(name)} AS ts
+        FROM {_with_token(table)}"""
     for table, names in TIME_COLUMNS.items()
     for name in names
 )
@@ -94,3 +96,24 @@ SELECT group_size, count(*) AS group_count, sum(group_size)::BIGINT AS patient_c
 FROM (SELECT count(*) AS group_size FROM {first_patients()}
       GROUP BY {CATEGORIES}, year({time("birthdate")}))
 GROUP BY group_size"""
+
+OFFSET_EXPOSURE = f"""
+WITH visits AS (
+    SELECT patient_token, id AS encounter, min(shifted_start)::DATE AS shifted_day
+    FROM ({MASKED_ENCOUNTERS}) GROUP BY ALL),
+clues AS (
+    SELECT 'conditions' AS table_name, patient_token, encounter,
+           min({time("start_date")})::DATE AS true_day
+    FROM {_with_token("conditions")} GROUP BY ALL
+    UNION ALL SELECT 'observations', patient_token, encounter, min({time("obs_time")})::DATE
+    FROM {_with_token("observations")} GROUP BY ALL),
+guesses AS (
+    SELECT table_name, patient_token, shifted_day - true_day AS guess
+    FROM clues JOIN visits USING (patient_token, encounter)
+    WHERE guess IS NOT NULL GROUP BY table_name, patient_token, guess
+    QUALIFY row_number() OVER (PARTITION BY table_name, patient_token
+                               ORDER BY count(*) DESC, guess DESC) = 1)
+SELECT table_name, count(*) AS patients_with_clue,
+       count(*) FILTER (to_days(guess::INT) = {offset("patient_token")}) AS exposed,
+       exposed / (SELECT count(DISTINCT id) FROM patients) AS exposed_share
+FROM guesses GROUP BY table_name"""

@@ -37,12 +37,12 @@ def readmit_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chained_stay_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inpatient encounters merged into episodes, so transfers neither mimic nor hide readmissions."""
+    """Inpatient episodes, merged so that transfers neither mimic nor hide readmissions."""
     return stays.stay_episodes(read_table(spark, data_dir, "encounters"))
 
 
 def monthly_readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of stays that end in readmission by discharge month, with a trailing yearly rate."""
+    """The share of stays that end in readmission by discharge month and trailing year."""
     return cohorts.rates_by_discharge_month(read_table(spark, data_dir, "encounters"))
 
 

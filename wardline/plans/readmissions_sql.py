@@ -74,7 +74,8 @@ GROUP BY min_stay_days, min_gap_days, max_gap_days"""
 RATES_BY_CUTOFF = f"""
 WITH cutoffs AS (SELECT drop_month AS as_of FROM patients WHERE {IN_MONTH}
                  UNION SELECT drop_month FROM encounters WHERE {IN_MONTH}),
-     members AS (SELECT as_of, id FROM cutoffs JOIN {first_patients(IN_MONTH)} ON drop_month <= as_of),
+     members AS (SELECT as_of, id FROM cutoffs
+                 JOIN {first_patients(IN_MONTH)} ON drop_month <= as_of),
      so_far AS (SELECT as_of, s.* FROM members m
                 JOIN {stays(IN_MONTH)} s ON s.patient = m.id AND s.drop_month <= as_of)
 SELECT *, readmitted_patients / nullif(patient_count, 0) AS readmit_rate

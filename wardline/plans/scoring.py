@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.tokens import Pseudonymizer
@@ -10,10 +10,12 @@ from wardline.jobs.scoring import score_requests, score_snapshot, sort_requests
 from wardline.operators import monitoring
 from wardline.operators.dedup import keep_first
 from wardline.operators.model import DEFAULT_THRESHOLD
-from wardline.operators.requests import answer, valid_requests
+from wardline.operators.ordered import top_rows
+from wardline.operators.requests import accepted, answer, validate
 from wardline.plans.common import AGE_ON, served_model
 from wardline.runtime import run_folder
 from wardline.schemas import FEATURE_SOURCES
+from wardline.sources.model_store import all_models
 from wardline.sources.tables import read_table, read_tables, read_text_table
 
 
@@ -46,11 +48,9 @@ def top_risk_patients(spark: SparkSession, data_dir: str, per_state: int = 20) -
         ["patient_token"],
         ["row_no"],
     )
-    # Spark applies a limit on the rank within each task first, so a large state is no hot spot.
-    riskiest_first = Window.partitionBy("state").orderBy(F.desc("probability"), "patient_token")
-    rank = F.row_number().over(riskiest_first).alias("risk_rank")
-    ranked = patients.select("patient_token", "state", rank, "probability")
-    return ranked.where(F.col("risk_rank") <= per_state)
+    riskiest_first = [F.desc("probability"), "patient_token"]
+    ranked = top_rows(patients, ["state"], riskiest_first, per_state, "risk_rank")
+    return ranked.select("patient_token", "state", "risk_rank", "probability")
 
 
 def risk_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def score_requests_batch(
 
 def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's request inputs have moved from the training cohort."""
-    requests = valid_requests(read_text_table(spark, data_dir, "score_requests"))
+    requests = accepted(validate(read_text_table(spark, data_dir, "score_requests")))
     return monitoring.input_drift(requests, read_table(spark, data_dir, "training_cohort"))
 
 
@@ -92,3 +92,10 @@ def served_prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_text_table(spark, data_dir, "score_requests")
     responses = answer(requests, served_model(spark, data_dir)).where("is_valid")
     return monitoring.daily_outcomes(responses, read_table(spark, data_dir, "training_cohort"))
+
+
+def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many logged requests each registered model would answer unlike the one in service."""
+    models = all_models(read_table(spark, data_dir, "registered_models"))
+    requests = accepted(validate(read_text_table(spark, data_dir, "score_requests")))
+    return monitoring.decision_changes(models[max(models)].score(requests), models)

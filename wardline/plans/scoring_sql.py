@@ -118,3 +118,12 @@ FROM {ANSWERED}
 LEFT JOIN (SELECT patient_token, max(readmit_30d) AS outcome FROM training_cohort GROUP BY ALL)
      USING (patient_token)
 GROUP BY 1"""
+
+DECISION_CHANGES = f"""
+SELECT other.model_version, count(*) AS request_count,
+       count(*) FILTER (other.prediction > served.prediction) AS newly_flagged,
+       count(*) FILTER (other.prediction < served.prediction) AS no_longer_flagged,
+       avg(abs(other.probability - served.probability)) AS mean_change
+FROM {scored(VALID_REQUESTS, "request_id", every_model=True)} other
+JOIN {ANSWERED} served USING (request_id)
+GROUP BY 1"""

@@ -51,7 +51,8 @@ def stream_encounter_stats(
 ) -> DataFrame:
     """Each patient's current encounter features."""
     encounters = stream_table(spark, data_dir, "encounters")
-    return patients.track_encounter_stats(encounters, out_dir or run_folder(spark, "stats")).result()
+    folder = out_dir or run_folder(spark, "stats")
+    return patients.track_encounter_stats(encounters, folder).result()
 
 
 def stream_readmit_label(

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardline.session import is_local
+from wardline.session import is_local, temporary_defaults
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
+# Otherwise a cached result keeps every shuffle partition, and is written as that many files.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,8 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a ``with`` block."""
+    with temporary_defaults(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

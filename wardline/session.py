@@ -1,53 +1,83 @@
-"""A Spark session set up for these jobs."""
+"""A Spark session set up for these jobs, and the settings that operators read from a session."""
 
 import re
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where neither the cluster nor the caller has chosen a value.
-_RUNTIME_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
-}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", _BROADCAST_LIMIT: "64m"}
+# Adaptive execution merges small shuffle partitions but never adds any, so start with plenty.
+_CLUSTER_SIZING = {_INITIAL_PARTITIONS: "8192"}
+
+_settings_lock = threading.Lock()
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
+    """Start or join a session. Leave ``master`` unset under ``spark-submit``.
+
+    Time zone, broadcast limit and shuffle size are set only where nobody else has chosen them.
+    """
     builder = (
         SparkSession.builder.appName("wardline")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording a Python call site for every column operation makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in unset_settings(spark, _RUNTIME_DEFAULTS | local_settings(spark)).items():
-        spark.conf.set(key, value)
+    defaults = dict(_DEFAULTS)
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        defaults |= local_sizing(spark) or _CLUSTER_SIZING
+    _fill_in(spark, defaults)
     return spark
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open, for one short call that copies them."""
+    with _settings_lock:
+        filled = _fill_in(spark, defaults)
+        try:
+            yield
+        finally:
+            for key in filled:
+                spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
     return spark.sparkContext.master.startswith("local")
 
 
-def local_settings(spark: SparkSession) -> dict[str, str]:
-    """One shuffle partition per core on a single machine; a cluster sizes its own."""
-    if not is_local(spark):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+def local_sizing(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core on a single machine; nothing for a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {_SHUFFLE_PARTITIONS: str(cores)} if is_local(spark) else {}
 
 
-def unset_settings(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of ``settings`` for which the session has no explicit value."""
-    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get(_BROADCAST_LIMIT).strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

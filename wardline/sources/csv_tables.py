@@ -14,6 +14,8 @@ from wardline.sources.storage import Storage, escape_glob
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Unless this is given, the reader takes a NUL character next to a quote for an escape.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

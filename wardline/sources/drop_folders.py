@@ -39,7 +39,7 @@ def _read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     files = contents.where(size <= WHOLE_FILE_BYTES).select(
-        path, F.lit(0).cast("bigint").alias("part"), F.col("content").cast("string").alias("file_text")
+        path, F.expr("bigint(0) AS part"), F.expr("string(content) AS file_text")
     )
     if not contents.where(size > WHOLE_FILE_BYTES).isEmpty():
         lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
@@ -132,11 +132,12 @@ def _piece_openings(pieces: DataFrame) -> DataFrame:
     # A piece keeps the state, flips it, or sets it. So the state is the one last set, flipped once
     # for every flipping piece since.
     last_set = F.last(F.when(outside == inside, outside - F.col("flips")), ignorenulls=True)
+    opens_inside = (F.zeroifnull(last_set.over(earlier)) + F.col("flips")) % 2 == 1
     begins_part = ~F.col("opens_inside") | F.col("ends_open_record")
     parts_before = F.count_if(begins_part).over(earlier)
     return (
         outcomes.withColumn("flips", F.count_if(outside > inside).over(earlier))
-        .withColumn("opens_inside", (F.zeroifnull(last_set.over(earlier)) + F.col("flips")) % 2 == 1)
+        .withColumn("opens_inside", opens_inside)
         .select(
             "path",
             "piece",

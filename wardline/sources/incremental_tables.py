@@ -4,6 +4,7 @@ Each table takes one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -49,16 +50,22 @@ class KeyedTable:
         self._partition_by = list(partition_by)
         self._max_change_sets = max_change_sets
 
+    def declare(self, schema: StructType) -> None:
+        """Give a new table its columns, so that it can be read ahead of its first upsert."""
+        if not self._versions():
+            self._storage.write_json(f"{self._folder}/schema.json", schema.jsonValue())
+
     def latest_version(self, before: int | None = None) -> int | None:
         """The highest stored version, or the highest below ``before``; None if there is none."""
         return max((version.number for version in self._current_versions(before)), default=None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was ahead of version ``before``."""
+        schema_file = self._storage.require(f"{self._folder}/schema.json", "table schema")
+        schema = StructType.fromJson(self._storage.read_json(schema_file))
         versions = self._current_versions(before)
         if not versions:
-            raise FileNotFoundError(f"There is no table at {self._folder}")
-        schema = StructType.fromJson(self._storage.read_json(f"{self._folder}/schema.json"))
+            return self._spark.createDataFrame([], schema)
         snapshot, *change_sets = (self._load(version.folder, schema) for version in versions)
         if not change_sets:
             return snapshot
@@ -77,7 +84,7 @@ class KeyedTable:
         earlier = self._current_versions(version)
         kind = "changes" if 0 < len(earlier) <= self._max_change_sets else "snapshot"
         if not earlier:
-            self._storage.write_json(f"{self._folder}/schema.json", changes.schema.jsonValue())
+            self.declare(changes.schema)
         elif kind == "snapshot":
             changes = self._newest_rows([self.read(before=version), changes])
         folder = f"{self._folder}/{kind}-{version:012d}"
@@ -143,22 +150,27 @@ class DailyTable:
         self._key = key
 
     def add_new(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Append those of ``rows`` that are not stored yet. They are distinct and lie in ``days``."""
+        """Append the ``rows`` that are not stored yet. They are distinct and lie in ``days``."""
         self._storage.make_folder(self._folder)
         if not days:
             return
         folders = [f"{self._folder}/day={day}" for day in days]
-        if held := [escape_glob(folder) for folder in folders if self._storage.exists(folder)]:
-            stored = self._spark.read.schema(self._schema).parquet(*held)
-            rows = rows.join(stored.select(self._key), self._key, "left_anti")
+        if held := [folder for folder in folders if self._storage.exists(folder)]:
+            rows = rows.join(self._load(held).select(self._key), self._key, "left_anti")
         new = rows.select(*StructType.fromDDL(self._schema).names, "day").hint("rebalance", "day")
-        new.write.mode("append").partitionBy("day").parquet(self._folder)
+        # A plain append would also commit the task files that a killed append left behind. This
+        # way each write is staged on its own, and lands in folders that no other write has.
+        writer = parquet_writer(new.withColumn("write_id", F.lit(str(uuid.uuid4()))), dynamic=True)
+        writer.partitionBy("day", "write_id").save(self._folder)
 
     def read(self) -> DataFrame:
-        folder = self._storage.require(self._folder, "table")
-        return self._spark.read.schema(self._schema).parquet(escape_glob(folder)).drop("day")
+        return self._load([self._storage.require(self._folder, "table")])
 
     def stream(self) -> DataFrame:
         """The table's rows, present and future, each exactly once."""
         self._storage.make_folder(self._folder)
-        return stream_files(self._spark, self._folder, self._schema)
+        return stream_files(self._spark, self._folder, self._schema, recursive=True)
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(*map(escape_glob, folders), recursiveFileLookup=True)

@@ -17,10 +17,8 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     """Write ``model.json`` (encoding and coefficients) and ``metadata.json`` into ``folder``."""
     storage = Storage(spark)
     path = f"{folder}/model.json"
-    storage.write_json(
-        path,
-        {"encoding": model.encoding.to_dict(), "intercept": model.intercept, "weights": model.weights},
-    )
+    coefficients = {"intercept": model.intercept, "weights": model.weights}
+    storage.write_json(path, {"encoding": model.encoding.to_dict()} | coefficients)
     storage.write_json(f"{folder}/metadata.json", asdict(model.metadata) | {"model_path": path})
 
 
@@ -48,12 +46,12 @@ def model_in_service(registry: DataFrame) -> RiskModel:
     return newest_models(registry, 1)[0]
 
 
-def all_models(registry: DataFrame) -> list[RiskModel]:
-    """Every registered model, the highest version first."""
+def all_models(registry: DataFrame) -> dict[int, RiskModel]:
+    """Every registered model by its version."""
     models = newest_models(registry, MAX_COMPARED_MODELS + 1)
     if len(models) > MAX_COMPARED_MODELS:
         raise ValueError(f"Filter the registry down to at most {MAX_COMPARED_MODELS} models")
-    return models
+    return {model.metadata.model_version: model for model in models}
 
 
 def _metadata(values: dict) -> ModelMetadata:

@@ -27,6 +27,10 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_folder(self, path: str) -> bool:
+        system, location = self._locate(path)
+        return system.getFileStatus(location).isDirectory()
+
     def require(self, path: str, what: str) -> str:
         """Return ``path``, or raise naming ``what`` was expected there."""
         if not self.exists(path):

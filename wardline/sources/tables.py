@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardline.runtime import map_together, spread
 from wardline.schemas import CLINICAL_TABLES, FIXED_SCHEMAS, STREAM_SCHEMAS
@@ -14,8 +15,14 @@ _TRIGGER_BYTES_PER_CORE = 1 << 30
 
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A Parquet file or folder, which must exist. Without ``schema``, all its columns are read."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(escape_glob(Storage(spark).require(path, "table")))
+    location = escape_glob(Storage(spark).require(path, "table"))
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(location)
+    if dict(rows.dtypes).get("drop_month", "string") == "string":
+        return rows
+    # In a table partitioned by month, Spark takes the folder names for numbers.
+    month = StructField("drop_month", StringType())
+    fields = [month if field.name == month.name else field for field in rows.schema]
+    return spark.read.schema(StructType(fields)).parquet(location)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,10 +42,13 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target and leaves a ``_SUCCESS`` file when it is done."""
+def parquet_writer(rows: DataFrame, dynamic: bool = False) -> DataFrameWriter:
+    """A writer that replaces its target or, if ``dynamic``, only the partitions it has rows for.
+
+    It leaves a ``_SUCCESS`` file when it is done, whatever the cluster's default.
+    """
     options = {
-        "partitionOverwriteMode": "static",
+        "partitionOverwriteMode": "dynamic" if dynamic else "static",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
     return rows.write.format("parquet").mode("overwrite").options(**options)
@@ -56,11 +66,19 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    files_per_trigger: int | None = None,
+    recursive: bool = False,
 ) -> DataFrame:
-    """The Parquet files at or below ``path`` as a stream with a declared schema."""
-    Storage(spark).require(path, "table")
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The Parquet files at ``path`` as a stream with a declared schema.
+
+    With ``recursive``, subfolders only hold more files; otherwise they are partitions.
+    """
+    storage = Storage(spark)
+    storage.require(path, "table")
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", recursive)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:
@@ -68,6 +86,8 @@ def stream_files(
         reader = reader.option("maxBytesPerTrigger", cores * _TRIGGER_BYTES_PER_CORE)
     # By default a file is ignored if it is dated a week before the newest one, as copies can be.
     reader = reader.option("maxFileAge", "36500d")
-    # A file source takes a folder or a pattern. As a pattern, the path may also be a single file.
-    folder, _, name = escape_glob(path.rstrip("/")).rpartition("/")
-    return reader.parquet(f"{folder or '.'}/{{{name}}}")
+    if storage.is_folder(path):
+        return reader.option("basePath", path).parquet(escape_glob(path))
+    # A file source takes a folder or a pattern, so a single file is given as a pattern.
+    folder, slash, name = escape_glob(path).rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{name}}}")

@@ -16,16 +16,15 @@ from wardline.operators.snapshots import Tables
 from wardline.operators.stays import DEFAULT_RULE, ReadmissionRule
 from wardline.schemas import ARRIVAL_ORDER, MODEL_INPUTS
 from wardline.sources.incremental_tables import KeyedTable
-from wardline.streaming.runner import RunningJob, start
+from wardline.streaming.runner import RunningJob, keep_current, start
 
 
 def track_encounter_stats(
     encounters: DataFrame, out_dir: str, every: str | None = None
 ) -> RunningJob:
     """Upsert the encounter features of each patient for whom encounters arrive."""
-    table = KeyedTable(encounters.sparkSession, f"{out_dir}/encounter_stats", ["patient"])
     stats = features.fill_absent_history(features.encounter_stats(encounters))
-    return RunningJob(start(stats, table.upsert, out_dir, every), table)
+    return keep_current(stats, "patient", out_dir, "encounter_stats", every)
 
 
 def track_labels(
@@ -82,8 +81,7 @@ def track_patient_risk(
             F.count("is_condition").alias("condition_count"),
         )
     )
-    table = KeyedTable(histories.sparkSession, f"{out_dir}/patient_risk", ["patient"])
     known = histories.where(F.col("record").isNotNull()).select("*", "record.*")
     inputs = features.fill_absent_history(features.with_age(known, age_on))
     scores = model.score(inputs.select("patient", *MODEL_INPUTS), threshold)
-    return RunningJob(start(scores, table.upsert, out_dir, every), table)
+    return keep_current(scores, "patient", out_dir, "patient_risk", every)

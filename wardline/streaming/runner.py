@@ -1,13 +1,12 @@
 """Starting a stream whose micro-batches go into stored tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.session import local_settings, unset_settings
+from wardline.session import local_sizing, temporary_defaults
 from wardline.sources.incremental_tables import BatchLog, DailyTable, KeyedTable
 
 # State holds a row per patient and no row is ever too late, so it is kept off the heap.
@@ -45,18 +44,15 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(store).outputMode("update").trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    spark = stream.sparkSession
+    with temporary_defaults(spark, _STATE_DEFAULTS | local_sizing(spark)):
         return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").start()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them as it starts."""
-    defaults = unset_settings(spark, _STATE_DEFAULTS | local_settings(spark))
-    for key, value in defaults.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in defaults:
-            spark.conf.unset(key)
+def keep_current(
+    aggregate: DataFrame, key: str, out_dir: str, name: str, every: str | None = None
+) -> RunningJob:
+    """Upsert the changed rows of a streaming aggregate into the table ``<out_dir>/<name>``."""
+    table = KeyedTable(aggregate.sparkSession, f"{out_dir}/{name}", [key])
+    table.declare(aggregate.schema)
+    return RunningJob(start(aggregate, table.upsert, out_dir, every), table)

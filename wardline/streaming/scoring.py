@@ -13,13 +13,14 @@ from wardline.operators.model import DEFAULT_THRESHOLD, RiskModel
 from wardline.operators.requests import answer
 from wardline.runtime import cached, run_together, spread
 from wardline.schemas import MODEL_INPUTS
-from wardline.sources.incremental_tables import DailyTable, KeyedTable
-from wardline.streaming.runner import RunningJob, start
+from wardline.sources.incremental_tables import DailyTable
+from wardline.streaming.runner import RunningJob, keep_current, start
 
 _RESPONSE_SCHEMA = """
     request_id bigint, received_at timestamp, patient_token string, prediction int,
     probability double, threshold double, run_id string, model_version bigint"""
-_REJECTION_SCHEMA = "request_id bigint, received_at timestamp, body string, bad_fields array<string>"
+_REJECTION_SCHEMA = """
+    request_id bigint, received_at timestamp, body string, bad_fields array<string>"""
 
 
 class ResponseLog:
@@ -59,7 +60,7 @@ def answer_requests(
 
 
 def track_hours(log: ResponseLog, out_dir: str, every: str | None = None) -> RunningJob:
-    """Keep volume, rejections, flags and mean risk per UTC hour; late requests correct their hour."""
+    """Keep volume, rejections, flags and mean risk per UTC hour, late requests included."""
     hours = (
         stack([log.responses.stream(), log.rejected.stream()])
         .groupBy(utc_hour("received_at").alias("hour_start"))
@@ -70,8 +71,7 @@ def track_hours(log: ResponseLog, out_dir: str, every: str | None = None) -> Run
             F.avg("probability").alias("mean_probability"),
         )
     )
-    table = KeyedTable(hours.sparkSession, f"{out_dir}/hours", ["hour_start"])
-    return RunningJob(start(hours, table.upsert, out_dir, every), table)
+    return keep_current(hours, "hour_start", out_dir, "hours", every)
 
 
 def track_latest_risk(log: ResponseLog, out_dir: str, every: str | None = None) -> RunningJob:
@@ -87,5 +87,4 @@ def track_latest_risk(log: ResponseLog, out_dir: str, every: str | None = None)
         )
         .select("patient_token", "latest.*", "request_count")
     )
-    table = KeyedTable(latest.sparkSession, f"{out_dir}/latest_risk", ["patient_token"])
-    return RunningJob(start(latest, table.upsert, out_dir, every), table)
+    return keep_current(latest, "patient_token", out_dir, "latest_risk", every)
