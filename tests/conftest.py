@@ -14,6 +14,7 @@ from wardline.session import build_session
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -22,9 +23,11 @@ def spark():
     return session
 
 
-@pytest.fixture(autouse=True)
-def secret(monkeypatch):
-    monkeypatch.setenv(SECRET_VARIABLE, CHECK_SECRET)
+@pytest.fixture(scope="session", autouse=True)
+def secret():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SECRET_VARIABLE, CHECK_SECRET)
+        yield
 
 
 @pytest.fixture

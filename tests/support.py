@@ -15,6 +15,13 @@ _SPARK_TYPE_NAMES = {
     "INTEGER[]": "array<int>",
 }
 
+# Settings under which small tables get the plans of large ones.
+SHUFFLE_ONLY = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def run_sql(statement, data_dir):
     """A DuckDB relation over the tables of a data folder."""

@@ -117,3 +117,5 @@ def test_monthly_upserts_end_with_the_full_table(spark, awkward_dir, tmp_path):
     assert_same_rows(stored.read(), before)
     rebuilt = patient_features(months_up_to(tables, "202510"), AGE_ON)
     assert_same_rows(stored.read().drop("change_kind"), rebuilt)
+    with pytest.raises(ValueError, match="readmission rule"):
+        MonthlyFeatures(spark, str(tmp_path), AGE_ON, ReadmissionRule(max_gap_days=60))

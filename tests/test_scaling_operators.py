@@ -8,18 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import SHUFFLE_ONLY, assert_same_rows, rows_of, session_settings
 from wardline.operators import quantiles, skew
 from wardline.operators.dedup import first_records, keep_first
 from wardline.operators.ordered import CHUNK, range_chunks, with_next, with_running
 from wardline.runtime import small_frame
 from wardline.session import broadcast_limit
 
-SHUFFLE_ONLY = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture
 def skewed(spark):
@@ -52,7 +47,7 @@ def test_a_salted_lookup_leaves_no_task_with_a_whole_hot_key(spark, skewed, name
 
 def test_a_lookup_is_broadcast_only_within_the_session_limit(spark, skewed, names, capsys):
     for limit, is_hinted in (("1m", True), ("1k", False)):
-        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": limit}):
             assert broadcast_limit(spark) == {"1m": 1 << 20, "1k": 1 << 10}[limit]
             skew.Lookup(names, ["key"]).join(skewed.limit(10)).explain("extended")
         assert ("strategy=broadcast" in capsys.readouterr().out) == is_hinted

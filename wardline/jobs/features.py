@@ -1,7 +1,7 @@
 """Building the labelled feature table, at once or month by month."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,7 @@ from wardline.runtime import cached, materialize
 from wardline.schemas import FEATURE_SOURCES
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.incremental_tables import KeyedTable
+from wardline.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +73,14 @@ def masked_features(
 class MonthlyFeatures:
     """A stored feature table that takes in one delivery month after another.
 
-    Ages are those on ``age_on``, which stays fixed, since unchanged patients are not rewritten.
+    ``age_on`` and ``rule`` must stay the same, since unchanged patients are not rewritten.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, age_on: date, rule: ReadmissionRule = DEFAULT_RULE
     ):
+        settings = {"age_on": age_on.isoformat(), **asdict(rule)}
+        Storage(spark).pin(f"{folder}/_settings.json", settings, "age date or readmission rule")
         self._table = KeyedTable(spark, folder, ["patient_token"])
         self._age_on = age_on
         self._rule = rule

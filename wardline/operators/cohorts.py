@@ -1,4 +1,7 @@
-"""Readmission rates of a cohort, which is the set of distinct non-null patient ids."""
+"""Readmission rates of a cohort, which is the set of distinct non-null patient ids.
+
+Windows without a partition run here only over finished reports: one row per label or per month.
+"""
 
 from collections.abc import Sequence
 from dataclasses import asdict
@@ -87,14 +90,17 @@ def rates_by_discharge_month(
     month_number = F.year("discharge_month") * 12 + F.month("discharge_month")
     trailing = Window.orderBy(month_number).rangeBetween(1 - trailing_months, 0)
     trailing_rate = F.sum("readmitted_stays").over(trailing) / F.sum("stay_count").over(trailing)
+    length = elapsed_days("start_ts", "stop_ts")
+    every_stay = stays.distinct_stays(encounters, rule).withColumn("los_days", length)
+    readmitted = stays.readmitted_stays(encounters, rule).withColumn(LABEL, F.lit(1))
     return (
-        stays.with_next_admission(stays.distinct_stays(encounters, rule), rule)
+        stack([every_stay, readmitted])
         .groupBy(month)
         .agg(
-            F.count("*").alias("stay_count"),
-            F.count_if("is_readmitted").alias("readmitted_stays"),
-            (F.count_if("is_readmitted") / F.count("*")).alias("readmit_rate"),
-            F.avg(elapsed_days("start_ts", "stop_ts")).alias("mean_los_days"),
+            F.count("los_days").alias("stay_count"),
+            F.count(LABEL).alias("readmitted_stays"),
+            (F.count(LABEL) / F.count("los_days")).alias("readmit_rate"),
+            F.avg("los_days").alias("mean_los_days"),
         )
         .withColumn("trailing_rate", trailing_rate)
     )

@@ -1,7 +1,8 @@
 """Measures of how well a ``probability`` column predicts a 0/1 label.
 
 Rank metrics are exact, yet need no single-task sort: rows are first counted per distinct score,
-and running totals over the scores are taken in range chunks.
+and running totals over the scores are taken in range chunks. All other windows here run over a
+fixed number of thresholds, bands or bins.
 """
 
 from collections.abc import Sequence

@@ -101,12 +101,14 @@ def offset_exposure(masked: Tables, key: Pseudonymizer) -> DataFrame:
 
 def _search_each_value(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
     own = identifiers.groupBy("patient").agg(
-        F.collect_list(F.struct("identifier_kind", "value")).alias("own")
+        F.collect_list(F.struct("identifier_kind", "value")).alias("own"),
+        F.min(F.octet_length("value")).alias("shortest"),
     )
     found = F.filter("own", lambda identifier: F.col("obs_value").contains(identifier["value"]))
     return (
         Lookup(own, ["patient"])
         .join(texts, "inner")
+        .where(F.octet_length("obs_value") >= F.col("shortest"))
         .select(
             "patient",
             F.explode(F.array_distinct(found["identifier_kind"])).alias("identifier_kind"),

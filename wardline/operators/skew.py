@@ -65,7 +65,7 @@ def salted_join(
 class Lookup:
     """A table with one row (or a few) per key, to be joined onto large and skewed tables.
 
-    It is broadcast if it measures less than the session's ``autoBroadcastJoinThreshold``.
+    It is broadcast if it measures less than the session's broadcast threshold.
     Beyond that, the join shuffles and salts its hot keys.
     """
 

@@ -82,26 +82,23 @@ def distinct_stays(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RULE)
     return qualifying_stays(encounters, rule).select(*STAY_KEY).distinct()
 
 
-def with_next_admission(stays: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> DataFrame:
-    """Add ``next_start``, ``gap_days`` and ``is_readmitted`` to distinct stays."""
-    by_day = stays.withColumn(CHUNK, period_number("start_ts"))
-    followed = with_next(by_day, ["patient"], ["start_ts", "stop_ts"], "start_ts", "next_start")
-    return _with_gap(followed, rule)
-
-
 def next_admissions(stays: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> DataFrame:
-    """As ``with_next_admission``, for stays whose copies are told apart by a unique ``row_no``.
+    """Add ``next_start``, ``gap_days`` and ``is_readmitted`` to stays with a unique ``row_no``.
 
-    Every copy but the last is followed by another copy, and so by its own start. Only the last
-    one takes part in the ordering.
+    Of the stays that share a start, all but the last are followed by that same start. So only
+    distinct starts have to be put in order, and they are taken day by day.
     """
-    last_copies = stays.groupBy(*STAY_KEY).agg(F.max("row_no").alias("row_no"))
-    followed = with_next_admission(last_copies, rule).select(
-        "row_no", "next_start", F.lit(True).alias("_is_last_copy")
+    starts = (
+        stays.groupBy("patient", "start_ts")
+        .agg(F.max(F.struct("stop_ts", "row_no"))["row_no"].alias("row_no"))
+        .withColumn(CHUNK, period_number("start_ts"))
+    )
+    followed = with_next(starts, ["patient"], ["start_ts"], "start_ts", "next_start").select(
+        "row_no", "next_start", F.lit(True).alias("_is_last")
     )
-    next_start = F.when(F.col("_is_last_copy"), F.col("next_start")).otherwise(F.col("start_ts"))
-    every_copy = stays.join(followed, "row_no", "left").withColumn("next_start", next_start)
-    return _with_gap(every_copy.drop("_is_last_copy"), rule)
+    next_start = F.when(F.col("_is_last"), F.col("next_start")).otherwise(F.col("start_ts"))
+    every_stay = stays.join(followed, "row_no", "left").withColumn("next_start", next_start)
+    return _with_gap(every_stay.drop("_is_last"), rule)
 
 
 def admission_periods(
@@ -161,6 +158,13 @@ def readmission_labels(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RU
     return summarize_periods(periods, rule=rule).select("patient", LABEL)
 
 
+def readmitted_stays(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> DataFrame:
+    """Each (patient, start, stop) that was followed by a readmission, once."""
+    periods = admission_periods(qualifying_stays(encounters, rule), rule=rule)
+    gaps = with_period_gaps(periods, ["patient"])
+    return gaps.where(rule.is_readmission(F.col("gap_days"))).select("patient", "last_stay.*")
+
+
 def stay_episodes(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> DataFrame:
     """Chain inpatient encounters of any length that lie less than the minimum gap apart.
 

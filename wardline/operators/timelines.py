@@ -16,7 +16,7 @@ from wardline.operators.stays import (
     STAY_KEY,
     ReadmissionRule,
     distinct_stays,
-    with_next_admission,
+    readmitted_stays,
 )
 from wardline.schemas import LABEL
 
@@ -33,10 +33,8 @@ def features_at_discharge(
     lookback_days: int = 365,
 ) -> DataFrame:
     """Per distinct stay: its label, and features that use nothing dated after its discharge."""
-    stays = with_next_admission(distinct_stays(encounters, rule), rule)
-    probes = stays.select(
+    probes = distinct_stays(encounters, rule).select(
         *STAY_KEY,
-        F.col("is_readmitted").cast("int").alias(LABEL),
         F.inline(
             F.array(
                 _probe("lookback", add_days("start_ts", -lookback_days), _BEFORE),
@@ -68,8 +66,9 @@ def features_at_discharge(
         return F.max(F.when(F.col("probe") == probe, F.col(measure)))
 
     prior = seen("admission", "encounters_so_far")
+    readmitted = readmitted_stays(encounters, rule).withColumn(LABEL, F.lit(1))
     return (
-        swept.where(F.col("probe").isNotNull())
+        stack([swept.where(F.col("probe").isNotNull()), readmitted])
         .groupBy(*STAY_KEY)
         .agg(
             elapsed_days("start_ts", "stop_ts").alias("los_days"),
@@ -77,7 +76,7 @@ def features_at_discharge(
             (prior - seen("lookback", "encounters_so_far")).alias("prior_year_encounters"),
             elapsed_days(seen("admission", "latest_start"), "start_ts").alias("days_since_last"),
             seen("discharge", "conditions_so_far").alias("condition_count"),
-            F.max(LABEL).alias(LABEL),
+            F.zeroifnull(F.max(LABEL)).alias(LABEL),
         )
     )
 

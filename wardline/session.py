@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_ESTIMATED_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+_MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
-_DEFAULTS = {"spark.sql.session.timeZone": "UTC", _BROADCAST_LIMIT: "64m"}
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC", _MEASURED_BROADCAST_LIMIT: "64m"}
 # Adaptive execution merges small shuffle partitions but never adds any, so start with plenty.
 _CLUSTER_SIZING = {_INITIAL_PARTITIONS: "8192"}
 
@@ -70,8 +71,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's ``autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    setting = spark.conf.get(_BROADCAST_LIMIT).strip().lower()
+    """The most bytes that a table of measured size may have to be broadcast; negative if none."""
+    setting = spark.conf.get(_MEASURED_BROADCAST_LIMIT, None)
+    setting = (setting or spark.conf.get(_ESTIMATED_BROADCAST_LIMIT)).strip().lower()
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 

@@ -4,6 +4,7 @@ No row is too late, so there is no watermark. State rows have a fixed size, and
 arriving rows are combined before they reach the state.
 """
 
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from wardline.operators.snapshots import Tables
 from wardline.operators.stays import DEFAULT_RULE, ReadmissionRule
 from wardline.schemas import ARRIVAL_ORDER, MODEL_INPUTS
 from wardline.sources.incremental_tables import KeyedTable
+from wardline.sources.storage import Storage
 from wardline.streaming.runner import RunningJob, keep_current, start
 
 
@@ -39,6 +41,7 @@ def track_labels(
     changed are then judged again from their stored periods, not from all their stays.
     """
     spark = encounters.sparkSession
+    Storage(spark).pin(f"{out_dir}/_rule.json", asdict(rule), "readmission rule")
     periods = KeyedTable(spark, f"{out_dir}/admission_periods", ["patient", "period"])
     labels = KeyedTable(spark, f"{out_dir}/labels", ["patient"])
 
