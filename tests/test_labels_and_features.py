@@ -97,10 +97,12 @@ def test_a_label_with_one_class_stops_the_job_before_it_writes(two_patients, key
         masked_features(two_patients, key, AGE_ON)
 
 
-def test_the_job_reports_the_table_and_replaces_earlier_output(spark, two_patients, tmp_path):
+def test_the_job_reports_the_table_and_replaces_only_its_own_output(spark, two_patients, tmp_path):
+    (tmp_path / "notes.txt").touch()
     tables = two_patients | {"encounters": encounters_of(spark, {"a": [(0, 2), (9, 11)]})}
     for _ in range(2):
         stored = build_features(tables, AGE_ON, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
     summary = stored.summary
     assert (summary.label_counts, summary.readmit_rate) == ({0: 1, 1: 1}, 0.5)
     assert (summary.row_count, summary.column_count) == (stored.rows.count(), 17)

@@ -234,7 +234,7 @@ def test_all_stages_complete_after_a_stop(spark, awkward_dir, key, tmp_path, mon
         training.raw_drops_to_risk_scores(spark, awkward_dir, str(tmp_path))
     scores = training.raw_drops_to_risk_scores(spark, awkward_dir, str(tmp_path))
 
-    written = read_csv(spark, f"{tmp_path}/features")
+    written = read_csv(spark, f"{tmp_path}/patient_features")
     landed = LandingZone(spark, f"{tmp_path}/raw").read_all()
     assert_same_rows(written, masked_features(landed, key, AGE_ON))
     sent = run_sql(f"SELECT count(*) FROM conditions WHERE {common_sql.IN_MONTH}", awkward_dir)

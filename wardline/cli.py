@@ -3,6 +3,7 @@
 import inspect
 import json
 import logging
+import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -40,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wardline").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options)
+        options.run(build_session(options.master, dict(options.conf)), options)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:
         print(f"wardline: {refusal}", file=sys.stderr)
         return 2
@@ -49,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Land a folder with the four CSV files of one delivery in its month."""
-    tables = clinical_tables(drop_folders.read_folder(spark, options.delivery), options.quarantine)
+    files = drop_folders.read_folder(spark, options.delivery)
+    tables = clinical_tables(files, options.quarantine_in)
     landing = land_month(
         tables, options.month, options.root, overwrite=options.overwrite, append=options.append
     )
@@ -61,7 +63,7 @@ def _mask(spark: SparkSession, options: Namespace) -> None:
     key = Pseudonymizer(spark, shift_range=options.shift_range)
     if options.plain_folders:
         files = drop_folders.read_raw_root(spark, options.root).where(is_month("folder"))
-        tables = clinical_tables(files, options.quarantine)
+        tables = clinical_tables(files, options.quarantine_in)
         as_of = options.as_of or files.agg(F.max("folder")).first()[0]
     else:
         zone = LandingZone(spark, options.root)
@@ -79,7 +81,7 @@ def _mask_sites(spark: SparkSession, options: Namespace) -> None:
 
 
 def _features(spark: SparkSession, options: Namespace) -> None:
-    """Build the labelled feature table from one cutoff's masked tables."""
+    """Build <out>/patient_features from one cutoff's masked tables."""
     build_features(read_masked(spark, options.masked, FEATURE_SOURCES), options.age_on, options.out)
 
 
@@ -93,10 +95,10 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
-    """Score every row of a feature table."""
+    """Score every row of a feature table into <out>/scores."""
     model = load_model(spark, options.model)
     scores = model.score(read_feature_table(spark, options.features), options.threshold)
-    write_parquet(scores, options.out)
+    write_parquet(scores, f"{options.out}/scores")
 
 
 def _answer(spark: SparkSession, options: Namespace) -> None:
@@ -119,10 +121,10 @@ def _run_all(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query on a data folder; show its first rows or store them all."""
+    """Run a ready-made query on a data folder; show its first rows or store it in <out>/<name>."""
     result = all_queries()[options.name](spark, options.data)
     if options.out:
-        write_parquet(result, options.out)
+        write_parquet(result, f"{options.out}/{options.name}")
     else:
         result.show()
 
@@ -136,6 +138,15 @@ def _class_weight(text: str) -> ClassWeight:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="wardline", description=__doc__)
     parser.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        type=lambda setting: setting.partition("=")[::2],
+        # Spark's own default of 1 GB is too little for a JVM that also runs all the tasks.
+        default=[] if "PYSPARK_GATEWAY_PORT" in os.environ else [("spark.driver.memory", "4g")],
+        metavar="KEY=VALUE",
+        help="a Spark setting",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *paths: str) -> ArgumentParser:
@@ -157,7 +168,7 @@ def _parser() -> ArgumentParser:
     )
     for reading in (land, mask):
         reading.add_argument(
-            "--quarantine", metavar="PATH", help="set malformed records aside, not fail"
+            "--quarantine-in", metavar="PATH", help="set malformed records aside instead of failing"
         )
     for masking in (mask, command("mask-sites", _mask_sites, "root", "out")):
         masking.add_argument("--shift-range", type=int, default=DEFAULT_SHIFT_RANGE, metavar="DAYS")

@@ -19,12 +19,12 @@ def deliveries_to_scores(
 ) -> DataFrame:
     """Land, mask, build features, train and score; each stage reads what the last one wrote.
 
-    The stages write ``raw``, ``masked``, ``features``, ``model``, ``runs`` and ``scores`` under
-    ``out_root``. Each can be repeated, so after a stop the same call completes the same outputs.
+    The stages write ``raw``, ``masked``, ``patient_features``, ``model``, ``runs`` and ``scores``
+    under ``out_root``. Each can be repeated, so after a stop the same call completes the outputs.
     """
     landed = land_deliveries(deliveries, f"{out_root}/raw", append=True).zone
     masked = deidentify(landed.read_all(), f"{out_root}/masked", key, landed.latest_month())
-    features = build_features(masked.tables, age_on, f"{out_root}/features")
+    features = build_features(masked.tables, age_on, out_root)
     run = train(features.rows, f"{out_root}/model", f"{out_root}/runs")
     model = load_model(run.rows.sparkSession, f"{out_root}/model")
     return write_parquet(model.score(run.rows), f"{out_root}/scores")

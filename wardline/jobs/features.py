@@ -41,20 +41,21 @@ class StoredFeatures:
 def build_features(
     tables: Tables, age_on: date, out_dir: str, rule: ReadmissionRule = DEFAULT_RULE
 ) -> StoredFeatures:
-    """Replace ``out_dir`` with the features of raw or masked patients, encounters and conditions.
+    """Write the features of raw or masked tables as CSV to ``<out_dir>/patient_features``.
 
-    Nothing is written if the label has fewer than two classes.
+    An earlier table is replaced. Nothing is written if the label has fewer than two classes.
     """
+    folder = f"{out_dir}/patient_features"
     with cached(patient_features(tables, age_on, rule)) as features:
         summary = CohortSummary.of(features)
         log.info("Rows per label value: %s", summary.label_counts)
         summary.require_two_classes()
-        stored = write_csv(features, out_dir)
+        stored = write_csv(features, folder)
     log.info(
         "Wrote %d rows of %d columns to %s; the readmission rate is %.4f",
         summary.row_count,
         summary.column_count,
-        out_dir,
+        folder,
         summary.readmit_rate,
     )
     return StoredFeatures(stored, summary)

@@ -138,19 +138,19 @@ def _overwrite(zone: LandingZone, table: str, rows: DataFrame, incoming: set[Del
 
 
 def _append(zone: LandingZone, table: str, rows: DataFrame, incoming: set[Delivery]) -> None:
-    rows = rows.where(in_deliveries(incoming))
+    months = {month for month, _ in incoming}
+    rows = rows.where(F.col("drop_month").isin(sorted(months)))
     if table not in KEYED_TABLES or "id" not in rows.columns:
         zone.write(table, rows)
         return
 
-    months = {month for month, _ in incoming}
     stored = {delivery for delivery in zone.deliveries(table) if delivery.month in months}
     held = stored - incoming
     # A month's only delivery was stored as it came. Now that a second follows, its repeats go.
     if lone := held & _alone_in_month(stored):
         zone.rewrite(table, _first_per_id(_with_id(zone.read(table, lone))))
 
-    as_sent = in_deliveries(_alone_in_month(stored | incoming))
+    as_sent = F.col("drop_month").isin([month for month, _ in _alone_in_month(stored | incoming)])
     merged = _first_per_id(rows.where(~as_sent))
     if held:
         known = _with_id(zone.read(table, held)).select("drop_month", "id").distinct()

@@ -8,7 +8,7 @@ from wardline.functions.times import time_column
 from wardline.operators.dedup import keep_first
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables, stack_tables
-from wardline.runtime import materialize
+from wardline.runtime import cached, materialize
 from wardline.schemas import ARRIVAL_ORDER, CHILD_TABLES, DELIVERY_COLUMNS, TIME_COLUMNS
 
 # A sketch of 2^14 hashes is exact up to that count, and has a standard error of 0.8% beyond it.
@@ -21,21 +21,20 @@ def discarded_corrections(rows: DataFrame) -> DataFrame:
     """Rows that differ from the first sending of their id, with the ``changed_columns``."""
     identified = rows.where(F.col("id").isNotNull())
     compared = [name for name in rows.columns if name not in ("id", *DELIVERY_COLUMNS)]
-    firsts = materialize(
+    firsts = (
         keep_first(identified, ["id"], ARRIVAL_ORDER, count_as="_copies")
         .where(F.col("_copies") > 1)
         .select("id", F.struct("row_no", *map(quoted, compared)).alias("_first"))
     )
     first = F.col("_first")
     changed = names_where({name: ~column(name).eqNullSafe(first[name]) for name in compared})
-    return (
-        Lookup(firsts, ["id"])
-        .join(identified, "inner")
-        .select(
-            "row_no", "id", first["row_no"].alias("first_row_no"), changed.alias("changed_columns")
+    findings = [first["row_no"].alias("first_row_no"), changed.alias("changed_columns")]
+    # The first rows are needed twice, but only the names of their columns may reach storage.
+    with cached(firsts):
+        compared_rows = Lookup(firsts, ["id"]).join(identified, "inner")
+        return materialize(
+            compared_rows.select("row_no", "id", *findings).where(F.size("changed_columns") > 0)
         )
-        .where(F.size("changed_columns") > 0)
-    )
 
 
 def linkage_quality(tables: Tables) -> DataFrame:
@@ -79,7 +78,7 @@ def estimated_coverage(tables: Tables) -> DataFrame:
     Each month is sketched once and the sketches are united, so no id is shuffled. A theta sketch
     depends only on the set of values, not on their order or on repeats.
     """
-    renamed = {name: rows.withColumnRenamed("id", "encounter") for name, rows in tables.items()}
+    renamed = {**tables, "encounters": tables["encounters"].withColumnRenamed("id", "encounter")}
 
     def sketch(name: str) -> Column:
         # Sketches skip empty text, which is a value here, so they are given hashes.

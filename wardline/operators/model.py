@@ -52,7 +52,7 @@ class RiskModel:
 
     def probability(self) -> Column:
         """A row's probability of label 1."""
-        return _logistic(sum(self.contributions().values(), F.lit(self.intercept)))
+        return _probability(F.lit(self.intercept), self.contributions())
 
     def score(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Add ``probability``, ``threshold``, ``prediction`` and ``run_id`` to any rows."""
@@ -105,18 +105,17 @@ def score_with_each(
     each_model = F.explode(literal(table, f"array<struct<{', '.join(fields)}>>"))
 
     # A feature that a model does not use has null parameters, and so adds nothing.
-    added = []
+    added = {}
     for feature in numeric:
         term = F.col(f"_model.{quoted(feature)}")
         scaled = (filled_number(feature, term["fill"]) - term["center"]) / term["spread"]
-        added.append(scaled * term["weight"])
+        added[feature] = F.zeroifnull(scaled * term["weight"])
     for feature in categorical:
         term = F.col(f"_model.{quoted(feature)}")
-        added.append(F.try_element_at(term["weights"], filled_category(feature, term["fill"])))
-    log_odds = sum(map(F.zeroifnull, added), F.col("_model.intercept"))
-    return rows.withColumn("_model", each_model).select(
-        *kept, f"_model.{key_name}", _logistic(log_odds).alias("probability")
-    )
+        weight = F.try_element_at(term["weights"], filled_category(feature, term["fill"]))
+        added[feature] = F.zeroifnull(weight)
+    probability = _probability(F.col("_model.intercept"), added).alias("probability")
+    return rows.withColumn("_model", each_model).select(*kept, f"_model.{key_name}", probability)
 
 
 def _parameters(model: RiskModel) -> dict:
@@ -129,5 +128,7 @@ def _parameters(model: RiskModel) -> dict:
     return parameters
 
 
-def _logistic(log_odds: Column) -> Column:
+def _probability(intercept: Column, added: Mapping[str, Column]) -> Column:
+    # Adding in order of name gives a model the same score to the last bit, however it is applied.
+    log_odds = sum((added[feature] for feature in sorted(added)), intercept)
     return 1 / (1 + F.exp(-log_odds))

@@ -9,6 +9,7 @@ from wardline.functions.times import period_number, time_column
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables, stack_tables
+from wardline.runtime import cached, materialize
 from wardline.schemas import TIME_COLUMNS
 
 AUDITED_IDENTIFIERS = ("id", "ssn", "phone", "last_name")
@@ -23,11 +24,7 @@ def identifier_leaks(
     key: Pseudonymizer,
     kinds: Sequence[str] = AUDITED_IDENTIFIERS,
 ) -> DataFrame:
-    """Per token and kind of identifier: the observations whose text holds the patient's own.
-
-    A shared record can gather any number of values, and trying each on every text would be
-    quadratic. Such patients are matched by a join on substrings, with the same result.
-    """
+    """Per token and kind of identifier: the observations whose text holds the patient's own."""
     identifiers = (
         patients.where(F.col("id").isNotNull())
         .withColumn("patient", F.col("id"))
@@ -35,21 +32,16 @@ def identifier_leaks(
         .where(F.col("value") != "")
         .distinct()
     )
-    crowded = identifiers.groupBy("patient").count().where(F.col("count") > _FEW_VALUES)
     texts = observations.select("patient", "obs_value", "drop_month").dropna()
-    if crowded.isEmpty():
-        leaks = _search_each_value(texts, identifiers)
-    else:
-        shared = Lookup(crowded, ["patient"])
-        leaks = _search_each_value(texts, shared.join(identifiers, "left_anti")).unionByName(
-            _join_on_substrings(texts, shared.join(identifiers, "left_semi"))
+    # The identifiers are needed several times, but only the findings may reach storage.
+    with cached(identifiers):
+        return materialize(
+            _find_leaks(texts, identifiers)
+            .groupBy("patient", "identifier_kind")
+            .agg(F.sum("copies").alias("leaking_rows"), F.min("drop_month").alias("first_month"))
+            .select(key.token("patient").alias("patient_token"), "*")
+            .drop("patient")
         )
-    return (
-        leaks.groupBy("patient", "identifier_kind")
-        .agg(F.sum("copies").alias("leaking_rows"), F.min("drop_month").alias("first_month"))
-        .select(key.token("patient").alias("patient_token"), "*")
-        .drop("patient")
-    )
 
 
 def group_size_profile(people: DataFrame, attributes: Sequence[Column | str]) -> DataFrame:
@@ -99,6 +91,21 @@ def offset_exposure(masked: Tables, key: Pseudonymizer) -> DataFrame:
     )
 
 
+def _find_leaks(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """One row per leaking text and kind, with the number of ``copies`` that it stands for.
+
+    A shared record can gather any number of values, and trying each on every text would be
+    quadratic. Such patients are matched by a join on substrings, with the same result.
+    """
+    crowded = identifiers.groupBy("patient").count().where(F.col("count") > _FEW_VALUES)
+    if crowded.isEmpty():
+        return _search_each_value(texts, identifiers)
+    shared = Lookup(crowded, ["patient"])
+    return _search_each_value(texts, shared.join(identifiers, "left_anti")).unionByName(
+        _join_on_substrings(texts, shared.join(identifiers, "left_semi"))
+    )
+
+
 def _search_each_value(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
     own = identifiers.groupBy("patient").agg(
         F.collect_list(F.struct("identifier_kind", "value")).alias("own"),

@@ -9,32 +9,32 @@ from wardline.runtime import materialize, small_frame
 from wardline.sources.storage import Storage, escape_glob
 
 # A file up to this size becomes one row. A larger one is read in parallel and cut into parts.
-WHOLE_FILE_BYTES = 16 << 20
-LINES_PER_PART = 20_000
+# Rows are kept small because a parsed row takes about ten times the memory of its text.
+WHOLE_FILE_BYTES = 2 << 20
+LINES_PER_PART = 5_000
 
 
 def read_site_roots(spark: SparkSession, parent: str) -> DataFrame:
     """The files ``<parent>/<site number>/<folder>/<file>`` of many sites."""
-    files = _read_files(spark, parent, "[0-9]*/*/*")
-    return files.withColumn("site_id", _path_step(-3).cast("bigint")).drop("path")
+    site = _path_step(-3)
+    misnamed = F.raise_error(F.concat(F.lit("A site's folder must be a number, not "), site))
+    return _read_files(spark, parent, 3, F.coalesce(site.try_cast("bigint"), misnamed))
 
 
 def read_raw_root(spark: SparkSession, root: str, site_id: int = 0) -> DataFrame:
     """The files ``<root>/<folder>/<file>`` of one site."""
-    files = _read_files(spark, root, "*/*")
-    return files.withColumn("site_id", F.lit(site_id).cast("bigint")).drop("path")
+    return _read_files(spark, root, 2, F.lit(site_id))
 
 
 def read_folder(spark: SparkSession, folder: str, site_id: int = 0) -> DataFrame:
     """The files of a single folder."""
-    files = _read_files(spark, folder, "*")
-    return files.withColumn("site_id", F.lit(site_id).cast("bigint")).drop("path")
+    return _read_files(spark, folder, 1, F.lit(site_id))
 
 
-def _read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+def _read_files(spark: SparkSession, root: str, depth: int, site_id: Column) -> DataFrame:
+    """The files that lie exactly ``depth`` steps below ``root``."""
     storage = Storage(spark)
-    storage.require(root, "folder of CSV drops")
-    location = f"{escape_glob(root)}/{pattern}"
+    location = escape_glob(storage.require(root, "folder of CSV drops"))
     path, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
 
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
@@ -43,7 +43,9 @@ def _read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     )
     if not contents.where(size > WHOLE_FILE_BYTES).isEmpty():
         lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-        files = stack([files, _whole_record_parts(_pieces(lines.where(size > WHOLE_FILE_BYTES)))])
+        parts = _whole_record_parts(_pieces(lines.where(size > WHOLE_FILE_BYTES)))
+        # Jobs read their files several times, and cutting them takes two shuffles.
+        files = stack([files, materialize(parts)])
     files = files.withColumn("path", _plain_path(F.col("path")))
 
     # Scans skip files without content, yet an empty file counts as delivered.
@@ -51,12 +53,12 @@ def _read_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     listed = listed.select(_plain_path(F.col("uri")).alias("path"))
     empty = materialize(listed.subtract(contents.select(_plain_path(path))))
 
-    below_root = F.substring_index("path", "/", -pattern.count("/") - 1)
+    last_steps = F.substring_index("path", "/", -depth)
     return (
         stack([files, empty])
-        .where(F.col("path") == F.concat(F.lit(storage.plain(root) + "/"), below_root))
+        .where(F.col("path") == F.concat(F.lit(storage.plain(root) + "/"), last_steps))
         .select(
-            "path",
+            site_id.cast("bigint").alias("site_id"),
             _path_step(-2).alias("folder"),
             _path_step(-1).alias("file_name"),
             F.zeroifnull("part").alias("part"),

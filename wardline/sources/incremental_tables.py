@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardline.functions.columns import quoted, stack
 from wardline.operators.dedup import keep_first
+from wardline.runtime import small_frame
 from wardline.sources.storage import Storage, escape_glob
 from wardline.sources.tables import parquet_writer, stream_files
 
@@ -65,7 +66,7 @@ class KeyedTable:
         schema = StructType.fromJson(self._storage.read_json(schema_file))
         versions = self._current_versions(before)
         if not versions:
-            return self._spark.createDataFrame([], schema)
+            return small_frame(self._spark, [], schema.toDDL())
         snapshot, *change_sets = (self._load(version.folder, schema) for version in versions)
         if not change_sets:
             return snapshot
