@@ -86,6 +86,8 @@ def test_running_totals_equal_those_of_a_whole_group_window(spark, series, chunk
         value = F.col("value")
         totals = with_running(chunked, ["key"], ["at"], {"total": value}, {"most": value})
         assert_same_rows(totals, expected)
+    whole_keys = with_running(series, ["key"], ["at"], {"total": value}, {"most": value})
+    assert_same_rows(whole_keys, expected)
 
 
 def test_next_value_equals_lead_over_the_whole_group(series):

@@ -105,6 +105,16 @@ def test_separable_labels_an_outlier_and_a_single_category_are_fitted(spark, cou
             assert_optimal(encoded.fit(c), ExactModel(cohort.toPandas(), c))
 
 
+def test_rare_separable_positives_among_rare_categories_are_fitted(spark):
+    rng = random.Random(9)
+    labels = [int(n % 500 == 0) for n in range(5000)]
+    rows = [(rng.gauss(50 * y, 1), str(int(rng.paretovariate(1)) % 60), y) for y in labels]
+    cohort = small_frame(spark, rows, f"age_years double, state string, {LABEL} int")
+    with TrainingSet(cohort, LABEL) as encoded:
+        for c in (0.01, 10.0):
+            assert_optimal(encoded.fit(c), ExactModel(cohort.toPandas(), c))
+
+
 def test_a_wide_model_reaches_the_optimum_too(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(fitting, "MAX_NEWTON_SLOTS", 0)
     cohort = read_table(spark, tiny_dir, "training_cohort")

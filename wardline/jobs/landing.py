@@ -103,6 +103,7 @@ def _check_arguments(tables: Tables, overwrite: bool, append: bool) -> None:
 def _land(
     tables: Tables, root: str, overwrite: bool, append: bool, announced: set[Delivery]
 ) -> Landing:
+    """Land the deliveries that have rows, and the ``announced`` ones even if they have none."""
     spark = tables["patients"].sparkSession
     zone = LandingZone(spark, root)
     sent = stack_tables(tables, "drop_month", "batch_no")
@@ -112,7 +113,7 @@ def _land(
     }
     incoming = announced | {delivery for _, delivery in received if is_month_name(delivery.month)}
     if not append:
-        incoming = set({delivery.month: delivery for delivery in sorted(incoming)}.values())
+        incoming = _last_in_month(incoming)
     if not append and not overwrite:
         if complete := sorted(month for month, _ in incoming if zone.complete_batches(month)):
             raise FileExistsError(f"{', '.join(complete)} is complete: choose overwrite or append")
@@ -159,6 +160,10 @@ def _append(zone: LandingZone, table: str, rows: DataFrame, incoming: set[Delive
     zone.write(table, stack([rows.where(as_sent), merged]))
 
 
+def _last_in_month(deliveries: set[Delivery]) -> set[Delivery]:
+    return set({delivery.month: delivery for delivery in sorted(deliveries)}.values())
+
+
 def _alone_in_month(deliveries: set[Delivery]) -> set[Delivery]:
     per_month = Counter(month for month, _ in deliveries)
     return {delivery for delivery in deliveries if per_month[delivery.month] == 1}

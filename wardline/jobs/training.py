@@ -135,45 +135,44 @@ def train_on_split(
     split_parameters: Mapping | None = None,
 ) -> dict[str, TrainingRun]:
     """As ``train_variants`` for rows whose ``split_name`` is already 'train' or 'test'."""
-    spark = rows.sparkSession
     inputs = [name for name in MODEL_INPUTS if name in rows.columns]
     train_rows, test_rows = (
         rows.where(F.col("split_name") == name).select(*inputs, target)
         for name in ("train", "test")
     )
+    with cached(train_rows), TrainingSet(train_rows, target) as training:
 
-    def run(model_dir: str) -> TrainingRun:
-        settings = variants[model_dir]
-        metadata = ModelMetadata(uuid.uuid4().hex, settings.experiment, target, tuple(inputs))
-        model = training.fit(settings.c, settings.max_iter, settings.class_weight)
-        model = replace(model, metadata=metadata)
-        metrics = classification_metrics(model.score(test_rows), target).first().asDict()
-
-        save_model(spark, model, model_dir)
-        confusion = {cell: metrics[cell] for cell in CELLS}
-        _write_files(spark, model_dir, {"metrics": metrics, "confusion": confusion})
-        sizes = {"train_rows": sum(training.counts.values()), "test_rows": metrics["row_count"]}
-        record = _parameters(settings) | {"model_dir": model_dir, "feature_cols": inputs}
-        record |= dict(split_parameters or {}) | sizes | metrics
-        RunTable(spark, runs_dir).add(metadata.run_id, record)
-        log.info("Run %s saved its model in %s: %s", metadata.run_id, model_dir, metrics)
-        return TrainingRun(model, metrics, rows)
+        def fit_and_test(model_dir: str) -> TrainingRun:
+            settings = variants[model_dir]
+            metadata = ModelMetadata(uuid.uuid4().hex, settings.experiment, target, tuple(inputs))
+            model = training.fit(settings.c, settings.max_iter, settings.class_weight)
+            metrics = classification_metrics(model.score(test_rows), target).first()
+            return TrainingRun(replace(model, metadata=metadata), metrics.asDict(), rows)
 
-    with cached(train_rows), TrainingSet(train_rows, target) as training:
-        runs, description = run_together(
-            lambda: map_together(run, variants), lambda: _describe_inputs(train_rows.drop(target))
+        runs, input_description = run_together(
+            lambda: map_together(fit_and_test, variants),
+            lambda: _describe_inputs(train_rows.drop(target)),
         )
-    for model_dir in runs:
-        _write_files(spark, model_dir, description)
+
+    split = {**(split_parameters or {}), "train_rows": sum(training.counts.values())}
+    for model_dir, run in runs.items():
+        _save(run, model_dir, input_description)
+        # The record comes last, so that the run table never names a half-saved model.
+        record = _record(run, variants[model_dir]) | split | {"model_dir": model_dir}
+        RunTable(rows.sparkSession, runs_dir).add(run.model.metadata.run_id, record)
     return runs
 
 
-def _write_files(spark: SparkSession, folder: str, contents: Mapping) -> None:
-    for name, content in contents.items():
-        Storage(spark).write_json(f"{folder}/{name}.json", content)
+def _save(run: TrainingRun, model_dir: str, input_description: Mapping) -> None:
+    spark = run.rows.sparkSession
+    save_model(spark, run.model, model_dir)
+    confusion = {cell: run.metrics[cell] for cell in CELLS}
+    files = {**input_description, "metrics": run.metrics, "confusion": confusion}
+    for name, content in files.items():
+        Storage(spark).write_json(f"{model_dir}/{name}.json", content)
 
 
-def _parameters(settings: FitSettings) -> dict:
+def _record(run: TrainingRun, settings: FitSettings) -> dict:
     weights = settings.class_weight or "none"
     return {
         "run_name": settings.run_name,
@@ -182,6 +181,9 @@ def _parameters(settings: FitSettings) -> dict:
         "class_weight": weights if isinstance(weights, str) else json.dumps(dict(weights)),
         "c_value": settings.c,
         "max_iter": settings.max_iter,
+        "feature_cols": run.model.metadata.feature_cols,
+        "test_rows": run.metrics["row_count"],
+        **run.metrics,
     }
 
 

@@ -4,11 +4,13 @@ The objective is ``c * sum(weight * logistic loss) + |coefficients|^2 / 2``; the
 penalised.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,18 @@ from wardline.operators.model import RiskModel
 from wardline.runtime import run_together
 from wardline.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 
+log = logging.getLogger(__name__)
+
 ClassWeight = str | Mapping[int, float] | None
+# An intercept, and one weight per slot.
+_Coefficients = tuple[float, tuple[float, ...]]
 
 # Each Newton pass gathers a slots-by-slots matrix, which stops paying off beyond this width.
 MAX_NEWTON_SLOTS = 512
-_MAX_NEWTON_STEPS = 25
-_MAX_NEWTON_FITS = 6
-_OBJECTIVE_TOLERANCE = 1e-6
+_MAX_NEWTON_STEPS = 40
+# The intercept enters as a constant feature, so large that the penalty on it is negligible.
+_INTERCEPT_FEATURE = 1000.0
+_BALLAST_FACTOR = 1e6
 
 
 def label_counts(rows: DataFrame, label: str) -> dict[int, int]:
@@ -65,7 +72,6 @@ class TrainingSet:
         if not self.encoding.terms:
             raise ValueError("The training rows hold none of the model's inputs")
         self._matrix = _design_matrix(rows, self.encoding, label)
-        self._mean_curvature = 0.2
 
     def __enter__(self) -> "TrainingSet":
         self._matrix.persist()
@@ -85,60 +91,22 @@ class TrainingSet:
         weighted = self._matrix.withColumn(
             "weight", F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
         )
-        fitted, steps = None, 0
-        if len(self.encoding.terms) <= MAX_NEWTON_SLOTS:
-            fitted, steps = self._fit_by_newton(weighted, c, total_weight, max_iter // 2)
-        if fitted is None:
-            fitted = _fit_by_lbfgs(weighted, c, total_weight, max_iter - steps)
-        coefficients = tuple(fitted.coefficients.toArray().tolist())
-        return RiskModel(self.encoding, fitted.intercept, coefficients)
-
-    def _fit_by_newton(
-        self, weighted: DataFrame, c: float, total_weight: float, max_steps: int
-    ) -> tuple[GeneralizedLinearRegressionModel | None, int]:
-        """Fit by reweighted least squares: about six passes, where L-BFGS takes about a hundred.
-
-        MLlib scales this solver's penalty by the curvature ``sum(weight * p * (1 - p))`` of the
-        very model it finds. So the curvature is guessed, then measured, and the fit is repeated
-        if the difference could matter. Returns the model, or None if it does not settle, and the
-        number of steps spent.
-        """
-        steps, assumed = 0, self._mean_curvature * total_weight
-        for _ in range(_MAX_NEWTON_FITS):
-            allowed = min(_MAX_NEWTON_STEPS, max_steps - steps)
-            if allowed < 2:
-                break
-            fitted = GeneralizedLinearRegression(
-                family="binomial",
-                weightCol="weight",
-                regParam=1 / (c * assumed),
-                maxIter=allowed,
-                tol=5e-3,
-            ).fit(weighted)
-            steps += (used := fitted.summary.numIterations)
-            if used == allowed:
-                break
-            curvature = F.expr("sum(weight * prediction * (1 - prediction))")
-            (measured,) = fitted.transform(weighted).agg(curvature).first()
-            self._mean_curvature = measured / total_weight
-
-            # A penalty that is off by the share e leaves the objective at most e^2 * penalty above
-            # its minimum. The curvature stands in for the loss, which is larger.
-            penalty = fitted.coefficients.norm(2) ** 2 / 2
-            excess = (measured / assumed - 1) ** 2 * penalty
-            if excess <= _OBJECTIVE_TOLERANCE * (c * measured + penalty):
-                return fitted, steps
-            assumed = measured
-        return None, steps
+        slots, steps = len(self.encoding.terms), min(_MAX_NEWTON_STEPS, max_iter // 2)
+        if slots <= MAX_NEWTON_SLOTS and steps:
+            if fitted := _fit_by_newton(weighted, slots, c, total_weight, steps):
+                return RiskModel(self.encoding, *fitted)
+            max_iter -= steps
+        return RiskModel(self.encoding, *_fit_by_lbfgs(weighted, slots, c, total_weight, max_iter))
 
 
 def _design_matrix(rows: DataFrame, encoding: Encoding, label: str) -> DataFrame:
-    """The ``label`` and the sparse ``features`` of the rows that ``encoding`` was learned from."""
+    """The ``label`` and sparse ``features`` (the slots, then a constant) of the training rows."""
     numbers = [entry.feature for entry in encoding.numeric]
     indexes = [entry.feature for entry in encoding.categorical]
     indicators = [f"{name}_indicators" for name in indexes]
     encoded = rows.select(
         F.col(label).cast("double").alias("label"),
+        F.lit(_INTERCEPT_FEATURE).alias("constant"),
         *(entry.scaled().alias(entry.feature) for entry in encoding.numeric),
         *(
             # The metadata tells the encoder how many categories there are, which saves it a pass.
@@ -152,15 +120,53 @@ def _design_matrix(rows: DataFrame, encoding: Encoding, label: str) -> DataFrame
     if indexes:
         encoder = OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False)
         encoded = encoder.fit(encoded).transform(encoded)
-    assembler = VectorAssembler(inputCols=numbers + indicators, outputCol="features")
+    assembler = VectorAssembler(inputCols=[*numbers, *indicators, "constant"], outputCol="features")
     return assembler.transform(encoded).select("label", "features")
 
 
-def _fit_by_lbfgs(weighted: DataFrame, c: float, total_weight: float, max_iter: int):
-    return LogisticRegression(
+def _fit_by_newton(
+    weighted: DataFrame, slots: int, c: float, total_weight: float, max_steps: int
+) -> _Coefficients | None:
+    """Fit by reweighted least squares: under ten passes, where L-BFGS takes about a hundred.
+
+    MLlib scales this solver's penalty by ``sum(weight * p * (1 - p))``, which moves with the
+    model. One ballast row holds it still: with all features 0 it has no say in the fit and its p
+    is always 1/2, and its weight dwarfs that of all other rows.
+
+    Returns None if the steps do not settle.
+    """
+    ballast_weight = _BALLAST_FACTOR * total_weight
+    ballast = weighted.sparkSession.range(1, numPartitions=1).select(
+        F.lit(0.5).alias("label"),
+        array_to_vector(F.array_repeat(F.lit(0.0), slots + 1)).alias("features"),
+        F.lit(ballast_weight).alias("weight"),
+    )
+    fitted = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="weight",
+        fitIntercept=False,
+        regParam=4 / (c * ballast_weight),
+        maxIter=max_steps,
+        tol=1e-5,
+    ).fit(weighted.unionByName(ballast))
+    if fitted.summary.numIterations == max_steps:
+        return None
+    *weights, constant = fitted.coefficients.toArray().tolist()
+    return constant * _INTERCEPT_FEATURE, tuple(weights)
+
+
+def _fit_by_lbfgs(
+    weighted: DataFrame, slots: int, c: float, total_weight: float, max_iter: int
+) -> _Coefficients:
+    without_constant = VectorSlicer(inputCol="features", outputCol="inputs", indices=range(slots))
+    fitted = LogisticRegression(
+        featuresCol="inputs",
         weightCol="weight",
         regParam=1 / (c * total_weight),
         standardization=False,
         maxIter=max_iter,
-        tol=1e-8,
-    ).fit(weighted)
+        tol=1e-10,
+    ).fit(without_constant.transform(weighted))
+    if fitted.summary.totalIterations >= max_iter:
+        log.warning("The fit reached its iteration limit, so it may lie short of the optimum")
+    return fitted.intercept, tuple(fitted.coefficients.toArray().tolist())

@@ -18,12 +18,10 @@ def range_chunks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add the column ``CHUNK``, which cuts ``rows`` into runs of similar size along ``order``.
 
     The result is materialised because Spark draws new range bounds for every evaluation. If
-    it finds that one run is enough, the chunk is null: there is nothing to carry over.
+    it finds the rows few enough for one task, the column is left out.
     """
     chunks = materialize(rows.repartitionByRange(*order).withColumn(CHUNK, F.spark_partition_id()))
-    if chunks.rdd.getNumPartitions() > 1:
-        return chunks
-    return chunks.withColumn(CHUNK, F.lit(None).cast("int"))
+    return chunks if chunks.rdd.getNumPartitions() > 1 else chunks.drop(CHUNK)
 
 
 def with_running(
@@ -35,12 +33,20 @@ def with_running(
 ) -> DataFrame:
     """Add running sums and maxima per key, each up to and including the current row.
 
-    ``rows`` need a ``CHUNK`` column that never falls along ``order``. It may be null for all rows
-    of a key that is small enough to stay whole.
+    The ``CHUNK`` column of ``rows`` must never fall along ``order``. It may be null for all rows
+    of a key that is small enough to stay whole, and absent if every key is.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = {name: F.sum(value) for name, value in sums.items()}
     measures |= {name: F.max(value) for name, value in maxima.items()}
+
+    def running_within(*parts: str) -> dict[str, Column]:
+        so_far = Window.partitionBy(*parts).orderBy(*order)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: measure.over(so_far) for name, measure in measures.items()}
+
+    if CHUNK not in rows.columns:
+        return rows.withColumns(running_within(*keys)).fillna(0, list(sums))
     # Inside a struct, nulls match each other, so the window and the join share one shuffle.
     rows = rows.withColumn("_part", F.struct(*keys, CHUNK))
 
@@ -60,8 +66,7 @@ def with_running(
         )
     )
 
-    so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.withColumns({name: measure.over(so_far) for name, measure in measures.items()})
+    within = rows.withColumns(running_within("_part"))
     totals = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in sums}
     totals |= {name: F.greatest(name, f"_carried.{name}") for name in maxima}
     completed = within.join(carried, "_part", "left").withColumns(totals)

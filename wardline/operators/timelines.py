@@ -55,7 +55,7 @@ def features_at_discharge(
     )
     hot = _hot_patients(encounters, conditions)
     swept = with_running(
-        stack([events, probes]).withColumn(CHUNK, _day_if_hot(hot)),
+        _split_hot(stack([events, probes]), hot),
         ["patient"],
         ["at", "turn"],
         sums={"encounters_so_far": F.col("encounters"), "conditions_so_far": F.col("conditions")},
@@ -100,7 +100,7 @@ def last_vitals(
     probes = salted_join(distinct_stays(encounters, rule), signs_taken, ["patient"], hot, "inner")
     probes = probes.withColumns({"at": F.col("stop_ts"), "turn": F.lit(_AFTER)})
     swept = with_running(
-        stack([readings, probes]).withColumn(CHUNK, _day_if_hot(hot)),
+        _split_hot(stack([readings, probes]), hot),
         ["patient", "code"],
         ["at", "turn"],
         maxima={"latest": F.when(F.col("turn") == _EVENT, F.struct("at", "value"))},
@@ -127,7 +127,9 @@ def _hot_patients(*tables: DataFrame) -> dict[tuple, int]:
     return hot_keys(patients.where(F.col("patient").isNotNull()), ["patient"])
 
 
-def _day_if_hot(hot: dict[tuple, int]) -> Column:
-    """Chunks that cut the timelines of hot patients into days and leave all others whole."""
+def _split_hot(timeline: DataFrame, hot: dict[tuple, int]) -> DataFrame:
+    """Cut the timelines of hot patients into chunks of a day, and leave all others whole."""
+    if not hot:
+        return timeline
     is_hot = F.col("patient").isin([patient for (patient,) in hot])
-    return F.when(is_hot, F.zeroifnull(period_number("at")))
+    return timeline.withColumn(CHUNK, F.when(is_hot, F.zeroifnull(period_number("at"))))
