@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import stack
 from wardline.functions.times import elapsed_days, parse_time, utc_date
-from wardline.functions.tokens import Pseudonymizer
+from wardline.functions.tokens import DEFAULT_SHIFT_RANGE, Pseudonymizer
 from wardline.jobs.deidentify import deidentify
 from wardline.jobs.refresh import RollingSnapshot
 from wardline.operators import masking, privacy_audits
@@ -38,10 +38,13 @@ def attach_token(spark: SparkSession, data_dir: str) -> DataFrame:
     return masked.select("patient_token", *masked.drop("patient_token").columns)
 
 
-def shift_encounter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def shift_encounter_dates(
+    spark: SparkSession, data_dir: str, shift_range: int = DEFAULT_SHIFT_RANGE
+) -> DataFrame:
     """Every encounter's times, moved by its patient's private offset."""
+    key = Pseudonymizer(spark, shift_range=shift_range)
     tables = read_tables(spark, data_dir, ["patients", "encounters"])
-    linker = masking.PatientLinker(tables["patients"], Pseudonymizer(spark))
+    linker = masking.PatientLinker(tables["patients"], key)
     masked = linker.mask(tables["encounters"], masking.FEATURE_DATES["encounters"])
     return with_shifted_interval(masked, "row_no", "patient_token")
 

@@ -19,7 +19,7 @@ from wardline.runtime import small_frame
 from wardline.sources.storage import Storage, escape_glob
 from wardline.sources.tables import parquet_writer, stream_files
 
-_VERSION_MARKER = re.compile(r"(.*/(snapshot|changes)-([0-9]+))/_SUCCESS")
+_VERSION_FOLDER = re.compile(".*/(snapshot|changes)-([0-9]+)")
 
 
 class _Version(NamedTuple):
@@ -53,7 +53,7 @@ class KeyedTable:
 
     def declare(self, schema: StructType) -> None:
         """Give a new table its columns, so that it can be read ahead of its first upsert."""
-        if not self._versions():
+        if self.latest_version() is None:
             self._storage.write_json(f"{self._folder}/schema.json", schema.jsonValue())
 
     def latest_version(self, before: int | None = None) -> int | None:
@@ -79,8 +79,7 @@ class KeyedTable:
 
         Returns the rows as written: the changes, or the whole table if a snapshot was due.
         """
-        stored = self._versions()
-        if stored and stored[-1].number > version:
+        if (self.latest_version() or 0) > version:
             raise ValueError(f"{self._folder} already holds a version after {version}")
         earlier = self._current_versions(version)
         kind = "changes" if 0 < len(earlier) <= self._max_change_sets else "snapshot"
@@ -94,9 +93,8 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read or repeated upsert needs any more, for a retention job to expire."""
-        versions = self._versions()
-        needed = self._current_versions(versions[-1].number) if versions else []
-        return [version.folder for version in versions[:-1] if version not in needed]
+        needed = self._current_versions(before=self.latest_version())
+        return [version.folder for version in self._versions() if needed and version < needed[0]]
 
     def _load(self, folder: str, schema: StructType) -> DataFrame:
         stored = self._spark.read.schema(schema).parquet(escape_glob(folder))
@@ -107,14 +105,20 @@ class KeyedTable:
         return keep_first(stack(aged), self._keys, ["_age"]).drop("_age")
 
     def _versions(self) -> list[_Version]:
-        markers = map(_VERSION_MARKER.fullmatch, self._storage.find(self._folder, "*-*/_SUCCESS"))
-        return sorted(_Version(int(m[3]), m[2] == "snapshot", m[1]) for m in markers if m)
+        """All version folders, finished or not, oldest first."""
+        found = map(_VERSION_FOLDER.fullmatch, self._storage.find(self._folder, "*-*"))
+        return sorted(_Version(int(m[2]), m[1] == "snapshot", m[0]) for m in found if m)
 
     def _current_versions(self, before: int | None) -> list[_Version]:
-        """The last snapshot, and the change sets after it."""
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        snapshots = [index for index, version in enumerate(versions) if version.is_snapshot]
-        return versions[snapshots[-1] :] if snapshots else []
+        """The last finished snapshot, and the finished change sets after it."""
+        current = []
+        for version in reversed(self._versions()):
+            is_wanted = before is None or version.number < before
+            if is_wanted and self._storage.exists(f"{version.folder}/_SUCCESS"):
+                current.insert(0, version)
+                if version.is_snapshot:
+                    return current
+        return []
 
 
 class BatchLog:
