@@ -1,5 +1,6 @@
 """Shared scratch space, side-by-side actions and small literal tables."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,6 +20,8 @@ from wardline.session import is_local, temporary_defaults
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+log = logging.getLogger(__name__)
+
 _MAX_CONCURRENT_ACTIONS = 8
 # Otherwise a cached result keeps every shuffle partition, and is written as that many files.
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -35,6 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="wardline-")
+        log.warning("spark.checkpoint.dir is unset; working data, raw rows too, stay in %s", folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -63,13 +67,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal freshly read rows out to all cores if they come from too few files to occupy them.
+    """Deal freshly read rows out to all cores if their scan has too few splits to occupy them.
 
     This is for rows that cost far more to parse than to move, such as CSV files or JSON bodies.
+    The number of partitions never falls, and a scan with enough of them is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = len(rows.inputFiles()) or rows.rdd.getNumPartitions()
-    return rows.repartition(cores) if sources < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def run_together(*actions: Callable[[], Any]) -> list[Any]:

@@ -79,10 +79,13 @@ class Storage:
         return json.loads("".join(self.lines(path)))
 
     def write_json(self, path: str, value: Any) -> None:
+        self.write_bytes(path, json.dumps(value).encode() + b"\n")
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(json.dumps(value).encode() + b"\n")
+            stream.write(content)
         finally:
             stream.close()
 
