@@ -9,7 +9,7 @@ again on the bits that its mask hid, which loses no pair and halves those bits e
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wardline.functions.columns import column
+from wardline.functions.columns import column, stack
 from wardline.llm.components import EDGE_SCHEMA, unite, with_component_ids
 from wardline.llm.frames import carry, restore, row_digest
 from wardline.llm.workers import Batches, map_batches, over_texts
@@ -74,7 +74,7 @@ def fingerprint_links(nodes: DataFrame, radius: int, max_bucket: int = MAX_BUCKE
     if not 0 <= radius <= 7:
         raise ValueError("The radius must be from 0 to 7, as each bit doubles the tables")
     # With at most `radius` hidden bits a bucket cannot be covered again, but is this small.
-    entries = reduce(DataFrame.union, _bounded_buckets(nodes, radius, max(max_bucket, 2**radius)))
+    entries = stack(_bounded_buckets(nodes, radius, max(max_bucket, 2**radius)))
     ordered = entries.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "node")
     search = partial(_search_buckets, radius=radius)
     return map_batches(ordered.select("mask", "node"), search, EDGE_SCHEMA)
@@ -140,23 +140,23 @@ def _members(
 
 def _bounded_buckets(nodes: DataFrame, radius: int, max_bucket: int) -> Iterator[DataFrame]:
     """The entries ``(mask, bits, node)`` of all buckets of at most ``max_bucket``, by level."""
-    spark = nodes.sparkSession
-    pending, masks = nodes.select(F.lit(0).cast("long").alias("mask"), "node"), [0]
-    while masks:
-        finer = [(mask, covering_masks(radius, mask)) for mask in masks]
-        finer = small_frame(spark, finer, "mask long, finer array<long>")
-        entries = pending.join(F.broadcast(finer), "mask")
-        entries = entries.select(F.explode("finer").alias("mask"), "node")
-        entries = entries.select("mask", F.expr("node & mask").alias("bits"), "node")
+    entries = nodes.select(F.explode(F.lit(covering_masks(radius)).cast("array<long>")), "node")
+    while True:
+        entries = entries.toDF("mask", "node").withColumn("bits", F.expr("node & mask"))
         sizes = entries.groupBy(*_BUCKET).count()
         large = materialize(sizes.where(F.col("count") > max_bucket).drop("count"))
         # The number of masks depends on the radius alone.
         masks = [row.mask for row in large.select("mask").distinct().collect()]
-        if masks:
-            oversized = Lookup(large, _BUCKET)
-            pending = materialize(oversized.join(entries, "left_semi").select("mask", "node"))
-            entries = oversized.join(entries, "left_anti").select(*_BUCKET, "node")
-        yield entries
+        if not masks:
+            yield entries
+            return
+        oversized = Lookup(large, _BUCKET)
+        yield oversized.join(entries, "left_anti")
+        finer = [(mask, covering_masks(radius, mask)) for mask in masks]
+        finer = small_frame(nodes.sparkSession, finer, "mask long, finer array<long>")
+        pending = oversized.join(entries, "left_semi").join(F.broadcast(finer), "mask")
+        # Two masks can have the same refinement, whose bucket must hold each fingerprint once.
+        entries = materialize(pending.select(F.explode("finer"), "node").distinct())
 
 
 def _search_buckets(batches: Batches, radius: int) -> Batches:
