@@ -4,25 +4,35 @@ The sampling rates that meet token constraints and are otherwise as even as poss
 ``min(cap, exp(tilt))``. A document's tilt is its source's multiplier plus one for each of its
 traits. Documents with the same source and traits form a cell, and only cells are iterated over.
 
-The dual's Hessian is diagonal but for the rows and columns of the traits. So the sources are
-eliminated where their cells lie, however many they are, and only a system with one equation per
-trait is collected. Source targets are met exactly. Trait totals are held by a stiff penalty
-instead, because the source targets may make them impossible.
+Given the traits' multipliers, each source's own follows in closed form where its cells lie, however
+many sources there are. Newton's method runs on the convex dual that is left, so an iteration only
+collects a gradient and a Hessian with one row per trait. Source targets are met exactly. Trait
+totals are held by a stiff penalty instead, because the source targets may make them impossible.
 """
 
-import math
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.runtime import materialize
+from wardline.functions.columns import literal
 
-_STEP_SIZES = [2.0**-halvings for halvings in range(16)]
-# A step may go past the lowest point on its line until the slope is this share of the first one.
-_OVERSHOOT = 0.1
+# Each iteration tries all these shares of the Newton step in one pass, and takes the best.
+_STEP_SHARES = 0.5 ** np.arange(12)
+_LONGEST_STEP = 16
 _TOLERANCE = 1e-6
+# Within a source, no cell's tilt lies further than this below the highest, so that none underflows.
+_TILT_RANGE = 500
+
+
+class _Point(NamedTuple):
+    """The dual at some values of the traits' multipliers, per token of the budget."""
+
+    multipliers: np.ndarray
+    value: float
+    gradient: np.ndarray
+    hessian: np.ndarray
 
 
 def balanced_rates(
@@ -31,97 +41,80 @@ def balanced_rates(
     """Add ``rate`` to ``cells`` of ``(source, traits, tokens, source_size, target)``.
 
     ``traits`` is a bit set. Each source's tokens at these rates equal its target, which must not
-    exceed ``cap`` times its size. Each trait keeps its share of all tokens, short of about
-    ``softness`` times its multiplier. Raises if the iterations do not converge.
+    exceed ``cap`` times its size. Each trait keeps its share of all tokens, short of ``softness``
+    times its multiplier. Raises if the iterations do not converge.
     """
     traits = [F.getbit("traits", F.lit(bit)).cast("double") for bit in range(trait_count)]
-    centred = [F.col("centred")[bit] for bit in range(trait_count)]
-    all_tokens, budget, *trait_tokens = _sums(
-        cells, [F.col("tokens"), _share_of_target(), *(F.col("tokens") * x for x in traits)]
-    )
+    all_tokens, budget, *trait_tokens = cells.agg(
+        F.sum("tokens"),
+        F.sum(F.try_divide(F.col("target") * F.col("tokens"), "source_size")),
+        *(F.sum(F.col("tokens") * trait) for trait in traits),
+    ).first()
     if not budget:
         return cells.withColumn("rate", F.lit(0.0))
-    goals = np.array(trait_tokens) * budget / all_tokens
-    stiffness, multipliers = softness * budget, np.zeros(trait_count)
-    even_tilt = F.log(F.try_divide("target", "source_size"))
-    state = cells.withColumn("tilt", F.coalesce(even_tilt, F.lit(-math.inf)))
-
+    shares = np.array(trait_tokens) / all_tokens
+
+    def lowest(trials: np.ndarray) -> _Point:
+        points = []
+        for trial, *sums in _dual_sums(_rated(cells, traits, trials, cap), traits, cap).collect():
+            at = trials[trial]
+            [value], taken, spread = np.split(np.array(sums) / budget, [1, 1 + trait_count])
+            value += softness * at @ at / 2 - shares @ at
+            hessian = spread.reshape(trait_count, trait_count) + softness * np.eye(trait_count)
+            points.append(_Point(at, value, taken - shares + softness * at, hessian))
+        return min(points, key=lambda point: point.value)
+
+    point = lowest(np.zeros((1, trait_count)))
     for _ in range(max_iterations):
-        state = materialize(_eliminate_sources(state, traits, cap))
-        unmet, *sums = _sums(
-            state,
-            [
-                (F.abs("excess") > _TOLERANCE * F.col("target")).cast("int"),
-                *(F.col("taken") * x for x in traits),
-                *(F.col("curvature") * F.col("own_step") * x for x in traits),
-                *(F.col("curvature") * x * other for x in traits for other in centred),
-            ],
-        )
-        taken, shift, hessian = np.split(np.array(sums), [trait_count, 2 * trait_count])
-        pull = stiffness * multipliers - goals
-        if not unmet and np.all(np.abs(taken + pull) <= _TOLERANCE * budget):
-            return state.select(*cells.columns, F.round(_rate(F.col("tilt"), cap), 9).alias("rate"))
-        hessian = hessian.reshape(trait_count, trait_count) + stiffness * np.eye(trait_count)
-        change = np.linalg.solve(hessian, -(taken + pull + shift))
-        by_traits = sum(x * float(amount) for x, amount in zip(centred, change))
-        state = state.withColumn("step", F.when(F.col("is_free"), F.col("own_step") + by_traits))
-        size = _step_size(state, cap, change, traits, pull @ change, stiffness * change @ change)
-        state = state.withColumn("tilt", F.col("tilt") + size * F.zeroifnull("step"))
-        multipliers += size * change
+        if np.all(np.abs(point.gradient) <= _TOLERANCE):
+            rated = _rated(cells, traits, point.multipliers[None, :], cap)
+            return rated.select(*cells.columns, F.round("rate", 9).alias("rate"))
+        step = np.linalg.solve(point.hessian, -point.gradient)
+        step *= min(1, _LONGEST_STEP / np.abs(step).max())
+        point = lowest(point.multipliers + np.outer(_STEP_SHARES, step))
     raise ArithmeticError(f"Entropy balancing did not converge in {max_iterations} iterations")
 
 
-def _rate(tilt: Column, cap: float) -> Column:
-    return F.least(F.exp(tilt), F.lit(float(cap)))
-
+def _rated(cells: DataFrame, traits: list[Column], trials: np.ndarray, cap: float) -> DataFrame:
+    """Each cell's ``tilt`` by its traits and its ``rate``, for each ``trial`` row of multipliers.
 
-def _share_of_target() -> Column:
-    return F.try_divide(F.col("target") * F.col("tokens"), "source_size")
-
-
-def _sums(rows: DataFrame, values: Sequence[Column]) -> list[float]:
-    return [total or 0.0 for total in rows.agg(*map(F.sum, values)).first()]
+    The cells at the cap are a source's most tilted ones. Any number of them that is supposed gives
+    a scale for the others that is too small, or the true one, which is therefore the largest.
+    """
+    tried = F.posexplode(literal(trials.tolist(), "array<array<double>>")).alias("trial", "at")
+    tilt = sum((F.col("at")[bit] * trait for bit, trait in enumerate(traits)), F.lit(0.0))
+    source = Window.partitionBy("trial", "source")
+    by_tilt = source.orderBy(F.desc("tilt"), "traits")
+    weight = F.exp(F.greatest(F.col("tilt") - F.max("tilt").over(source), F.lit(-_TILT_RANGE)))
+    capped = F.sum("tokens").over(by_tilt) - F.col("tokens")
+    onwards = by_tilt.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    others = F.sum(F.col("tokens") * F.col("weight")).over(onwards)
+    scale = F.zeroifnull(F.max("scale").over(source))
+    return (
+        cells.select("*", tried)
+        .withColumn("tilt", tilt)
+        .withColumn("weight", weight)
+        .withColumn("scale", F.try_divide(F.col("target") - cap * capped, others))
+        .withColumn("rate", F.least(scale * F.col("weight"), F.lit(float(cap))))
+    )
 
 
-def _eliminate_sources(state: DataFrame, traits: Sequence[Column], cap: float) -> DataFrame:
-    """Add each source's own Newton step, and the traits centred within the source.
+def _dual_sums(rated: DataFrame, traits: list[Column], cap: float) -> DataFrame:
+    """Per trial, the cells' parts of the dual's value, gradient and Hessian.
 
-    A source that is left out or taken in full has no freedom. The curvature of any other is raised
-    to its excess, which limits its step to 1 and keeps it finite if all its cells are at the cap.
+    The last is the covariance of the traits within each source, among the cells below the cap.
     """
-    source = Window.partitionBy("source")
-    is_free = (F.col("target") > 0) & (F.col("target") < cap * F.col("source_size"))
-    taken = F.col("tokens") * _rate(F.col("tilt"), cap)
-    curvature = F.when(is_free & (F.col("tilt") < math.log(cap)), taken).otherwise(0.0)
-    excess = F.sum(taken).over(source) - F.col("target")
-    damped = F.greatest(F.sum(curvature).over(source), F.abs(excess), F.lit(1e-300))
-    centred = F.array(*(x - F.sum(curvature * x).over(source) / damped for x in traits))
-    return state.withColumns(
-        {
-            "is_free": is_free,
-            "taken": taken,
-            "curvature": curvature,
-            "excess": excess,
-            "own_step": -excess / damped,
-            "centred": centred.cast("array<double>"),
-        }
+    source = Window.partitionBy("trial", "source")
+    taken = F.col("tokens") * F.col("rate")
+    free = F.when(F.col("rate") < cap, taken).otherwise(0.0)
+    means = [F.try_divide(F.sum(free * x).over(source), F.sum(free).over(source)) for x in traits]
+    centred = {f"centred_{bit}": traits[bit] - F.zeroifnull(mean) for bit, mean in enumerate(means)}
+    return (
+        rated.withColumns(centred)
+        .groupBy("trial")
+        .agg(
+            F.sum(taken * (F.col("tilt") - F.log("rate"))),
+            *(F.sum(taken * trait) for trait in traits),
+            *(F.sum(free * F.col(one) * F.col(other)) for one in centred for other in centred),
+        )
     )
-
-
-def _step_size(
-    state: DataFrame,
-    cap: float,
-    change: np.ndarray,
-    traits: Sequence[Column],
-    trait_slope: float,
-    trait_curvature: float,
-) -> float:
-    """The largest step size that does not overshoot, from the dual's slope at all of them."""
-    step = F.col("step")
-    source_step = step - sum(x * float(amount) for x, amount in zip(traits, change))
-    sizes = [0.0, *_STEP_SIZES]
-    moved = (F.col("tokens") * _rate(F.col("tilt") + size * step, cap) * step for size in sizes)
-    wanted, *taken = _sums(state, [_share_of_target() * source_step, *moved])
-    first, *slopes = np.array(taken) - wanted + trait_slope + trait_curvature * np.array(sizes)
-    fitting = (size for size, slope in zip(_STEP_SIZES, slopes) if slope <= -_OVERSHOOT * first)
-    return next(fitting, _STEP_SIZES[-1])

@@ -93,7 +93,7 @@ class Mix:
         cells = materialize(slim.groupBy("source", "traits").agg(F.sum("size").alias("tokens")))
         targets = _targets(cells, weights, budget, max_copies)
         cells = materialize(cells.join(targets, "source"))
-        rates = balanced_rates(cells, len(conditions), max_copies, softness)
+        rates = materialize(balanced_rates(cells, len(conditions), max_copies, softness))
         plan = materialize(rates.join(_cuts(slim, rates), "source", "left"))
 
         rows = Lookup(plan, ["source", "traits"]).join(rows).withColumn("priority", _priority())
