@@ -17,7 +17,7 @@ from wardline.operators.drops import standard_headers
 from wardline.operators.requests import NUMBER_FIELDS, TEXT_FIELDS, WHOLE_NUMBER_FIELDS
 from wardline.schemas import (
     CATEGORICAL_INPUTS,
-    COLUMN_TYPES,
+    FEATURE_TYPES,
     DELIVERY_COLUMNS,
     IDENTIFIER_COLUMNS,
     MONEY_INPUTS,
@@ -43,7 +43,7 @@ def write_awkward_tables(folder, seed=1):
     tables["registered_models"] = [maker.model(7, 8, 5), maker.model(2, 0, 1), maker.model(5, 3, 2)]
     for name, rows in tables.items():
         table = pa.Table.from_pylist(rows)
-        types = {f.name: _ARROW_TYPES.get(COLUMN_TYPES.get(f.name), f.type) for f in table.schema}
+        types = {f.name: _ARROW_TYPES.get(FEATURE_TYPES.get(f.name), f.type) for f in table.schema}
         pq.write_table(table.cast(pa.schema(types)), folder / f"{name}.parquet")
 
 

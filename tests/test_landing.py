@@ -116,4 +116,14 @@ def test_landing_changes_no_value(spark, awkward_dir, root):
     only_delivery = {name: rows.where("drop_month = '202506'") for name, rows in tables.items()}
     zone = land_deliveries(only_delivery, root).zone
     for name, rows in only_delivery.items():
-        assert_same_rows(zone.read(name), rows)
+        as_text = zone.read(name)
+        assert {kind for _, kind in as_text.drop("row_no", "batch_no").dtypes} == {"string"}
+        assert_same_rows(as_text.select(*(as_text[n].cast(kind) for n, kind in rows.dtypes)), rows)
+
+
+def test_mixed_partitions_do_not_multiply_the_files_of_a_delivery(spark, root):
+    rows = spark.range(640, numPartitions=16).selectExpr(
+        "string(id) AS value", "string(202501 + id % 5) AS drop_month", "1 AS batch_no"
+    )
+    land_deliveries(dict.fromkeys(CLINICAL_TABLES, rows), root, append=True)
+    assert len(list(Path(root).rglob("*.csv"))) == 5 * len(CLINICAL_TABLES)

@@ -135,14 +135,14 @@ def _overwrite(zone: LandingZone, table: str, rows: DataFrame, incoming: set[Del
     for delivery in replacing:
         zone.replace_month(table, delivery.month, rows.where(in_deliveries([delivery])))
     if others := incoming - replacing:
-        zone.write(table, rows.where(in_deliveries(others)))
+        zone.write(table, _by_delivery(rows.where(in_deliveries(others)), others))
 
 
 def _append(zone: LandingZone, table: str, rows: DataFrame, incoming: set[Delivery]) -> None:
     months = {month for month, _ in incoming}
     rows = rows.where(F.col("drop_month").isin(sorted(months)))
     if table not in KEYED_TABLES or "id" not in rows.columns:
-        zone.write(table, rows)
+        zone.write(table, _by_delivery(rows, incoming))
         return
 
     stored = {delivery for delivery in zone.deliveries(table) if delivery.month in months}
@@ -157,7 +157,12 @@ def _append(zone: LandingZone, table: str, rows: DataFrame, incoming: set[Delive
         known = _with_id(zone.read(table, held)).select("drop_month", "id").distinct()
         same_id = [merged[name].eqNullSafe(known[name]) for name in known.columns]
         merged = merged.join(known, same_id, "left_anti")
-    zone.write(table, stack([rows.where(as_sent), merged]))
+    zone.write(table, _by_delivery(stack([rows.where(as_sent), merged]), incoming))
+
+
+def _by_delivery(rows: DataFrame, deliveries: set[Delivery]) -> DataFrame:
+    """Gather mixed deliveries into tasks of similar bytes, lest each task write a file for each."""
+    return rows.hint("rebalance", "drop_month", "batch_no") if len(deliveries) > 1 else rows
 
 
 def _last_in_month(deliveries: set[Delivery]) -> set[Delivery]:

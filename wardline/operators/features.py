@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.csv_text import decimal_number
 from wardline.functions.times import age_years, elapsed_days, time_column
 from wardline.operators.dedup import first_records
 from wardline.operators.snapshots import Tables
@@ -84,8 +85,10 @@ def patient_histories(tables: Tables, rule: ReadmissionRule = DEFAULT_RULE) -> D
 
 
 def feature_table(histories: DataFrame, age_on: date) -> DataFrame:
-    """The 17 feature columns of patient histories."""
-    features = fill_absent_history(with_age(histories, age_on))
+    """The 17 feature columns of patient histories. Money given as text must be a decimal number."""
+    as_text = [name for name, kind in histories.dtypes if name in MONEY_INPUTS and kind == "string"]
+    typed = histories.withColumns({name: decimal_number(F.col(name)) for name in as_text})
+    features = fill_absent_history(with_age(typed, age_on))
     return features.withColumnRenamed("patient", "patient_token").select(*FEATURE_COLUMNS)
 
 

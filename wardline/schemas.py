@@ -48,17 +48,29 @@ NUMERIC_INPUTS = (
 CATEGORICAL_INPUTS = ("gender", "race", "ethnicity", "marital", "state")
 MODEL_INPUTS = (*CATEGORICAL_INPUTS, *NUMERIC_INPUTS)
 
-# Types of the stored columns that are not text. Any other CSV column is read as text.
-COLUMN_TYPES = {
-    "site_id": "bigint",
-    "row_no": "bigint",
-    "batch_no": "int",
-    "lat": "double",
-    "lon": "double",
+# The columns that a site's file of each table usually has.
+SITE_COLUMNS = {
+    "patients": (*IDENTIFIER_COLUMNS, "birthdate", "deathdate", *CATEGORICAL_INPUTS, *MONEY_INPUTS),
+    "encounters": (
+        "id", "start_time", "stop_time", "patient", "organization", "encounterclass",
+        "code", "description", "total_claim_cost",
+    ),
+    "conditions": ("patient", "encounter", "start_date", "stop_date", "code", "description"),
+    "observations": (
+        "patient", "encounter", "obs_time", "category", "code", "description",
+        "obs_value", "units", "value_type",
+    ),
+}
+
+# In landed and masked CSV files, only the columns that the jobs add have a type. Delivered values
+# stay text, so that none is lost or respelt by being read and written again.
+MARK_TYPES = {"site_id": "bigint", "row_no": "bigint", "batch_no": "int"}
+
+# The columns of a feature file that are not text.
+FEATURE_TYPES = MARK_TYPES | {
     "healthcare_expenses": "double",
     "healthcare_coverage": "double",
     "income": "double",
-    "total_claim_cost": "double",
     "age_years": "double",
     "encounter_count": "bigint",
     "avg_enc_duration_days": "double",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql.types import StructType
 
 from wardline.functions.columns import quoted
-from wardline.schemas import COLUMN_TYPES
+from wardline.schemas import FEATURE_TYPES, MARK_TYPES
 from wardline.sources.storage import Storage, escape_glob
 
 _DIALECT = {
@@ -50,7 +50,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, folder: str, types: Mapping[str, str] = COLUMN_TYPES
+    spark: SparkSession, folder: str, types: Mapping[str, str] = FEATURE_TYPES
 ) -> DataFrame:
     """A table that ``write_csv`` stored. Columns without an entry in ``types`` are text."""
     header = stored_header(Storage(spark), folder)
@@ -66,6 +66,6 @@ def stored_header(storage: Storage, folder: str) -> tuple[str, ...]:
         return tuple(next(csv.reader(lines)))
 
 
-def typed_schema(names: Sequence[str], types: Mapping[str, str] = COLUMN_TYPES) -> str:
+def typed_schema(names: Sequence[str], types: Mapping[str, str] = MARK_TYPES) -> str:
     """A DDL schema for the named columns."""
     return ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in names)

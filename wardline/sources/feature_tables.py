@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import column
 from wardline.functions.csv_text import unless_missing
-from wardline.schemas import COLUMN_TYPES
+from wardline.operators.ordered import CHUNK, with_running
+from wardline.runtime import materialize
+from wardline.schemas import FEATURE_TYPES
 from wardline.sources.csv_tables import read_csv
 from wardline.sources.storage import Storage, escape_glob
 from wardline.sources.tables import read_parquet
@@ -14,19 +16,25 @@ from wardline.sources.tables import read_parquet
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     """A folder that the features job wrote, a ``.parquet`` table, or a ``.csv`` file.
 
-    In a file from another tool, headers may be in any case and tokens may repeat, so its rows are
-    numbered as they are read.
+    In a file from another tool, headers may be in any case and tokens may repeat, so its rows get
+    their place in the file as ``row_no``, however Spark splits it.
     """
     if path.rstrip("/").endswith(".parquet"):
         return read_parquet(spark, path)
     if not path.endswith(".csv"):
         return read_csv(spark, path)
     location = escape_glob(Storage(spark).require(path, "feature file"))
-    text = spark.read.csv(location, header=True, escape='"')
-    text = text.toDF(*map(str.lower, text.columns))
+    raw = spark.read.csv(location, header=True, escape='"')
+    text = raw.toDF(*map(str.lower, raw.columns))
     typed = {
-        name: unless_missing(column(name)).try_cast(COLUMN_TYPES.get(name, "string"))
+        name: unless_missing(column(name)).try_cast(FEATURE_TYPES.get(name, "string"))
         for name in text.columns
     }
-    typed.setdefault("row_no", F.monotonically_increasing_id())
-    return text.select(*(value.alias(name) for name, value in typed.items()))
+    values = [value.alias(name) for name, value in typed.items()]
+    if "row_no" in typed:
+        return text.select(*values)
+    block = F.struct("_metadata.file_name", "_metadata.file_block_start").alias(CHUNK)
+    placed = materialize(raw.select("*", block, F.monotonically_increasing_id()))
+    placed = placed.toDF(*text.columns, CHUNK, "_read")
+    numbered = with_running(placed, [], ["_read"], sums={"row_no": F.lit(1)})
+    return materialize(numbered.select(*values, (F.col("row_no") - 1).alias("row_no")))

@@ -61,12 +61,12 @@ class LandingZone:
         stored = set.intersection(*(set(self.deliveries(table)) for table in CLINICAL_TABLES))
         return {delivery.batch_no for delivery in stored if delivery.month == month}
 
-    def latest_month(self) -> str:
-        """The greatest month that has been landed."""
+    def months(self) -> list[str]:
+        """The months that have been landed, ascending. There must be one."""
         folders = self._storage.find(self._root, "drop_month=" + "[0-9]" * 6)
         if not folders:
             raise FileNotFoundError(f"No month has been landed under {self._root}")
-        return folders[-1][-6:]
+        return [folder[-6:] for folder in folders]
 
     def row_counts(self, months: Iterable[str]) -> DataFrame:
         """The records in the stored files of some months, per table and delivery."""
@@ -87,7 +87,7 @@ class LandingZone:
         return map_together(self.read, CLINICAL_TABLES)
 
     def read(self, table: str, deliveries: Collection[Delivery] | None = None) -> DataFrame:
-        """The stored rows of a table. Columns align by name where deliveries differ in them."""
+        """The stored rows of a table, with delivered values as text. Columns align by name."""
         if self._interrupted_rewrites(table):
             raise RuntimeError(f"A merge of {table} was interrupted; land its delivery again")
         deliveries = self.deliveries(table) if deliveries is None else deliveries
