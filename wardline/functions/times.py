@@ -1,5 +1,6 @@
 """Time parsing and arithmetic in UTC, whatever the session's time zone. A day is 86,400 s."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,12 @@ _CLOCK = r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _ZONE = "(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
-def parse_time(text: Column | str) -> Column:
+def parse_time(text: Column | str, other_format: str | None = None) -> Column:
     """Read ``YYYY-MM-DD[(T| )hh:mm:ss[.ffffff][Z|±hh:mm]]``; anything else is null.
 
     The shape is checked first, since a cast alone also accepts text such as ``2020`` or ``9:30``.
+    ``other_format`` is a Spark pattern without a zone, such as ``MM/dd/yyyy[ HH:mm]``. If it is
+    given, text of that form is read too, as UTC.
     """
     text = column(text)
     zoned = (
@@ -28,7 +31,17 @@ def parse_time(text: Column | str) -> Column:
         .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
         .when(text.rlike(rf"{_DATE}{_CLOCK}\z"), F.concat(text, F.lit("Z")))
     )
-    return zoned.try_cast("timestamp")
+    iso = zoned.try_cast("timestamp")
+    if other_format is None:
+        return iso
+    in_utc = F.concat(text, F.lit("|Z"))
+    return F.coalesce(iso, F.try_to_timestamp(in_utc, F.lit(f"{other_format}|X")))
+
+
+def parse_times(rows: DataFrame, names: Sequence[str], other_format: str | None) -> DataFrame:
+    """Turn those of the named text columns that exist into timestamps."""
+    texts = [name for name, kind in rows.dtypes if name in names and kind == "string"]
+    return rows.withColumns({name: parse_time(name, other_format) for name in texts})
 
 
 def time_column(rows: DataFrame, name: str) -> Column:

@@ -1,29 +1,39 @@
 """Masking raw deliveries, or the CSV drops of many sites, into four stored tables."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.months import is_month
+from wardline.functions.columns import names_where, stack
+from wardline.functions.times import parse_times
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators import drops
-from wardline.operators.masking import FEATURE_DATES, DateColumns, mask_tables
+from wardline.operators.features import RECORD_COLUMNS
+from wardline.operators.masking import FEATURE_DATES, DateColumns, masking
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Snapshot, Tables, take_snapshot
-from wardline.runtime import cached, map_together, run_together
-from wardline.schemas import CLINICAL_TABLES, IDENTIFIER_COLUMNS
+from wardline.runtime import cached, map_together, materialize, spread
+from wardline.schemas import CLINICAL_TABLES, IDENTIFIER_COLUMNS, MARK_TYPES
 from wardline.sources.csv_tables import read_csv, write_csv
+from wardline.sources.drop_folders import read_folder
+from wardline.sources.storage import Storage
 from wardline.sources.tables import write_parquet
 
+# Columns for which it matters to the features whether a site exports them at all.
+WATCHED_COLUMNS = {"patients": RECORD_COLUMNS, "encounters": ("encounterclass",)}
+
 
 @dataclass(frozen=True)
 class MaskedSites:
-    """The stored output of ``deidentify_sites``."""
+    """The stored output of ``deidentify_sites``: the tables, and then the reports."""
 
     tables: Tables
+    months_used: DataFrame
     refused_sites: DataFrame
+    set_aside_files: DataFrame
     left_out_records: DataFrame
 
 
@@ -33,71 +43,139 @@ def deidentify(
     key: Pseudonymizer,
     as_of: str | None = None,
     date_columns: DateColumns = FEATURE_DATES,
+    date_format: str | None = None,
+    like: Tables | None = None,
 ) -> Snapshot:
     """Mask all months up to ``as_of`` (default: the latest) into ``<out_root>/as_of=<month>``.
 
+    Dates to be shifted are ISO text, or have the ``date_format``. Hot patients are sought in
+    ``like``, if the rows are also at hand in a form that is cheaper to scan.
     A rerun replaces that cutoff's tables and no others. Returns the tables as stored.
     """
-    snapshot = take_snapshot(tables, as_of, complete=True)
-    masked = mask_tables(snapshot.tables, key, date_columns)
-    return Snapshot(snapshot.as_of, write_masked(masked, f"{out_root}/as_of={snapshot.as_of}"))
-
-
-def write_masked(tables: Tables, folder: str) -> dict[str, DataFrame]:
-    """Write each table as CSV into a subfolder of its name, and return them as stored."""
-    return map_together(lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
+    snapshot = take_snapshot(with_dates(tables, date_format, date_columns), as_of, complete=True)
+    folder = f"{out_root}/as_of={snapshot.as_of}"
+    with masking(snapshot.tables, key, date_columns, like=like) as masked:
+        stored = map_together(lambda name: write_csv(masked[name], f"{folder}/{name}"), masked)
+    return Snapshot(snapshot.as_of, stored)
 
 
 def read_masked(
     spark: SparkSession, folder: str, names: Iterable[str] = CLINICAL_TABLES
 ) -> dict[str, DataFrame]:
-    """Tables that ``write_masked`` stored in ``folder``."""
-    return {name: read_csv(spark, f"{folder}/{name}") for name in names}
+    """The masked tables in ``folder``, whether their headers are column names or the sites' own.
+
+    Each is a subfolder that a masking job wrote, or another tool's file ``<table>_masked.csv``.
+    """
+
+    def read(table: str) -> DataFrame:
+        if not Storage(spark).exists(f"{folder}/{table}_masked.csv"):
+            rows = read_csv(spark, f"{folder}/{table}", MARK_TYPES)
+            return rows.toDF(*(drops.column_name(table, header) for header in rows.columns))
+        is_own = F.col("file_name") == f"{table}_masked.csv"
+        file = read_folder(spark, folder, opened=is_own).where(is_own)
+        file = file.withColumn("file_name", F.lit(f"{table}.csv"))
+        headers = drops.read_headers(file).names[table]
+        columns = drops.name_columns(table, headers, without=["patient_token"])
+        columns = {name: header for name, header in columns.items() if header in headers}
+        columns["patient_token"] = "patient_token"
+        return drops.as_delivered(drops.read_records(file, columns), columns)
+
+    return map_together(read, names)
 
 
 def deidentify_sites(
-    files: DataFrame, out_root: str, key: Pseudonymizer, date_columns: DateColumns = FEATURE_DATES
+    files: DataFrame,
+    out_root: str,
+    key: Pseudonymizer,
+    date_columns: DateColumns = FEATURE_DATES,
+    as_of: str | None = None,
+    date_format: str | None = None,
+    max_columns: int = drops.MAX_COLUMNS,
 ) -> MaskedSites:
-    """Mask the month folders of every site; rows are marked with ``site_id`` and its ``as_of``.
-
-    A patient is known only within their own site. A site that lacks one of the four files in all
-    of its months is refused. Refused sites and the number of malformed records per file are
-    written under ``reports``, without any of their raw text. A rerun replaces all output.
+    """Mask every site's month folders up to ``as_of`` into CSV tables under the sites' headers.
+
+    A patient is known only within their own site. Rows are marked with ``site_id`` and the site's
+    latest month, and patients and encounters also with the ``absent_headers`` that the site never
+    exports. A site that lacks one of the four files in all of its months is refused, and files that
+    ``drops.read_headers`` sets aside are skipped. These, the months used and the numbers of
+    malformed records are written under ``reports``, without any raw text. Each file is parsed once.
+    A rerun replaces all output.
     """
-    with cached(_site_status(files)) as sites:
-        is_refused = F.size("missing_files") > 0
-        cutoffs = Lookup(sites.where(~is_refused).select("site_id", "as_of"), ["site_id"])
-        accepted = cutoffs.join(drops.table_files(files, *CLINICAL_TABLES), "inner")
-        headers = drops.headers_in_use(accepted)
-        tables = {name: _site_table(accepted, name, headers[name]) for name in CLINICAL_TABLES}
-        left_out = (
-            drops.surplus(drops.read_records(accepted, {}))
-            .groupBy("site_id", "folder", "file_name")
-            .agg(F.count("*").alias("record_count"))
+    is_read = drops.in_months(as_of)
+    texts = files.withColumn("file_text", F.when(is_read, F.col("file_text")))
+    headers = drops.read_headers(texts, max_columns)
+    sites = materialize(_site_status(headers.files, as_of))
+    is_refused = F.size("missing_files") > 0
+    marks = sites.where(~is_refused).drop("months", "missing_files")
+    accepted = Lookup(marks, ["site_id"])
+
+    with ExitStack() as caches:
+        columns, records, tables = {}, {}, {}
+        for table, names in headers.names.items():
+            # Identifiers are not even read, and neither is a second spelling of the patient key.
+            unwanted = IDENTIFIER_COLUMNS if table == "patients" else ("patient",)
+            columns[table] = drops.name_columns(table, names, without=unwanted)
+            own = spread(files.where(is_read & drops.is_file_of(table)))
+            absent = {"absent_headers": F.col(table)} if table in WATCHED_COLUMNS else {}
+            own = accepted.join(own, "inner").withColumns(absent).drop(*WATCHED_COLUMNS)
+            parsed = drops.read_records(own, columns[table], names)
+            records[table] = caches.enter_context(cached(parsed))
+            tables[table] = drops.as_delivered(parsed, ["as_of", *absent, *columns[table]])
+
+        dated = with_dates(tables, date_format, date_columns)
+        masked = caches.enter_context(masking(dated, key, date_columns, scope=["site_id"]))
+        stored = map_together(
+            lambda name: _write_under_headers(masked[name], name, columns[name], out_root), masked
+        )
+        left_out = stack(map(drops.malformed, records.values())).groupBy(*drops.FILE_KEY, "fault")
+        reports = {
+            "months_used": sites.where(~is_refused).select("site_id", "months"),
+            "refused_sites": sites.where(is_refused).select("site_id", "as_of", "missing_files"),
+            "set_aside_files": headers.set_aside(),
+            "left_out_records": left_out.agg(F.count("*").alias("record_count")),
+        }
+        written = map_together(
+            lambda name: write_parquet(reports[name], f"{out_root}/reports/{name}"), reports
         )
-        with cached(tables["patients"]):
-            masked = mask_tables(tables, key, date_columns, scope=["site_id"])
-            stored = run_together(
-                lambda: write_masked(masked, out_root),
-                lambda: write_parquet(sites.where(is_refused), f"{out_root}/reports/refused_sites"),
-                lambda: write_parquet(left_out, f"{out_root}/reports/left_out_records"),
-            )
-    return MaskedSites(*stored)
-
-
-def _site_status(files: DataFrame) -> DataFrame:
-    """Per site: its latest month, and the table files that none of its months holds."""
-    in_months = {name: F.when(is_month("folder"), F.col(name)) for name in ("folder", "file_name")}
+    return MaskedSites(stored, **written)
+
+
+def with_dates(
+    tables: Tables, date_format: str | None, date_columns: DateColumns = FEATURE_DATES
+) -> Tables:
+    """``tables`` with their ``date_columns`` read from ISO text or from text in ``date_format``."""
+    return {
+        name: parse_times(rows, date_columns.get(name, ()), date_format)
+        for name, rows in tables.items()
+    }
+
+
+def _site_status(described: DataFrame, as_of: str | None) -> DataFrame:
+    """Per site: its months, the table files that none of them holds, and its absent headers."""
+
+    def absent_headers(table: str) -> Column:
+        watched = drops.standard_headers(table, *WATCHED_COLUMNS[table]).values()
+        counted = f"count_if(file_name = '{table}.csv' AND array_contains(header, '{{}}')) = 0"
+        absent = names_where({header: F.expr(counted.format(header)) for header in watched})
+        return F.nullif(F.array_join(absent, " "), F.lit("")).alias(table)
+
+    within = {name: F.when(drops.in_months(as_of), F.col(name)) for name in ("folder", "file_name")}
     return (
-        files.withColumns(in_months)
+        described.withColumns(within)
         .groupBy("site_id")
-        .agg(F.max("folder").alias("as_of"), drops.missing_files().alias("missing_files"))
+        .agg(
+            F.max("folder").alias("as_of"),
+            F.sort_array(F.collect_set("folder")).alias("months"),
+            drops.missing_files().alias("missing_files"),
+            *map(absent_headers, WATCHED_COLUMNS),
+        )
     )
 
 
-def _site_table(files: DataFrame, table: str, headers: list[str]) -> DataFrame:
-    # Identifier columns are not even read, and neither is a second spelling of the patient key.
-    unwanted = IDENTIFIER_COLUMNS if table == "patients" else ("patient",)
-    columns = drops.name_columns(table, headers, without=unwanted)
-    records = drops.read_records(files.where(drops.is_file_of(table)), columns)
-    return drops.as_delivered(records, ["as_of", *columns])
+def _write_under_headers(
+    rows: DataFrame, table: str, headers: Mapping[str, str], out_root: str
+) -> DataFrame:
+    """A column that had to yield its name to a look-alike keeps the name that it got instead."""
+    own = {name: h for name, h in headers.items() if h and drops.column_name(table, h) == name}
+    renamed = rows.toDF(*(own.get(name, name) for name in rows.columns))
+    return write_csv(renamed, f"{out_root}/{table}").toDF(*rows.columns)

@@ -23,8 +23,9 @@ def deliveries_to_scores(
     under ``out_root``. Each can be repeated, so after a stop the same call completes the outputs.
     """
     landed = land_deliveries(deliveries, f"{out_root}/raw", append=True).zone
-    masked = deidentify(landed.read_all(), f"{out_root}/masked", key, landed.latest_month())
+    as_of = landed.months()[-1]
+    masked = deidentify(landed.read_all(), f"{out_root}/masked", key, as_of, like=deliveries)
     features = build_features(masked.tables, age_on, out_root)
     run = train(features.rows, f"{out_root}/model", f"{out_root}/runs")
-    model = load_model(run.rows.sparkSession, f"{out_root}/model")
+    model = load_model(run.rows.sparkSession, run.model_dir)
     return write_parquet(model.score(run.rows), f"{out_root}/scores")

@@ -4,7 +4,8 @@ Columns that are not listed as identifiers pass through, and so does free text.
 pseudonymised, not anonymous.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.dedup import first_records
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables
+from wardline.runtime import cached
 from wardline.schemas import IDENTIFIER_COLUMNS
 
 DateColumns = Mapping[str, Sequence[str]]
@@ -22,6 +24,8 @@ DateColumns = Mapping[str, Sequence[str]]
 # The dates that features are built from. ``schemas.TIME_COLUMNS`` names all dates instead.
 FEATURE_DATES: DateColumns = {"patients": ("birthdate",), "encounters": ("start_time", "stop_time")}
 
+_TOKEN_AND_OFFSET_BYTES = 100
+
 
 def token_map(patients: DataFrame, key: Pseudonymizer, scope: Sequence[str] = ()) -> DataFrame:
     """Each distinct non-null ``id`` with its ``patient_token``. Never store this table."""
@@ -39,8 +43,7 @@ def shift_dates(rows: DataFrame, columns: Sequence[str], key: Pseudonymizer) ->
 
     They become timestamps, null where the time is unreadable or there is no token.
     """
-    with_offset = rows.withColumn("_offset", key.offset_days("patient_token"))
-    return _apply_offset(with_offset, columns)
+    return _apply_offset(_with_offset(rows, key), columns)
 
 
 class PatientLinker:
@@ -51,15 +54,11 @@ class PatientLinker:
     """
 
     def __init__(self, patients: DataFrame, key: Pseudonymizer, scope: Sequence[str] = ()):
-        tokens = token_map(patients, key, scope).withColumnRenamed("id", "patient")
-        with_offset = tokens.withColumn("_offset", key.offset_days("patient_token"))
-        self._patients = Lookup(with_offset, [*scope, "patient"])
+        self._tokens = _token_lookup(_with_offset(token_map(patients, key, scope), key), scope)
 
     def mask(self, rows: DataFrame, date_columns: Sequence[str] = ()) -> DataFrame:
         """Every row stays. One whose patient is unknown gets a null token and null dates."""
-        kept = [quoted(name) for name in rows.columns if name != "patient"]
-        linked = _apply_offset(self._patients.join(rows), date_columns)
-        return linked.select(*kept, "patient_token")
+        return _link(rows, self._tokens, date_columns)
 
 
 def mask_tables(
@@ -69,13 +68,23 @@ def mask_tables(
     scope: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Mask ``patients``, keeping each id's first record, and all rows of the other tables."""
-    linker = PatientLinker(tables["patients"], key, scope)
-    patients = mask_patients(first_records(tables["patients"], keys=[*scope, "id"]), key)
-    masked = {"patients": shift_dates(patients, date_columns.get("patients", ()), key)}
-    for name, rows in tables.items():
-        if name != "patients":
-            masked[name] = linker.mask(rows, date_columns.get(name, ()))
-    return masked
+    return _mask_with(_people(tables["patients"], key, scope), tables, date_columns, scope, {})
+
+
+@contextmanager
+def masking(
+    tables: Tables,
+    key: Pseudonymizer,
+    date_columns: DateColumns = FEATURE_DATES,
+    scope: Sequence[str] = (),
+    like: Tables | None = None,
+) -> Iterator[dict[str, DataFrame]]:
+    """As ``mask_tables``, but within the block patients are read and hashed once for all tables.
+
+    ``like`` may hold the same tables in a form in which hot patients are cheaper to find.
+    """
+    with cached(_people(tables["patients"], key, scope)) as people:
+        yield _mask_with(people, tables, date_columns, scope, like or {})
 
 
 def mask_histories(histories: DataFrame, key: Pseudonymizer) -> DataFrame:
@@ -88,6 +97,41 @@ def mask_histories(histories: DataFrame, key: Pseudonymizer) -> DataFrame:
     return shift_dates(tokenised, ["birthdate", "first_encounter", "last_encounter"], key)
 
 
+def _people(patients: DataFrame, key: Pseudonymizer, scope: Sequence[str]) -> DataFrame:
+    """Each patient's first record with token and offset, and no identifier but the ``id``."""
+    anonymous = patients.drop(*(name for name in IDENTIFIER_COLUMNS if name != "id"))
+    first = first_records(patients, anonymous.drop(*scope, "id").columns, [*scope, "id"])
+    in_order = first.select(*map(quoted, anonymous.columns))
+    return _with_offset(in_order.withColumn("patient_token", key.token("id")), key)
+
+
+def _mask_with(
+    people: DataFrame, tables: Tables, date_columns: DateColumns, scope: Sequence[str], like: Tables
+) -> dict[str, DataFrame]:
+    tokens = _token_lookup(people, scope)
+    masked = {"patients": _apply_offset(people.drop("id"), date_columns.get("patients", ()))}
+    for name, rows in tables.items():
+        if name != "patients":
+            masked[name] = _link(rows, tokens, date_columns.get(name, ()), like.get(name))
+    return masked
+
+
+def _token_lookup(people: DataFrame, scope: Sequence[str]) -> Lookup:
+    tokens = people.select(*scope, F.col("id").alias("patient"), "patient_token", "_offset")
+    return Lookup(tokens, [*scope, "patient"], _TOKEN_AND_OFFSET_BYTES)
+
+
+def _link(
+    rows: DataFrame, tokens: Lookup, date_columns: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    kept = [quoted(name) for name in rows.columns if name != "patient"]
+    return _apply_offset(tokens.join(rows, like=like), date_columns).select(*kept, "patient_token")
+
+
+def _with_offset(rows: DataFrame, key: Pseudonymizer) -> DataFrame:
+    return rows.withColumn("_offset", key.offset_days("patient_token"))
+
+
 def _apply_offset(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     present = [name for name in columns if name in rows.columns]
     shifted = {name: add_days(time_column(rows, name), F.col("_offset")) for name in present}

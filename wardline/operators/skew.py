@@ -66,25 +66,31 @@ class Lookup:
     """A table with one row (or a few) per key, to be joined onto large and skewed tables.
 
     It is broadcast if it measures less than the session's broadcast threshold.
-    Beyond that, the join shuffles and salts its hot keys.
+    Beyond that, the join shuffles and salts its hot keys. If the other columns have a known size,
+    ``value_bytes`` says so, and only the keys are computed to measure the table.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], value_bytes: int | None = None):
         self._table = table
         self._keys = list(keys)
-        self._fits_broadcast = _fits_broadcast(table)
+        measured = table if value_bytes is None else table.select(*keys)
+        self._fits_broadcast = _fits_broadcast(measured, value_bytes or 0)
 
-    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join the table onto ``rows``: ``left``, ``inner``, ``left_semi`` or ``left_anti``."""
+    def join(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
+        """Join the table onto ``rows``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+        Hot keys are sought in ``like``, if the same keys can be read more cheaply from there.
+        """
         if self._fits_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        return salted_join(rows, self._table, self._keys, hot_keys(rows, self._keys), how)
+        hot = hot_keys(rows if like is None else like, self._keys)
+        return salted_join(rows, self._table, self._keys, hot, how)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame, extra_bytes: int) -> bool:
     limit = broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
     fields = [column(name).cast("string") for name in table.columns]
     row_bytes = F.octet_length(F.concat_ws("", *fields)) + _BYTES_PER_FIELD * len(fields)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (table.agg(F.sum(row_bytes + extra_bytes)).first()[0] or 0) <= limit

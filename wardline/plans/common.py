@@ -12,6 +12,7 @@ from wardline.sources.tables import read_table
 # The dates that queries use unless given others. They are fixed so that results repeat.
 AGE_ON = date(2026, 1, 1)
 CUTOFF = "202509"
+YEAR_END = "202512"
 
 _SHIFTED_NAMES = {"start_time": "shifted_start", "stop_time": "shifted_stop"}
 

@@ -1,6 +1,16 @@
 """DuckDB statements for the queries in ``site_drops``. They expect quotes only around cells."""
 
-from wardline.plans.common_sql import IS_INPATIENT, days, followed, time, token
+from wardline.plans.common_sql import (
+    CATEGORIES,
+    IS_INPATIENT,
+    age_days,
+    days,
+    followed,
+    offset,
+    time,
+    token,
+)
+from wardline.schemas import CATEGORICAL_INPUTS, MONEY_INPUTS
 
 # The table files of month folders, each with its header and its usable records as lists of cells.
 _FILES = r"""(
@@ -130,3 +140,43 @@ WITH site_stays AS (
            OR site_id NOT IN (SELECT site_id FROM {_FILES} WHERE 'ENCOUNTERCLASS' IN header)))
 SELECT site_id, patient, count(*) AS stay_count, max(is_readmitted)::INT AS readmit_30d
 FROM {followed("site_stays", "site_id, patient")} GROUP BY ALL"""
+
+_REQUIRED = {name: name.upper() for name in ("birthdate", *CATEGORICAL_INPUTS, *MONEY_INPUTS)}
+_MONEY = ", ".join(
+    f"if(regexp_full_match({name}, '[-+.0-9eE]+'), try_cast({name} AS DOUBLE), NULL) AS {name}"
+    for name in MONEY_INPUTS
+)
+SITE_FEATURES = f"""
+WITH files AS (FROM {_FILES} WHERE folder <= '202512'),
+     sites AS (
+        SELECT site_id,
+               coalesce(bool_or(file_name = 'encounters.csv' AND 'ENCOUNTERCLASS' IN header), false)
+                   AS has_class,
+               list_has_all(flatten(list(header) FILTER (file_name = 'patients.csv')),
+                            {list(_REQUIRED.values())}) AS has_columns
+        FROM files GROUP BY site_id HAVING count(DISTINCT file_name) = 4),
+     people AS (
+        SELECT *, {token("id")} AS patient_token, {offset("patient_token")} AS shift
+        FROM {records("patients", id="Id", **_REQUIRED)} WHERE id NOTNULL AND folder <= '202512'
+        QUALIFY row_number() OVER (PARTITION BY site_id, id ORDER BY folder, record_no) = 1),
+     visits AS (FROM ({ENCOUNTER_RECORDS}) JOIN sites USING (site_id) WHERE folder <= '202512'),
+     site_stays AS (FROM visits
+                    WHERE {days("start_ts", "stop_ts")} >= 2 AND ({IS_INPATIENT} OR NOT has_class))
+SELECT site_id, patient_token,
+       round({age_days(time("birthdate") + " + shift")} / 365.25, 1) AS age_years,
+       {CATEGORIES}, {_MONEY}, coalesce(visit_count, 0) AS encounter_count,
+       coalesce(mean_days, 0) AS avg_enc_duration_days,
+       earliest + shift AS first_encounter, latest + shift AS last_encounter,
+       coalesce({days("earliest", "latest")}, 0) AS active_span_days,
+       coalesce(diagnoses, 0) AS condition_count, coalesce(came_back, 0) AS readmit_30d,
+       CASE WHEN NOT has_columns THEN 'missing_columns'
+            WHEN count(DISTINCT readmit_30d) OVER (PARTITION BY site_id) = 1 THEN 'one_class'
+            ELSE 'written' END AS site_status
+FROM people JOIN sites USING (site_id)
+LEFT JOIN (SELECT site_id, patient AS id, count(start_ts) AS visit_count, min(start_ts) AS earliest,
+                  max(start_ts) AS latest, avg({days("start_ts", "stop_ts")}) AS mean_days
+           FROM visits GROUP BY 1, 2) USING (site_id, id)
+LEFT JOIN (SELECT site_id, id, count(*) AS diagnoses FROM {records("conditions", id="PATIENT")}
+           WHERE folder <= '202512' GROUP BY 1, 2) USING (site_id, id)
+LEFT JOIN (SELECT site_id, patient AS id, max(is_readmitted)::INT AS came_back
+           FROM {followed("site_stays", "site_id, patient")} GROUP BY 1, 2) USING (site_id, id)"""

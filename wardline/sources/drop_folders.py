@@ -1,76 +1,85 @@
-"""CSV files on disk as a table of files, in the shape that ``operators.drops`` reads."""
+"""CSV files on disk as a table of files, in the shape that ``operators.drops`` reads.
+
+Each reader takes ``opened``, a condition on ``folder`` and ``file_name``. Files that do not meet it
+are listed with an empty text, and are never opened.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import csv_text
-from wardline.functions.columns import stack
-from wardline.runtime import materialize, small_frame
-from wardline.sources.storage import Storage, escape_glob
+from wardline.functions.columns import stack, with_computed
+from wardline.runtime import materialize
+from wardline.sources.storage import Storage, escape_glob, input_files, read_lines
 
-# A file up to this size becomes one row. A larger one is read in parallel and cut into parts.
-# Rows are kept small because a parsed row takes about ten times the memory of its text.
+# A file up to this size becomes one row. A larger one is read in parallel and cut into parts, with
+# the same records. Rows are kept small because a parsed row takes ten times the memory of its text.
 WHOLE_FILE_BYTES = 2 << 20
 LINES_PER_PART = 5_000
 
 
-def read_site_roots(spark: SparkSession, parent: str) -> DataFrame:
+def read_site_roots(spark: SparkSession, parent: str, opened: Column | None = None) -> DataFrame:
     """The files ``<parent>/<site number>/<folder>/<file>`` of many sites."""
     site = _path_step(-3)
     misnamed = F.raise_error(F.concat(F.lit("A site's folder must be a number, not "), site))
-    return _read_files(spark, parent, 3, F.coalesce(site.try_cast("bigint"), misnamed))
+    return _read_files(spark, parent, 3, F.coalesce(site.try_cast("bigint"), misnamed), opened)
 
 
-def read_raw_root(spark: SparkSession, root: str, site_id: int = 0) -> DataFrame:
+def read_raw_root(
+    spark: SparkSession, root: str, site_id: int = 0, opened: Column | None = None
+) -> DataFrame:
     """The files ``<root>/<folder>/<file>`` of one site."""
-    return _read_files(spark, root, 2, F.lit(site_id))
+    return _read_files(spark, root, 2, F.lit(site_id), opened)
 
 
-def read_folder(spark: SparkSession, folder: str, site_id: int = 0) -> DataFrame:
+def read_folder(
+    spark: SparkSession, folder: str, site_id: int = 0, opened: Column | None = None
+) -> DataFrame:
     """The files of a single folder."""
-    return _read_files(spark, folder, 1, F.lit(site_id))
+    return _read_files(spark, folder, 1, F.lit(site_id), opened)
 
 
-def _read_files(spark: SparkSession, root: str, depth: int, site_id: Column) -> DataFrame:
+def _read_files(
+    spark: SparkSession, root: str, depth: int, site_id: Column, opened: Column | None
+) -> DataFrame:
     """The files that lie exactly ``depth`` steps below ``root``."""
     storage = Storage(spark)
     location = escape_glob(storage.require(root, "folder of CSV drops"))
-    path, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
+    last_steps = F.substring_index("path", "/", -depth)
+    at_depth = F.col("path") == F.concat(F.lit(storage.plain(root) + "/"), last_steps)
+    names = {"folder": _path_step(-2), "file_name": _path_step(-1)}
 
+    # Conditions on nothing but a file's metadata are applied when it is listed.
     contents = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    files = contents.where(size <= WHOLE_FILE_BYTES).select(
-        path, F.expr("bigint(0) AS part"), F.expr("string(content) AS file_text")
+    uri, is_small = F.col("_metadata.file_path"), F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    placed = contents.withColumns({"uri": uri, "path": _plain_path(uri), "is_small": is_small})
+    chosen = placed.withColumns(names).where(at_depth if opened is None else at_depth & opened)
+    files = chosen.where("is_small").selectExpr(
+        "path", "string(content) AS file_text", "bigint(0) AS records_before"
     )
-    if not contents.where(size > WHOLE_FILE_BYTES).isEmpty():
-        lines = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
-        parts = _whole_record_parts(_pieces(lines.where(size > WHOLE_FILE_BYTES)))
+    if not (large := chosen.where("NOT is_small")).isEmpty():
+        parts = _numbered(_whole_record_parts(_pieces(read_lines(large, _decoded(F.col("uri"))))))
         # Jobs read their files several times, and cutting them takes two shuffles.
-        files = stack([files, materialize(parts)])
-    files = files.withColumn("path", _plain_path(F.col("path")))
+        files = stack([files, materialize(parts.withColumn("path", _plain_path(F.col("path"))))])
 
     # Scans skip files without content, yet an empty file counts as delivered.
-    listed = small_frame(spark, [(name,) for name in contents.inputFiles()], "uri string")
-    listed = listed.select(_plain_path(F.col("uri")).alias("path"))
-    empty = materialize(listed.subtract(contents.select(_plain_path(path))))
-
-    last_steps = F.substring_index("path", "/", -depth)
-    return (
-        stack([files, empty])
-        .where(F.col("path") == F.concat(F.lit(storage.plain(root) + "/"), last_steps))
-        .select(
-            site_id.cast("bigint").alias("site_id"),
-            _path_step(-2).alias("folder"),
-            _path_step(-1).alias("file_name"),
-            F.zeroifnull("part").alias("part"),
-            F.coalesce("file_text", F.lit("")).alias("file_text"),
-        )
+    listed = input_files(contents).select(_plain_path(F.col("uri")).alias("path")).where(at_depth)
+    unread = materialize(listed.subtract(chosen.select("path")))
+    return stack([files, unread]).select(
+        site_id.cast("bigint").alias("site_id"),
+        *(step.alias(name) for name, step in names.items()),
+        F.zeroifnull("records_before").alias("records_before"),
+        F.coalesce("file_text", F.lit("")).alias("file_text"),
     )
 
 
 def _plain_path(uri: Column) -> Column:
     """The decoded path of a URI, without scheme or host."""
-    path = F.regexp_replace(uri, "^[^/]*:(?://[^/]*)?", "")
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return _decoded(F.regexp_replace(uri, "^[^/]*:(?://[^/]*)?", ""))
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _path_step(position: int) -> Column:
@@ -111,11 +120,23 @@ def _whole_record_parts(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(parts: DataFrame) -> DataFrame:
+    """Replace the number of each part by ``records_before``, the usable records that precede it."""
+    earlier = Window.partitionBy("path").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    text = csv_text.without_byte_order_mark(F.col("file_text"))
+    sized = with_computed(parts, width=csv_text.cell_count(csv_text.first_record(text)))
+    fitting = F.filter(csv_text.data_records(text), lambda r: csv_text.cell_count(r) <= sized.width)
+    counts = sized.select("path", "part", F.size(fitting).alias("records"))
+    offsets = counts.select("path", "part", F.sum("records").over(earlier).alias("records_before"))
+    return parts.join(offsets, ["path", "part"]).drop("part")
+
+
 def _piece_openings(pieces: DataFrame) -> DataFrame:
     """For each piece: whether it opens inside a quoted cell, the header, and its part numbers.
 
     That depends on all earlier text of the file. So every piece is tried both ways in parallel,
-    and only the outcomes, one small row per piece, are chained in file order.
+    and only the outcomes, one small row per piece, are chained in file order. The pieces after a
+    quote that never closes belong to no part, as only the first line of that record is reported.
     """
     text = F.col("text")
     reopened = F.concat(F.lit('"'), text)
@@ -137,6 +158,8 @@ def _piece_openings(pieces: DataFrame) -> DataFrame:
     opens_inside = (F.zeroifnull(last_set.over(earlier)) + F.col("flips")) % 2 == 1
     begins_part = ~F.col("opens_inside") | F.col("ends_open_record")
     parts_before = F.count_if(begins_part).over(earlier)
+    last_closing = F.max(F.when(F.col("ends_open_record"), F.col("piece")))
+    is_closed = F.col("piece") <= last_closing.over(Window.partitionBy("path"))
     return (
         outcomes.withColumn("flips", F.count_if(outside > inside).over(earlier))
         .withColumn("opens_inside", opens_inside)
@@ -145,7 +168,7 @@ def _piece_openings(pieces: DataFrame) -> DataFrame:
             "piece",
             "opens_inside",
             F.first("first_record", ignorenulls=True).over(earlier).alias("header"),
-            F.when(F.col("opens_inside"), parts_before - 1).alias("earlier_part"),
+            F.when(F.col("opens_inside") & is_closed, parts_before - 1).alias("earlier_part"),
             F.when(begins_part, parts_before).alias("part"),
         )
     )

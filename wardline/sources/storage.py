@@ -7,12 +7,32 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_GLOB_CHARACTER = r"([\\*?\[\]{}])"
 
 
 def escape_glob(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(_GLOB_CHARACTER, r"\\\1", path)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file of a scan, empty ones too. The list never leaves Spark's process."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("uri")
+
+
+def read_lines(files: DataFrame, path: Column) -> DataFrame:
+    """The lines of the file at each row's ``path``. The list never leaves Spark's process."""
+    spark = files.sparkSession
+    patterns = files.select(F.regexp_replace(path, _GLOB_CHARACTER, r"\\$1"))
+    listed = getattr(patterns._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark._jsparkSession.read().option("lineSep", "\n")
+    return DataFrame(reader.text(listed.collect()), spark)
 
 
 class Storage:
@@ -31,6 +51,11 @@ class Storage:
         system, location = self._locate(path)
         return system.getFileStatus(location).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def require(self, path: str, what: str) -> str:
         """Return ``path``, or raise naming ``what`` was expected there."""
         if not self.exists(path):
