@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -47,6 +48,14 @@ def test_a_feature_file_from_another_tool_is_typed_and_numbered(spark, tmp_path)
     assert rows_of(table) == [("t", None, 2.5, 0), ("t", "Here", None, 1)]
 
 
+def test_a_feature_file_is_numbered_alike_at_any_partition_size(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("encounter_count\n" + "".join(f"{n}\n" for n in range(2000)))
+    for split_bytes in ("500", "1m"):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            table = read_feature_table(spark, f"{tmp_path}/f.csv")
+        assert rows_of(table) == [(n, n) for n in range(2000)]
+
+
 def test_month_partitions_stay_text_and_are_pruned(spark, tiny_dir, tmp_path, capsys):
     encounters = read_table(spark, tiny_dir, "encounters").where("length(drop_month) = 6")
     encounters = encounters.replace("202501", "000001", "drop_month")
@@ -69,9 +78,9 @@ def test_files_on_disk_read_like_the_table_of_files(spark, awkward_dir, tmp_path
         (path.parent / "deeper" / name).write_text("not a month's file")
         path.write_bytes(text.encode())
 
-    assert_same_rows(drop_folders.read_site_roots(spark, str(parent)).drop("part"), table)
+    assert_same_rows(drop_folders.read_site_roots(spark, str(parent)).drop("records_before"), table)
     one_site = drop_folders.read_raw_root(spark, str(parent / "2"), site_id=2)
-    assert_same_rows(one_site.drop("part"), table.where("site_id = 2"))
+    assert_same_rows(one_site.drop("records_before"), table.where("site_id = 2"))
 
 
 @pytest.mark.parametrize("lines_per_part", [1, 3, 1000])
@@ -87,8 +96,7 @@ def test_a_large_file_is_cut_into_parts_of_whole_records(
     def records():
         files = drop_folders.read_folder(spark, str(tmp_path))
         found = drops.read_records(files, {"a": "A", "c": "C"})
-        ordered = found.orderBy("file_name", "is_surplus", "part", "record_no")
-        return files.count(), ordered.drop("part", "record_no").collect()
+        return files.count(), (rows_of(drops.usable(found)), rows_of(drops.malformed(found)))
 
     file_count, whole = records()
     monkeypatch.setattr(drop_folders, "WHOLE_FILE_BYTES", 100)
@@ -120,7 +128,7 @@ def test_every_header_gets_a_column_of_its_own():
     assert set(headers) - set(kept.values()) == {"id", "Last", " ssn"}
 
 
-def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark, tmp_path):
+def test_a_keyed_table_follows_its_upserts_through_merges_and_repeats(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=2)
     rng, expected = random.Random(7), {}
     for version in range(8):
@@ -130,7 +138,10 @@ def test_a_keyed_table_follows_its_upserts_through_snapshots_and_repeats(spark,
             table.upsert(small_frame(spark, changes.items(), "key string, value int"), version)
         stored = table.read().collect()
         assert (len(stored), dict(stored)) == (len(expected), expected)
-    assert len(table.superseded_folders()) == 6
+    for folder in table.superseded_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert len(list(tmp_path.glob("versions-*"))) <= 3
+    assert dict(table.read().collect()) == expected
     with pytest.raises(ValueError, match="after 3"):
         table.upsert(table.read(), 3)
 
@@ -153,8 +164,10 @@ def test_a_batch_is_logged_once(spark, tmp_path):
 def test_a_daily_table_takes_each_key_once_and_rewrites_nothing(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), "id int, value string", "id")
     days, schema = [date(2026, 1, 1), date(2026, 1, 2)], "id int, value string, day date"
-    table.add_new(small_frame(spark, [(1, "first", days[0])], schema), days[:1])
+    first = small_frame(spark, [(1, "first", days[0])], schema)
+    table.add_new(first, table.key_ranges(first))
     files = set(Path(tmp_path).rglob("*.parquet"))
-    table.add_new(small_frame(spark, [(1, "again", days[0]), (2, "new", days[1])], schema), days)
+    second = small_frame(spark, [(1, "again", days[0]), (2, "new", days[1])], schema)
+    table.add_new(second, table.key_ranges(second))
     assert rows_of(table.read()) == [(1, "first"), (2, "new")]
     assert files < set(Path(tmp_path).rglob("*.parquet"))

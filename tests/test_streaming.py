@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from wardline.functions.months import is_month
 from wardline.functions.tokens import SECRET_VARIABLE
 from wardline.operators import drops
 from wardline.operators.requests import rejections, validate
 from wardline.plans import privacy_sql, site_drops_sql, streams, streams_sql
+from wardline.plans.common_sql import scored
+from wardline.plans.scoring_sql import VALID_REQUESTS
 from wardline.schemas import FEATURE_SOURCES, STREAM_SCHEMAS
 from wardline.sources.incremental_tables import BatchLog, DailyTable, KeyedTable
 from wardline.sources.model_store import newest_models
@@ -102,7 +104,7 @@ def test_unusable_rows_are_quarantined(spark, awkward_dir, tmp_path):
     files = drops.table_files(read_table(spark, awkward_dir, "drop_files"), "encounters")
     quarantined = BatchLog(spark, f"{tmp_path}/files/quarantine").read()
     assert quarantined.count() > 0
-    assert_same_rows(quarantined, drops.surplus(drops.read_records(files, {})))
+    assert_same_rows(quarantined, drops.malformed(drops.read_records(files, {})))
 
     streams.stream_land_encounters(spark, awkward_dir, f"{tmp_path}/landed")
     strays = read_table(spark, awkward_dir, "encounters").where(~is_month("drop_month"))
@@ -135,6 +137,24 @@ def test_a_new_model_answers_only_new_requests(spark, awkward_dir, tmp_path):
     assert_matches_sql(responses.select("request_id"), valid_ids, awkward_dir)
 
 
+def test_a_rollover_answers_each_request_once_by_either_model_despite_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        stop_after_first_write(patch)
+        streams.stream_model_rollover(spark, awkward_dir, str(tmp_path))
+    responses = streams.stream_model_rollover(spark, awkward_dir, str(tmp_path)).toPandas()
+    every_score = scored(VALID_REQUESTS, "request_id", every_model=True)
+    expected = run_sql(f"FROM {every_score}", awkward_dir).df()
+
+    assert sorted(responses.request_id) == sorted(set(expected.request_id))
+    old, new = (responses.request_id[responses.model_version == version] for version in (5, 7))
+    assert old.max() < new.min() and len(old) + len(new) == len(responses)
+    both = responses.merge(expected, on=["request_id", "model_version", "run_id", "prediction"])
+    assert len(both) == len(responses)
+    assert list(both.probability_x) == pytest.approx(list(both.probability_y))
+
+
 def test_a_follower_of_an_empty_log_has_an_empty_table(spark, tmp_path):
     latest = track_latest_risk(ResponseLog(spark, str(tmp_path)), f"{tmp_path}/latest").result()
     assert "probability" in latest.columns and latest.isEmpty()

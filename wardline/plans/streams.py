@@ -6,6 +6,7 @@ Called again with the same ``out_dir``, each one takes in only the files that we
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.functions.tokens import Pseudonymizer
 from wardline.plans.common import AGE_ON, served_model, with_shifted_interval
@@ -100,6 +101,27 @@ def stream_latest_risk(spark: SparkSession, data_dir: str, out_dir: str | None =
     return scoring.track_latest_risk(log, f"{folder}/latest").result()
 
 
+def stream_model_rollover(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, last_old_id: int | None = None
+) -> DataFrame:
+    """Answer requests up to ``last_old_id`` with the previous model, and the rest with the newest.
+
+    By default the switch comes halfway through the logged requests.
+    """
+    if last_old_id is None:
+        halfway = F.zeroifnull(F.percentile_approx("request_id", 0.5))
+        last_old_id = read_table(spark, data_dir, "score_requests").agg(halfway).first()[0]
+    job = scoring.roll_over(
+        stream_table(spark, data_dir, "score_requests"),
+        read_table(spark, data_dir, "registered_models"),
+        F.col("request_id") <= last_old_id,
+        out_dir or run_folder(spark, "responses"),
+    )
+    return job.result().select(
+        "request_id", "received_at", "model_version", "run_id", "probability", "prediction"
+    )
+
+
 def _answered(spark: SparkSession, data_dir: str, folder: str) -> scoring.ResponseLog:
     score_requests_stream(spark, data_dir, folder)
     return scoring.ResponseLog(spark, folder)

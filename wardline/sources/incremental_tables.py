@@ -5,7 +5,7 @@ Each table takes one writer at a time.
 
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -13,27 +13,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.functions.columns import quoted, stack
+from wardline.functions.columns import literal, quoted, stack
 from wardline.operators.dedup import keep_first
 from wardline.runtime import small_frame
 from wardline.sources.storage import Storage, escape_glob
 from wardline.sources.tables import parquet_writer, stream_files
 
-_VERSION_FOLDER = re.compile(".*/(snapshot|changes)-([0-9]+)")
+_RUN_FOLDER = re.compile(".*/versions-([0-9]+)-([0-9]+)")
+_WRITE_FOLDER = re.compile(".*/write_id=(-?[0-9]+)_(-?[0-9]+)_[^/]*")
 
+Narrowing = Callable[[DataFrame], DataFrame]
 
-class _Version(NamedTuple):
-    number: int
-    is_snapshot: bool
+
+class _Run(NamedTuple):
+    """A folder with the newest row of each key that changed in versions ``first`` to ``last``."""
+
+    first: int
+    last: int
     folder: str
 
 
 class KeyedTable:
     """A table with one row per key, to which numbered sets of changed rows are upserted.
 
-    An upsert writes only the changed rows, and readers take each key's newest row. After
-    ``max_change_sets`` upserts, the next one writes a full snapshot, which keeps reads short.
-    No stored version is altered by a later one, so a stop loses nothing.
+    An upsert writes only the changed rows, and readers take each key's newest row. To keep reads
+    short, the newest sets are merged once there are more than ``max_change_sets``. An older set
+    joins them only if it is at most twice their size, so a small upsert never rewrites a large
+    table. No stored folder is altered by a later upsert, so a stop loses nothing.
     """
 
     def __init__(
@@ -42,7 +48,7 @@ class KeyedTable:
         folder: str,
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
-        max_change_sets: int = 16,
+        max_change_sets: int = 8,
     ):
         self._spark = spark
         self._storage = Storage(spark)
@@ -58,67 +64,84 @@ class KeyedTable:
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The highest stored version, or the highest below ``before``; None if there is none."""
-        return max((version.number for version in self._current_versions(before)), default=None)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ahead of version ``before``."""
-        schema_file = self._storage.require(f"{self._folder}/schema.json", "table schema")
-        schema = StructType.fromJson(self._storage.read_json(schema_file))
-        versions = self._current_versions(before)
-        if not versions:
-            return small_frame(self._spark, [], schema.toDDL())
-        snapshot, *change_sets = (self._load(version.folder, schema) for version in versions)
-        if not change_sets:
-            return snapshot
-        changed = self._newest_rows(change_sets)
-        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self._keys]
-        return snapshot.join(changed, same_key, "left_anti").unionByName(changed)
+        return max((run.last for run in self._current_runs(before)), default=None)
+
+    def read(self, before: int | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The table as it is, or as it was ahead of version ``before``.
+
+        ``narrow`` picks rows by their keys. It is applied to each scan, ahead of any shuffle.
+        """
+        return self._combine(self._current_runs(before), narrow)
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Insert or replace one row per key. Versions must rise; the newest may be repeated.
 
-        Returns the rows as written: the changes, or the whole table if a snapshot was due.
+        Columns that the table lacks are added to it. Returns the changes as written.
         """
         if (self.latest_version() or 0) > version:
             raise ValueError(f"{self._folder} already holds a version after {version}")
-        earlier = self._current_versions(version)
-        kind = "changes" if 0 < len(earlier) <= self._max_change_sets else "snapshot"
-        if not earlier:
-            self.declare(changes.schema)
-        elif kind == "snapshot":
-            changes = self._newest_rows([self.read(before=version), changes])
-        folder = f"{self._folder}/{kind}-{version:012d}"
-        parquet_writer(changes).partitionBy(*self._partition_by).save(folder)
-        return self._load(folder, changes.schema)
+        earlier = self._current_runs(version)
+        self.declare(changes.schema)
+        if len(earlier) > self._max_change_sets:
+            self._merge_newest(earlier)
+        return self._load(self._write(changes, version, version))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no read or repeated upsert needs any more, for a retention job to expire."""
-        needed = self._current_versions(before=self.latest_version())
-        return [version.folder for version in self._versions() if needed and version < needed[0]]
-
-    def _load(self, folder: str, schema: StructType) -> DataFrame:
-        stored = self._spark.read.schema(schema).parquet(escape_glob(folder))
+        needed = self._current_runs(None)
+        older = (run for run in self._runs() if needed and run.last < needed[-1].first)
+        return [run.folder for run in older if run not in needed]
+
+    def _merge_newest(self, runs: list[_Run]) -> None:
+        sizes = [self._storage.size(run.folder) for run in runs]
+        start = len(runs) - 2
+        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+            start -= 1
+        self._write(self._combine(runs[start:]), runs[start].first, runs[-1].last)
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Run:
+        folder = f"{self._folder}/versions-{first:012d}-{last:012d}"
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
+        parquet_writer(rows).partitionBy(*self._partition_by).save(folder)
+        self._storage.write_json(f"{folder}/_schema.json", rows.schema.jsonValue())
+        self._storage.make_folder(f"{folder}/_finished")
+        return _Run(first, last, folder)
+
+    def _load(self, run: _Run) -> DataFrame:
+        schema = StructType.fromJson(self._storage.read_json(f"{run.folder}/_schema.json"))
+        stored = self._spark.read.schema(schema).parquet(escape_glob(run.folder))
         return stored.select(*map(quoted, schema.names))
 
-    def _newest_rows(self, oldest_first: Sequence[DataFrame]) -> DataFrame:
-        aged = (rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(oldest_first))
-        return keep_first(stack(aged), self._keys, ["_age"]).drop("_age")
-
-    def _versions(self) -> list[_Version]:
-        """All version folders, finished or not, oldest first."""
-        found = map(_VERSION_FOLDER.fullmatch, self._storage.find(self._folder, "*-*"))
-        return sorted(_Version(int(m[2]), m[1] == "snapshot", m[0]) for m in found if m)
-
-    def _current_versions(self, before: int | None) -> list[_Version]:
-        """The last finished snapshot, and the finished change sets after it."""
+    def _combine(self, runs: Sequence[_Run], narrow: Narrowing | None = None) -> DataFrame:
+        """Each key's newest row in ``runs``. The oldest run is the largest, so it is not sorted."""
+        if not runs:
+            schema_file = self._storage.require(f"{self._folder}/schema.json", "table schema")
+            schema = StructType.fromJson(self._storage.read_json(schema_file))
+            return small_frame(self._spark, [], schema.toDDL())
+        oldest, *later = (narrow(rows) if narrow else rows for rows in map(self._load, runs))
+        if not later:
+            return oldest
+        aged = (rows.withColumn("_age", F.lit(-index)) for index, rows in enumerate(later))
+        changed = keep_first(stack(aged), self._keys, ["_age"]).drop("_age")
+        same_key = [oldest[key].eqNullSafe(changed[key]) for key in self._keys]
+        return stack([oldest.join(changed, same_key, "left_anti"), changed])
+
+    def _runs(self) -> list[_Run]:
+        """All folders, finished or not: the newest first, and a merged one before its parts."""
+        found = map(_RUN_FOLDER.fullmatch, self._storage.find(self._folder, "versions-*"))
+        runs = [_Run(int(match[1]), int(match[2]), match[0]) for match in found if match]
+        return sorted(runs, key=lambda run: (-run.last, run.first))
+
+    def _current_runs(self, before: int | None) -> list[_Run]:
+        """The fewest finished runs that hold all versions below ``before``, oldest first."""
         current = []
-        for version in reversed(self._versions()):
-            is_wanted = before is None or version.number < before
-            if is_wanted and self._storage.exists(f"{version.folder}/_SUCCESS"):
-                current.insert(0, version)
-                if version.is_snapshot:
-                    return current
-        return []
+        for run in self._runs():
+            is_wanted = before is None or run.last < before
+            if is_wanted and self._storage.exists(f"{run.folder}/_finished"):
+                current.insert(0, run)
+                before = run.first
+        return current
 
 
 class BatchLog:
@@ -141,10 +164,11 @@ class BatchLog:
 
 
 class DailyTable:
-    """An append-only table stored by ``day``, which takes each key once.
+    """An append-only table stored by ``day``, which takes each whole-number key once.
 
-    All copies of a key must carry the same day. A new row then only has to be checked against
-    that day's folder, however late it comes, and no state has to be kept about earlier rows.
+    All copies of a key must carry the same day, and each write's folder names its range of keys.
+    A new row then only has to be checked against those writes of its day that can hold its key,
+    however late it comes, and no state has to be kept about earlier rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str):
@@ -154,19 +178,38 @@ class DailyTable:
         self._schema = schema
         self._key = key
 
-    def add_new(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Append the ``rows`` that are not stored yet. They are distinct and lie in ``days``."""
+    def key_ranges(self, rows: DataFrame) -> dict[date, tuple[int, int]]:
+        """The lowest and the highest key of each ``day`` of ``rows``."""
+        ends = (F.zeroifnull(end(self._key)) for end in (F.min, F.max))
+        return {day: (low, high) for day, low, high in rows.groupBy("day").agg(*ends).collect()}
+
+    def stored_keys(self, ranges: Mapping[date, tuple[int, int]]) -> DataFrame | None:
+        """The stored keys within ``ranges``, from only the writes that can hold any; else None."""
+        scans = []
+        for day, (low, high) in ranges.items():
+            writes = self._storage.find(self._folder, f"day={day}/write_id=*")
+            matches = filter(None, map(_WRITE_FOLDER.fullmatch, writes))
+            if folders := [m[0] for m in matches if int(m[1]) <= high and low <= int(m[2])]:
+                keys = self._load(folders).select(self._key)
+                scans.append(keys.where(F.col(self._key).between(low, high)))
+        return stack(scans) if scans else None
+
+    def add_new(self, rows: DataFrame, ranges: Mapping[date, tuple[int, int]]) -> None:
+        """Append the ``rows`` that are not stored yet. They are distinct and lie in ``ranges``."""
         self._storage.make_folder(self._folder)
-        if not days:
+        if not ranges:
             return
-        folders = [f"{self._folder}/day={day}" for day in days]
-        if held := [folder for folder in folders if self._storage.exists(folder)]:
-            rows = rows.join(self._load(held).select(self._key), self._key, "left_anti")
-        new = rows.select(*StructType.fromDDL(self._schema).names, "day").hint("rebalance", "day")
+        if (held := self.stored_keys(ranges)) is not None:
+            rows = rows.join(held, self._key, "left_anti")
         # A plain append would also commit the task files that a killed append left behind. This
         # way each write is staged on its own, and lands in folders that no other write has.
-        writer = parquet_writer(new.withColumn("write_id", F.lit(str(uuid.uuid4()))), dynamic=True)
-        writer.partitionBy("day", "write_id").save(self._folder)
+        unique = uuid.uuid4().hex
+        names = {str(day): f"{low}_{high}_{unique}" for day, (low, high) in ranges.items()}
+        day = F.coalesce(F.col("day").cast("string"), F.lit(str(None)))
+        write_id = literal(names, "map<string, string>")[day].alias("write_id")
+        new = rows.select(*StructType.fromDDL(self._schema).names, "day", write_id)
+        new = new.hint("rebalance", "day").sortWithinPartitions("day", "write_id", self._key)
+        parquet_writer(new, dynamic=True).partitionBy("day", "write_id").save(self._folder)
 
     def read(self) -> DataFrame:
         return self._load([self._storage.require(self._folder, "table")])

@@ -9,8 +9,9 @@ from wardline.functions.tokens import Pseudonymizer
 from wardline.operators import drops
 from wardline.operators.dedup import keep_first
 from wardline.operators.masking import FEATURE_DATES, PatientLinker
+from wardline.operators.skew import Lookup
 from wardline.operators.stays import with_times
-from wardline.runtime import cached, run_together, spread
+from wardline.runtime import cached, materialize, run_together, spread
 from wardline.sources.incremental_tables import BatchLog, KeyedTable
 from wardline.sources.storage import Storage
 from wardline.streaming.runner import RunningJob, start
@@ -31,7 +32,7 @@ def parse_encounter_files(files: DataFrame, out_dir: str, every: str | None = No
             )
             run_together(
                 lambda: table.append(typed, batch_id),
-                lambda: quarantine.append(drops.surplus(records), batch_id),
+                lambda: quarantine.append(drops.malformed(records), batch_id),
             )
 
     return RunningJob(start(drops.table_files(files, "encounters"), store, out_dir, every), table)
@@ -40,8 +41,8 @@ def parse_encounter_files(files: DataFrame, out_dir: str, every: str | None = No
 def land_encounters(encounters: DataFrame, out_dir: str, every: str | None = None) -> RunningJob:
     """Keep each month's first sending of every id, even if it arrives after a later one.
 
-    A micro-batch is compared only with the keys stored for its own months. Rows whose folder is
-    no month are quarantined.
+    A micro-batch reads only the keys stored for its own months, and of these it shuffles only those
+    that it holds itself. Rows whose folder is no month are quarantined.
     """
     keys, order = ["drop_month", "id"], ["batch_no", "row_no"]
     spark = encounters.sparkSession
@@ -52,8 +53,15 @@ def land_encounters(encounters: DataFrame, out_dir: str, every: str | None = Non
         contenders = arrived.withColumn("_is_new", F.lit(True))
         if table.latest_version(before=batch_id) is not None:
             months = [row.drop_month for row in arrived.select("drop_month").distinct().collect()]
-            held = table.read(before=batch_id).where(F.col("drop_month").isin(months))
-            contenders = stack([contenders, held.select(*keys, *order)])
+            # By its hash, a null id matches too.
+            id_hash = F.xxhash64("id").alias("id_hash")
+            sent = Lookup(arrived.select(id_hash).distinct(), ["id_hash"])
+
+            def rivals(stored: DataFrame) -> DataFrame:
+                in_months = stored.where(F.col("drop_month").isin(months))
+                return sent.join(in_months.select(*keys, *order, id_hash), "left_semi")
+
+            contenders = stack([contenders, table.read(batch_id, rivals).drop("id_hash")])
         table.upsert(keep_first(contenders, keys, order).where("_is_new").drop("_is_new"), batch_id)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -75,14 +83,18 @@ def mask_encounters(
 ) -> RunningJob:
     """Append arriving encounters with a token and shifted times, given a standing patient table.
 
+    The known ids are gathered once at the start, and a micro-batch hashes only those that it holds.
     A restart with another secret is refused, since it would mix two sets of tokens in one table.
     """
     spark = encounters.sparkSession
     Storage(spark).pin(f"{out_dir}/_key.json", key.fingerprint, "secret")
     table = BatchLog(spark, f"{out_dir}/encounters")
-    linker = PatientLinker(patients, key)
+    known = materialize(patients.select("id").distinct())
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(linker.mask(batch, FEATURE_DATES["encounters"]), batch_id)
+        mentioned = Lookup(batch.select(F.col("patient").alias("id")).distinct(), ["id"])
+        with cached(mentioned.join(known, "left_semi")) as present:
+            masked = PatientLinker(present, key).mask(batch, FEATURE_DATES["encounters"])
+            table.append(masked, batch_id)
 
     return RunningJob(start(encounters, store, out_dir, every), table)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import stack
 from wardline.operators import features, stays
 from wardline.operators.model import DEFAULT_THRESHOLD, RiskModel
+from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables
 from wardline.operators.stays import DEFAULT_RULE, ReadmissionRule
+from wardline.runtime import materialize
 from wardline.schemas import ARRIVAL_ORDER, MODEL_INPUTS
 from wardline.sources.incremental_tables import KeyedTable
 from wardline.sources.storage import Storage
@@ -34,21 +36,29 @@ def track_labels(
     out_dir: str,
     rule: ReadmissionRule = DEFAULT_RULE,
     every: str | None = None,
+    buckets: int = 32,
 ) -> RunningJob:
     """Upsert the label of each patient for whom a new stay arrives, withdrawing it if need be.
 
     The stream drops repeated stays and maintains admission periods. The patients whose periods
-    changed are then judged again from their stored periods, not from all their stays.
+    changed are then judged again from their stored periods, not from all their stays. Periods are
+    stored in ``buckets`` by patient, and a micro-batch reads only those that it touched.
     """
     spark = encounters.sparkSession
-    Storage(spark).pin(f"{out_dir}/_rule.json", asdict(rule), "readmission rule")
-    periods = KeyedTable(spark, f"{out_dir}/admission_periods", ["patient", "period"])
+    Storage(spark).pin(f"{out_dir}/_rule.json", [asdict(rule), buckets], "rule or bucket count")
+    periods = KeyedTable(spark, f"{out_dir}/admission_periods", ["patient", "period"], ["bucket"])
     labels = KeyedTable(spark, f"{out_dir}/labels", ["patient"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        written = periods.upsert(changed, batch_id)
-        affected = periods.read().join(written, "patient", "left_semi")
-        labels.upsert(stays.summarize_periods(affected, rule=rule), batch_id)
+        bucket = F.pmod(F.xxhash64("patient"), F.lit(buckets))
+        written = periods.upsert(changed.withColumn("bucket", bucket), batch_id)
+        touched = [row.bucket for row in written.select("bucket").distinct().collect()]
+        patients = Lookup(materialize(written.select("patient").distinct()), ["patient"])
+
+        def affected(stored: DataFrame) -> DataFrame:
+            return patients.join(stored.where(F.col("bucket").isin(touched)), "left_semi")
+
+        labels.upsert(stays.summarize_periods(periods.read(narrow=affected), rule=rule), batch_id)
 
     changes = stays.admission_periods(stays.distinct_stays(encounters, rule), rule=rule)
     return RunningJob(start(changes, store, out_dir, every), labels)

@@ -4,7 +4,7 @@ Scoring keeps no state: a repeated request is recognised in the day's stored res
 hold every request once, so their followers need no memory of request ids either.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import stack
@@ -14,6 +14,8 @@ from wardline.operators.requests import answer
 from wardline.runtime import cached, run_together, spread
 from wardline.schemas import MODEL_INPUTS
 from wardline.sources.incremental_tables import DailyTable
+from wardline.sources.model_store import newest_models
+from wardline.sources.storage import Storage
 from wardline.streaming.runner import RunningJob, keep_current, start
 
 _RESPONSE_SCHEMA = """
@@ -37,11 +39,13 @@ def answer_requests(
     out_dir: str,
     threshold: float = DEFAULT_THRESHOLD,
     every: str | None = None,
+    progress_dir: str | None = None,
 ) -> RunningJob:
     """Append exactly one response per valid request, however often or late it arrives.
 
     To put another model into service, stop the job and start it again with that model. Stored
-    responses are never rewritten, so a repeated request keeps its first answer.
+    responses are never rewritten, so a repeated request keeps its first answer. The stream's
+    progress is kept in ``progress_dir``, by default ``out_dir``.
     """
     model.require_features(MODEL_INPUTS)
     log = ResponseLog(requests.sparkSession, out_dir)
@@ -50,13 +54,37 @@ def answer_requests(
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(answer(spread(batch), model, threshold).withColumns(marks)) as answered:
-            days = [row.day for row in answered.select("day").distinct().collect()]
+            ranges = log.responses.key_ranges(answered)
             run_together(
-                lambda: log.responses.add_new(answered.where("is_valid"), days),
-                lambda: log.rejected.add_new(answered.where("NOT is_valid"), days),
+                lambda: log.responses.add_new(answered.where("is_valid"), ranges),
+                lambda: log.rejected.add_new(answered.where("NOT is_valid"), ranges),
             )
 
-    return RunningJob(start(requests, store, out_dir, every), log.responses)
+    return RunningJob(start(requests, store, progress_dir or out_dir, every), log.responses)
+
+
+def roll_over(
+    requests: DataFrame,
+    registry: DataFrame,
+    before_switch: Column,
+    out_dir: str,
+    threshold: float = DEFAULT_THRESHOLD,
+    every: str | None = None,
+) -> RunningJob:
+    """Put the newest registered model into service, at a chosen point of the waiting requests.
+
+    The model before it first answers those that meet ``before_switch``, and stops. The stream then
+    restarts with the newest model, which answers all that is still unanswered. After a stop the
+    same call resumes, and once the switch is made the earlier model never answers again.
+    """
+    newest, *earlier = newest_models(registry, 2)
+    storage = Storage(requests.sparkSession)
+    handover = f"{out_dir}/_handovers/{newest.metadata.model_version}"
+    if not storage.exists(f"{handover}/finished"):
+        outgoing, backlog = (earlier or [newest])[0], requests.where(before_switch)
+        answer_requests(backlog, outgoing, out_dir, threshold, progress_dir=handover).result()
+        storage.make_folder(f"{handover}/finished")
+    return answer_requests(requests, newest, out_dir, threshold, every)
 
 
 def track_hours(log: ResponseLog, out_dir: str, every: str | None = None) -> RunningJob:
