@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import stack
-from wardline.functions.months import require_month
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.features import (
     FEATURE_COLUMNS,
@@ -19,12 +18,13 @@ from wardline.operators.features import (
 )
 from wardline.operators.masking import mask_histories
 from wardline.operators.skew import Lookup
-from wardline.operators.snapshots import Tables, months_up_to
+from wardline.operators.snapshots import Tables
 from wardline.operators.stays import DEFAULT_RULE, ReadmissionRule
 from wardline.runtime import cached, materialize
 from wardline.schemas import FEATURE_SOURCES
 from wardline.sources.csv_tables import write_csv
 from wardline.sources.incremental_tables import KeyedTable
+from wardline.sources.intake import Intake, Step
 from wardline.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def masked_features(
 
 
 class MonthlyFeatures:
-    """A stored feature table that takes in one delivery month after another.
+    """A stored feature table that takes in deliveries as they come.
 
     ``age_on`` and ``rule`` must stay the same, since unchanged patients are not rewritten.
     """
@@ -83,57 +83,60 @@ class MonthlyFeatures:
         settings = {"age_on": age_on.isoformat(), **asdict(rule)}
         Storage(spark).pin(f"{folder}/_settings.json", settings, "age date or readmission rule")
         self._table = KeyedTable(spark, folder, ["patient_token"])
+        self._intake = Intake(spark, folder)
         self._age_on = age_on
         self._rule = rule
 
     def advance(self, tables: Tables, month: str) -> None:
-        """Bring the table up to ``month``. A month that it already holds changes nothing.
+        """Take in every batch up to ``month`` that is not in yet, late ones of old months too.
 
-        Only patients with rows in the new months are rebuilt. That takes their whole history, as
+        Only patients with rows in the new batches are rebuilt. That takes their whole history, as
         a late stay can fall between two earlier ones and set or clear the label.
         """
-        version, previous = int(require_month(month)), self._table.latest_version()
-        if previous is not None and previous >= version:
-            return
-        history = months_up_to({name: tables[name] for name in FEATURE_SOURCES}, month)
-        history["patients"] = history["patients"].withColumnRenamed("id", "patient")
-        if previous is None:
-            changes = patient_features(history, self._age_on, self._rule)
+        sources = {name: tables[name] for name in FEATURE_SOURCES}
+        sources["patients"] = sources["patients"].withColumnRenamed("id", "patient")
+        self._intake.take_in(sources, month, self._merge)
+
+    def read(self) -> DataFrame:
+        """The features with the last intake's ``change_kind``: inserted, updated or unchanged."""
+        is_current = F.col("changed_in") == self._table.latest_version()
+        change_kind = F.when(is_current, F.col("change_kind")).otherwise("unchanged")
+        return self._table.read().select(*FEATURE_COLUMNS, change_kind.alias("change_kind"))
+
+    def _merge(self, step: Step) -> None:
+        if not step.number:
+            changes = patient_features(step.so_far, self._age_on, self._rule)
             changes = changes.withColumn("change_kind", F.lit("inserted"))
         else:
-            affected = materialize(self._affected(history, previous))
+            affected = materialize(self._affected(step))
             wanted = Lookup(affected.select("patient"), ["patient"])
-            history = {name: wanted.join(rows, "left_semi") for name, rows in history.items()}
+            history = {name: wanted.join(rows, "left_semi") for name, rows in step.so_far.items()}
             changes = patient_features(history, self._age_on, self._rule).join(
                 affected.withColumnRenamed("patient", "patient_token"), "patient_token"
             )
-        self._table.upsert(changes.withColumn("changed_in", F.lit(month)), version)
+        self._table.upsert(changes.withColumn("changed_in", F.lit(step.number)), step.number)
 
-    def read(self) -> DataFrame:
-        """The features with the last month's ``change_kind``: inserted, updated or unchanged."""
-        stored = self._table.read()
-        is_current = F.col("changed_in").cast("int") == self._table.latest_version()
-        change_kind = F.when(is_current, F.col("change_kind")).otherwise("unchanged")
-        return stored.select(*FEATURE_COLUMNS, change_kind.alias("change_kind"))
+    def _affected(self, step: Step) -> DataFrame:
+        """Each ``patient`` to insert or update, with that ``change_kind``.
 
-    def _affected(self, history: Tables, previous: int) -> DataFrame:
-        """Each ``patient`` to insert or update, with that ``change_kind``."""
-        is_new = F.col("drop_month") > f"{previous:06d}"
+        A stored patient is updated by any event, and by a record late enough to rank first.
+        """
+        is_late = (F.col("drop_month") <= step.previous_cutoff).alias("is_late")
         mentioned = stack(
-            rows.where(is_new).select("patient", F.lit(name == "patients").alias("is_record"))
-            for name, rows in history.items()
+            rows.select("patient", F.lit(name == "patients").alias("is_record"), is_late)
+            for name, rows in step.new.items()
         )
-        stored = self._table.read().select(
+        stored = self._table.read(step.number).select(
             F.col("patient_token").alias("patient"), F.lit(True).alias("is_stored")
         )
-        change_kind = F.when(F.col("is_stored") & F.col("has_events"), "updated").when(
+        change_kind = F.when(F.col("is_stored") & F.col("has_news"), "updated").when(
             F.col("is_stored").isNull() & F.col("has_record"), "inserted"
         )
         return (
             mentioned.groupBy("patient")
             .agg(
                 F.bool_or("is_record").alias("has_record"),
-                F.bool_or(~F.col("is_record")).alias("has_events"),
+                F.bool_or(~F.col("is_record") | F.col("is_late")).alias("has_news"),
             )
             .join(stored, "patient", "left")
             .select("patient", change_kind.alias("change_kind"))

@@ -1,4 +1,4 @@
-"""Keeping a masked snapshot current month by month, without reading earlier raw months again."""
+"""Keeping a masked snapshot current batch by batch, without masking earlier batches again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +8,16 @@ from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.dedup import first_records
 from wardline.operators.masking import FEATURE_DATES, DateColumns, mask_patients, shift_dates
 from wardline.operators.skew import Lookup
-from wardline.operators.snapshots import Tables, months_up_to
-from wardline.runtime import map_together
-from wardline.schemas import CHILD_TABLES, CLINICAL_TABLES
+from wardline.operators.snapshots import Tables
+from wardline.runtime import map_together, materialize
+from wardline.schemas import ARRIVAL_ORDER, CHILD_TABLES
+from wardline.sources.incremental_tables import KeyedTable
+from wardline.sources.intake import Intake, Step
 from wardline.sources.storage import Storage, escape_glob
 from wardline.sources.tables import parquet_writer, read_parquet
 
 _UNLINKED = "unlinked"
+_TOKEN = ["patient_token"]
 
 
 class RollingSnapshot:
@@ -22,7 +25,8 @@ class RollingSnapshot:
 
     They lie in ``<root>/zone=masked/table_name=<table>``, and their column ``linked_in`` is the
     cutoff at which a row got its token. A refresh adds one folder per table and replaces the small
-    one that holds the unlinked rows.
+    one that holds the unlinked rows. Patients are a ``KeyedTable``, as a late batch can bring a
+    record that ranks before the stored one.
 
     A row can arrive months before its patient. Until then it is published without token and
     shifted dates, while a copy that has both waits in ``zone=waiting``. So neither zone needs a
@@ -41,10 +45,12 @@ class RollingSnapshot:
         self._root = root
         self._key = key
         self._date_columns = date_columns
+        self._intake = Intake(spark, root)
+        self._patients = KeyedTable(spark, self._folder("masked", "patients"), _TOKEN)
 
     def cutoffs(self) -> list[str]:
         """The cutoffs of the refreshes that have finished, in order."""
-        return [path[-6:] for path in self._storage.find(self._root, "_finished/??????")]
+        return self._intake.cutoffs()
 
     def read(self) -> dict[str, DataFrame]:
         """The four masked tables."""
@@ -53,49 +59,50 @@ class RollingSnapshot:
             folder = escape_glob(self._folder("masked", table))
             return self._spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True)
 
-        return map_together(read_one, CLINICAL_TABLES)
+        return {"patients": self._patients.read()} | map_together(read_one, CHILD_TABLES)
 
     def advance(self, tables: Tables, as_of: str) -> None:
-        """Add the raw rows of the months after the current cutoff, up to ``as_of``.
+        """Add every batch up to month ``as_of`` that is not in yet, late ones of old months too.
 
-        A cutoff that was already reached changes nothing. A refresh that stopped halfway has to be
-        repeated, with the same cutoff, before the next one.
+        ``tables`` need hold only the batches that are new, or whose refresh stopped halfway.
         """
-        new = months_up_to(tables, as_of)
         self._storage.pin(f"{self._root}/_key.json", self._key.fingerprint, "secret")
-        done = self.cutoffs()
-        if done:
-            if as_of <= done[-1]:
-                return
-            new = {name: rows.where(F.col("drop_month") > done[-1]) for name, rows in new.items()}
-        self._storage.pin(f"{self._root}/_started/{len(done)}.json", as_of, "cutoff")
-
-        self._add_patients(new["patients"], done, as_of)
-        tokens = self._tokens([*done, as_of]).withColumn("linked_in", F.lit(as_of))
-        known = Lookup(tokens, ["patient_token"])
-        map_together(lambda name: self._add_rows(name, new[name], known, done, as_of), CHILD_TABLES)
-        self._storage.make_folder(f"{self._root}/_finished/{as_of}")
-
-    def _add_patients(self, records: DataFrame, done: list[str], as_of: str) -> None:
-        masked = mask_patients(first_records(records), self._key)
+        self._intake.take_in(tables, as_of, self._refresh)
+
+    def _refresh(self, step: Step) -> None:
+        self._add_patients(step)
+        tokens = self._patients.read(narrow=lambda stored: stored.select("patient_token"))
+        known = Lookup(materialize(tokens.withColumn("linked_in", F.lit(step.cutoff))), _TOKEN)
+        map_together(lambda table: self._add_rows(table, known, step), CHILD_TABLES)
+
+    def _add_patients(self, step: Step) -> None:
+        """Store the new records that come first, also where a later record is stored already."""
+        masked = mask_patients(first_records(step.new["patients"]), self._key)
         masked = shift_dates(masked, self._date_columns.get("patients", ()), self._key)
-        if done:
-            masked = masked.join(self._tokens(done), "patient_token", "left_anti")
-        writer = parquet_writer(masked.withColumn("linked_in", F.lit(as_of)))
-        writer.save(self._folder("masked", "patients", as_of))
-
-    def _add_rows(
-        self, table: str, raw: DataFrame, known: Lookup, done: list[str], as_of: str
-    ) -> None:
-        dates = self._date_columns.get(table, ())
-        rows = with_computed(raw, patient_token=self._key.token("patient")).drop("patient")
-        rows = shift_dates(rows, dates, self._key)
-        if done and self._storage.exists(waiting := self._folder("waiting", table, done[-1])):
+        masked = masked.withColumn("linked_in", F.lit(step.cutoff))
+        if step.number:
+            arrival = F.struct(*(name for name in ARRIVAL_ORDER if name in masked.columns))
+            stored = self._patients.read(
+                step.number, lambda rows: rows.select(*_TOKEN, arrival.alias("_first"), "linked_in")
+            )
+            masked = (
+                masked.join(stored.withColumnRenamed("linked_in", "_since"), _TOKEN, "left")
+                .where(F.isnull("_since") | (arrival < F.col("_first")))
+                .withColumn("linked_in", F.coalesce("_since", "linked_in"))
+                .drop("_first", "_since")
+            )
+        self._patients.upsert(masked, step.number)
+
+    def _add_rows(self, table: str, known: Lookup, step: Step) -> None:
+        dates, part = self._date_columns.get(table, ()), str(step.number)
+        rows = with_computed(step.new[table], patient_token=self._key.token("patient"))
+        rows = shift_dates(rows.drop("patient"), dates, self._key)
+        if self._storage.exists(waiting := self._folder("waiting", table, str(step.number - 1))):
             rows = stack([rows, read_parquet(self._spark, waiting).drop("linked_in")])
 
         is_settled = F.col("linked_in").isNotNull() | F.col("patient_token").isNull()
-        places = F.when(is_settled, F.array(_place("masked", table, as_of))).otherwise(
-            F.array(_place("masked", table, _UNLINKED), _place("waiting", table, as_of))
+        places = F.when(is_settled, F.array(_place("masked", table, part))).otherwise(
+            F.array(_place("masked", table, _UNLINKED), _place("waiting", table, part))
         )
         linked_values = [name for name in ("patient_token", *dates) if name in rows.columns]
         shown = F.col("part") != _UNLINKED
@@ -107,14 +114,10 @@ class RollingSnapshot:
         writer = parquet_writer(placed, dynamic=True)
         writer.partitionBy("zone", "table_name", "part").save(self._root)
 
-        if not self._storage.exists(self._folder("waiting", table, as_of)):
+        if not self._storage.exists(self._folder("waiting", table, part)):
             no_rows = placed.drop("zone", "table_name", "part").limit(0)
             parquet_writer(no_rows).save(self._folder("masked", table, _UNLINKED))
 
-    def _tokens(self, cutoffs: list[str]) -> DataFrame:
-        parts = [escape_glob(self._folder("masked", "patients", cutoff)) for cutoff in cutoffs]
-        return self._spark.read.schema("patient_token string").parquet(*parts)
-
     def _folder(self, zone: str, table: str, part: str | None = None) -> str:
         folder = f"{self._root}/zone={zone}/table_name={table}"
         return f"{folder}/part={part}" if part else folder
