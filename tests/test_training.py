@@ -15,15 +15,17 @@ from wardline.jobs import end_to_end
 from wardline.jobs.features import masked_features
 from wardline.jobs.training import FitSettings, RunTable, SplitSettings, train
 from wardline.operators import fitting
+from wardline.operators.encoding import Encoding
 from wardline.operators.fitting import TrainingSet, class_weights
 from wardline.operators.splitting import with_folds, with_split
-from wardline.plans import common_sql, preparation, training
+from wardline.plans import common_sql, evaluation, preparation, training
 from wardline.plans.common import AGE_ON
 from wardline.runtime import small_frame
 from wardline.schemas import LABEL, MODEL_INPUTS
+from wardline.session import temporary_defaults
 from wardline.sources.csv_tables import read_csv
 from wardline.sources.landing_zone import LandingZone
-from wardline.sources.model_store import load_model
+from wardline.sources.model_store import ModelRegistry, all_models, load_model, model_in_service
 from wardline.sources.tables import read_table
 
 
@@ -122,6 +124,60 @@ def test_a_wide_model_reaches_the_optimum_too(spark, tiny_dir, monkeypatch):
         assert_optimal(rows.fit(), ExactModel(cohort.toPandas()))
 
 
+@pytest.mark.parametrize("newton_slots", [0, 512])
+def test_no_solver_passes_off_an_unconverged_fit(spark, tiny_dir, monkeypatch, newton_slots):
+    monkeypatch.setattr(fitting, "MAX_NEWTON_SLOTS", newton_slots)
+    with TrainingSet(read_table(spark, tiny_dir, "training_cohort"), LABEL) as rows:
+        with pytest.raises(ValueError, match="No convergence"):
+            rows.fit(max_iter=3)
+
+
+def test_each_run_keeps_its_model_and_only_a_converged_one_is_served(spark, tiny_dir, tmp_path):
+    cohort = read_table(spark, tiny_dir, "training_cohort")
+    places = (f"{tmp_path}/model", f"{tmp_path}/runs")
+    settings = [FitSettings(), FitSettings(c=0.1), FitSettings(max_iter=2, keep_unconverged=True)]
+    runs = [train(cohort, *places, fit=fit) for fit in settings]
+    assert load_model(spark, places[0]) == runs[1].model
+    records = RunTable(spark, places[1]).read().orderBy("finished_at").collect()
+    assert [load_model(spark, record.model_dir) for record in records] == [r.model for r in runs]
+    outcomes = [(record.solver, record.converged) for record in records]
+    assert outcomes == [("newton", True), ("newton", True), ("lbfgs", False)]
+
+
+def test_registered_models_score_like_the_saved_ones_and_are_evaluated(spark, tiny_dir, tmp_path):
+    listed = training.train_and_register_models(spark, tiny_dir, str(tmp_path))
+    earlier = read_table(spark, tiny_dir, "registered_models")
+    *_, last_old, first, second = listed.orderBy("model_version").collect()
+    assert [first.model_version, second.model_version] == [last_old[0] + 1, last_old[0] + 2]
+    assert rows_of(listed.where("in_service").select("run_id")) == [(second.run_id,)]
+    assert first.intercept != second.intercept
+
+    folder = f"{tmp_path}/registered_models.parquet"
+    registry = ModelRegistry(spark, folder)
+    assert registry.register(f"{tmp_path}/model/run-{first.run_id}") == first.model_version
+    assert registry.read().subtract(earlier).count() == registry.read().count() - 3 == 2
+    cohort = read_table(spark, tiny_dir, "training_cohort")
+    saved = load_model(spark, f"{tmp_path}/model")
+    assert_same_rows(model_in_service(registry.read()).score(cohort), saved.score(cohort))
+    with temporary_defaults(spark, {"spark.wardline.table.registered_models": folder}):
+        registered = read_table(spark, tiny_dir, "registered_models")
+    assert registered.count() == 5
+    (tmp_path / "training_cohort.parquet").symlink_to(f"{tiny_dir}/training_cohort.parquet")
+    evaluated = evaluation.evaluate_models(spark, str(tmp_path))
+    assert_same_rows(listed.select(*evaluated.columns), evaluated)
+
+
+def test_the_limits_on_categories_and_compared_models_are_parameters(spark, tiny_dir):
+    states = small_frame(spark, [("a",), ("b",), ("c",)], "state string")
+    assert len(Encoding.fit(states, categorical=["state"], max_categories=3).terms) == 3
+    with pytest.raises(ValueError, match="max_categories"):
+        Encoding.fit(states, categorical=["state"], max_categories=2)
+    registry = read_table(spark, tiny_dir, "registered_models")
+    assert len(all_models(registry, max_models=3)) == 3
+    with pytest.raises(ValueError, match="max_models"):
+        all_models(registry, max_models=2)
+
+
 def test_listed_coefficients_are_optimal_and_named_like_the_matrix(spark, sample_dir):
     listed = training.logreg_fit(spark, sample_dir).orderBy("slot").collect()
     exact = ExactModel(read_table(spark, sample_dir, "training_cohort").toPandas())
@@ -145,7 +201,7 @@ def test_training_saves_the_optimal_model_with_its_test_metrics(spark, sample_di
     assert run.accuracy == pytest.approx((test.prediction == test[LABEL]).mean())
     assert run.roc_auc > 0.65
 
-    saved = {path.stem: json.loads(path.read_text()) for path in tmp_path.glob("model/*.json")}
+    saved = {path.stem: json.loads(path.read_text()) for path in tmp_path.glob("model/*/*.json")}
     assert saved["metadata"]["run_id"] == run.run_id
     assert saved["metadata"]["feature_cols"] == run.feature_cols == list(MODEL_INPUTS)
     assert [field["name"] for field in saved["input_schema"]["fields"]] == run.feature_cols

@@ -7,30 +7,32 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.months import is_month
 from wardline.functions.tokens import DEFAULT_SHIFT_RANGE, Pseudonymizer
-from wardline.jobs.deidentify import deidentify, deidentify_sites, read_masked
+from wardline.jobs.deidentify import deidentify, deidentify_sites, read_masked, with_dates
 from wardline.jobs.end_to_end import deliveries_to_scores
 from wardline.jobs.features import build_features
 from wardline.jobs.landing import land_month
 from wardline.jobs.scoring import score_requests
+from wardline.jobs.site_features import build_site_features
 from wardline.jobs.site_files import clinical_tables
-from wardline.jobs.training import FitSettings, SplitSettings, train
+from wardline.jobs.training import FitSettings, SplitSettings, train, train_and_register
+from wardline.operators import drops
 from wardline.operators.fitting import ClassWeight
 from wardline.operators.masking import FEATURE_DATES
-from wardline.operators.model import DEFAULT_THRESHOLD
+from wardline.operators.model import DEFAULT_THRESHOLD, RiskModel
 from wardline.plans.catalog import all_queries
-from wardline.schemas import FEATURE_SOURCES, STREAM_SCHEMAS, TIME_COLUMNS
+from wardline.schemas import CLINICAL_TABLES, FEATURE_SOURCES, STREAM_SCHEMAS, TIME_COLUMNS
 from wardline.session import build_session
 from wardline.sources import drop_folders
 from wardline.sources.feature_tables import read_feature_table
 from wardline.sources.landing_zone import LandingZone
-from wardline.sources.model_store import load_model
+from wardline.sources.model_store import ModelRegistry, load_model, model_in_service
 from wardline.sources.tables import read_parquet, read_tables, stream_files, write_parquet
 from wardline.streaming.scoring import answer_requests
 
@@ -50,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _land(spark: SparkSession, options: Namespace) -> None:
     """Land a folder with the four CSV files of one delivery in its month."""
-    files = drop_folders.read_folder(spark, options.delivery)
+    needed = drops.is_file_of(*CLINICAL_TABLES)
+    files = drop_folders.read_folder(spark, options.delivery, opened=needed)
     tables = clinical_tables(files, options.quarantine_in)
     landing = land_month(
         tables, options.month, options.root, overwrite=options.overwrite, append=options.append
@@ -62,58 +65,96 @@ def _mask(spark: SparkSession, options: Namespace) -> None:
     """Mask all landed months up to a cutoff."""
     key = Pseudonymizer(spark, shift_range=options.shift_range)
     if options.plain_folders:
-        files = drop_folders.read_raw_root(spark, options.root).where(is_month("folder"))
+        files = _site_files(spark, options, one_site=True).where(drops.in_months(options.as_of))
         tables = clinical_tables(files, options.quarantine_in)
-        as_of = options.as_of or files.agg(F.max("folder")).first()[0]
+        months = sorted(row.folder for row in files.select("folder").distinct().collect())
     else:
         zone = LandingZone(spark, options.root)
-        tables, as_of = zone.read_all(), options.as_of or zone.latest_month()
-    deidentify(tables, options.out, key, as_of, options.date_columns)
+        months, tables = zone.months(), zone.read_all()
+    as_of = options.as_of or months[-1]
+    deidentify(tables, options.out, key, as_of, options.date_columns, options.date_format)
+    print(f"Months used: {' '.join(month for month in months if month <= as_of)}")
     print(f"{options.out}/as_of={as_of}")
 
 
 def _mask_sites(spark: SparkSession, options: Namespace) -> None:
-    """Mask the files <root>/<site number>/<month>/<table>.csv of many sites."""
+    """Mask the files <root>/<site number>/<month>/<table>.csv under the sites' own headers."""
     key = Pseudonymizer(spark, shift_range=options.shift_range)
-    files = drop_folders.read_site_roots(spark, options.root)
-    masked = deidentify_sites(files, options.out, key, options.date_columns)
-    print(f"Refused sites: {masked.refused_sites.count()}; see {options.out}/reports")
+    files = _site_files(spark, options, options.one_site)
+    settings = (options.date_columns, options.as_of, options.date_format, options.max_columns)
+    masked = deidentify_sites(files, options.out, key, *settings)
+    months = masked.months_used.select(F.explode("months")).distinct().collect()
+    print(f"Months used: {' '.join(sorted(month for (month,) in months))}")
+    print(f"Refused sites: {masked.refused_sites.count()}")
+    print(f"Files set aside: {masked.set_aside_files.count()}; see {options.out}/reports")
+
+
+def _site_files(spark: SparkSession, options: Namespace, one_site: bool) -> DataFrame:
+    read = drop_folders.read_raw_root if one_site else drop_folders.read_site_roots
+    needed = drops.is_file_of(*CLINICAL_TABLES) & drops.in_months(options.as_of)
+    return read(spark, options.root, opened=needed)
 
 
 def _features(spark: SparkSession, options: Namespace) -> None:
     """Build <out>/patient_features from one cutoff's masked tables."""
-    build_features(read_masked(spark, options.masked, FEATURE_SOURCES), options.age_on, options.out)
+    tables = read_masked(spark, options.masked, FEATURE_SOURCES)
+    build_features(with_dates(tables, options.date_format), options.age_on, options.out)
+
+
+def _site_features(spark: SparkSession, options: Namespace) -> None:
+    """Build <out>/site_features from what mask-sites wrote."""
+    build_site_features(spark, options.masked, options.age_on, options.out, options.date_format)
+    report = f"{options.out}/sites_without_features"
+    print(f"Sites without features: {read_parquet(spark, report).count()}; see {report}")
+
+
+def _sites_to_features(spark: SparkSession, options: Namespace) -> None:
+    """Run mask-sites into <out>/masked, and then site-features."""
+    masked = f"{options.out}/masked"
+    _mask_sites(spark, Namespace(**vars(options) | {"out": masked}))
+    _site_features(spark, Namespace(**vars(options), masked=masked))
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train, evaluate, record and save a model from a feature table."""
     split = SplitSettings(options.target, options.test_size, options.seed)
-    fit = FitSettings(
-        options.class_weight, options.c, options.max_iter, options.run_name, options.experiment
-    )
-    train(read_feature_table(spark, options.features), options.model, options.runs, split, fit)
+    fit = FitSettings(**{field.name: getattr(options, field.name) for field in fields(FitSettings)})
+    places = (read_feature_table(spark, options.features), options.model, options.runs)
+    if options.registry:
+        registry = ModelRegistry(spark, options.registry)
+        run, version = train_and_register(*places, registry, split, fit)
+        print(f"model_version: {version}")
+    else:
+        run = train(*places, split, fit)
+    print(run.report())
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Score every row of a feature table into <out>/scores."""
-    model = load_model(spark, options.model)
+    model = _model(spark, options)
     scores = model.score(read_feature_table(spark, options.features), options.threshold)
     write_parquet(scores, f"{options.out}/scores")
 
 
 def _answer(spark: SparkSession, options: Namespace) -> None:
     """Validate and answer a Parquet log of JSON requests."""
-    model = load_model(spark, options.model)
+    model = _model(spark, options)
     score_requests(read_parquet(spark, options.requests), model, options.out, options.threshold)
 
 
 def _answer_stream(spark: SparkSession, options: Namespace) -> None:
     """Answer JSON requests as their Parquet files arrive, resuming where the last run ended."""
-    model = load_model(spark, options.model)
+    model = _model(spark, options)
     requests = stream_files(spark, options.requests, STREAM_SCHEMAS["score_requests"])
     answer_requests(requests, model, options.out, options.threshold, options.every).result()
 
 
+def _model(spark: SparkSession, options: Namespace) -> RiskModel:
+    if options.registry:
+        return model_in_service(ModelRegistry(spark, options.registry).read())
+    return load_model(spark, options.model)
+
+
 def _run_all(spark: SparkSession, options: Namespace) -> None:
     """Land, mask, build features, train and score, from a data folder of delivered tables."""
     key = Pseudonymizer(spark)
@@ -162,7 +203,6 @@ def _parser() -> ArgumentParser:
     land.add_argument("--append", action="store_true", help="merge into what the month holds")
 
     mask = command("mask", _mask, "root", "out")
-    mask.add_argument("--as-of", metavar="YYYYMM", help="default: the latest month")
     mask.add_argument(
         "--plain-folders", action="store_true", help="the root holds <month>/<table>.csv"
     )
@@ -170,7 +210,13 @@ def _parser() -> ArgumentParser:
         reading.add_argument(
             "--quarantine-in", metavar="PATH", help="set malformed records aside instead of failing"
         )
-    for masking in (mask, command("mask-sites", _mask_sites, "root", "out")):
+    mask_sites = command("mask-sites", _mask_sites, "root", "out")
+    both = command("sites-to-features", _sites_to_features, "root", "out")
+    for sites in (mask_sites, both):
+        sites.add_argument("--one-site", action="store_true", help="the root is that of one site")
+        sites.add_argument("--max-columns", type=int, default=drops.MAX_COLUMNS)
+    for masking in (mask, mask_sites, both):
+        masking.add_argument("--as-of", metavar="YYYYMM", help="default: the latest month")
         masking.add_argument("--shift-range", type=int, default=DEFAULT_SHIFT_RANGE, metavar="DAYS")
         masking.add_argument(
             "--shift-all-dates",
@@ -181,10 +227,11 @@ def _parser() -> ArgumentParser:
             help="also shift dates of death, conditions and observations",
         )
 
-    for aging in (
-        command("features", _features, "masked", "out"),
-        command("run-all", _run_all, "data", "out"),
-    ):
+    features = command("features", _features, "masked", "out")
+    site_features = command("site-features", _site_features, "masked", "out")
+    for dated in (mask, mask_sites, both, features, site_features):
+        dated.add_argument("--date-format", help="of dates that are not ISO, such as MM/dd/yyyy")
+    for aging in (features, site_features, both, command("run-all", _run_all, "data", "out")):
         today = datetime.now(UTC).date()
         aging.add_argument("--age-on", type=date.fromisoformat, default=today, metavar="DATE")
 
@@ -194,6 +241,9 @@ def _parser() -> ArgumentParser:
     training.add_argument("--seed", type=int, default=SplitSettings.seed)
     training.add_argument("--c", type=float, default=FitSettings.c, help="inverse penalty strength")
     training.add_argument("--max-iter", type=int, default=FitSettings.max_iter)
+    training.add_argument("--max-categories", type=int, default=FitSettings.max_categories)
+    training.add_argument("--keep-unconverged", action="store_true")
+    training.add_argument("--registry", metavar="PATH", help="put the model into service there")
     training.add_argument("--run-name", default=FitSettings.run_name)
     training.add_argument("--experiment", default=FitSettings.experiment)
     training.add_argument(
@@ -203,13 +253,16 @@ def _parser() -> ArgumentParser:
         help="""balanced, none, or JSON such as '{"1": 5}'""",
     )
 
-    streaming = command("answer-stream", _answer_stream, "requests", "model", "out")
+    streaming = command("answer-stream", _answer_stream, "requests", "out")
     streaming.add_argument("--every", help="such as '1 minute'; default: stop when caught up")
     for scoring in (
         streaming,
-        command("answer", _answer, "requests", "model", "out"),
-        command("score", _score, "features", "model", "out"),
+        command("answer", _answer, "requests", "out"),
+        command("score", _score, "features", "out"),
     ):
+        source = scoring.add_mutually_exclusive_group(required=True)
+        source.add_argument("--model", metavar="PATH", help="a model root, or one run's folder")
+        source.add_argument("--registry", metavar="PATH", help="use the model in service there")
         scoring.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD)
 
     query = command("query", _query, "data")

@@ -9,13 +9,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.operators.encoding import MAX_CATEGORIES
 from wardline.operators.fitting import ClassWeight, TrainingSet
 from wardline.operators.metrics import CELLS, classification_metrics
 from wardline.operators.model import ModelMetadata, RiskModel
 from wardline.operators.splitting import with_split
 from wardline.runtime import cached, map_together, run_together, small_frame
 from wardline.schemas import LABEL, MODEL_INPUTS
-from wardline.sources.model_store import save_model
+from wardline.sources.model_store import ModelRegistry, mark_newest, run_model_dir, save_model
 from wardline.sources.storage import Storage, escape_glob
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,8 @@ _RUN_FIELDS = {
     "class_weight": "string",
     "c_value": "double",
     "max_iter": "int",
+    "solver": "string",
+    "converged": "boolean",
     "test_size": "double",
     "random_seed": "int",
     "feature_cols": "array<string>",
@@ -53,13 +56,19 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class FitSettings:
-    """How one model is fitted, and the names under which its run is recorded."""
+    """How one model is fitted, and the names under which its run is recorded.
+
+    A fit that ends short of the optimum is an error. With ``keep_unconverged`` it is saved and
+    recorded as such instead, but does not become the newest model of its root.
+    """
 
     class_weight: ClassWeight = "balanced"
     c: float = 1.0
     max_iter: int = 500
     run_name: str = "readmission"
     experiment: str = "wardline"
+    max_categories: int = MAX_CATEGORIES
+    keep_unconverged: bool = False
 
 
 @dataclass(frozen=True)
@@ -69,6 +78,15 @@ class TrainingRun:
     model: RiskModel
     metrics: dict
     rows: DataFrame
+    model_dir: str
+    solver: str
+    converged: bool
+
+    def report(self) -> str:
+        """The run's id, its model's folder and its test metrics, as lines of text."""
+        facts = {"run_id": self.model.metadata.run_id, "model": self.model_dir}
+        facts |= {"solver": self.solver, "converged": self.converged, **self.metrics}
+        return "\n".join(f"{name}: {value}" for name, value in facts.items())
 
 
 class RunTable:
@@ -105,13 +123,30 @@ def row_key(features: DataFrame) -> str:
 
 def train(
     features: DataFrame,
-    model_dir: str,
+    model_root: str,
     runs_dir: str,
     split: SplitSettings = SplitSettings(),
     fit: FitSettings = FitSettings(),
 ) -> TrainingRun:
-    """Split the rows, fit on the training part, save the model and record its test metrics."""
-    return train_variants(features, {model_dir: fit}, runs_dir, split)[model_dir]
+    """Split the rows, fit on the training part, save the model and record its test metrics.
+
+    Each run keeps its model in a folder of its own under ``model_root``. Loading the root itself
+    gives the newest.
+    """
+    return train_variants(features, {model_root: fit}, runs_dir, split)[model_root]
+
+
+def train_and_register(
+    features: DataFrame,
+    model_root: str,
+    runs_dir: str,
+    registry: ModelRegistry,
+    split: SplitSettings = SplitSettings(),
+    fit: FitSettings = FitSettings(),
+) -> tuple[TrainingRun, int]:
+    """As ``train``, and put the saved model into service. Returns the run and the new version."""
+    run = train(features, model_root, runs_dir, split, replace(fit, keep_unconverged=False))
+    return run, registry.register(run.model_dir)
 
 
 def train_variants(
@@ -120,7 +155,7 @@ def train_variants(
     runs_dir: str,
     split: SplitSettings = SplitSettings(),
 ) -> dict[str, TrainingRun]:
-    """As ``train`` for several settings, by model folder, which share one split and encoding."""
+    """As ``train`` for several settings, by model root, which share one split and encoding."""
     rows = labelled_rows(features, split.target)
     rows = with_split(rows, split.target, split.key or row_key(rows), split.test_size, split.seed)
     parameters = {"test_size": split.test_size, "random_seed": split.seed}
@@ -140,14 +175,18 @@ def train_on_split(
         rows.where(F.col("split_name") == name).select(*inputs, target)
         for name in ("train", "test")
     )
-    with cached(train_rows), TrainingSet(train_rows, target) as training:
+    max_categories = min(settings.max_categories for settings in variants.values())
+    with cached(train_rows), TrainingSet(train_rows, target, max_categories) as training:
 
-        def fit_and_test(model_dir: str) -> TrainingRun:
-            settings = variants[model_dir]
+        def fit_and_test(model_root: str) -> TrainingRun:
+            settings = variants[model_root]
             metadata = ModelMetadata(uuid.uuid4().hex, settings.experiment, target, tuple(inputs))
-            model = training.fit(settings.c, settings.max_iter, settings.class_weight)
-            metrics = classification_metrics(model.score(test_rows), target).first()
-            return TrainingRun(replace(model, metadata=metadata), metrics.asDict(), rows)
+            solved = training.solve(settings.c, settings.max_iter, settings.class_weight)
+            model = solved.model if settings.keep_unconverged else solved.converged_model()
+            model = replace(model, metadata=metadata)
+            metrics = classification_metrics(model.score(test_rows), target).first().asDict()
+            model_dir = run_model_dir(model_root, metadata.run_id)
+            return TrainingRun(model, metrics, rows, model_dir, solved.solver, solved.converged)
 
         runs, input_description = run_together(
             lambda: map_together(fit_and_test, variants),
@@ -155,21 +194,24 @@ def train_on_split(
         )
 
     split = {**(split_parameters or {}), "train_rows": sum(training.counts.values())}
-    for model_dir, run in runs.items():
-        _save(run, model_dir, input_description)
-        # The record comes last, so that the run table never names a half-saved model.
-        record = _record(run, variants[model_dir]) | split | {"model_dir": model_dir}
-        RunTable(rows.sparkSession, runs_dir).add(run.model.metadata.run_id, record)
+    for model_root, run in runs.items():
+        # The files come first, so that neither the run table nor the root names a half-saved model.
+        _save(run, input_description)
+        run_id, record = run.model.metadata.run_id, _record(run, variants[model_root]) | split
+        RunTable(rows.sparkSession, runs_dir).add(run_id, record)
+        if run.converged:
+            mark_newest(rows.sparkSession, model_root, run_id)
+        log.info("Run %s saved %s; test metrics: %s", run_id, run.model_dir, run.metrics)
     return runs
 
 
-def _save(run: TrainingRun, model_dir: str, input_description: Mapping) -> None:
+def _save(run: TrainingRun, input_description: Mapping) -> None:
     spark = run.rows.sparkSession
-    save_model(spark, run.model, model_dir)
+    save_model(spark, run.model, run.model_dir)
     confusion = {cell: run.metrics[cell] for cell in CELLS}
     files = {**input_description, "metrics": run.metrics, "confusion": confusion}
     for name, content in files.items():
-        Storage(spark).write_json(f"{model_dir}/{name}.json", content)
+        Storage(spark).write_json(f"{run.model_dir}/{name}.json", content)
 
 
 def _record(run: TrainingRun, settings: FitSettings) -> dict:
@@ -181,6 +223,9 @@ def _record(run: TrainingRun, settings: FitSettings) -> dict:
         "class_weight": weights if isinstance(weights, str) else json.dumps(dict(weights)),
         "c_value": settings.c,
         "max_iter": settings.max_iter,
+        "model_dir": run.model_dir,
+        "solver": run.solver,
+        "converged": run.converged,
         "feature_cols": run.model.metadata.feature_cols,
         "test_rows": run.metrics["row_count"],
         **run.metrics,

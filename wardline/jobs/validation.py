@@ -24,11 +24,12 @@ def cross_validate(
     folds: int = 5,
     seed: int = 42,
     target: str = LABEL,
+    folds_at_once: int = 2,
 ) -> DataFrame:
     """Per penalty setting C: the mean held-out ROC area and average precision, and the best C.
 
     The encoding is learned anew for each fold, so nothing of a held-out fold leaks into its
-    models, and all values of C share it.
+    models, and all values of C share it. Each of the ``folds_at_once`` caches a design matrix.
     """
     inputs = [name for name in MODEL_INPUTS if name in features.columns]
     dealt = with_folds(labelled_rows(features, target), target, row_key(features), folds, seed)
@@ -40,7 +41,7 @@ def cross_validate(
         return score_with_each(held_out, models, "c_value double", ["fold", target])
 
     with cached(dealt.select(*inputs, target, "fold")) as rows:
-        scores = stack(map_together(held_out_scores, range(folds)).values())
+        scores = stack(map_together(held_out_scores, range(folds), folds_at_once).values())
         per_fold = classification_metrics(scores, target, ["c_value", "fold"])
 
     best_first = Window.orderBy(F.desc("mean_roc_auc"), "c_value")

@@ -70,12 +70,20 @@ class Encoding:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str] = (),
+        categorical: Sequence[str] = (),
+        max_categories: int = MAX_CATEGORIES,
     ) -> "Encoding":
-        """Learn from ``rows``. An input without any value gets no slot."""
+        """Learn from ``rows``. An input without any value gets no slot.
+
+        More than ``max_categories`` in all are an error, as they point to a column of free text.
+        """
         return cls(
             *run_together(
-                lambda: _fit_numeric(rows, numeric), lambda: _fit_categorical(rows, categorical)
+                lambda: _fit_numeric(rows, numeric),
+                lambda: _fit_categorical(rows, categorical, max_categories),
             )
         )
 
@@ -163,13 +171,15 @@ def _numeric_input(name: str, found: ColumnProfile) -> NumericInput:
     return NumericInput(name, found.median, mean, math.sqrt(variance))
 
 
-def _fit_categorical(rows: DataFrame, names: Sequence[str]) -> tuple[CategoricalInput, ...]:
+def _fit_categorical(
+    rows: DataFrame, names: Sequence[str], limit: int
+) -> tuple[CategoricalInput, ...]:
     if not names:
         return ()
     by_frequency = category_counts(rows, names).orderBy(F.desc("count"), "category")
-    seen = by_frequency.take(MAX_CATEGORIES + 1)
-    if len(seen) > MAX_CATEGORIES:
-        raise ValueError(f"{', '.join(names)} hold more than {MAX_CATEGORIES} categories in all")
+    seen = by_frequency.take(limit + 1)
+    if len(seen) > limit:
+        raise ValueError(f"{', '.join(names)} hold over {limit} categories; raise max_categories")
     found = {name: [row.category for row in seen if row.feature == name] for name in names}
     return tuple(
         CategoricalInput(name, categories[0], tuple(sorted(categories)))

@@ -4,26 +4,27 @@ The objective is ``c * sum(weight * logistic loss) + |coefficients|^2 / 2``; the
 penalised.
 """
 
-import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.encoding import Encoding
+from wardline.operators.encoding import MAX_CATEGORIES, Encoding
 from wardline.operators.model import RiskModel
 from wardline.runtime import run_together
 from wardline.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 
-log = logging.getLogger(__name__)
-
 ClassWeight = str | Mapping[int, float] | None
-# An intercept, and one weight per slot.
-_Coefficients = tuple[float, tuple[float, ...]]
+
+# Whatever the solver, a fit has converged if no component of its mean gradient exceeds this.
+GRADIENT_TOLERANCE = 1e-5
 
 # Each Newton pass gathers a slots-by-slots matrix, which stops paying off beyond this width.
 MAX_NEWTON_SLOTS = 512
@@ -31,6 +32,35 @@ _MAX_NEWTON_STEPS = 40
 # The intercept enters as a constant feature, so large that the penalty on it is negligible.
 _INTERCEPT_FEATURE = 1000.0
 _BALLAST_FACTOR = 1e6
+# MLlib refuses to sum vectors whose weights are all zero.
+_TINY_WEIGHT = 1e-100
+
+
+@dataclass(frozen=True)
+class Solution:
+    """A fitted model, the solver that found it, and the gradient that is left there."""
+
+    model: RiskModel
+    solver: str
+    gradient: float
+
+    @property
+    def converged(self) -> bool:
+        return self.gradient <= GRADIENT_TOLERANCE
+
+    def converged_model(self) -> RiskModel:
+        """The model, which must be the optimum."""
+        if not self.converged:
+            raise ValueError(f"No convergence: the gradient is {self.gradient:.1e}; raise max_iter")
+        return self.model
+
+
+class _Fitted(NamedTuple):
+    """A solver's coefficients, and the training ``rows`` with their probability ``p``."""
+
+    intercept: float
+    weights: tuple[float, ...]
+    rows: DataFrame
 
 
 def label_counts(rows: DataFrame, label: str) -> dict[int, int]:
@@ -61,11 +91,12 @@ class TrainingSet:
     The inputs are those of the 13 model inputs that ``rows`` have; no other column is used.
     """
 
-    def __init__(self, rows: DataFrame, label: str):
+    def __init__(self, rows: DataFrame, label: str, max_categories: int = MAX_CATEGORIES):
         numeric = [name for name in NUMERIC_INPUTS if name in rows.columns]
         categorical = [name for name in CATEGORICAL_INPUTS if name in rows.columns]
         self.counts, self.encoding = run_together(
-            lambda: label_counts(rows, label), lambda: Encoding.fit(rows, numeric, categorical)
+            lambda: label_counts(rows, label),
+            lambda: Encoding.fit(rows, numeric, categorical, max_categories),
         )
         if len(self.counts) < 2:
             raise ValueError(f"{label} has fewer than two classes in the training rows")
@@ -84,6 +115,15 @@ class TrainingSet:
         self, c: float = 1.0, max_iter: int = 500, class_weight: ClassWeight = "balanced"
     ) -> RiskModel:
         """The model that minimises the objective. A smaller ``c`` is a stronger penalty."""
+        return self.solve(c, max_iter, class_weight).converged_model()
+
+    def solve(
+        self, c: float = 1.0, max_iter: int = 500, class_weight: ClassWeight = "balanced"
+    ) -> Solution:
+        """As ``fit``, but returns what the solver reached even if that is not the optimum.
+
+        Newton's method is tried first if the model is narrow enough for it to be the faster one.
+        """
         if c <= 0:
             raise ValueError("c must be positive")
         weights = class_weights(self.counts, class_weight)
@@ -92,11 +132,27 @@ class TrainingSet:
             "weight", F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
         )
         slots, steps = len(self.encoding.terms), min(_MAX_NEWTON_STEPS, max_iter // 2)
+
+        def checked(solver: str, fitted: _Fitted) -> Solution:
+            model = RiskModel(self.encoding, fitted.intercept, fitted.weights)
+            return Solution(model, solver, _steepest_slope(fitted, c, total_weight))
+
         if slots <= MAX_NEWTON_SLOTS and steps:
-            if fitted := _fit_by_newton(weighted, slots, c, total_weight, steps):
-                return RiskModel(self.encoding, *fitted)
+            solution = checked("newton", _fit_by_newton(weighted, slots, c, total_weight, steps))
+            if solution.converged:
+                return solution
             max_iter -= steps
-        return RiskModel(self.encoding, *_fit_by_lbfgs(weighted, slots, c, total_weight, max_iter))
+        return checked("lbfgs", _fit_by_lbfgs(weighted, slots, c, total_weight, max_iter))
+
+
+def _steepest_slope(fitted: _Fitted, c: float, total_weight: float) -> float:
+    """The largest component of the objective's gradient, per unit of the rows' total weight."""
+    error = F.abs(F.col("p") - F.col("label")) * F.col("weight") + _TINY_WEIGHT
+    sums = fitted.rows.groupBy("label").agg(Summarizer.sum(F.col("features"), error)).collect()
+    gradient = c * sum((1 - 2 * label) * total.toArray() for label, total in sums)
+    gradient[:-1] += fitted.weights
+    gradient[-1] /= _INTERCEPT_FEATURE
+    return float(abs(gradient).max()) / max(c * total_weight, 1)
 
 
 def _design_matrix(rows: DataFrame, encoding: Encoding, label: str) -> DataFrame:
@@ -126,14 +182,12 @@ def _design_matrix(rows: DataFrame, encoding: Encoding, label: str) -> DataFrame
 
 def _fit_by_newton(
     weighted: DataFrame, slots: int, c: float, total_weight: float, max_steps: int
-) -> _Coefficients | None:
+) -> _Fitted:
     """Fit by reweighted least squares: under ten passes, where L-BFGS takes about a hundred.
 
     MLlib scales this solver's penalty by ``sum(weight * p * (1 - p))``, which moves with the
     model. One ballast row holds it still: with all features 0 it has no say in the fit and its p
     is always 1/2, and its weight dwarfs that of all other rows.
-
-    Returns None if the steps do not settle.
     """
     ballast_weight = _BALLAST_FACTOR * total_weight
     ballast = weighted.sparkSession.range(1, numPartitions=1).select(
@@ -149,16 +203,16 @@ def _fit_by_newton(
         maxIter=max_steps,
         tol=1e-5,
     ).fit(weighted.unionByName(ballast))
-    if fitted.summary.numIterations == max_steps:
-        return None
     *weights, constant = fitted.coefficients.toArray().tolist()
-    return constant * _INTERCEPT_FEATURE, tuple(weights)
+    scored = fitted.transform(weighted).withColumnRenamed("prediction", "p")
+    return _Fitted(constant * _INTERCEPT_FEATURE, tuple(weights), scored)
 
 
 def _fit_by_lbfgs(
     weighted: DataFrame, slots: int, c: float, total_weight: float, max_iter: int
-) -> _Coefficients:
+) -> _Fitted:
     without_constant = VectorSlicer(inputCol="features", outputCol="inputs", indices=range(slots))
+    inputs = without_constant.transform(weighted)
     fitted = LogisticRegression(
         featuresCol="inputs",
         weightCol="weight",
@@ -166,7 +220,6 @@ def _fit_by_lbfgs(
         standardization=False,
         maxIter=max_iter,
         tol=1e-10,
-    ).fit(without_constant.transform(weighted))
-    if fitted.summary.totalIterations >= max_iter:
-        log.warning("The fit reached its iteration limit, so it may lie short of the optimum")
-    return fitted.intercept, tuple(fitted.coefficients.toArray().tolist())
+    ).fit(inputs)
+    scored = fitted.transform(inputs).withColumn("p", vector_to_array(F.col("probability"))[1])
+    return _Fitted(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()), scored)

@@ -1,5 +1,6 @@
 """Fitting, validating and recording readmission models."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,22 @@ from pyspark.sql import functions as F
 
 from wardline.functions.tokens import Pseudonymizer
 from wardline.jobs.end_to_end import deliveries_to_scores
-from wardline.jobs.training import FitSettings, RunTable, train, train_variants
+from wardline.jobs.training import (
+    FitSettings,
+    RunTable,
+    SplitSettings,
+    train,
+    train_and_register,
+    train_variants,
+)
 from wardline.jobs.validation import cross_validate, validate_on_later_patients
 from wardline.operators.fitting import TrainingSet
-from wardline.operators.metrics import CELLS
+from wardline.operators.metrics import CELLS, classification_metrics
+from wardline.operators.model import score_with_each
 from wardline.plans.common import AGE_ON, CUTOFF
 from wardline.runtime import run_folder, small_frame
 from wardline.schemas import FEATURE_SOURCES, LABEL
-from wardline.sources.model_store import load_model
+from wardline.sources.model_store import ModelRegistry, all_models, load_model
 from wardline.sources.tables import read_table, read_tables
 
 _OUTCOME = (LABEL, "split_name", "probability", "prediction")
@@ -27,7 +36,27 @@ def train_readmission_model(
     folder = out_dir or run_folder(spark, "training")
     cohort = read_table(spark, data_dir, "training_cohort")
     run = train(cohort, f"{folder}/model", f"{folder}/runs")
-    return load_model(spark, f"{folder}/model").score(run.rows).select("row_no", *_OUTCOME)
+    return load_model(spark, run.model_dir).score(run.rows).select("row_no", *_OUTCOME)
+
+
+def train_and_register_models(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seeds: Sequence[int] = (42, 43)
+) -> DataFrame:
+    """Train and register a model per seed; list the stored registry with every model's metrics."""
+    folder = out_dir or run_folder(spark, "training")
+    cohort = read_table(spark, data_dir, "training_cohort")
+    registry = ModelRegistry(spark, f"{folder}/registered_models.parquet")
+    registry.adopt(read_table(spark, data_dir, "registered_models"))
+    for seed in seeds:
+        split = SplitSettings(seed=seed)
+        train_and_register(cohort, f"{folder}/model", f"{folder}/runs", registry, split)
+
+    models = all_models(registry.read())
+    scores = score_with_each(cohort, models, "model_version bigint", [LABEL])
+    measured = classification_metrics(scores, LABEL, ["model_version"])
+    measured = measured.select("model_version", "row_count", "accuracy", "f1", "roc_auc", "pr_auc")
+    listed = registry.read().withColumn("in_service", F.col("model_version") == max(models))
+    return listed.drop("experiment").join(measured, "model_version")
 
 
 def logreg_fit(spark: SparkSession, data_dir: str) -> DataFrame:

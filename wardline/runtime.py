@@ -76,18 +76,21 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def run_together(*actions: Callable[[], Any]) -> list[Any]:
+def run_together(*actions: Callable[[], Any], at_once: int = _MAX_CONCURRENT_ACTIONS) -> list[Any]:
     """Run independent Spark actions side by side, so that one's tail does not idle the cluster."""
     spark = SparkSession.active()
-    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
-def map_together(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+def map_together(
+    action: Callable[[Item], Result], items: Iterable[Item], at_once: int = _MAX_CONCURRENT_ACTIONS
+) -> dict[Item, Result]:
     """Run ``action`` on every item side by side, and return the results by item."""
     items = list(items)
-    return dict(zip(items, run_together(*(partial(action, item) for item in items))))
+    results = run_together(*(partial(action, item) for item in items), at_once=at_once)
+    return dict(zip(items, results))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

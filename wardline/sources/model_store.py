@@ -7,11 +7,48 @@ from pyspark.sql import functions as F
 
 from wardline.operators.encoding import CategoricalInput, Encoding, NumericInput
 from wardline.operators.model import ModelMetadata, RiskModel
+from wardline.runtime import small_frame
+from wardline.schemas import FIXED_SCHEMAS
 from wardline.sources.storage import Storage
+from wardline.sources.tables import parquet_writer, read_parquet
 
-# Models that are compared travel with every task, so their number is checked.
 MAX_COMPARED_MODELS = 1000
 
+_REGISTRY_SCHEMA = FIXED_SCHEMAS["registered_models"]
+
+
+class ModelRegistry:
+    """A stored ``registered_models`` table, with a folder per version, for one writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._storage = Storage(spark)
+        self._folder = folder
+
+    def read(self) -> DataFrame:
+        if not self._storage.exists(self._folder):
+            return small_frame(self._spark, [], _REGISTRY_SCHEMA)
+        stored = read_parquet(self._spark, self._folder, _REGISTRY_SCHEMA)
+        return stored.select("model_version", *stored.drop("model_version").columns)
+
+    def adopt(self, models: DataFrame) -> None:
+        """Copy those rows of another such table whose versions are not here yet."""
+        new = models.join(self.read().select("model_version"), "model_version", "left_anti")
+        parquet_writer(new, dynamic=True).partitionBy("model_version").save(self._folder)
+
+    def register(self, model_dir: str) -> int:
+        """Give a completely saved model the next version, unless its run has one. Returns it."""
+        model = load_model(self._spark, model_dir)
+        if not model.metadata.run_id:
+            raise ValueError(f"The model at {model_dir} has no run id to be registered under")
+        version = F.col("model_version")
+        of_run = F.max(F.when(F.col("run_id") == model.metadata.run_id, version))
+        known, following = self.read().agg(of_run, F.zeroifnull(F.max(version)) + 1).first()
+        if known is not None:
+            return known
+        self.adopt(small_frame(self._spark, [_registry_row(model, following)], _REGISTRY_SCHEMA))
+        return following
+
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     """Write ``model.json`` (encoding and coefficients) and ``metadata.json`` into ``folder``."""
@@ -22,9 +59,22 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     storage.write_json(f"{folder}/metadata.json", asdict(model.metadata) | {"model_path": path})
 
 
+def run_model_dir(root: str, run_id: str) -> str:
+    """The folder under a model root that belongs to one training run alone."""
+    return f"{root}/run-{run_id}"
+
+
+def mark_newest(spark: SparkSession, root: str, run_id: str) -> None:
+    """Make a completely saved run the one that loading ``root`` gives, in one atomic step."""
+    storage = Storage(spark)
+    storage.make_folder(f"{root}/_runs/{len(storage.find(root, '_runs/*')):08d}-{run_id}")
+
+
 def load_model(spark: SparkSession, folder: str) -> RiskModel:
-    """Read a saved model. It must exist, but its metadata may be missing."""
+    """Read a saved model, or a model root's newest. It must exist, but may lack its metadata."""
     storage = Storage(spark)
+    if finished := storage.find(folder, "_runs/*"):
+        folder = run_model_dir(folder, finished[-1].rpartition("-")[2])
     stored = storage.read_json(storage.require(f"{folder}/model.json", "model"))
     metadata = ModelMetadata()
     if storage.exists(f"{folder}/metadata.json"):
@@ -46,14 +96,30 @@ def model_in_service(registry: DataFrame) -> RiskModel:
     return newest_models(registry, 1)[0]
 
 
-def all_models(registry: DataFrame) -> dict[int, RiskModel]:
-    """Every registered model by its version."""
-    models = newest_models(registry, MAX_COMPARED_MODELS + 1)
-    if len(models) > MAX_COMPARED_MODELS:
-        raise ValueError(f"Filter the registry down to at most {MAX_COMPARED_MODELS} models")
+def all_models(registry: DataFrame, max_models: int = MAX_COMPARED_MODELS) -> dict[int, RiskModel]:
+    """Every registered model by its version.
+
+    Compared models travel with every task, so more than ``max_models`` of them are an error.
+    """
+    models = newest_models(registry, max_models + 1)
+    if len(models) > max_models:
+        raise ValueError(f"Over {max_models} models are registered; filter or raise max_models")
     return {model.metadata.model_version: model for model in models}
 
 
+def _registry_row(model: RiskModel, version: int) -> tuple:
+    about, encoding = model.metadata, model.encoding
+    numeric = [asdict(entry) | {"weight": w} for entry, w in zip(encoding.numeric, model.weights)]
+    fills = [(entry.feature, entry.fill) for entry in encoding.categorical]
+    terms = [
+        (entry.feature, category, model.weights[slot])
+        for entry, slots in encoding.category_slots()
+        for category, slot in zip(entry.categories, slots)
+    ]
+    described = (version, about.run_id, about.experiment, about.target_col, about.feature_cols)
+    return *described, model.intercept, numeric, fills, terms
+
+
 def _metadata(values: dict) -> ModelMetadata:
     features = values.get("feature_cols")
     return ModelMetadata(

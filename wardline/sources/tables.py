@@ -25,9 +25,14 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
     return spark.read.schema(StructType(fields)).parquet(location)
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table lies: in the data folder, unless ``spark.wardline.table.<name>`` is set."""
+    return spark.conf.get(f"spark.wardline.table.{name}", None) or f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", FIXED_SCHEMAS.get(name))
+    return read_parquet(spark, table_path(spark, data_dir, name), FIXED_SCHEMAS.get(name))
 
 
 def read_tables(
@@ -62,7 +67,7 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a data folder as a stream of its files, present and future."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", STREAM_SCHEMAS[name])
+    return stream_files(spark, table_path(spark, data_dir, name), STREAM_SCHEMAS[name])
 
 
 def stream_files(
