@@ -5,6 +5,9 @@ import re
 import pytest
 
 from tests.support import SHUFFLE_ONLY, session_settings
+from wardline.operators import skew, timelines
+from wardline.operators.ordered import CHUNK
+from wardline.operators.privacy_audits import suspect_substrings
 from wardline.plans import deliveries, features, privacy, readmissions, scoring, site_drops
 
 # The most shuffles that each query may take when nothing is broadcast.
@@ -25,7 +28,23 @@ SHUFFLE_BUDGETS = {
 
 
 @pytest.fixture
-def plan_of(spark, tiny_dir, capsys):
+def hot_keys(monkeypatch):
+    """Lets the keys of small tables count as hot."""
+    monkeypatch.setattr(skew, "ROWS_PER_LANE", 10)
+    monkeypatch.setattr(skew, "ESTIMATE_FRACTION", 1.0)
+
+
+@pytest.fixture
+def plan_of(spark, tiny_dir, capsys, monkeypatch):
+    """The plans of a query's result and of everything that it stores on the way."""
+    frame_type = type(spark.range(0))
+
+    def explained_checkpoint(rows, checkpoint=frame_type.checkpoint):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explained_checkpoint)
+
     def explain(query):
         with session_settings(spark, SHUFFLE_ONLY):
             query(spark, tiny_dir).explain("formatted")
@@ -54,6 +73,55 @@ def test_scans_read_only_the_columns_in_use(plan_of, query, columns):
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
+@pytest.mark.parametrize(
+    "query, tables",
+    [
+        (features.vitals_at_discharge, ["encounters", "observations"]),
+        (features.discharge_time_features, ["conditions", "encounters"]),
+    ],
+)
+def test_with_a_hot_patient_each_table_is_still_scanned_once(plan_of, hot_keys, query, tables):
+    plan = plan_of(query)
+    assert "rangepartitioning" in plan
+    assert sorted(re.findall(r"Location: .*/(\w+)\.parquet", plan)) == tables
+
+
+def test_stays_under_a_placeholder_date_are_shared_out(spark, hot_keys, monkeypatch):
+    encounters = spark.range(4000).selectExpr(
+        "'shared' AS patient",
+        "'1900-01-01' AS start_time",
+        "timestamp_seconds(id) AS stop_time",
+    )
+    conditions = encounters.limit(1).selectExpr("patient", "'1950-01-01' AS start_date")
+    chunk_sizes, sweep = [], timelines.with_running
+
+    def measured_sweep(rows, *arguments, **measures):
+        chunk_sizes.extend(row["count"] for row in rows.groupBy(CHUNK).count().collect())
+        return sweep(rows, *arguments, **measures)
+
+    monkeypatch.setattr(timelines, "with_running", measured_sweep)
+    with session_settings(spark, SHUFFLE_ONLY):
+        stays = timelines.features_at_discharge(encounters, conditions)
+        assert stays.groupBy("prior_encounters", "condition_count").count().first() == (0, 1, 4000)
+    assert max(chunk_sizes) < sum(chunk_sizes) / 5
+
+
+def test_a_shared_record_sends_hardly_any_unmatched_substring_to_a_shuffle(spark, capsys):
+    # The numbers are made up for the test.
+    number = "binary(format_string('555-%04d', id))"
+    identifiers = spark.range(500).selectExpr("'shared' AS patient", f"{number} AS value")
+    prose = "binary(sha2(string(id), 512) || ' ')"
+    texts = spark.range(400, 600).selectExpr(
+        "'shared' AS patient", f"{prose} || {number} AS text", "'202501' AS drop_month"
+    )
+    with session_settings(spark, SHUFFLE_ONLY):
+        suspects = suspect_substrings(texts, identifiers)
+        suspects.explain()
+        assert suspects.join(identifiers, ["patient", "value"]).count() == 100
+        assert suspects.count() < 110
+    assert capsys.readouterr().out.count("Range (400, 600") == 1
+
+
 def test_filters_reach_the_scans(plan_of):
     assert plan_of(deliveries.snapshot_as_of).count("LessThanOrEqual(drop_month,202507)") == 4
     assert "EqualTo(category,vital-signs)" in plan_of(features.vitals_at_discharge)

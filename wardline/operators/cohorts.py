@@ -92,7 +92,8 @@ def rates_by_discharge_month(
     trailing_rate = F.sum("readmitted_stays").over(trailing) / F.sum("stay_count").over(trailing)
     length = elapsed_days("start_ts", "stop_ts")
     every_stay = stays.distinct_stays(encounters, rule).withColumn("los_days", length)
-    readmitted = stays.readmitted_stays(encounters, rule).withColumn(LABEL, F.lit(1))
+    qualifying = stays.qualifying_stays(encounters, rule)
+    readmitted = stays.readmitted_stays(qualifying, rule).withColumn(LABEL, F.lit(1))
     return (
         stack([every_stay, readmitted])
         .groupBy(month)

@@ -101,8 +101,13 @@ def top_rows(
 ) -> DataFrame:
     """The first ``count`` rows of each key along ``order``, with their rank from 1.
 
-    This needs no chunks: for a count of up to 1000, Spark trims each task's rows before it
-    shuffles them.
+    Each input partition is trimmed before a key's rows meet; for a small count, by Spark itself.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank_as, rank).where(F.col(rank_as) <= count)
+
+    def first_of(candidates: DataFrame, *parts: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*parts).orderBy(*order))
+        return candidates.withColumn(rank_as, rank).where(F.col(rank_as) <= count)
+
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_of(rows.withColumn(CHUNK, F.spark_partition_id()), *keys, CHUNK).drop(CHUNK)
+    return first_of(rows, *keys)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import stack
 from wardline.functions.times import period_number, time_column
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.skew import Lookup
@@ -16,6 +17,9 @@ AUDITED_IDENTIFIERS = ("id", "ssn", "phone", "last_name")
 
 # Up to this many identifier values are tried one by one on each text of their patient.
 _FEW_VALUES = 64
+# The size of the bitmaps that Spark aggregates.
+_SIEVE_BITS = 1 << 15
+_OPENING_BYTES = 3
 
 
 def identifier_leaks(
@@ -30,13 +34,17 @@ def identifier_leaks(
         .withColumn("patient", F.col("id"))
         .unpivot("patient", list(kinds), "identifier_kind", "value")
         .where(F.col("value") != "")
+        .withColumn("value", F.col("value").cast("binary"))
         .distinct()
     )
-    texts = observations.select("patient", "obs_value", "drop_month").dropna()
-    # The identifiers are needed several times, but only the findings may reach storage.
-    with cached(identifiers):
+    # Bytes, because cutting a string at a character position has to scan it from the start.
+    texts = observations.selectExpr("patient", "binary(obs_value) AS text", "drop_month").dropna()
+    # Both tables are needed several times, but only the findings may reach storage.
+    with cached(identifiers), cached(suspect_substrings(texts, identifiers)) as suspects:
+        matches = Lookup(identifiers, ["patient", "value"]).join(suspects, "inner")
         return materialize(
-            _find_leaks(texts, identifiers)
+            matches.drop("value")
+            .distinct()
             .groupBy("patient", "identifier_kind")
             .agg(F.sum("copies").alias("leaking_rows"), F.min("drop_month").alias("first_month"))
             .select(key.token("patient").alias("patient_token"), "*")
@@ -91,64 +99,60 @@ def offset_exposure(masked: Tables, key: Pseudonymizer) -> DataFrame:
     )
 
 
-def _find_leaks(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """One row per leaking text and kind, with the number of ``copies`` that it stands for.
+def suspect_substrings(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """In one scan, the distinct substrings of each text that may be its patient's identifiers.
 
-    A shared record can gather any number of values, and trying each on every text would be
-    quadratic. Such patients are matched by a join on substrings, with the same result.
+    A patient's few values are tried one by one. A shared record can gather any number, which would
+    make that quadratic. Its texts are sieved instead: a substring of a value's length passes only
+    if the hashes of its opening and of its whole are those of some value.
     """
     crowded = identifiers.groupBy("patient").count().where(F.col("count") > _FEW_VALUES)
-    if crowded.isEmpty():
-        return _search_each_value(texts, identifiers)
     shared = Lookup(crowded, ["patient"])
-    return _search_each_value(texts, shared.join(identifiers, "left_anti")).unionByName(
-        _join_on_substrings(texts, shared.join(identifiers, "left_semi"))
+    value, text = F.col("value"), F.col("text")
+    few = shared.join(identifiers, "left_anti").groupBy("patient")
+    many = shared.join(identifiers, "left_semi").groupBy("patient")
+    clues = stack(
+        [
+            few.agg(F.collect_set("value").alias("own")),
+            many.agg(
+                F.collect_set(F.length("value")).alias("widths"),
+                _sieve(_opening(value)).alias("openings"),
+                _sieve(value).alias("wholes"),
+            ),
+        ]
     )
 
+    def sieved(width: Column) -> Column:
+        def passes(start: Column) -> Column:
+            piece = F.substr(text, start, width)
+            return _passes("wholes", piece) & _passes("openings", _opening(piece))
+
+        starts = F.filter(F.sequence(F.lit(1), F.length(text) - width + 1), passes)
+        return F.transform(starts, lambda start: F.substr(text, start, width))
 
-def _search_each_value(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
-    own = identifiers.groupBy("patient").agg(
-        F.collect_list(F.struct("identifier_kind", "value")).alias("own"),
-        F.min(F.octet_length("value")).alias("shortest"),
+    fitting = F.filter("widths", lambda width: width <= F.length(text))
+    suspects = F.coalesce(
+        F.filter("own", lambda own: F.contains(text, own)),
+        F.array_distinct(F.flatten(F.transform(fitting, sieved))),
     )
-    found = F.filter("own", lambda identifier: F.col("obs_value").contains(identifier["value"]))
-    return (
-        Lookup(own, ["patient"])
-        .join(texts, "inner")
-        .where(F.octet_length("obs_value") >= F.col("shortest"))
-        .select(
-            "patient",
-            F.explode(F.array_distinct(found["identifier_kind"])).alias("identifier_kind"),
-            F.lit(1).alias("copies"),
-            "drop_month",
-        )
+    found = Lookup(clues, ["patient"]).join(texts, "inner").withColumn("value", F.explode(suspects))
+    return found.groupBy("patient", F.sha2(text, 256).alias("text_id"), "value").agg(
+        F.count("*").alias("copies"), F.min("drop_month").alias("drop_month")
     )
 
 
-def _join_on_substrings(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
-    # Bytes, because cutting a string at a character position has to scan it from the start.
-    identifiers = identifiers.withColumn("value", F.col("value").cast("binary"))
-    widths = identifiers.groupBy("patient").agg(F.collect_set(F.length("value")).alias("widths"))
-    substrings = (
-        Lookup(widths, ["patient"])
-        .join(texts, "inner")
-        .groupBy("patient", F.col("obs_value").cast("binary").alias("text"))
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("drop_month").alias("drop_month"),
-            F.any_value("widths").alias("widths"),
-        )
-        .withColumn("text_id", F.sha2("text", 256))
-        .withColumn("width", F.explode("widths"))
-        .where(F.col("width") <= F.length("text"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") - F.col("width") + 1)))
-        .select(
-            "patient",
-            "text_id",
-            "copies",
-            "drop_month",
-            F.substr("text", "start", "width").alias("value"),
-        )
-    )
-    matches = Lookup(identifiers, ["patient", "value"]).join(substrings, "inner")
-    return matches.drop("value").distinct().drop("text_id")
+def _opening(value: Column) -> Column:
+    return F.substring(value, 1, _OPENING_BYTES)
+
+
+def _sieve(values: Column) -> Column:
+    """An aggregate: a bitmap of fixed size, as an array of bytes, that marks the values' hashes."""
+    bitmap = F.bitmap_construct_agg(F.pmod(F.xxhash64(values), F.lit(_SIEVE_BITS)))
+    places = F.sequence(F.lit(1), F.lit(_SIEVE_BITS // 8))
+    in_hex = F.transform(places, lambda place: F.hex(F.substring(bitmap, place, 1)))
+    return F.transform(in_hex, lambda byte: F.conv(byte, 16, 10).cast("short"))
+
+
+def _passes(sieve: str, value: Column) -> Column:
+    bit = F.pmod(F.xxhash64(value), F.lit(_SIEVE_BITS)).cast("int")
+    return F.getbit(F.get(sieve, F.shiftright(bit, 3)), bit % 8) == 1

@@ -63,6 +63,12 @@ def with_times(encounters: DataFrame) -> DataFrame:
     )
 
 
+def is_stay(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> Column:
+    """Whether a row of ``with_times(encounters)`` that has a patient is a qualifying stay."""
+    is_long = elapsed_days("start_ts", "stop_ts") >= rule.min_stay_days
+    return is_inpatient() & is_long if "encounterclass" in encounters.columns else is_long
+
+
 def qualifying_stays(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> DataFrame:
     """Inpatient encounters that last long enough, with their times and ``los_days``.
 
@@ -158,10 +164,9 @@ def readmission_labels(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RU
     return summarize_periods(periods, rule=rule).select("patient", LABEL)
 
 
-def readmitted_stays(encounters: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> DataFrame:
-    """Each (patient, start, stop) that was followed by a readmission, once."""
-    periods = admission_periods(qualifying_stays(encounters, rule), rule=rule)
-    gaps = with_period_gaps(periods, ["patient"])
+def readmitted_stays(stays: DataFrame, rule: ReadmissionRule = DEFAULT_RULE) -> DataFrame:
+    """Each (patient, start, stop) of qualifying stays that was followed by a readmission, once."""
+    gaps = with_period_gaps(admission_periods(stays, rule=rule), ["patient"])
     return gaps.where(rule.is_readmission(F.col("gap_days"))).select("patient", "last_stay.*")
 
 

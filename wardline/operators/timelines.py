@@ -4,20 +4,25 @@ Joining stays to a patient's events would pair every stay with every event. Inst
 puts probes on the patient's timeline, and one sweep in time order answers all of them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import stack, with_computed
-from wardline.functions.times import add_days, elapsed_days, period_number, time_column
-from wardline.operators.ordered import CHUNK, with_running
+from wardline.functions.times import add_days, elapsed_days, time_column
+from wardline.operators.ordered import CHUNK, range_chunks, with_running
 from wardline.operators.skew import hot_keys, salted_join
 from wardline.operators.stays import (
     DEFAULT_RULE,
     STAY_KEY,
     ReadmissionRule,
     distinct_stays,
+    is_stay,
     readmitted_stays,
+    with_times,
 )
+from wardline.runtime import materialize
 from wardline.schemas import LABEL
 
 _PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
@@ -33,7 +38,12 @@ def features_at_discharge(
     lookback_days: int = 365,
 ) -> DataFrame:
     """Per distinct stay: its label, and features that use nothing dated after its discharge."""
-    probes = distinct_stays(encounters, rule).select(
+    # The one scan of the encounters. Only a stay keeps its stop.
+    timed = with_times(encounters.where(F.col("patient").isNotNull())).dropna(subset="start_ts")
+    stay_stop = F.when(is_stay(encounters, rule), F.col("stop_ts")).alias("stop_ts")
+    visits = materialize(timed.groupBy("patient", "start_ts", stay_stop).count())
+    stays = visits.dropna(subset="stop_ts").select(*STAY_KEY)
+    probes = stays.select(
         *STAY_KEY,
         F.inline(
             F.array(
@@ -43,19 +53,12 @@ def features_at_discharge(
             )
         ),
     )
-    events = (
-        _dated(encounters, "start_time", is_encounter=F.lit(True))
-        .unionByName(_dated(conditions, "start_date", is_encounter=F.lit(False)))
-        .groupBy("patient", "at")
-        .agg(
-            F.count_if("is_encounter").alias("encounters"),
-            F.count_if(~F.col("is_encounter")).alias("conditions"),
-            F.lit(_EVENT).alias("turn"),
-        )
-    )
-    hot = _hot_patients(encounters, conditions)
+    starts = visits.selectExpr("patient", "start_ts AS at", "stop_ts", "count AS encounters")
+    diagnoses = _dated(conditions, "start_date").groupBy("patient", "at")
+    events = stack([starts, diagnoses.agg(F.count("*").alias("conditions"))])
+    timeline = stack([events.withColumn("turn", F.lit(_EVENT)), probes])
     swept = with_running(
-        _split_hot(stack([events, probes]), hot),
+        _split_hot(timeline, ["patient"], _hot_patients(visits, conditions)),
         ["patient"],
         ["at", "turn"],
         sums={"encounters_so_far": F.col("encounters"), "conditions_so_far": F.col("conditions")},
@@ -66,7 +69,7 @@ def features_at_discharge(
         return F.max(F.when(F.col("probe") == probe, F.col(measure)))
 
     prior = seen("admission", "encounters_so_far")
-    readmitted = readmitted_stays(encounters, rule).withColumn(LABEL, F.lit(1))
+    readmitted = readmitted_stays(stays, rule).withColumn(LABEL, F.lit(1))
     return (
         stack([swept.where(F.col("probe").isNotNull()), readmitted])
         .groupBy(*STAY_KEY)
@@ -90,17 +93,22 @@ def last_vitals(
         & F.col("code").isNotNull()
         & F.col("obs_value").rlike(_PLAIN_DECIMAL)
     )
-    readings = (
+    readings = materialize(
         _dated(vitals, "obs_time", code=F.col("code"), value=F.col("obs_value").try_cast("double"))
         .groupBy("patient", "code", "at")
         .agg(F.max("value").alias("value"), F.lit(_EVENT).alias("turn"))
     )
-    hot = _hot_patients(encounters, observations)
-    signs_taken = vitals.select("patient", "code").distinct()
-    probes = salted_join(distinct_stays(encounters, rule), signs_taken, ["patient"], hot, "inner")
-    probes = probes.withColumns({"at": F.col("stop_ts"), "turn": F.lit(_AFTER)})
+    hot = _hot_patients(encounters, readings)
+    signs = readings.groupBy("patient", "code").agg(
+        F.min("at").alias("first_taken"), F.max("at").alias("last_taken")
+    )
+    probes = (
+        salted_join(distinct_stays(encounters, rule), signs, ["patient"], hot, "inner")
+        .where("start_ts <= last_taken AND first_taken <= stop_ts")
+        .select(*STAY_KEY, "code", F.col("stop_ts").alias("at"), F.lit(_AFTER).alias("turn"))
+    )
     swept = with_running(
-        _split_hot(stack([readings, probes]), hot),
+        _split_hot(stack([readings, probes]), ["patient", "code"], hot),
         ["patient", "code"],
         ["at", "turn"],
         maxima={"latest": F.when(F.col("turn") == _EVENT, F.struct("at", "value"))},
@@ -127,9 +135,16 @@ def _hot_patients(*tables: DataFrame) -> dict[tuple, int]:
     return hot_keys(patients.where(F.col("patient").isNotNull()), ["patient"])
 
 
-def _split_hot(timeline: DataFrame, hot: dict[tuple, int]) -> DataFrame:
-    """Cut the timelines of hot patients into chunks of a day, and leave all others whole."""
+def _split_hot(timeline: DataFrame, keys: Sequence[str], hot: dict[tuple, int]) -> DataFrame:
+    """Cut the timelines of hot patients into chunks of equal size, and leave all others whole.
+
+    The cuts also part the stays that share an instant, as under a placeholder date. The timeline
+    is stored on the way, because chunks are swept twice.
+    """
     if not hot:
         return timeline
+    chunks = range_chunks(timeline, [*keys, "at", "turn", "start_ts", "stop_ts"])
+    if CHUNK not in chunks.columns:
+        return chunks
     is_hot = F.col("patient").isin([patient for (patient,) in hot])
-    return timeline.withColumn(CHUNK, F.when(is_hot, F.zeroifnull(period_number("at"))))
+    return chunks.withColumn(CHUNK, F.when(is_hot, F.col(CHUNK)))
