@@ -5,8 +5,8 @@ import os
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
+from tests.support import SECRET
 from wardline.functions.tokens import SECRET_VARIABLE, Pseudonymizer
-from wardline.plans.common_sql import CHECK_SECRET
 from wardline.session import build_session
 
 
@@ -14,6 +14,10 @@ from wardline.session import build_session
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run many short jobs, which end before fully optimised code would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -26,7 +30,7 @@ def spark():
 @pytest.fixture(scope="session", autouse=True)
 def secret():
     with pytest.MonkeyPatch.context() as patch:
-        patch.setenv(SECRET_VARIABLE, CHECK_SECRET)
+        patch.setenv(SECRET_VARIABLE, SECRET)
         yield
 
 

@@ -1,5 +1,6 @@
 """Helpers for comparing results."""
 
+import hmac
 import math
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -8,6 +9,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
+from wardline.plans.common_sql import with_secret
+
+# Made up for the tests.
+SECRET = "unit-test-secret"
+
 _SPARK_TYPE_NAMES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -29,7 +35,14 @@ def run_sql(statement, data_dir):
     for path in Path(data_dir).glob("*.parquet"):
         files = f"{path}/*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-    return connection.sql(statement)
+    return connection.sql(with_secret(statement, SECRET))
+
+
+def write_files(folder, texts):
+    """Write ``texts`` by their paths under ``folder``."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
 
 
 def rows_of(frame):
@@ -37,6 +50,15 @@ def rows_of(frame):
     return _sorted_rows(frame.toArrow())
 
 
+def in_order(rows):
+    """Tuples in the order that ``rows_of`` gives them."""
+    return sorted(rows, key=_sort_key)
+
+
+def token_of(raw_id):
+    return hmac.digest(SECRET.encode(), raw_id.encode(), "sha256").hex()
+
+
 def assert_matches_sql(frame, statement, data_dir):
     expected = run_sql(statement, data_dir)
     types = [_SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
@@ -71,7 +93,7 @@ def session_settings(spark, settings):
 
 def _sorted_rows(table):
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
-    return sorted(zip(*columns), key=_sort_key)
+    return in_order(zip(*columns))
 
 
 def _plain(value):

@@ -6,9 +6,6 @@ that they share no method with the Spark code.
 
 from wardline.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 
-# The made-up secret under which the statements give tokens and offsets. No job uses it.
-CHECK_SECRET = "unit-test-secret"
-
 CATEGORIES = ", ".join(CATEGORICAL_INPUTS)
 NUMBERS = ", ".join(NUMERIC_INPUTS)
 IN_MONTH = "regexp_full_match(drop_month, '[0-9]{6}')"
@@ -165,10 +162,15 @@ def scored(source: str, key: str = "row_no", every_model: bool = False) -> str:
         WHERE {every_model} OR model_version = {newest})"""
 
 
+def with_secret(statement: str, secret: str) -> str:
+    """``statement`` ready to run, with tokens and offsets under a secret of at most 64 bytes."""
+    key = secret.encode().ljust(64, b"\0")
+    inner, outer = (f"unhex('{bytes(byte ^ pad for byte in key).hex()}')" for pad in (0x36, 0x5C))
+    return statement.replace("$inner_key", inner).replace("$outer_key", outer)
+
+
 def _hmac(message: str) -> str:
-    key = CHECK_SECRET.encode().ljust(64, b"\0")
-    inner, outer = (bytes(byte ^ pad for byte in key).hex() for pad in (0x36, 0x5C))
-    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || {message})))"
+    return f"sha256($outer_key || unhex(sha256($inner_key || {message})))"
 
 
 DISTINCT_STAYS = f"(SELECT DISTINCT patient, start_ts, stop_ts, los_days FROM {stays()})"
