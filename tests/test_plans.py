@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import SHUFFLE_ONLY, session_settings
 from wardline.operators import skew, timelines
-from wardline.operators.ordered import CHUNK
+from wardline.operators.ordered import CHUNK, top_rows
 from wardline.operators.privacy_audits import suspect_substrings
 from wardline.plans import deliveries, features, privacy, readmissions, scoring, site_drops
 
@@ -129,3 +130,11 @@ def test_filters_reach_the_scans(plan_of):
 
 def test_a_large_state_is_trimmed_before_it_is_ranked(plan_of):
     assert "20, Partial" in plan_of(scoring.top_risk_patients)
+
+
+def test_a_long_ranking_is_trimmed_by_input_partition_first(spark, capsys):
+    rows = spark.range(5000, numPartitions=4).withColumn("state", F.expr("id % 2"))
+    ranked = top_rows(rows, ["state"], [F.desc("id")], 1001, "rank")
+    ranked.explain()
+    assert re.search(rf"hashpartitioning\(state#\w+, {CHUNK}", capsys.readouterr().out)
+    assert ranked.selectExpr("count(*)", "min(id)", "max(rank)").first() == (2002, 2998, 1001)

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from wardline.runtime import cached, materialize, run_folder, run_together, shared_folder
+from tests.support import session_settings
+from wardline.runtime import cached, materialize, run_folder, run_together, shared_folder, spread
 from wardline.session import temporary_defaults
 
 
@@ -31,6 +32,15 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert materialize(spark.range(3)).count() == 3
 
 
+def test_spreading_goes_by_splits_and_never_lowers_their_number(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    (tmp_path / "lines.txt").write_text("123456789\n" * 300 * cores)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        many_splits = spark.read.text(str(tmp_path))
+        assert spread(many_splits) is many_splits
+    assert spread(spark.read.text(str(tmp_path))).rdd.getNumPartitions() == cores
+
+
 def test_a_failing_action_is_raised_and_leaves_nothing_cached(spark):
     rows = spark.range(3)
     with pytest.raises(ZeroDivisionError), cached(rows):

@@ -87,7 +87,7 @@ def patient_histories(tables: Tables, rule: ReadmissionRule = DEFAULT_RULE) -> D
 def feature_table(histories: DataFrame, age_on: date) -> DataFrame:
     """The 17 feature columns of patient histories. Money given as text must be a decimal number."""
     as_text = [name for name, kind in histories.dtypes if name in MONEY_INPUTS and kind == "string"]
-    typed = histories.withColumns({name: decimal_number(F.col(name)) for name in as_text})
+    typed = histories.withColumns({name: _money(F.col(name)) for name in as_text})
     features = fill_absent_history(with_age(typed, age_on))
     return features.withColumnRenamed("patient", "patient_token").select(*FEATURE_COLUMNS)
 
@@ -127,6 +127,11 @@ class CohortSummary:
             )
 
 
+def _money(text: Column) -> Column:
+    # Only a NaN that was delivered as a number is stored as this text. In a site's file it is null.
+    return F.when(text == "NaN", float("nan")).otherwise(decimal_number(text))
+
+
 def _keyed_by_patient(table: DataFrame) -> DataFrame:
     if "patient" in table.columns:
         return table
