@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``: the session, what the sta
 the folder of the input tables. All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from wardline.llm.quality_rules import calibrate
 from wardline.llm.queries import PACKING_TOKENIZER
 from wardline.llm.simhash import drop_near_duplicates
 from wardline.runtime import run_folder, spread
+from wardline.session import build_session
 from wardline.sources.tables import read_table, write_parquet
 
 
@@ -53,10 +56,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, storing each result in the shared folder."""
-    folder = run_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table, and return the last one's result.
+
+    Each is stored as ``<out_dir>/<stage>``, by default in a new folder in ``spark.checkpoint.dir``.
+    """
+    folder = out_dir or run_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="the folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data, options.out)
