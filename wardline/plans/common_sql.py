@@ -7,7 +7,6 @@ that they share no method with the Spark code.
 from wardline.schemas import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 
 CATEGORIES = ", ".join(CATEGORICAL_INPUTS)
-NUMBERS = ", ".join(NUMERIC_INPUTS)
 IN_MONTH = "regexp_full_match(drop_month, '[0-9]{6}')"
 # The byte length rules out a dotted capital I, which only DuckDB lower-cases to a plain i.
 IS_INPATIENT = "(lower(encounterclass) = 'inpatient' AND strlen(encounterclass) = 9)"
