@@ -92,13 +92,19 @@ def test_masking_reads_patients_once_and_hashes_only_those_of_a_batch(
     assert masked.selectExpr("count(*)", "count(patient_token)").first() == (12, 9)
 
 
-def test_small_upserts_are_merged_without_the_large_first_one(spark, tmp_path):
+def test_small_upserts_are_merged_alone_and_a_run_expires_only_its_own(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2)
     table.upsert(spark.range(BACKLOG).withColumn("value", F.lit(0)), 0)
     for version in range(1, 6):
         written = table.upsert(spark.range(1).withColumn("value", F.lit(version)), version)
         assert written.count() == 1
     assert len(list(tmp_path.glob("versions-000000000000-*"))) == 1
+    assert len(table.superseded_folders()) == 2
+
+    left_behind = set(tmp_path.glob("versions-*"))
+    restarted = KeyedTable(spark, str(tmp_path), ["id"], max_change_sets=2)
+    restarted.upsert(written, 6)
+    assert left_behind < set(tmp_path.glob("versions-*"))
     assert rows_of(table.read().groupBy("value").count()) == [(0, BACKLOG - 1), (5, 1)]
 
 

@@ -40,6 +40,9 @@ class KeyedTable:
     short, the newest sets are merged once there are more than ``max_change_sets``. An older set
     joins them only if it is at most twice their size, so a small upsert never rewrites a large
     table. No stored folder is altered by a later upsert, so a stop loses nothing.
+
+    Merged sets stay until the next merge, for readers that are still at work. They are then removed
+    if this run wrote them; those of earlier runs are left to a retention job.
     """
 
     def __init__(
@@ -93,6 +96,8 @@ class KeyedTable:
         return [run.folder for run in older if run not in needed]
 
     def _merge_newest(self, runs: list[_Run]) -> None:
+        for folder in self.superseded_folders():
+            self._storage.remove_if_own(folder)
         sizes = [self._storage.size(run.folder) for run in runs]
         start = len(runs) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
@@ -101,6 +106,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Run:
         folder = f"{self._folder}/versions-{first:012d}-{last:012d}"
+        self._storage.make_own_folder(folder)
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         parquet_writer(rows).partitionBy(*self._partition_by).save(folder)

@@ -42,6 +42,7 @@ class Storage:
         self._jvm = spark.sparkContext._jvm
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
@@ -80,14 +81,26 @@ class Storage:
         system, location = self._locate(path)
         system.mkdirs(location)
 
+    def make_own_folder(self, path: str) -> None:
+        """Make a folder that ``remove_if_own`` may remove, unless it was there before."""
+        if not self.exists(path):
+            self.make_folder(path)
+            self._own_folders.add(self.plain(path))
+
+    def remove_if_own(self, path: str) -> None:
+        """Remove a folder if this very object made it, and leave any other alone."""
+        if self.plain(path) in self._own_folders:
+            self._own_folders.remove(self.plain(path))
+            system, location = self._locate(path)
+            system.delete(location, True)
+
     @contextmanager
     def new_folder(self, parent: str) -> Iterator[str]:
         """A new, uniquely named folder in ``parent``. It is removed if the block ends normally."""
         path = f"{parent}/{uuid.uuid4().hex}"
-        self.make_folder(path)
+        self.make_own_folder(path)
         yield path
-        system, location = self._locate(path)
-        system.delete(location, True)
+        self.remove_if_own(path)
 
     def lines(self, path: str) -> Iterator[str]:
         """The lines of a UTF-8 file, fetched only as far as the caller reads."""
