@@ -111,10 +111,12 @@ def suspect_substrings(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
     value, text = F.col("value"), F.col("text")
     few = shared.join(identifiers, "left_anti").groupBy("patient")
     many = shared.join(identifiers, "left_semi").groupBy("patient")
+    shortest = F.min(F.length(value)).alias("shortest")
     clues = stack(
         [
-            few.agg(F.collect_set("value").alias("own")),
+            few.agg(shortest, F.collect_set("value").alias("own")),
             many.agg(
+                shortest,
                 F.collect_set(F.length("value")).alias("widths"),
                 _sieve(_opening(value)).alias("openings"),
                 _sieve(value).alias("wholes"),
@@ -135,7 +137,8 @@ def suspect_substrings(texts: DataFrame, identifiers: DataFrame) -> DataFrame:
         F.filter("own", lambda own: F.contains(text, own)),
         F.array_distinct(F.flatten(F.transform(fitting, sieved))),
     )
-    found = Lookup(clues, ["patient"]).join(texts, "inner").withColumn("value", F.explode(suspects))
+    searched = Lookup(clues, ["patient"]).join(texts, "inner").where("length(text) >= shortest")
+    found = searched.withColumn("value", F.explode(suspects))
     return found.groupBy("patient", F.sha2(text, 256).alias("text_id"), "value").agg(
         F.count("*").alias("copies"), F.min("drop_month").alias("drop_month")
     )
