@@ -16,7 +16,7 @@ def odd_rows():
     shared = prose(random, 120)
     texts = [
         *(None, "", " \t\r\n", "one", "Two  WORDS", "a b a b a b a", "x" * 20_000),
-        "ÀÉ İstanbul ΣΑΣ e\u0301 \u0301x\xa0y \xa0 z\u2003\u3000w \U0001f600 \x00 \x1c\x85 it's 'll",
+        "ÀÉ İz ΣΑΣ e\u0301 \u0301x\xa0y \xa0 z\u2003\u3000w \U0001f600 \x00 \x1c\x85 it's 'll",
         " lead\n\nline\nline\n \n \nline \r\n<|endoftext|> x<|startoftext|>  # *|\v\f end ",
         *(shared, shared, shared.upper(), f"{shared} more", prose(random, 40_000)),
         *(prose(random, random.randrange(1, 900)) for _ in range(40)),
