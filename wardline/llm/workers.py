@@ -82,14 +82,26 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(function, schema)
 
 
+def leading_texts(docs: DataFrame, text: str, count: int) -> DataFrame:
+    """The bytes of the first ``count`` texts, in one task: a sample that costs no full scan.
+
+    The limit has to be Spark's own, as a task goes on reading after its Python code has stopped.
+    """
+    return docs.select(text_bytes(text).alias("text")).coalesce(1).limit(count)
+
+
 def over_slices(
-    spark: SparkSession, text: str, function: Callable[[pa.Array], pa.Array], returns: str
+    spark: SparkSession,
+    text: str,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    max_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column that ``function`` computes from bounded slices of the bytes of a text column."""
     ship_package(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(texts)])
+        return pa.concat_arrays([function(part) for part in slices(texts, max_bytes)])
 
     return F.arrow_udf(apply, returns)(text_bytes(text))
 
