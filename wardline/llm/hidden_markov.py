@@ -2,23 +2,27 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from wardline.llm.training import add_by_row
-
 # The share of each state's emissions that follows the overall frequencies, so that none is zero.
 _BACKGROUND_SHARE = 0.02
 _PRIOR_MOVES = 0.01
 _INITIAL_STAY = 0.9
 
 
+class Sequences(NamedTuple):
+    """Stretches of one array of ``symbols``, none of them empty."""
+
+    symbols: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """``start[state]``, ``transition[state, next state]`` and ``emission[symbol, state]``.
-
-    Sequences are given as one array of ``symbols`` and the rising ``bounds`` between them.
-    """
+    """``start[state]``, ``transition[state, next state]`` and ``emission[symbol, state]``."""
 
     start: np.ndarray
     transition: np.ndarray
@@ -50,38 +54,37 @@ class HiddenMarkovModel:
         parts = (self.start, self.transition, self.emission)
         return HiddenMarkovModel(*(part.astype(np.float32) for part in parts))
 
-    def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, sequences: Sequences) -> np.ndarray:
         """The exact log probability of each sequence, summed over all paths of states."""
-        totals = np.zeros(len(bounds) - 1)
-        for running, _, _, scale in self._forward(symbols, bounds):
+        totals = np.zeros(len(sequences.starts))
+        for running, _, _, scale in self._forward(sequences):
             totals[running] += np.log10(scale[:, 0])
         return totals
 
-    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def expected_counts(self, sequences: Sequences) -> np.ndarray:
         """Expected starts (one row), transitions (a row per state) and emissions (per symbol)."""
-        _, seen, posteriors, scales = zip(*self._forward(symbols, bounds))
-        moves = np.zeros(self.transition.shape)
-        ahead = posteriors[0][:0]
-        for step in reversed(range(len(seen))):
-            alpha = posteriors[step]
-            beta = ahead @ self.transition.T
-            moves += alpha[: len(beta)].T @ ahead
-            ahead = self.emission.take(seen[step], axis=0) / scales[step]
+        moves, emitted = np.zeros(self.transition.shape), np.zeros_like(self.emission, order="C")
+        cells = np.arange(emitted.size).reshape(emitted.shape)
+        backwards, ahead = self.transition.T.copy(), emitted[:0]
+        for _, seen, shares, scale in reversed(list(self._forward(sequences))):
+            beta = ahead @ backwards
+            moves += shares[: len(beta)].T @ ahead
+            ahead = self.emission.take(seen, axis=0)
+            ahead /= scale
             # The sequences beyond these end at this step, where their backward value is 1.
             ahead[: len(beta)] *= beta
-            alpha[: len(beta)] *= beta
-        by_state = np.concatenate([posterior.T.copy() for posterior in posteriors], axis=1)
-        emitted = add_by_row(np.concatenate(seen, dtype=np.intp), by_state.T, len(self.emission))
-        return np.vstack([posteriors[0].sum(axis=0), moves * self.transition, emitted])
+            shares[: len(beta)] *= beta
+            np.add.at(emitted.ravel(), cells.take(seen, axis=0).ravel(), shares.ravel())
+        return np.vstack([shares.sum(axis=0), moves * self.transition, emitted])
 
-    def _forward(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+    def _forward(self, sequences: Sequences) -> Iterator[tuple]:
         """For each step: the sequences still running, their symbols, state shares and scales.
 
         The shares are scaled to sum to 1, so a scale is the symbol's probability given all before.
         """
-        lengths = np.diff(bounds)
+        symbols, starts, lengths = sequences
         longest_first = np.argsort(-lengths, kind="stable")
-        starts = bounds[longest_first]
+        starts = starts[longest_first]
         running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
         predicted, ones = self.start[None, :], np.ones_like(self.start)[:, None]
         for step, count in enumerate(running.tolist()):

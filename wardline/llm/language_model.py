@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import column
 from wardline.llm.frames import stored
-from wardline.llm.hidden_markov import HiddenMarkovModel
+from wardline.llm.hidden_markov import HiddenMarkovModel, Sequences
 from wardline.llm.training import sum_over_partitions
 from wardline.llm.workers import (
     Batches,
@@ -43,7 +43,10 @@ PSEUDO_COUNT = 0.1
 _ENDING_BYTES = 3
 _ENDINGS = 1021
 _SYMBOL_TYPE = np.dtype("<u2")
-_TRELLIS_TOKENS = 1 << 18
+_TRELLIS_TOKENS = 1 << 19
+# Texts are scored side by side for as many steps as the longest has, so many are taken at a time.
+_SCORED_BYTES = 32 << 20
+_LONGEST_LISTED = 64
 _MAP_SIDE_TERMS = "n_tokens long, base double, score double, unlisted array<binary>"
 
 
@@ -110,7 +113,8 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         model = spark.sparkContext.broadcast((self.chain, self.lexicon))
-        terms = over_slices(spark, text_col, partial(_map_side_terms, model=model), _MAP_SIDE_TERMS)
+        of_texts = partial(_map_side_terms, model=model)
+        terms = over_slices(spark, text_col, of_texts, _MAP_SIDE_TERMS, _SCORED_BYTES)
         scored = docs.select(column(id_col).alias("id"), terms.alias("terms"))
         scored = scored.select("id", "terms.*", F.monotonically_increasing_id().alias("row"))
         scored = stored(scored, "language-scores")
@@ -161,8 +165,8 @@ def fit_language_model(
     totals = np.zeros((2, _ENDINGS), np.int64)
     for ending, *sizes in vocabulary.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
         totals[:, ending] = sizes
-    frequent = vocabulary.orderBy(F.desc("count"), "token").limit(max(listed_tokens, own_symbols))
-    lexicon = _lexicon(frequent.toArrow(), *totals, own_symbols, min_count)
+    frequent = _most_frequent(vocabulary, max(listed_tokens, own_symbols))
+    lexicon = _lexicon(frequent, *totals, own_symbols, min_count)
 
     encode = partial(_symbol_sequences, lexicon=spark.sparkContext.broadcast(lexicon))
     sequences = materialize(map_batches(texts, encode, "symbols binary"))
@@ -177,6 +181,18 @@ def fit_language_model(
     return LanguageModel(chain, lexicon, vocabulary, *totals.sum(axis=1).tolist())
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """Up to ``limit`` short tokens by falling count. Tokens of equal count are in or out together.
+
+    The cut is found among the distinct counts, of which n tokens have fewer than √(2n).
+    """
+    short = vocabulary.where(F.length("token") <= _LONGEST_LISTED)
+    at_least = F.sum(F.count("*")).over(Window.orderBy(F.desc("count"))).alias("at_least")
+    too_many = short.groupBy("count").agg(at_least).where(F.col("at_least") > limit)
+    listed = short.where(F.col("count") > too_many.agg(F.zeroifnull(F.max("count"))).first()[0])
+    return listed.toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _lexicon(
     frequent: pa.Table, tokens: np.ndarray, distinct: np.ndarray, own_symbols: int, min_count: int
 ) -> Lexicon:
@@ -209,24 +225,37 @@ def _expected_counts(batches: Batches, chain: Broadcast, window: int) -> np.ndar
     counts = np.zeros(chain.value.counts_shape)
     for batch in batches:
         content, bounds = raw_buffers(batch["symbols"])
-        symbols, bounds = content.view(_SYMBOL_TYPE), (bounds // _SYMBOL_TYPE.itemsize).tolist()
-        starts = [cut for start, stop in pairwise(bounds) for cut in range(start, stop, window)]
-        cuts = np.array([*starts, len(symbols)])
-        at_once = max(1, _TRELLIS_TOKENS // window)
-        for first in range(0, len(starts), at_once):
-            counts += chain.value.expected_counts(symbols, cuts[first : first + at_once + 1])
+        symbols, bounds = content.view(_SYMBOL_TYPE), bounds // _SYMBOL_TYPE.itemsize
+        starts = np.concatenate([np.arange(*text, window) for text in pairwise(bounds)])
+        lengths = np.diff(starts, append=len(symbols))
+        # Windows of like length go together, so that every step of a trellis is full.
+        by_length, at_once = np.argsort(lengths), max(1, _TRELLIS_TOKENS // window)
+        for some in np.split(by_length, range(at_once, len(starts), at_once)):
+            counts += chain.value.expected_counts(Sequences(symbols, starts[some], lengths[some]))
     return counts
 
 
 def _map_side_terms(texts: pa.Array, model: Broadcast) -> pa.Array:
     chain, lexicon = model.value
+    symbols, terms = zip(*(_token_terms(part, lexicon) for part in slices(texts)))
+    terms = pa.concat_batches(terms)
+    lengths = terms["n_tokens"].to_numpy()
+    sequences = Sequences(np.concatenate(symbols), np.cumsum(lengths) - lengths, lengths)
+    score = chain.log10_likelihoods(sequences) + terms["within_symbols"].to_numpy()
+    return terms.set_column(2, "score", pa.array(score)).to_struct_array()
+
+
+def _token_terms(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The symbols of all tokens, and each text's sums of what does not depend on the states."""
     tokens, bounds = tokenize(texts)
     symbols, counts = lexicon.look_up(tokens)
     base = np.add.reduceat(np.log10(counts + PSEUDO_COUNT), bounds[:-1])
-    within_symbols = base - np.add.reduceat(np.log10(lexicon.masses)[symbols], bounds[:-1])
-    score = chain.log10_likelihoods(symbols, bounds) + within_symbols
     missing = np.flatnonzero(counts == 0)
     offsets = pa.array(np.searchsorted(missing, bounds), pa.int32())
-    unlisted = pa.ListArray.from_arrays(offsets, tokens.take(missing))
-    fields = {"n_tokens": np.diff(bounds), "base": base, "score": score, "unlisted": unlisted}
-    return pa.record_batch(fields).to_struct_array()
+    terms = {
+        "n_tokens": np.diff(bounds),
+        "base": base,
+        "within_symbols": base - np.add.reduceat(np.log10(lexicon.masses)[symbols], bounds[:-1]),
+        "unlisted": pa.ListArray.from_arrays(offsets, tokens.take(missing)),
+    }
+    return symbols, pa.record_batch(terms)
