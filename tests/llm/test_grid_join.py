@@ -47,7 +47,7 @@ def test_many_blocks_with_copies_and_odd_rows_equal_all_pairs(spark):
     rows = [*zip(ids, vectors.tolist()), *enumerate(unusable, 800), *tied]
     frame = small_frame(spark, rows, SCHEMA).withColumns(dict.fromkeys(["id", "node"], F.lit("x")))
     with session_settings(spark, SHUFFLE_ONLY):
-        found = rows_of(grid_join.embedding_classes(frame, block_rows=32))
+        found = rows_of(grid_join.embedding_classes(frame, max_block_values=200))
     alone = [(number, 0, number, True) for number, _ in enumerate(unusable, 800)]
     at_threshold = [(900, 1, 900, True), (901, 1, 900, False)]
     assert found == in_order(expected_rows(ids, vectors) + alone + at_threshold)
@@ -59,7 +59,7 @@ def test_distant_intervals_are_skipped(spark):
     nodes = small_frame(spark, enumerate(circle.tolist()), "node long, vector array<double>")
     grid = Grid(grid_join.principal_axes(nodes.select("vector"), 2), 0.999)
     assert np.allclose(grid.axes[2], 0)
-    blocks = grid_join.sorted_blocks(nodes.withColumn("copies", F.lit(1)), grid, 64)
+    blocks = grid_join.sorted_blocks(nodes.withColumn("copies", F.lit(1)), grid, 64 * 3)
     assert 64 <= grid_join.close_block_pairs(blocks, grid).count() < 64 * 65 / 2 / 5
     whole = slice(0, 4096)
     assert len(list(grid.close_intervals(grid.project(circle), whole, whole))) == 2 * 16

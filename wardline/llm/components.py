@@ -1,7 +1,7 @@
 """Connected components of a graph that stays distributed.
 
 Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce and
-Beyond", 2014). The small-star step is a union-find over a bounded run of edges, which contracts
+Beyond", 2014). The small-star step is a union-find over a bounded run of edges, which merges
 everything that it sees at once and so saves most of the rounds.
 """
 
@@ -19,13 +19,12 @@ EDGE_SCHEMA = "node long, root long"
 
 def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Merge the classes of ``left`` and ``right``, where a label is a class's first position."""
-    labels = labels.copy()
     while True:
         left, right = labels[left], labels[right]
         apart = left != right
         if not apart.any():
             return labels
-        left, right = left[apart], right[apart]
+        left, right, labels = left[apart], right[apart], labels.copy()
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(jumped := labels[labels], labels):
             labels = jumped
@@ -39,7 +38,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1 << 20) -> Data
     ``edges_at_once`` of them in memory, however large a component is.
     """
 
-    def contract(batches: Batches) -> Batches:
+    def small_star(batches: Batches) -> Batches:
         held, count = [], 0
         for batch in batches:
             held.append(batch)
@@ -55,7 +54,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1 << 20) -> Data
 
     while True:
         by_node = edges.select("node", "root").repartition("node").sortWithinPartitions("node")
-        edges = materialize(map_batches(by_node, contract, EDGE_SCHEMA))
+        edges = materialize(map_batches(by_node, small_star, EDGE_SCHEMA))
         if _only_stars(edges):
             return edges
         parents = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("parent"))

@@ -30,6 +30,7 @@ THRESHOLD = 0.95
 
 # Into how many parts an interval of blocks is split.
 _FANOUT = 8
+_PAIRS_PER_CORE = 4
 # Axes are sought among this many leading components, which bounds the covariance matrix.
 _MAX_FITTED_COMPONENTS = 1024
 _PAIR = ["dims", "left", "right"]
@@ -43,7 +44,7 @@ def embedding_classes(
     vector_col: str = "embedding",
     threshold: float = THRESHOLD,
     grid_axes: int = 16,
-    block_rows: int = 4096,
+    max_block_values: int = 1 << 22,
 ) -> DataFrame:
     """One row per input row: its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -52,8 +53,8 @@ def embedding_classes(
     links reach, null if all are null, and ``kept`` tells whether that is the row's own id.
 
     A vector links with nothing if it is null, empty or zero, or holds a null, NaN or infinity.
-    Vectors of different lengths never link. ``grid_axes`` and ``block_rows`` affect only the cost:
-    a task holds two blocks, and larger blocks mean less shuffling.
+    Vectors of different lengths never link. The last two settings affect only the cost: a task
+    holds two blocks of at most ``max_block_values`` numbers, and larger blocks mean less shuffling.
     """
     if not -1 < threshold < 1:
         raise ValueError("The threshold must lie between -1 and 1")
@@ -65,7 +66,8 @@ def embedding_classes(
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
     grid = Grid(principal_axes(nodes.select("vector"), grid_axes), threshold)
-    found = materialize(_join_blocks(sorted_blocks(nodes, grid, block_rows), grid))
+    blocks = sorted_blocks(nodes, grid, _block_values(nodes, max_block_values))
+    found = materialize(_join_blocks(blocks, grid))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
     linked = nodes.join(links, "node", "left").select("node", "digest", "first_id", n_links)
@@ -106,13 +108,14 @@ def principal_axes(vectors: DataFrame, count: int) -> np.ndarray:
     return axes[:, ::-1][:, :count].copy()
 
 
-def sorted_blocks(nodes: DataFrame, grid: Grid, block_rows: int) -> DataFrame:
+def sorted_blocks(nodes: DataFrame, grid: Grid, block_values: int) -> DataFrame:
     """One row per block of the sequence of each length ``dims``, with its box and its content."""
     cell = F.arrow_udf(grid.cells, "array<int>")("vector").alias("cell")
     placed = nodes.select("node", "copies", "vector", F.size("vector").alias("dims"), cell)
     chunks = range_chunks(placed, ["dims", "cell", "node"])
     ranked = with_running(chunks, ["dims"], ["cell", "node"], sums={"rank": F.lit(1)})
-    numbered = ranked.withColumn("block", F.expr(f"(rank - 1) div {block_rows}")).drop("cell")
+    block = F.expr(f"(rank - 1) div greatest({block_values} div dims, 1)")
+    numbered = ranked.withColumn("block", block).drop("cell")
 
     def pack(members: pa.Table) -> pa.Table:
         members = members.sort_by("rank")
@@ -151,6 +154,13 @@ def close_block_pairs(blocks: DataFrame, grid: Grid) -> DataFrame:
     return pairs
 
 
+def _block_values(nodes: DataFrame, most: int) -> int:
+    """A block is sent once for each of its pairs, so make just enough pairs to occupy all cores."""
+    values = nodes.agg(F.sum(F.size("vector"))).first()[0] or 0
+    pairs = _PAIRS_PER_CORE * nodes.sparkSession.sparkContext.defaultParallelism
+    return min(values // math.isqrt(2 * pairs) + 1, most)
+
+
 def _join_blocks(blocks: DataFrame, grid: Grid) -> DataFrame:
     def join_pair(sides: pa.Table) -> pa.Table:
         return grid.join([Block.from_bytes(content.as_py()) for content in sides["content"]])
