@@ -99,6 +99,11 @@ def test_odd_rows_are_counted_without_a_shuffle_whatever_the_table(odd_docs, odd
     assert "Exchange" not in plan_text(counted)
 
 
+def test_building_the_table_costs_no_full_scan(spark):
+    docs = spark.range(10**9).selectExpr("if(id > 9999, raise_error('too far'), 'word') AS text")
+    assert "n_tokens" in count_tokens(docs, tokenizer_path(COUNTING_TOKENIZER)).columns
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4), st.integers(0, 90))
 def test_the_fill_is_the_closest_of_all_multisets(available, room):

@@ -6,7 +6,6 @@ decide only how fast a length is found, and no pre-token is ever shuffled.
 """
 
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +18,14 @@ from wardline.llm.frames import with_fields
 from wardline.llm.pretokens import TOKEN_TYPE, broadcast_tokenizer, split_pretokens, worker_encoder
 from wardline.llm.workers import (
     Batches,
+    leading_texts,
     map_batches,
     over_slices,
     slices,
     sums_between,
-    text_bytes,
 )
 
 _LONGEST_KEY = 32
-_SCOUTS = 8
 
 
 class LengthTable:
@@ -71,18 +69,17 @@ def count_tokens(
     *,
     text_col: str = "text",
     table_entries: int = 1 << 18,
-    scouted_slices: int = 4,
+    sample_docs: int = 8192,
 ) -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text; both are 0 for null and empty.
 
     Counts equal those of the tokenizer without added special tokens, truncation or padding.
-    The table holds up to ``table_entries`` keys of at most 32 bytes. Eight tasks choose them from
-    ``scouted_slices`` times 4 MiB of text each; neither setting can change a count.
+    The table holds up to ``table_entries`` keys of at most 32 bytes. They are chosen from the first
+    ``sample_docs`` documents; neither setting can change a count.
     """
     spark = docs.sparkSession
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
-    texts = docs.select(text_bytes(text_col).alias("text"))
-    table = _frequent_lengths(texts, tokenizer, table_entries, scouted_slices)
+    table = _frequent_lengths(leading_texts(docs, text_col, sample_docs), tokenizer, table_entries)
     count = partial(_count, table=spark.sparkContext.broadcast(table), tokenizer=tokenizer)
     return with_fields(docs, over_slices(spark, text_col, count, "n_bytes long, n_tokens long"))
 
@@ -102,27 +99,18 @@ def _encoded_lengths(pretokens: pa.Array, tokenizer: Broadcast) -> np.ndarray:
     return pc.binary_length(ids).to_numpy() // TOKEN_TYPE.itemsize
 
 
-def _frequent_lengths(
-    texts: DataFrame, tokenizer: Broadcast, entries: int, scouted_slices: int
-) -> LengthTable:
-    def most_frequent(counts: pa.Table, keys: list[str]) -> pa.Table:
-        totals = counts.group_by(keys, use_threads=False).aggregate([("count", "sum")])
-        totals = totals.rename_columns({"count_sum": "count"}).filter(pc.field("count") > 1)
-        return totals.sort_by([("count", "descending")]).slice(0, entries)
-
-    def scout(batches: Batches) -> Batches:
-        counts = []
-        parts = (part for batch in batches for part in slices(batch["text"]))
-        for part in islice(parts, scouted_slices):
-            pretokens, _ = split_pretokens(part)
+def _frequent_lengths(sample: DataFrame, tokenizer: Broadcast, entries: int) -> LengthTable:
+    def repeated_pretokens(batches: Batches) -> Batches:
+        counts = pa.schema({"key": pa.binary(), "count": pa.int64()}).empty_table()
+        for texts in (part for batch in batches for part in slices(batch["text"])):
+            pretokens, _ = split_pretokens(texts)
             seen = pa.table({"key": pretokens.dictionary, "count": np.bincount(pretokens.indices)})
-            counts.append(seen.filter(pc.binary_length(pc.field("key")) <= _LONGEST_KEY))
-        if counts:
-            frequent = most_frequent(pa.concat_tables(counts), ["key"])
-            lengths = _encoded_lengths(frequent["key"].combine_chunks(), tokenizer)
-            yield from frequent.append_column("length", pa.array(lengths, pa.int32())).to_batches()
-
-    found = map_batches(texts.coalesce(_SCOUTS), scout, "key binary, count long, length int")
-    frequent = most_frequent(found.toArrow(), ["key", "length"])
-    keys = frequent["key"].combine_chunks().cast(pa.binary())
-    return LengthTable(keys, frequent["length"].to_numpy())
+            seen = seen.filter(pc.binary_length(pc.field("key")) <= _LONGEST_KEY)
+            sums = pa.concat_tables([counts, seen]).group_by("key", use_threads=False)
+            sums = sums.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+            counts = sums.sort_by([("count", "descending")]).slice(0, entries)
+        keys = counts.filter(pc.field("count") > 1)["key"].combine_chunks()
+        yield pa.record_batch({"key": keys, "length": _encoded_lengths(keys, tokenizer)})
+
+    found = map_batches(sample, repeated_pretokens, "key binary, length int").toArrow()
+    return LengthTable(found["key"].combine_chunks().cast(pa.binary()), found["length"].to_numpy())
