@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import prose
 from tests.support import assert_matches_sql, in_order, rows_of
 from wardline.llm import quality_model, queries
+from wardline.llm.model_files import load_quality_model, save_weights
 from wardline.llm.quality_model import fit_quality_model
 from wardline.llm.quality_rules import (
     DEFAULT_RULES,
@@ -71,6 +72,11 @@ def test_a_cheap_selective_rule_goes_first_and_spares_the_others(spark):
     assert Cascade([Rule("all", lambda text: True), never_run]).filter(docs).count() == 0
 
 
+def test_the_sample_costs_no_full_scan(spark):
+    docs = spark.range(10**9).selectExpr("if(id > 9999, raise_error('too far'), 'word') AS text")
+    assert len(calibrate(docs).rules) == len(DEFAULT_RULES)
+
+
 def test_the_counts_of_odd_rows_equal_their_statement(spark, odd_docs, tmp_path):
     unique = odd_docs.drop("a.b").withColumn("doc_id", F.monotonically_increasing_id())
     unique.write.parquet(f"{tmp_path}/documents.parquet")
@@ -104,7 +110,7 @@ def test_the_linear_time_score_and_its_gradient_equal_the_sum_over_pairs(monkeyp
     assert (losses[0] - losses[1]) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
 
 
-def test_an_interaction_of_a_word_with_metadata_is_learnt(spark):
+def test_an_interaction_of_a_word_with_metadata_is_learnt_and_can_be_saved(spark, tmp_path):
     docs = spark.range(400).selectExpr(
         "id AS doc_id",
         "if(id % 2 = 0, 'left', 'right') AS text",
@@ -113,7 +119,9 @@ def test_an_interaction_of_a_word_with_metadata_is_learnt(spark):
     )
     schedule = Schedule(rounds=2, steps=100, batch_rows=16, shard_rows=200, learning_rate=0.8)
     model = fit_quality_model(docs, docs, metadata=[F.col("flag")], schedule=schedule)
-    assert model.score(docs).where("abs(score - quality) > 0.3").count() == 0
+    save_weights(spark, model, str(tmp_path))
+    loaded = load_quality_model(spark, str(tmp_path), metadata=[F.col("flag")])
+    assert loaded.score(docs).where("abs(score - quality) > 0.3").count() == 0
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):

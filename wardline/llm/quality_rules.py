@@ -10,12 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.frames import with_fields
 from wardline.llm.text_profile import TextProfile
-from wardline.llm.workers import over_texts
+from wardline.llm.workers import Batches, leading_texts, map_batches, over_texts
 
 MIN_WORDS = 50
 SAMPLE_DOCS = 2000
@@ -87,24 +88,30 @@ def calibrate(
     text_col: str = "text",
     sample_docs: int = SAMPLE_DOCS,
 ) -> Cascade:
-    """Order ``rules`` by trying each on about ``sample_docs`` documents from all of the input.
+    """Order ``rules`` by trying each on the first ``sample_docs`` documents.
 
+    That costs no full scan. If the corpus is sorted by kind of text, pass a random sample of it.
     Costs are measured, so close rules may swap between runs. An empty input keeps the given order.
     """
 
-    def trial(text: bytes) -> tuple[list[bool], list[int]]:
+    def trial(text: bytes) -> dict:
         rejected, costs = [], []
         for rule in rules:
             began = time.thread_time_ns()
             rejected.append(bool(rule.rejects(TextProfile(text))))
             costs.append(time.thread_time_ns() - began)
-        return rejected, costs
-
-    sample = docs.sample(min(1.0, sample_docs / max(docs.count(), 1)), seed=0)
-    returns = "rejected array<boolean>, costs array<long>"
-    trials = sample.select(over_texts(docs.sparkSession, text_col, trial, returns).alias("trial"))
-    costs = F.array(*(F.sum(F.col("trial.costs")[position]) for position in range(len(rules))))
-    outcomes = trials.groupBy("trial.rejected").agg(F.count("*"), costs).collect()
+        return {"rejected": rejected, "costs": costs}
+
+    def try_all(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([trial(text.as_py()) for text in batch["text"]])
+
+    if not rules:
+        return Cascade(rules)
+    sample = leading_texts(docs, text_col, sample_docs)
+    trials = map_batches(sample, try_all, "rejected array<boolean>, costs array<long>")
+    costs = F.array(*(F.sum(F.col("costs")[position]) for position in range(len(rules))))
+    outcomes = trials.groupBy("rejected").agg(F.count("*"), costs).collect()
     order = rejection_order([Outcome(*row) for row in outcomes], len(rules))
     return Cascade([rules[position] for position in order])
 
