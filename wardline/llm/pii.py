@@ -9,6 +9,7 @@ patterns are always kept besides. Tagging is a map over the texts, without any s
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -122,8 +123,9 @@ def fit_tagger(examples: DataFrame, schedule: Schedule = SCHEDULE) -> PiiTagger:
     return PiiTagger(weights.astype(np.float32))
 
 
+@lru_cache(maxsize=1)
 def default_tagger(spark: SparkSession) -> PiiTagger:
-    """A tagger trained on made-up lines, which is the same for every corpus."""
+    """A tagger trained on made-up lines. It suits any corpus, so a session trains it only once."""
     return fit_tagger(synthetic_examples(spark, SYNTHETIC_EXAMPLES))
 
 
