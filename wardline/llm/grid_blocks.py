@@ -90,6 +90,8 @@ class Grid:
         last = slice(len(nodes) - len(blocks[-1].nodes), len(nodes))
         for left, right in self.close_intervals(points, first, last):
             near = as_left[left] @ as_right[right].T <= self.epsilon**2 / 2
+            if not near.any():
+                continue
             rows = left.start + np.flatnonzero(near.any(axis=1))
             others = right.start + np.flatnonzero(near.any(axis=0))
             cosines = vectors[rows] @ vectors[others].T / (norms[rows] * norms[others].T)
@@ -118,7 +120,9 @@ class Grid:
 
 
 def _halves(interval: slice) -> list[slice]:
-    if interval.stop - interval.start <= _LEAF_ROWS:
+    """The cut falls between whole leaves, so that all leaves but the last are full."""
+    leaves = math.ceil((interval.stop - interval.start) / _LEAF_ROWS)
+    if leaves == 1:
         return [interval]
-    middle = (interval.start + interval.stop) // 2
+    middle = interval.start + leaves // 2 * _LEAF_ROWS
     return [slice(interval.start, middle), slice(middle, interval.stop)]
