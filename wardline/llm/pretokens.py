@@ -2,8 +2,10 @@
 
 import json
 import os
+import time
 from functools import lru_cache
 from itertools import batched
+from threading import Thread
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ TOKEN_TYPE = np.dtype("<u4")
 _CACHE_ENTRIES = 1 << 19
 _LONGEST_CACHED = 64
 _ENCODED_AT_ONCE = 4096
+_IDLE_SECONDS = 10
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Control characters, and the first bytes of all Unicode white space beyond ASCII.
@@ -57,9 +60,11 @@ class CachingEncoder:
         self._tokenizer.no_padding()
         self._recent: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
+        self.last_used = time.monotonic()
 
     def encode(self, pretokens: pa.Array) -> pa.Array:
         """The ids of each of the distinct ``pretokens``, as bytes of ``TOKEN_TYPE``."""
+        self.last_used = time.monotonic()
         if len(self._recent) > _CACHE_ENTRIES // 2:
             self._recent, self._older = {}, self._recent
         keys = pretokens.to_numpy(zero_copy_only=False).tolist()
@@ -91,10 +96,20 @@ class CachingEncoder:
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> CachingEncoder:
-    """This worker process's encoder, whose cache lasts from task to task."""
+    """This worker process's encoder, whose cache lasts from task to task while it is in use."""
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return CachingEncoder(definition)
+    encoder = CachingEncoder(definition)
+    Thread(target=_forget_when_idle, args=[encoder], daemon=True).start()
+    return encoder
+
+
+def _forget_when_idle(encoder: CachingEncoder) -> None:
+    """Workers outlive a stage, and the next one needs the memory."""
+    while time.monotonic() < encoder.last_used + _IDLE_SECONDS:
+        time.sleep(1)
+    worker_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
