@@ -6,7 +6,8 @@ import pytest
 
 from tests.llm.support import classes_of
 from tests.support import SHUFFLE_ONLY, rows_of, session_settings
-from wardline.llm.components import EDGE_SCHEMA, connected_components
+from wardline.llm.components import EDGE_SCHEMA, connected_components, with_roots
+from wardline.llm.frames import tasks_for
 from wardline.runtime import small_frame
 
 
@@ -20,7 +21,28 @@ def test_chains_stars_and_repeated_edges_spread_over_tasks(spark, edges_at_once)
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "20",
     }
+    graph = small_frame(spark, edges, EDGE_SCHEMA)
     with session_settings(spark, SHUFFLE_ONLY | small_tasks):
-        found = rows_of(connected_components(small_frame(spark, edges, EDGE_SCHEMA), edges_at_once))
+        found = rows_of(connected_components(graph, 2, edges_at_once))
     roots = map(min, classes_of(200, edges))
     assert found == [(node, root) for node, root in enumerate(roots) if node != root]
+
+
+def test_a_small_graph_is_not_stored_as_a_file_for_each_shuffle_partition(spark):
+    cores = spark.sparkContext.defaultParallelism
+    nodes = spark.range(300).toDF("node")
+    edges = nodes.where("node % 100 > 0").selectExpr("node", "node - 1 as root")
+    sized_for_texts = {
+        "spark.sql.shuffle.partitions": str(4 * cores),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, SHUFFLE_ONLY | sized_for_texts):
+        rooted = with_roots(nodes, edges)
+    assert rooted.rdd.getNumPartitions() == cores
+    assert rows_of(rooted) == [(node, node - node % 100) for node in range(300)]
+
+
+def test_tasks_grow_with_the_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.range(0)) == cores
+    assert tasks_for(spark.range(100 * cores + 1), rows_per_task=10) == 10 * cores + 1

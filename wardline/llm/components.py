@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.llm.frames import tasks_for
 from wardline.llm.workers import Batches, map_batches
 from wardline.operators.skew import Lookup
 from wardline.runtime import materialize
@@ -30,12 +31,12 @@ def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
             labels = jumped
 
 
-def connected_components(edges: DataFrame, edges_at_once: int = 1 << 20) -> DataFrame:
+def connected_components(edges: DataFrame, tasks: int, edges_at_once: int = 1 << 20) -> DataFrame:
     """``(node, root)`` for every node but the smallest of its component, which is the ``root``.
 
     ``edges`` are ``(node, root)`` pairs of longs. Direction does not matter to the result, but they
-    are dealt out by ``node``, so a hub should be the ``root`` of its edges. A task holds about
-    ``edges_at_once`` of them in memory, however large a component is.
+    are dealt out by ``node``, so a hub should be the ``root`` of its edges. Each of the at most
+    ``tasks`` tasks holds about ``edges_at_once`` of them in memory, however large a component is.
     """
 
     def small_star(batches: Batches) -> Batches:
@@ -53,21 +54,30 @@ def connected_components(edges: DataFrame, edges_at_once: int = 1 << 20) -> Data
             yield _stars(pa.concat_batches(held))
 
     while True:
-        by_node = edges.select("node", "root").repartition("node").sortWithinPartitions("node")
+        dealt = edges.select("node", "root").repartition("node").coalesce(tasks)
+        by_node = dealt.sortWithinPartitions("node")
         edges = materialize(map_batches(by_node, small_star, EDGE_SCHEMA))
         if _only_stars(edges):
             return edges
         parents = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("parent"))
-        jumped = Lookup(materialize(parents), ["via"]).join(edges.toDF("node", "via"))
+        parents = materialize(parents.coalesce(tasks))
+        jumped = Lookup(parents, ["via"]).join(edges.toDF("node", "via"))
         edges = jumped.select("node", F.coalesce("parent", "via").alias("root"))
 
 
+def with_roots(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``root`` to ``nodes``: the smallest ``node`` that each reaches, itself included."""
+    tasks = tasks_for(nodes)
+    rooted = nodes.join(connected_components(edges, tasks), "node", "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "node")).coalesce(tasks))
+
+
 def with_component_ids(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component_id`` to ``nodes``: the smallest ``first_id`` that their ``node`` reaches."""
-    rooted = nodes.join(connected_components(edges), "node", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    rooted = with_roots(nodes, edges)
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return materialize(Lookup(materialize(smallest), ["root"]).join(rooted))
+    smallest = materialize(smallest.coalesce(tasks_for(rooted)))
+    return materialize(Lookup(smallest, ["root"]).join(rooted))
 
 
 def _stars(edges: pa.RecordBatch) -> pa.RecordBatch:

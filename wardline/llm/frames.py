@@ -1,5 +1,6 @@
 """DataFrame steps that several operators share."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from wardline.runtime import materialize, run_folder
 from wardline.sources.tables import write_parquet
 
 WORD = r"[^\x20\x09-\x0D]+"
+NARROW_ROWS_PER_TASK = 1 << 18
 
 
 def carry(rows: DataFrame, **working: Column) -> DataFrame:
@@ -44,6 +46,16 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(rows, run_folder(rows.sparkSession, purpose))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int = NARROW_ROWS_PER_TASK) -> int:
+    """How many tasks the narrow tables derived from the stored ``rows`` need; one a core at least.
+
+    Shuffle partitions are sized for texts. A table of a few numbers per document is coalesced to
+    this count before a checkpoint, which would otherwise write a tiny file for each of them.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / rows_per_task))
+
+
 def number_repeats(
     rows: DataFrame, repeated: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

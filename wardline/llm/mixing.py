@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import column
 from wardline.llm.balancing import balanced_rates
-from wardline.llm.frames import WORD, carry, number_repeats, restore, row_digest
+from wardline.llm.frames import WORD, carry, number_repeats, restore, row_digest, tasks_for
 from wardline.operators.ordered import range_chunks, with_running
 from wardline.operators.skew import Lookup
 from wardline.runtime import materialize, small_frame
@@ -90,11 +90,14 @@ class Mix:
         rows = rows.withColumns({"traits": sum(bits, F.lit(0)), "draw": (hashed + 0.5) / 2**52})
 
         slim = materialize(rows.select("source", "traits", "size", "draw"))
-        cells = materialize(slim.groupBy("source", "traits").agg(F.sum("size").alias("tokens")))
-        targets = _targets(cells, weights, budget, max_copies)
-        cells = materialize(cells.join(targets, "source"))
-        rates = materialize(balanced_rates(cells, len(conditions), max_copies, softness))
-        plan = materialize(rates.join(_cuts(slim, rates), "source", "left"))
+        tasks = tasks_for(slim)
+        cells = slim.groupBy("source", "traits").agg(F.sum("size").alias("tokens"))
+        cells = materialize(cells.coalesce(tasks))
+        targets = _targets(cells, weights, budget, max_copies, tasks)
+        cells = materialize(cells.join(targets, "source").coalesce(tasks))
+        rates = balanced_rates(cells, len(conditions), max_copies, softness)
+        rates = materialize(rates.coalesce(tasks))
+        plan = materialize(rates.join(_cuts(slim, rates, tasks), "source", "left").coalesce(tasks))
 
         rows = Lookup(plan, ["source", "traits"]).join(rows).withColumn("priority", _priority())
         at_cut, place = F.col("priority") == F.col("cut"), F.lit(0)
@@ -122,14 +125,17 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
-def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
+def _targets(
+    cells: DataFrame, weights: DataFrame, budget: float, max_copies: int, tasks: int
+) -> DataFrame:
     """Each source's size and target. The tokens per weight rise until no more sources fill up."""
     weights = weights.groupBy(_source_key(F.col("source")).alias("source")).agg(
         F.sum("weight").alias("weight")
     )
     sizes = cells.groupBy("source").agg(F.sum("tokens").alias("source_size"))
     weight = F.greatest("weight", F.lit(0.0))
-    sources = materialize(sizes.join(weights, "source", "left").withColumn("weight", weight))
+    sources = sizes.join(weights, "source", "left").withColumn("weight", weight)
+    sources = materialize(sources.coalesce(tasks))
     limit = (F.col("source_size") * max_copies).cast("double")
     level, full_before = 0.0, -1
     while True:
@@ -152,7 +158,7 @@ def _priority() -> Column:
     return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
 
 
-def _cuts(slim: DataFrame, rates: DataFrame) -> DataFrame:
+def _cuts(slim: DataFrame, rates: DataFrame, tasks: int) -> DataFrame:
     """For each source, the priority up to which documents are rounded up to meet its target."""
     rated = Lookup(rates.select("source", "traits", "rate"), ["source", "traits"]).join(slim)
     candidates = rated.withColumn("priority", _priority()).where("priority > 0 and size > 0")
@@ -162,7 +168,7 @@ def _cuts(slim: DataFrame, rates: DataFrame) -> DataFrame:
     chunks = range_chunks(ties, ["source", "priority"])
     running = with_running(chunks, ["source"], ["priority"], sums={"so_far": F.col("tokens")})
     missing = F.first("target") - F.sum(F.col("tokens") * F.floor("rate"))
-    needs = materialize(rates.groupBy("source").agg(missing.alias("missing")))
+    needs = materialize(rates.groupBy("source").agg(missing.alias("missing")).coalesce(tasks))
     still_missing = F.col("missing") - F.col("so_far") + F.col("tokens")
     last = F.struct(
         F.col("priority").alias("cut"),

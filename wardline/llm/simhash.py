@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wardline.functions.columns import column, stack
-from wardline.llm.components import EDGE_SCHEMA, unite, with_component_ids
-from wardline.llm.frames import carry, restore, row_digest
+from wardline.llm.components import EDGE_SCHEMA, unite, with_component_ids, with_roots
+from wardline.llm.frames import carry, restore, row_digest, tasks_for
 from wardline.llm.workers import Batches, map_batches, over_texts
 from wardline.operators.ordered import top_rows
 from wardline.operators.skew import Lookup
@@ -73,8 +73,9 @@ def fingerprint_links(nodes: DataFrame, radius: int, max_bucket: int = MAX_BUCKE
     """
     if not 0 <= radius <= 7:
         raise ValueError("The radius must be from 0 to 7, as each bit doubles the tables")
+    tasks = tasks_for(nodes)
     # With at most `radius` hidden bits a bucket cannot be covered again, but is this small.
-    entries = stack(_bounded_buckets(nodes, radius, max(max_bucket, 2**radius)))
+    entries = stack(_bounded_buckets(nodes, radius, max(max_bucket, 2**radius), tasks))
     ordered = entries.repartition(*_BUCKET).sortWithinPartitions(*_BUCKET, "node")
     search = partial(_search_buckets, radius=radius)
     return map_batches(ordered.select("mask", "node"), search, EDGE_SCHEMA)
@@ -94,7 +95,9 @@ def near_duplicate_classes(
     id that links reach. Null and empty texts have the fingerprint 0 and link like any other. Rows
     with a null id link too; a class of only such rows has a null ``component_id``.
     """
-    members = _members(docs, id_col, text_col, shingle_words, max_distance)
+    prints, nodes = _fingerprints(docs, id_col, text_col, shingle_words)
+    classes = with_component_ids(nodes, fingerprint_links(nodes, max_distance))
+    members = Lookup(classes.select("node", "component_id"), ["node"]).join(prints)
     return members.select("id", "node", "component_id").toDF(id_col, "fingerprint", "component_id")
 
 
@@ -110,10 +113,13 @@ def drop_near_duplicates(
 
     Null ids come last. Among rows with one id, a hash of their content decides.
     """
-    members = _members(docs, id_col, text_col, shingle_words, max_distance)
+    prints, nodes = _fingerprints(docs, id_col, text_col, shingle_words)
+    classes = with_roots(nodes.select("node"), fingerprint_links(nodes, max_distance))
+    members = Lookup(classes, ["node"]).join(prints)
     rows = members.groupBy("root", "id", "key").count()
     first = F.min(F.struct(F.col("id").isNull(), "id", "key", "count")).alias("first")
-    keepers = materialize(rows.groupBy("root").agg(first).select("first.key", "first.count"))
+    keepers = rows.groupBy("root").agg(first).select("first.key", "first.count")
+    keepers = materialize(keepers.coalesce(tasks_for(prints)))
     keyed = carry(docs, key=_row_key(id_col, text_col))
     kept = Lookup(keepers.select("key"), ["key"]).join(keyed, "left_semi")
     if not keepers.where(F.col("count") > 1).isEmpty():
@@ -126,25 +132,27 @@ def _row_key(id_col: str, text_col: str) -> Column:
     return F.concat_ws(":", F.hex(F.xxhash64(column(text_col))), column(id_col).cast("string"))
 
 
-def _members(
-    docs: DataFrame, id_col: str, text_col: str, shingle_words: int, radius: int
-) -> DataFrame:
+def _fingerprints(
+    docs: DataFrame, id_col: str, text_col: str, shingle_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``(id, key, node)``, and each distinct fingerprint's ``(node, first_id)``."""
     of_text = partial(fingerprint, shingle_words=shingle_words)
     node = over_texts(docs.sparkSession, text_col, of_text, "long")
     prints = docs.select(column(id_col), _row_key(id_col, text_col), node)
     prints = materialize(prints.toDF("id", "key", "node"))
-    nodes = materialize(prints.groupBy("node").agg(F.min("id").alias("first_id")))
-    classes = with_component_ids(nodes, fingerprint_links(nodes, radius))
-    return Lookup(classes.drop("first_id"), ["node"]).join(prints)
+    nodes = prints.groupBy("node").agg(F.min("id").alias("first_id"))
+    return prints, materialize(nodes.coalesce(tasks_for(prints)))
 
 
-def _bounded_buckets(nodes: DataFrame, radius: int, max_bucket: int) -> Iterator[DataFrame]:
+def _bounded_buckets(
+    nodes: DataFrame, radius: int, max_bucket: int, tasks: int
+) -> Iterator[DataFrame]:
     """The entries ``(mask, bits, node)`` of all buckets of at most ``max_bucket``, by level."""
     entries = nodes.select(F.explode(F.lit(covering_masks(radius)).cast("array<long>")), "node")
     while True:
         entries = entries.toDF("mask", "node").withColumn("bits", F.expr("node & mask"))
         sizes = entries.groupBy(*_BUCKET).count()
-        large = materialize(sizes.where(F.col("count") > max_bucket).drop("count"))
+        large = materialize(sizes.where(F.col("count") > max_bucket).drop("count").coalesce(tasks))
         # The number of masks depends on the radius alone.
         masks = [row.mask for row in large.select("mask").distinct().collect()]
         if not masks:
@@ -156,7 +164,7 @@ def _bounded_buckets(nodes: DataFrame, radius: int, max_bucket: int) -> Iterator
         finer = small_frame(nodes.sparkSession, finer, "mask long, finer array<long>")
         pending = oversized.join(entries, "left_semi").join(F.broadcast(finer), "mask")
         # Two masks can have the same refinement, whose bucket must hold each fingerprint once.
-        entries = materialize(pending.select(F.explode("finer"), "node").distinct())
+        entries = materialize(pending.select(F.explode("finer"), "node").distinct().coalesce(tasks))
 
 
 def _search_buckets(batches: Batches, radius: int) -> Batches:
