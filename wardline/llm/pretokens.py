@@ -3,6 +3,7 @@
 import json
 import os
 import time
+import weakref
 from functools import lru_cache
 from itertools import batched
 from threading import Thread
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wardline.llm.workers import binary_array, raw_buffers
+from wardline.llm.workers import binary_array, raw_buffers, release_memory
 
 TOKEN_TYPE = np.dtype("<u4")
 
@@ -100,16 +101,16 @@ def worker_encoder(definition: str) -> CachingEncoder:
     # Spark already runs one task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = CachingEncoder(definition)
-    Thread(target=_forget_when_idle, args=[encoder], daemon=True).start()
+    Thread(target=_forget_when_idle, args=[weakref.ref(encoder)], daemon=True).start()
     return encoder
 
 
-def _forget_when_idle(encoder: CachingEncoder) -> None:
+def _forget_when_idle(encoder: weakref.ref[CachingEncoder]) -> None:
     """Workers outlive a stage, and the next one needs the memory."""
-    while time.monotonic() < encoder.last_used + _IDLE_SECONDS:
+    while time.monotonic() < getattr(encoder(), "last_used", 0) + _IDLE_SECONDS:
         time.sleep(1)
     worker_encoder.cache_clear()
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:

@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside tasks, on slices of bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -76,10 +78,23 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.cumulative_sum(values, dtype=np.int64, include_initial=True)[bounds])
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Allocators keep it, and workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
+    """``mapInArrow`` for a function of this package, which holds memory only while it runs."""
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def run(batches: Batches) -> Batches:
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def leading_texts(docs: DataFrame, text: str, count: int) -> DataFrame:
