@@ -45,17 +45,21 @@ def deidentify(
     date_columns: DateColumns = FEATURE_DATES,
     date_format: str | None = None,
     like: Tables | None = None,
+    compress: bool = False,
 ) -> Snapshot:
     """Mask all months up to ``as_of`` (default: the latest) into ``<out_root>/as_of=<month>``.
 
     Dates to be shifted are ISO text, or have the ``date_format``. Hot patients are sought in
     ``like``, if the rows are also at hand in a form that is cheaper to scan.
+    With ``compress``, the files are written as ``.csv.gz``.
     A rerun replaces that cutoff's tables and no others. Returns the tables as stored.
     """
     snapshot = take_snapshot(with_dates(tables, date_format, date_columns), as_of, complete=True)
     folder = f"{out_root}/as_of={snapshot.as_of}"
     with masking(snapshot.tables, key, date_columns, like=like) as masked:
-        stored = map_together(lambda name: write_csv(masked[name], f"{folder}/{name}"), masked)
+        stored = map_together(
+            lambda name: write_csv(masked[name], f"{folder}/{name}", compress), masked
+        )
     return Snapshot(snapshot.as_of, stored)
 
 

@@ -21,10 +21,13 @@ def deliveries_to_scores(
 
     The stages write ``raw``, ``masked``, ``patient_features``, ``model``, ``runs`` and ``scores``
     under ``out_root``. Each can be repeated, so after a stop the same call completes the outputs.
+    The first two each hold every delivered row as text, so their CSV files are compressed.
     """
-    landed = land_deliveries(deliveries, f"{out_root}/raw", append=True).zone
+    landed = land_deliveries(deliveries, f"{out_root}/raw", append=True, compress=True).zone
     as_of = landed.months()[-1]
-    masked = deidentify(landed.read_all(), f"{out_root}/masked", key, as_of, like=deliveries)
+    masked = deidentify(
+        landed.read_all(), f"{out_root}/masked", key, as_of, like=deliveries, compress=True
+    )
     features = build_features(masked.tables, age_on, out_root)
     run = train(features.rows, f"{out_root}/model", f"{out_root}/runs")
     model = load_model(run.rows.sparkSession, run.model_dir)

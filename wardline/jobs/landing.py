@@ -53,6 +53,7 @@ def land_month(
     overwrite: bool = False,
     append: bool = False,
     batch_no: int | None = None,
+    compress: bool = False,
 ) -> Landing:
     """Land one delivery in the folder of ``month``; see ``land_deliveries`` for the modes.
 
@@ -72,11 +73,17 @@ def land_month(
         return rows.withColumns({"drop_month": F.lit(month), "batch_no": F.lit(batch_no)})
 
     delivered = {table: marked(table) for table in CLINICAL_TABLES}
-    return _land(delivered, root, overwrite, append, announced={Delivery(month, batch_no)})
+    announced = {Delivery(month, batch_no)}
+    return _land(delivered, root, overwrite, append, compress, announced)
 
 
 def land_deliveries(
-    tables: Tables, root: str, *, overwrite: bool = False, append: bool = False
+    tables: Tables,
+    root: str,
+    *,
+    overwrite: bool = False,
+    append: bool = False,
+    compress: bool = False,
 ) -> Landing:
     """Land any number of deliveries, told apart by ``drop_month`` and ``batch_no``, in one pass.
 
@@ -88,9 +95,10 @@ def land_deliveries(
     - neither: as ``overwrite``, but a month that already holds all four tables is an error.
 
     A delivery whose folder is no month is refused. Other months are never touched.
+    With ``compress``, the files are written as ``.csv.gz``.
     """
     _check_arguments(tables, overwrite, append)
-    return _land(tables, root, overwrite, append, announced=set())
+    return _land(tables, root, overwrite, append, compress, announced=set())
 
 
 def _check_arguments(tables: Tables, overwrite: bool, append: bool) -> None:
@@ -101,11 +109,16 @@ def _check_arguments(tables: Tables, overwrite: bool, append: bool) -> None:
 
 
 def _land(
-    tables: Tables, root: str, overwrite: bool, append: bool, announced: set[Delivery]
+    tables: Tables,
+    root: str,
+    overwrite: bool,
+    append: bool,
+    compress: bool,
+    announced: set[Delivery],
 ) -> Landing:
     """Land the deliveries that have rows, and the ``announced`` ones even if they have none."""
     spark = tables["patients"].sparkSession
-    zone = LandingZone(spark, root)
+    zone = LandingZone(spark, root, compress)
     sent = stack_tables(tables, "drop_month", "batch_no")
     received = {
         (table, Delivery(month, batch_no)): count

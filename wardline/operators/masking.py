@@ -118,7 +118,7 @@ def _mask_with(
 
 def _token_lookup(people: DataFrame, scope: Sequence[str]) -> Lookup:
     tokens = people.select(*scope, F.col("id").alias("patient"), "patient_token", "_offset")
-    return Lookup(tokens, [*scope, "patient"], _TOKEN_AND_OFFSET_BYTES)
+    return Lookup(tokens, [*scope, "patient"], _TOKEN_AND_OFFSET_BYTES, unique=True)
 
 
 def _link(

@@ -19,6 +19,8 @@ from wardline.session import broadcast_limit, shuffle_partitions
 ROWS_PER_LANE = 20_000
 # Only the largest keys are split. Any other then holds less than 1/4096 of the rows.
 MAX_HOT_KEYS = 4096
+# A hash table cannot spill, so a task builds one only from up to this much of a lookup table.
+MAX_HASHED_BYTES = 128 << 20
 
 ESTIMATE_FRACTION = 0.01
 _BYTES_PER_FIELD = 16
@@ -37,11 +39,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[tuple, int]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: dict[tuple, int], how: str
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: dict[tuple, int],
+    how: str,
+    hashed: bool = False,
 ) -> DataFrame:
-    """Join on ``keys``, sharing each hot key's ``rows`` out over copies of its ``table`` rows."""
+    """Join on ``keys``, sharing each hot key's ``rows`` out over copies of its ``table`` rows.
+
+    If ``hashed``, each task keeps its share of ``table`` in memory and sorts neither side.
+    """
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        return left.join(right.hint("shuffle_hash") if hashed else right, list(on), how)
+
     if not hot:
-        return rows.join(table, list(keys), how)
+        return join(rows, table, keys)
     fields = [f"_hot_{key} {rows.schema[key].dataType.simpleString()}" for key in keys]
     lanes = small_frame(
         rows.sparkSession,
@@ -59,7 +73,7 @@ def salted_join(
     # picks the same lane again, which a random salt would not.
     left = with_lane(rows, F.pmod(F.spark_partition_id(), lane_count))
     right = with_lane(table, F.explode(F.sequence(F.lit(0), lane_count - 1)))
-    return left.join(right, [*keys, "_lane"], how).drop("_lane")
+    return join(left, right, [*keys, "_lane"]).drop("_lane")
 
 
 class Lookup:
@@ -68,13 +82,26 @@ class Lookup:
     It is broadcast if it measures less than the session's broadcast threshold.
     Beyond that, the join shuffles and salts its hot keys. If the other columns have a known size,
     ``value_bytes`` says so, and only the keys are computed to measure the table.
+
+    A table with ``unique`` keys spreads evenly over the tasks. Each then hashes its share, if that
+    is small enough, and the joined rows stream past without being sorted, held or spilled.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], value_bytes: int | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        value_bytes: int | None = None,
+        unique: bool = False,
+    ):
+        spark = table.sparkSession
+        limit = broadcast_limit(spark)
+        measured = table if value_bytes is None else table.select(*keys)
+        size = _size(measured, value_bytes or 0) if limit > 0 or unique else math.inf
         self._table = table
         self._keys = list(keys)
-        measured = table if value_bytes is None else table.select(*keys)
-        self._fits_broadcast = _fits_broadcast(measured, value_bytes or 0)
+        self._fits_broadcast = limit > 0 and size <= limit
+        self._fits_hash_tables = unique and size <= MAX_HASHED_BYTES * shuffle_partitions(spark)
 
     def join(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
         """Join the table onto ``rows``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
@@ -84,13 +111,10 @@ class Lookup:
         if self._fits_broadcast:
             return rows.join(F.broadcast(self._table), self._keys, how)
         hot = hot_keys(rows if like is None else like, self._keys)
-        return salted_join(rows, self._table, self._keys, hot, how)
+        return salted_join(rows, self._table, self._keys, hot, how, self._fits_hash_tables)
 
 
-def _fits_broadcast(table: DataFrame, extra_bytes: int) -> bool:
-    limit = broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
+def _size(table: DataFrame, extra_bytes: int) -> int:
     fields = [column(name).cast("string") for name in table.columns]
     row_bytes = F.octet_length(F.concat_ws("", *fields)) + _BYTES_PER_FIELD * len(fields)
-    return (table.agg(F.sum(row_bytes + extra_bytes)).first()[0] or 0) <= limit
+    return table.agg(F.sum(row_bytes + extra_bytes)).first()[0] or 0

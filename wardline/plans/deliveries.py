@@ -19,13 +19,15 @@ def land_month_overwrite(
 ) -> DataFrame:
     """Land all deliveries so that each replaces its month; list what became of each."""
     root = out_dir or run_folder(spark, "raw")
-    return land_deliveries(read_tables(spark, data_dir), root, overwrite=True).receipt()
+    tables = read_tables(spark, data_dir)
+    return land_deliveries(tables, root, overwrite=True, compress=True).receipt()
 
 
 def land_month_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge all deliveries into their months, where old rows win; list what became of each."""
     root = out_dir or run_folder(spark, "raw")
-    return land_deliveries(read_tables(spark, data_dir), root, append=True).receipt()
+    tables = read_tables(spark, data_dir)
+    return land_deliveries(tables, root, append=True, compress=True).receipt()
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: str | None = "202507") -> DataFrame:

@@ -55,7 +55,7 @@ def deidentify_snapshot(
     """Mask all deliveries up to a cutoff; list each stored row's token, code and shifted times."""
     key = Pseudonymizer(spark)
     out_root = out_dir or run_folder(spark, "masked")
-    stored = deidentify(read_tables(spark, data_dir), out_root, key, as_of).tables
+    stored = deidentify(read_tables(spark, data_dir), out_root, key, as_of, compress=True).tables
     common_names = {"birthdate": "start_time", "id": "encounter_id", "encounter": "encounter_id"}
     rows = stack_tables({name: t.withColumnsRenamed(common_names) for name, t in stored.items()})
     return with_shifted_interval(

@@ -26,6 +26,8 @@ _WRITE_OPTIONS = {
     # A file with quoted line breaks is read by one task, so no file may grow without bound.
     "maxRecordsPerFile": 1_000_000,
 }
+# These files cannot be split anyway. Higher levels take much longer and save little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 _READ_OPTIONS = {
     "multiLine": True,
     # With a marker that never occurs, a bare empty cell is null and a quoted one stays empty text.
@@ -33,9 +35,10 @@ _READ_OPTIONS = {
 }
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target with CSV files."""
-    return rows.write.format("csv").mode("overwrite").options(**_DIALECT, **_WRITE_OPTIONS)
+def csv_writer(rows: DataFrame, compress: bool = False) -> DataFrameWriter:
+    """A writer that replaces its target with CSV files, which with ``compress`` are ``.csv.gz``."""
+    writer = rows.write.format("csv").mode("overwrite").options(**_DIALECT, **_WRITE_OPTIONS)
+    return writer.options(**_GZIP) if compress else writer
 
 
 def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
@@ -43,9 +46,9 @@ def csv_reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader
     return spark.read.format("csv").schema(schema).options(**_DIALECT, **_READ_OPTIONS)
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, compress: bool = False) -> DataFrame:
     """Replace ``folder`` with ``rows``, and return the table as stored."""
-    csv_writer(rows).save(folder)
+    csv_writer(rows, compress).save(folder)
     return csv_reader(rows.sparkSession, rows.schema).load(escape_glob(folder))
 
 

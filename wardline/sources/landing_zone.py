@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import stack
-from wardline.runtime import map_together
+from wardline.runtime import map_together, unsorted_writes
 from wardline.schemas import CLINICAL_TABLES
 from wardline.sources.csv_tables import csv_reader, csv_writer, stored_header, typed_schema
 from wardline.sources.storage import Storage, escape_glob
@@ -43,12 +43,16 @@ def in_deliveries(deliveries: Iterable[Delivery]) -> Column:
 
 
 class LandingZone:
-    """Reads and writes the month folders under one root."""
+    """Reads and writes the month folders under one root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``compress`` it writes ``.csv.gz`` files. It reads both kinds, also within one month.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compress: bool = False):
         self._spark = spark
         self._storage = Storage(spark)
         self._root = root.rstrip("/")
+        self._compress = compress
 
     def deliveries(self, table: str) -> list[Delivery]:
         """The deliveries that have a folder for ``table``, in order."""
@@ -106,18 +110,20 @@ class LandingZone:
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` in the folders of their deliveries, and touch no other folder."""
-        writer = csv_writer(rows.withColumn("table_name", F.lit(table)))
+        writer = csv_writer(rows.withColumn("table_name", F.lit(table)), self._compress)
         writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*_PARTITION_COLUMNS).save(self._root)
+        with unsorted_writes(rows.sparkSession):
+            writer.partitionBy(*_PARTITION_COLUMNS).save(self._root)
 
     def write_header(self, table: str, delivery: Delivery, like: DataFrame) -> None:
         """Store a delivery that has no rows for ``table``, as a file with the header alone."""
         no_rows = like.drop(*_PARTITION_COLUMNS).limit(0)
-        csv_writer(no_rows).save(self._delivery_folder(table, delivery))
+        csv_writer(no_rows, self._compress).save(self._delivery_folder(table, delivery))
 
     def replace_month(self, table: str, month: str, rows: DataFrame) -> None:
         """Make ``rows`` all that one month holds of ``table``."""
-        writer = csv_writer(rows.drop("drop_month")).option("partitionOverwriteMode", "static")
+        writer = csv_writer(rows.drop("drop_month"), self._compress)
+        writer = writer.option("partitionOverwriteMode", "static")
         writer.partitionBy("batch_no").save(self._table_folder(table, month))
 
     def rewrite(self, table: str, rows: DataFrame) -> None:
