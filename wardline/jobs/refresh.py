@@ -9,7 +9,7 @@ from wardline.operators.dedup import first_records
 from wardline.operators.masking import FEATURE_DATES, DateColumns, mask_patients, shift_dates
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables
-from wardline.runtime import map_together, materialize
+from wardline.runtime import map_together, materialize, unsorted_writes
 from wardline.schemas import ARRIVAL_ORDER, CHILD_TABLES
 from wardline.sources.incremental_tables import KeyedTable
 from wardline.sources.intake import Intake, Step
@@ -72,8 +72,11 @@ class RollingSnapshot:
     def _refresh(self, step: Step) -> None:
         self._add_patients(step)
         tokens = self._patients.read(narrow=lambda stored: stored.select("patient_token"))
-        known = Lookup(materialize(tokens.withColumn("linked_in", F.lit(step.cutoff))), _TOKEN)
-        map_together(lambda table: self._add_rows(table, known, step), CHILD_TABLES)
+        tokens = materialize(tokens.withColumn("linked_in", F.lit(step.cutoff)))
+        # Neither the join nor the write sorts, so a task holds its share of the tokens and no rows.
+        known = Lookup(tokens, _TOKEN, unique=True)
+        with unsorted_writes(self._spark):
+            map_together(lambda table: self._add_rows(table, known, step), CHILD_TABLES)
 
     def _add_patients(self, step: Step) -> None:
         """Store the new records that come first, also where a later record is stored already."""
