@@ -60,6 +60,12 @@ def test_pretokens_encode_like_the_whole_text(name, texts):
     assert list(map(unpacked, encoded.to_pylist())) == [ids_of(text, name) for text in texts]
 
 
+def test_trailing_white_space_is_encoded_whatever_text_follows():
+    texts = ["", "\n\n", "a", "", "b\n\n", "c", " ", "d"]
+    encoded = encoder(PACKING_TOKENIZER).encode_texts(pa.array([text.encode() for text in texts]))
+    assert list(map(unpacked, encoded.to_pylist())) == list(map(ids_of, texts))
+
+
 def test_the_cache_stays_bounded_and_right(monkeypatch):
     monkeypatch.setattr(pretokens, "_CACHE_ENTRIES", 20)
     cached = CachingEncoder(Path(tokenizer_path(PACKING_TOKENIZER)).read_text())

@@ -47,6 +47,8 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     low = np.flatnonzero(content[:-1] <= ord(" "))
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[low] = _IS_SPACE[content[low]] & ~_MAY_OPEN_SPACE[content[low + 1]]
+    # What follows a text's last byte belongs to the next text.
+    is_cut[text_bounds[1:] - 1] = False
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(content, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)
