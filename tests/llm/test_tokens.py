@@ -43,6 +43,19 @@ def unpacked(content):
     return np.frombuffer(content, "<u4").tolist()
 
 
+def watched_encoder(monkeypatch):
+    """A new encoder, and the list of the texts that it hands to the tokenizer."""
+    watched, handed = CachingEncoder(Path(tokenizer_path(PACKING_TOKENIZER)).read_text()), []
+    encode_whole = watched.encode_whole
+
+    def record(texts):
+        handed.extend(texts)
+        return encode_whole(texts)
+
+    monkeypatch.setattr(watched, "encode_whole", record)
+    return watched, handed
+
+
 def sequence_lengths(pieces):
     """The length of each sequence, whose pieces must leave no gap."""
     lengths = Counter()
@@ -66,6 +79,39 @@ def test_trailing_white_space_is_encoded_whatever_text_follows():
     assert list(map(unpacked, encoded.to_pylist())) == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
+def test_white_space_before_a_special_token_is_encoded_in_one_piece(name):
+    texts = ["a\n\n<|endoftext|>b", "c\n", "\n<|endoftext|>", "d\xa0 <|endoftext|>", "e\n\n<p>"]
+    encoded = encoder(name).encode_texts(pa.array([text.encode() for text in texts]))
+    assert list(map(unpacked, encoded.to_pylist())) == [ids_of(text, name) for text in texts]
+
+
+def test_unseen_words_reach_the_tokenizer_in_few_texts(monkeypatch):
+    watched, handed = watched_encoder(monkeypatch)
+    text = " ".join(f"café{number}€<|endoftext|>" for number in range(10_000))
+    assert unpacked(watched.encode_texts(pa.array([text.encode()]))[0].as_py()) == ids_of(text)
+    assert len(handed) < 200
+
+
+def test_invalid_bytes_do_not_shift_the_ids_of_other_words(monkeypatch):
+    watched, _ = watched_encoder(monkeypatch)
+    # The corrupted text is made up for the test.
+    words = [b"one", b" t\xffwo", b" three", b" fo\xf0\x9f\x98", b" \x80five", b"", b" six"]
+    expected = [ids_of(word.decode(errors="replace")) for word in words]
+    assert list(map(unpacked, watched.encode(pa.array(words)).to_pylist())) == expected
+
+
+def test_rare_words_do_not_push_frequent_ones_out_of_the_cache(monkeypatch):
+    monkeypatch.setattr(pretokens, "_CACHE_ENTRIES", 20)
+    watched, handed = watched_encoder(monkeypatch)
+    rare = [[b" rare%d" % n for n in range(first, first + 15)] for first in range(0, 90, 15)]
+    for words in [[b" often"], [b" often"], *rare]:
+        watched.encode(pa.array(words))
+    handed.clear()
+    assert unpacked(watched.encode(pa.array([b" often"]))[0].as_py()) == ids_of(" often")
+    assert handed == []
+
+
 def test_the_cache_stays_bounded_and_right(monkeypatch):
     monkeypatch.setattr(pretokens, "_CACHE_ENTRIES", 20)
     cached = CachingEncoder(Path(tokenizer_path(PACKING_TOKENIZER)).read_text())

@@ -10,9 +10,12 @@ from threading import Thread
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardline.llm.workers import binary_array, raw_buffers, release_memory
 
@@ -22,11 +25,16 @@ TOKEN_TYPE = np.dtype("<u4")
 _CACHE_ENTRIES = 1 << 19
 _LONGEST_CACHED = 64
 _ENCODED_AT_ONCE = 4096
+_JOINED_AT_ONCE = 64
 _IDLE_SECONDS = 10
 
+_ENTRY = pa.schema({"key": pa.binary(), "ids": pa.binary()})
+
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # Control characters, and the first bytes of all Unicode white space beyond ASCII.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# White space before a special token, such as <|endoftext|>, is encoded like that at a text's end.
+_OPENS_WORD = ~_MAY_OPEN_SPACE & (np.arange(256) != ord("<"))
 
 # Text on which a tokenizer that looks across white space gives itself away.
 _PROBE = "It's  a\ttest,\n\n of 12 \xa0 cafés \u0301x \r\n<|endoftext|> ΣΣ end ".encode()
@@ -41,12 +49,12 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All pre-tokens of ``texts`` in order, and the bounds of each text among them.
 
     A pre-token is a word with the white-space character before it. Cuts are made only where what
-    follows that character is certain not to be white space.
+    follows that character is certain not to be white space or a special token in angle brackets.
     """
     content, text_bounds = raw_buffers(texts)
     low = np.flatnonzero(content[:-1] <= ord(" "))
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[low] = _IS_SPACE[content[low]] & ~_MAY_OPEN_SPACE[content[low + 1]]
+    is_cut[low] = _IS_SPACE[content[low]] & _OPENS_WORD[content[low + 1]]
     # What follows a text's last byte belongs to the next text.
     is_cut[text_bounds[1:] - 1] = False
     is_cut[text_bounds] = True
@@ -55,32 +63,34 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 class CachingEncoder:
-    """A tokenizer without truncation, padding or added tokens, behind a bounded cache."""
+    """A tokenizer without truncation, padding or added tokens, behind a bounded cache.
+
+    The cache is held in Arrow, so that a hit makes no Python object. Pre-tokens that came back are
+    kept apart from those seen once, so that rare words do not push out the frequent ones.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._widths = _token_widths(self._tokenizer)
+        self._recent = self._older = _ENTRY.empty_table()
         self.last_used = time.monotonic()
 
     def encode(self, pretokens: pa.Array) -> pa.Array:
         """The ids of each of the distinct ``pretokens``, as bytes of ``TOKEN_TYPE``."""
         self.last_used = time.monotonic()
-        if len(self._recent) > _CACHE_ENTRIES // 2:
-            self._recent, self._older = {}, self._recent
-        keys = pretokens.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._recent.get, keys))
-        absent = [position for position, ids in enumerate(found) if ids is None]
-        unseen = [keys[position] for position in absent if keys[position] not in self._older]
-        encoded = dict(zip(unseen, self.encode_whole(unseen)))
-        for position in absent:
-            key = keys[position]
-            found[position] = encoded[key] if key in encoded else self._older.pop(key)
-            if len(key) <= _LONGEST_CACHED:
-                self._recent[key] = found[position]
-        return pa.array(found, pa.binary())
+        pretokens = pretokens.cast(pa.binary())
+        cached = pa.concat_tables([self._older, self._recent])
+        places = pc.index_in(cached["key"], pretokens).fill_null(-1).to_numpy()
+        is_hit = places >= 0
+        absent = np.delete(np.arange(len(pretokens)), places[is_hit])
+        hits, unseen = cached.filter(is_hit), self._new_entries(pretokens.take(absent))
+        self._remember(hits, unseen, ~is_hit)
+        places = np.concatenate([places[is_hit], absent])
+        order = np.empty(len(pretokens), np.int64)
+        order[places] = np.arange(len(places))
+        return pa.concat_tables([hits, unseen])["ids"].combine_chunks().take(order)
 
     def encode_whole(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text straight from the tokenizer."""
@@ -96,6 +106,64 @@ class CachingEncoder:
         content, bounds = raw_buffers(self.encode(pretokens.dictionary).take(pretokens.indices))
         return binary_array(content, bounds[text_bounds])
 
+    def _remember(self, hits: pa.Table, unseen: pa.Table, is_unused: np.ndarray) -> None:
+        """Put the entries just used first, and drop those that have gone unused for longest."""
+        in_older, in_recent = np.split(is_unused, [len(self._older)])
+        short = unseen.filter(pc.less_equal(pc.binary_length(unseen["key"]), _LONGEST_CACHED))
+        older = pa.concat_tables([hits, self._older.filter(in_older)])
+        recent = pa.concat_tables([short, self._recent.filter(in_recent)])
+        self._older = older[: _CACHE_ENTRIES * 3 // 4].combine_chunks()
+        self._recent = recent[: _CACHE_ENTRIES - len(self._older)].combine_chunks()
+
+    def _new_entries(self, pretokens: pa.Array) -> pa.Table:
+        starts = range(0, len(pretokens), _ENCODED_AT_ONCE)
+        ids = [self._encode_joined(pretokens.slice(start, _ENCODED_AT_ONCE)) for start in starts]
+        return pa.table([pretokens, pa.chunked_array(ids, pa.binary())], schema=_ENTRY)
+
+    def _encode_joined(self, pretokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token, from few texts: starting one costs as much as a word does.
+
+        The ids are told apart by the bytes that they stand for. Where those are unknown or do not
+        add up, as with invalid UTF-8, each pre-token is a text of its own.
+        """
+        if self._widths is not None:
+            content, bounds = raw_buffers(pretokens)
+            joined = binary_array(content, _joined_bounds(content, bounds)).to_pylist()
+            ids = np.frombuffer(b"".join(self.encode_whole(joined)), TOKEN_TYPE)
+            token_bounds = np.cumulative_sum(self._widths[ids], include_initial=True)
+            cuts = np.searchsorted(token_bounds, bounds)
+            if token_bounds[-1] == bounds[-1] and np.array_equal(token_bounds[cuts], bounds):
+                return binary_array(ids, cuts)
+        separate = pretokens.to_numpy(zero_copy_only=False).tolist()
+        return pa.array(self.encode_whole(separate), pa.binary())
+
+
+def _joined_bounds(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of short runs of pre-tokens, each of which would be cut into these same ones."""
+    inner = np.flatnonzero(np.diff(bounds) > 1)
+    inner = inner[inner % _JOINED_AT_ONCE > 0]
+    follows_cut = _IS_SPACE[content[bounds[inner]]] & _OPENS_WORD[content[bounds[inner] + 1]]
+    return np.delete(bounds, inner[follows_cut])
+
+
+def _token_widths(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, or None unless the tokens spell a text byte for byte."""
+    model, splitter = tokenizer.model, tokenizer.pre_tokenizer
+    added = tokenizer.get_added_tokens_decoder()
+    if (
+        not (isinstance(model, BPE) and isinstance(splitter, ByteLevel))
+        or tokenizer.normalizer is not None
+        or splitter.add_prefix_space
+        or model.continuing_subword_prefix
+        or model.end_of_word_suffix
+        or any(token.lstrip or token.rstrip for token in added.values())
+        or None in map(model.token_to_id, ByteLevel.alphabet())
+    ):
+        return None
+    widths = {number: len(token) for token, number in tokenizer.get_vocab(False).items()}
+    widths |= {number: len(token.content.encode()) for number, token in added.items()}
+    return np.array([widths.get(number, 0) for number in range(max(widths) + 1)])
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> CachingEncoder:
