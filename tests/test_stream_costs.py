@@ -1,13 +1,15 @@
 """A small micro-batch must cost what its own rows cost, however large the stored table is."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import rows_of, session_settings
+from wardline.runtime import small_frame
 from wardline.sources.incremental_tables import DailyTable, KeyedTable
 from wardline.sources.tables import stream_files
 from wardline.streaming import ingest
@@ -71,6 +73,33 @@ def test_a_new_stay_reads_one_bucket_and_judges_one_patient(spark, arrivals, tmp
     assert rows_of(spark.read.parquet(str(newest)).select("patient")) == [("p7",)]
 
 
+@pytest.mark.parametrize("tasks, buckets", [(6, 32), (12, 4)])
+def test_a_batch_of_periods_is_written_in_few_files_by_evenly_loaded_tasks(
+    spark, arrivals, tmp_path, tasks, buckets
+):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+        track_labels(arrivals(), f"{tmp_path}/out", buckets=buckets).result()
+
+    files = list(tmp_path.glob("out/admission_periods/*/bucket=*/*.parquet"))
+    assert len(files) < tasks + buckets
+    rows_by_task = Counter()
+    for path in files:
+        rows_by_task[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    assert rows_by_task.total() == BACKLOG
+    assert max(rows_by_task.values()) < 1.2 * BACKLOG / tasks
+
+
+def test_batches_without_a_new_stay_change_no_label(spark, tmp_path):
+    schema = "patient string, start_time string, stop_time string"
+    first, second = ("a", "2020-01-01", "2020-01-03"), ("a", "2020-01-10", "2020-01-12")
+    unusable = [(None, *first[1:]), ("b", None, "2020-01-03"), ("b", "2020-01-01", "")]
+    for batch in (unusable, [second, second, ("", *first[1:])], [], [second], [first]):
+        small_frame(spark, batch, schema).coalesce(1).write.parquet(f"{tmp_path}/in", "append")
+    encounters = stream_files(spark, f"{tmp_path}/in", schema, files_per_trigger=1)
+    labels = track_labels(encounters, f"{tmp_path}/out").result()
+    assert rows_of(labels) == [("", 1, 0, 0, None), ("a", 2, 1, 1, datetime(2020, 1, 10))]
+
+
 def test_masking_reads_patients_once_and_hashes_only_those_of_a_batch(
     spark, key, tmp_path, monkeypatch
 ):

stream_readmit_label: write a batch's periods in few files

Symptom: Keeping labels current cost 422 CPU seconds per GB of encounters, much of it spent on opening and closing tiny files.
Evidence: Spark ignores the rebalance hint in a stream with state, so each of 12 tasks wrote into all 32 buckets; the four scans of those files ran 96 tasks each and took 43% of the JVM CPU time.
Fix: Each task now writes an equal run of neighbouring buckets, so a batch makes fewer than tasks + buckets files; the join to its distinct patients no longer sorts, because the denser files otherwise raised a task's peak memory to 87 MB. Stored tables and checkpoints keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 485 s, shuffle 0.17 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.24 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 174 -> 104 MB; at 6 GB of input CPU 1032 -> 728 s, shuffle 0.94 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 195 -> 115 MB; with hot keys, at 1 GB of input CPU 768 -> 496 s, shuffle 0.15 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 174 -> 104 MB.

@@ -50,10 +50,10 @@ def track_labels(
     labels = KeyedTable(spark, f"{out_dir}/labels", ["patient"])
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("patient"), F.lit(buckets))
-        written = periods.upsert(changed.withColumn("bucket", bucket), batch_id)
+        written = periods.upsert(_in_buckets(changed, buckets), batch_id)
         touched = [row.bucket for row in written.select("bucket").distinct().collect()]
-        patients = Lookup(materialize(written.select("patient").distinct()), ["patient"])
+        admitted = materialize(written.select("patient").distinct())
+        patients = Lookup(admitted, ["patient"], unique=True)
 
         def affected(stored: DataFrame) -> DataFrame:
             return patients.join(stored.where(F.col("bucket").isin(touched)), "left_semi")
@@ -98,3 +98,16 @@ def track_patient_risk(
     inputs = features.fill_absent_history(features.with_age(known, age_on))
     scores = model.score(inputs.select("patient", *MODEL_INPUTS), threshold)
     return keep_current(scores, "patient", out_dir, "patient_risk", every)
+
+
+def _in_buckets(periods: DataFrame, buckets: int) -> DataFrame:
+    """Add each patient's ``bucket``, and give every task an equal run of neighbouring buckets.
+
+    Spark ignores a rebalance hint in a stream with state, so each task would otherwise write a
+    file into every bucket. Where tasks outnumber the buckets, several of them share one.
+    """
+    tasks = int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("patient"), F.lit(buckets))
+    place = bucket * tasks + F.pmod(F.xxhash64("patient", "period"), F.lit(tasks))
+    task = F.floor(place / buckets).cast("int")
+    return periods.withColumn("bucket", bucket).repartitionById(tasks, task)
