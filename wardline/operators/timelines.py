vitals_at_discharge: sweep hot patients apart from the rest

Symptom: Finding each stay's last vital signs wrote 220 MB of shuffle and read 242 MB, for 55 MB of input.
Evidence: Every reading was shuffled to drop repeats (36 MB), and one hot patient then sent everybody's timeline through a range shuffle (43 MB) and a shuffle by patient, sign and chunk (78 MB).
Fix: Only hot patients' readings are thinned and cut into chunks. All others are shuffled once, by patient, and meet their stays through one list of signs per patient. The sweep and its results are the same, and no new table is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 606 -> 426 s, shuffle 2.44 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.30 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 84 MB; at 6 GB of input CPU 1916 -> 1134 s, shuffle 15.44 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.83 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 570 -> 453 MB; with hot keys, at 1 GB of input CPU 608 -> 515 s, shuffle 2.21 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.32 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 436 -> 143 MB.

@@ -24,12 +24,16 @@ from wardline.operators.stays import (
 )
 from wardline.runtime import materialize
 from wardline.schemas import LABEL
+from wardline.session import shuffle_partitions
 
 _PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
 
 # The order of timeline rows that share an instant.
 _BEFORE, _EVENT, _AFTER = 0, 1, 2
 
+# Keeps a small input from being swept in as many tasks as a large cluster's shuffles start with.
+_PARTITIONS_PER_SPLIT = 8
+
 
 def features_at_discharge(
     encounters: DataFrame,
@@ -87,7 +91,10 @@ def features_at_discharge(
 def last_vitals(
     encounters: DataFrame, observations: DataFrame, rule: ReadmissionRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Per distinct stay and vital sign: the last numeric reading taken during the stay."""
+    """Per distinct stay and vital sign: the last numeric reading taken during the stay.
+
+    Hot patients are swept apart from the rest, so that only their rows pay for being cut up.
+    """
     vitals = observations.where(
         (F.col("category") == "vital-signs")
         & F.col("code").isNotNull()
@@ -95,20 +102,41 @@ def last_vitals(
     )
     readings = materialize(
         _dated(vitals, "obs_time", code=F.col("code"), value=F.col("obs_value").try_cast("double"))
-        .groupBy("patient", "code", "at")
-        .agg(F.max("value").alias("value"), F.lit(_EVENT).alias("turn"))
     )
-    hot = _hot_patients(encounters, readings)
-    signs = readings.groupBy("patient", "code").agg(
-        F.min("at").alias("first_taken"), F.max("at").alias("last_taken")
+    stays = materialize(distinct_stays(encounters, rule))
+    hot = _hot_patients(stays, readings)
+    if not hot:
+        return _last_readings(stays, readings, hot)
+    is_hot = _is_among(hot)
+    # No cut can part the copies of a row, so a hot patient keeps one reading per sign and instant.
+    instants = readings.where(is_hot).groupBy("patient", "code", "at")
+    thinned = materialize(instants.agg(F.max("value").alias("value")))
+    others = _last_readings(stays.where(~is_hot), readings.where(~is_hot), {})
+    return stack([others, _last_readings(stays.where(is_hot), thinned, hot)])
+
+
+def _last_readings(stays: DataFrame, readings: DataFrame, hot: dict[tuple, int]) -> DataFrame:
+    """Probe each sign at the end of every stay, for either the ``hot`` patients or the others.
+
+    An ordinary patient's signs share one row, which is far less to shuffle. Those of a hot patient
+    each keep their own span, so that a rare sign is not probed by all of the patient's stays.
+    """
+    signs = readings.groupBy(["patient", "code"] if hot else ["patient"]).agg(
+        F.collect_set("code").alias("codes"),
+        F.min("at").alias("first_taken"),
+        F.max("at").alias("last_taken"),
     )
+    code = F.explode("codes").alias("code")
     probes = (
-        salted_join(distinct_stays(encounters, rule), signs, ["patient"], hot, "inner")
+        salted_join(stays, signs, ["patient"], hot, "inner")
         .where("start_ts <= last_taken AND first_taken <= stop_ts")
-        .select(*STAY_KEY, "code", F.col("stop_ts").alias("at"), F.lit(_AFTER).alias("turn"))
+        .select(*STAY_KEY, code, F.col("stop_ts").alias("at"), F.lit(_AFTER).alias("turn"))
     )
+    timeline = stack([readings.withColumn("turn", F.lit(_EVENT)), probes])
+    if not hot:
+        timeline = timeline.repartition(_sweep_tasks(readings), "patient")
     swept = with_running(
-        _split_hot(stack([readings, probes]), ["patient", "code"], hot),
+        _split_hot(timeline, ["patient", "code"], hot),
         ["patient", "code"],
         ["at", "turn"],
         maxima={"latest": F.when(F.col("turn") == _EVENT, F.struct("at", "value"))},
@@ -118,6 +146,17 @@ def last_vitals(
     )
 
 
+def _sweep_tasks(readings: DataFrame) -> int:
+    """How many tasks sweep the ordinary patients.
+
+    A patient's rows compress so well together that Spark would merge them into tasks with too many
+    rows to sort. Twice the usual number leaves room for repeats and for probes that find nothing.
+    """
+    spark = readings.sparkSession
+    by_size = readings.rdd.getNumPartitions() * _PARTITIONS_PER_SPLIT
+    return 2 * min(shuffle_partitions(spark), max(by_size, spark.sparkContext.defaultParallelism))
+
+
 def _probe(name: str, at: Column, turn: int) -> Column:
     return F.struct(F.lit(name).alias("probe"), at.alias("at"), F.lit(turn).alias("turn"))
 
@@ -135,6 +174,10 @@ def _hot_patients(*tables: DataFrame) -> dict[tuple, int]:
     return hot_keys(patients.where(F.col("patient").isNotNull()), ["patient"])
 
 
+def _is_among(hot: dict[tuple, int]) -> Column:
+    return F.col("patient").isin([patient for (patient,) in hot])
+
+
 def _split_hot(timeline: DataFrame, keys: Sequence[str], hot: dict[tuple, int]) -> DataFrame:
     """Cut the timelines of hot patients into chunks of equal size, and leave all others whole.
 
@@ -146,5 +189,4 @@ def _split_hot(timeline: DataFrame, keys: Sequence[str], hot: dict[tuple, int])
     chunks = range_chunks(timeline, [*keys, "at", "turn", "start_ts", "stop_ts"])
     if CHUNK not in chunks.columns:
         return chunks
-    is_hot = F.col("patient").isin([patient for (patient,) in hot])
-    return chunks.withColumn(CHUNK, F.when(is_hot, F.col(CHUNK)))
+    return chunks.withColumn(CHUNK, F.when(_is_among(hot), F.col(CHUNK)))
