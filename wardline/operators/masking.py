attach_token: shuffle only rows whose patient may be unknown

Symptom: Giving every observation its token wrote and read 137 MB of shuffle, for 37 MB of input.
Evidence: Once the token table outgrows a broadcast, all 2,645,500 observations went through the join (122 MB), though a token depends only on the id and on whether that id is known.
Fix: A pass over the ids alone finds the hash buckets that hold an unknown patient. Only rows in those buckets are joined to the token table; the rest hash their own id in place. At most 524,288 bucket numbers are broadcast at any data size; beyond that, with broadcasts off, or when dates are shifted too, all rows are joined as before.
Effect: at 1 GB of input CPU 382 -> 381 s, shuffle 1.37 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.67 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 67 -> 36 MB; at 6 GB of input CPU 1267 -> 1211 s, shuffle 8.22 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 4.04 GB, longest task 14 -> 25 s, peak JVM execution memory of a task 84 -> 118 MB; with hot keys, at 1 GB of input CPU 404 -> 374 s, shuffle 1.53 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.72 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 67 -> 38 MB.

@@ -7,23 +7,27 @@ pseudonymised, not anonymous.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import quoted
+from wardline.functions.columns import quoted, stack
 from wardline.functions.times import add_days, time_column
 from wardline.functions.tokens import Pseudonymizer
 from wardline.operators.dedup import first_records
 from wardline.operators.skew import Lookup
 from wardline.operators.snapshots import Tables
-from wardline.runtime import cached
+from wardline.runtime import cached, materialize
 from wardline.schemas import IDENTIFIER_COLUMNS
+from wardline.session import broadcast_limit
 
 DateColumns = Mapping[str, Sequence[str]]
 
 # The dates that features are built from. ``schemas.TIME_COLUMNS`` names all dates instead.
 FEATURE_DATES: DateColumns = {"patients": ("birthdate",), "encounters": ("start_time", "stop_time")}
 
+# Ids are hashed into this many buckets. The numbers of at most half of them are ever broadcast.
+ID_BUCKETS = 1 << 20
+
 _TOKEN_AND_OFFSET_BYTES = 100
 
 
@@ -49,16 +53,46 @@ def shift_dates(rows: DataFrame, columns: Sequence[str], key: Pseudonymizer) ->
 class PatientLinker:
     """Swaps the raw ``patient`` of child rows for a token, and shifts their dates.
 
-    Tokens and offsets are computed once per patient rather than once per row. ``scope`` names
-    columns, such as a site, within which an id has to be known.
+    Tokens and offsets are computed once per patient and joined on. Where that join would shuffle
+    rows only to give them a token, those whose patient is sure to be known hash their own id
+    instead. ``scope`` names columns, such as a site, within which an id has to be known.
     """
 
     def __init__(self, patients: DataFrame, key: Pseudonymizer, scope: Sequence[str] = ()):
+        self._key = key
+        self._ids = patients.select(*scope, F.col("id").alias("patient")).dropna()
         self._tokens = _token_lookup(_with_offset(token_map(patients, key, scope), key), scope)
 
     def mask(self, rows: DataFrame, date_columns: Sequence[str] = ()) -> DataFrame:
-        """Every row stays. One whose patient is unknown gets a null token and null dates."""
-        return _link(rows, self._tokens, date_columns)
+        """Every row stays. One whose patient is unknown gets a null token and null dates.
+
+        ``rows`` may be read several times, and must be the same each time.
+        """
+        buckets = None if date_columns else self._doubtful_buckets(rows)
+        if buckets is None:
+            return _link(rows, self._tokens, date_columns)
+        in_doubt = _bucket(self._ids.columns) == buckets["_bucket"]
+        linked = _link(rows.join(F.broadcast(buckets), in_doubt, "left_semi"), self._tokens, ())
+        certain = rows.join(F.broadcast(buckets), in_doubt, "left_anti")
+        hashed = certain.withColumn("patient_token", self._key.token("patient"))
+        return stack([linked, hashed.select(*map(quoted, linked.columns))])
+
+    def _doubtful_buckets(self, rows: DataFrame) -> DataFrame | None:
+        """The hash buckets in which ``rows`` have an unknown patient; None to join all rows.
+
+        Any patient of another bucket is known. A collision only sends more rows through the join.
+        """
+        if self._tokens.is_broadcast or broadcast_limit(rows.sparkSession) <= 0:
+            return None
+        keys = self._ids.columns
+        mentioned = rows.select(*keys).dropna(subset="patient")
+        # Ids of other types can be equal though spelt differently, and so hash differently.
+        if mentioned.dtypes != self._ids.dtypes or ("patient", "string") not in mentioned.dtypes:
+            return None
+        both = stack([mentioned, self._ids.withColumn("_known", F.lit(True))])
+        unknown = both.groupBy(*keys).agg(F.count("_known").alias("_records")).where("_records = 0")
+        buckets = materialize(unknown.select(_bucket(keys).alias("_bucket")).distinct())
+        return buckets if buckets.count() <= ID_BUCKETS // 2 else None
 
 
 def mask_tables(
@@ -128,6 +162,11 @@ def _link(
     return _apply_offset(tokens.join(rows, like=like), date_columns).select(*kept, "patient_token")
 
 
+def _bucket(keys: Sequence[str]) -> Column:
+    """Null for a row without a patient, whose token is null with or without a join."""
+    return F.when(F.col("patient").isNotNull(), F.pmod(F.xxhash64(*keys), F.lit(ID_BUCKETS)))
+
+
 def _with_offset(rows: DataFrame, key: Pseudonymizer) -> DataFrame:
     return rows.withColumn("_offset", key.offset_days("patient_token"))
 

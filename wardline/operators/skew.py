@@ -103,6 +103,11 @@ class Lookup:
         self._fits_broadcast = limit > 0 and size <= limit
         self._fits_hash_tables = unique and size <= MAX_HASHED_BYTES * shuffle_partitions(spark)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether a join leaves the rows where they are."""
+        return self._fits_broadcast
+
     def join(self, rows: DataFrame, how: str = "left", like: DataFrame | None = None) -> DataFrame:
         """Join the table onto ``rows``: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
 
